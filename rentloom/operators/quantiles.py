@@ -56,6 +56,13 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, median: str,
     return exact_percentiles(rows, keys, value, {median: 0.5}, count)
 
 
+def overall_percentiles(rows: DataFrame, value: str, fractions: Sequence[float]) -> list[float | None]:
+    """The exact percentiles of a whole column, as plain numbers; null without rows."""
+    names = {f"_fraction_{position}": fraction for position, fraction in enumerate(fractions)}
+    found = exact_percentiles(rows.withColumn("_all", F.isnotnull(value)), ["_all"], value, names, "_rows").first()
+    return [found[name] if found else None for name in names]
+
+
 def mean_ranks(rows: DataFrame, keys: Sequence[str], value: str, rank: str) -> DataFrame:
     """One row per key and distinct value with its rank from 1; equal values share the mean of theirs."""
     placed = with_running_sums(_frequencies(rows, keys, value), keys, value, ["rows"], value_band(value))

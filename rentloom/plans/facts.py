@@ -14,9 +14,10 @@ from rentloom.operators.joins import lookup
 from rentloom.plans.dimensions import HAS_NO_LOCATION, LOCATION_KEY, property_attributes
 from rentloom.plans.staging import MEASURES
 
-INVALID_RANGES = {f"invalid_{measure}_range": f"invalid_{measure}_range" for measure in MEASURES}
 # Why a staged row does not become a fact.
-FACT_REJECTIONS = {**INVALID_RANGES, "no_location": HAS_NO_LOCATION, "no_load_date": "loaded_at IS NULL"}
+INVALID_RANGES = {f"invalid_{measure}_range": f"invalid_{measure}_range" for measure in MEASURES}
+MISSING_DIMENSIONS = {"no_location": HAS_NO_LOCATION, "no_load_date": "loaded_at IS NULL"}
+FACT_REJECTIONS = {**INVALID_RANGES, **MISSING_DIMENSIONS}
 
 FACT_MEASURES = (
     "rent_min",

@@ -28,13 +28,13 @@ def merge_listings(staged: DataFrame, store: TableStore) -> DataFrame:
     """
     offered = latest_listing_rows(staged)
     if not store.exists(LISTING.table):
-        return store.replace(LISTING.table, number_rows(offered, LISTING.key))
+        return store.replace(LISTING.table, number_rows(offered, LISTING.key, LISTING.natural_key))
 
     stored = store.read(LISTING.table)
     if "loaded_at" not in stored.columns:
         stored = stored.withColumn("loaded_at", F.lit(None).cast("timestamp_ntz"))
     new = offered.join(stored.select("listing_id"), "listing_id", "left_anti")
-    inserted = number_rows(new, LISTING.key, after=_highest_key(stored, LISTING.key))
+    inserted = number_rows(new, LISTING.key, LISTING.natural_key, after=_highest_key(stored, LISTING.key))
 
     row = F.struct(*offered.columns)
     is_later = F.expr("offer.loaded_at > loaded_at OR (loaded_at IS NULL AND offer.loaded_at IS NOT NULL)")
@@ -53,7 +53,7 @@ def merge_locations(staged: DataFrame, store: TableStore) -> DataFrame:
         stored = store.read(LOCATION.table)
         new = lookup(new, stored.select(*LOCATION_KEY), LOCATION_KEY, "left_anti")
         highest = _highest_key(stored, LOCATION.key)
-    store.append(LOCATION.table, number_rows(new, LOCATION.key, after=highest))
+    store.append(LOCATION.table, number_rows(new, LOCATION.key, LOCATION_KEY, after=highest))
     return store.read(LOCATION.table)
 
 

@@ -18,12 +18,13 @@ STAGED_LISTINGS = Table("staging", "stg_rental_listings")
 MEASURES = ("rent", "beds", "bath", "size")
 
 # Why a raw row is left out of staging, as conditions on its cleaned columns.
-STAGING_REJECTIONS = {
+MISSING_FIELDS = {
     "no_id": "listing_id IS NULL",
     "no_name": "listing_name IS NULL OR listing_name = ''",
     "no_rent": "rent_min IS NULL AND rent_max IS NULL",
-    "placeholder_rent": "NOT has_rent",
 }
+UNUSABLE_RENT = {"placeholder_rent": "NOT has_rent"}
+STAGING_REJECTIONS = {**MISSING_FIELDS, **UNUSABLE_RENT}
 
 
 def stage_listings(raw: DataFrame, placeholder_rent: float = PLACEHOLDER_RENT) -> DataFrame:
@@ -34,6 +35,11 @@ def stage_listings(raw: DataFrame, placeholder_rent: float = PLACEHOLDER_RENT) -
     return raw.select(*staging_columns(placeholder_rent)).where(passes(STAGING_REJECTIONS))
 
 
+def clean_beside_raw(raw: DataFrame) -> DataFrame:
+    """The staging columns of every raw row, staged or not, beside the row itself as the struct ``raw_row``."""
+    return raw.select(F.struct("*").alias("raw_row"), *staging_columns())
+
+
 def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged form of the input table ``raw_listings``, computed as it is scanned."""
     return stage_listings(read_input(spark, data_dir, "raw_listings"))

@@ -9,7 +9,7 @@ from rentloom.functions.properties import OTHER, property_group
 from rentloom.functions.ranges import is_luxury
 from rentloom.functions.rules import first_reason, passes
 from rentloom.plans.facts import FACT_REJECTIONS, INVALID_RANGES
-from rentloom.plans.staging import STAGING_REJECTIONS, staging_columns
+from rentloom.plans.staging import STAGING_REJECTIONS, clean_beside_raw
 from rentloom.sources.store import Table
 
 QUARANTINE = Table("audit", "rejected_listings")
@@ -18,8 +18,8 @@ QUARANTINE = Table("audit", "rejected_listings")
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that never become facts, unchanged, with the ``layer`` and ``reason`` that stop them."""
     rules = {**STAGING_REJECTIONS, **FACT_REJECTIONS}
-    cleaned = raw.select(F.struct("*").alias("raw_row"), *staging_columns())
-    return cleaned.where(~passes(rules)).select(
+    rejected = clean_beside_raw(raw).where(~passes(rules))
+    return rejected.select(
         "raw_row.*",
         F.when(passes(STAGING_REJECTIONS), "warehouse").otherwise("staging").alias("layer"),
         first_reason(rules).alias("reason"),
@@ -37,7 +37,7 @@ def quality_by_load_date(raw: DataFrame) -> DataFrame:
         "no_size_rows": ~F.col("has_size"),
         "luxury_rows": is_luxury("rent_min", "rent_max"),
     }
-    cleaned = raw.select(*staging_columns()).withColumn("is_staged", passes(STAGING_REJECTIONS))
+    cleaned = clean_beside_raw(raw).withColumn("is_staged", passes(STAGING_REJECTIONS))
     return cleaned.groupBy(F.to_date("loaded_at").alias("load_date")).agg(
         F.count("*").alias("raw_rows"),
         F.count_distinct("listing_id").alias("raw_listing_ids"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rentloom.operators.scratch import scratch_path, unique_suffix
 
@@ -53,12 +54,23 @@ class TableStore:
         """The name by which SQL finds the table."""
         return f"{self.prefix}{table.layer}.{table.name}"
 
+    def folder_of(self, table: Table) -> str:
+        """The folder below which all of the table's files lie."""
+        return f"{self.root}/{table.layer}/{table.name}"
+
     def create_layers(self, *layers: str) -> None:
         """Create the namespaces that do not exist yet."""
         for layer in layers:
             location = _quoted(f"{self.root}/{layer}")
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {location}")
 
+    def create(self, table: Table, schema: StructType, path: str | None = None) -> None:
+        """Enter a table in the catalog, over the given folder or a new, empty one."""
+        self.create_layers(table.layer)
+        layout = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
+        location = _quoted(path or f"{self.folder_of(table)}/{unique_suffix()}")
+        self.spark.sql(f"CREATE TABLE {self.name_of(table)} ({schema.toDDL()}) USING parquet {layout} LOCATION {location}")
+
     def exists(self, table: Table) -> bool:
         """Whether the table has been published."""
         return self.spark.catalog.tableExists(self.name_of(table))
@@ -75,7 +87,7 @@ class TableStore:
 
     def write_draft(self, table: Table, rows: DataFrame) -> Draft:
         """Write new contents for a table, so that they can be checked before anyone sees them."""
-        path = f"{self.root}/{table.layer}/{table.name}/{unique_suffix()}"
+        path = f"{self.folder_of(table)}/{unique_suffix()}"
         if table.partition_by:
             # Rebalancing gives few files per partition and still spreads a large one over many tasks.
             rows.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by).parquet(path)
@@ -86,7 +98,6 @@ class TableStore:
     def publish(self, *drafts: Draft, run_id: str | None = None) -> None:
         """Make drafts visible, by catalog changes alone, and mark them all with one run id."""
         run = f"({_quoted(_RUN_PROPERTY)} = {_quoted(run_id or unique_suffix())})"
-        self.create_layers(*{draft.table.layer for draft in drafts})
         for draft in drafts:
             self._point_at(draft)
             self.spark.sql(f"ALTER TABLE {self.name_of(draft.table)} SET TBLPROPERTIES {run}")
@@ -131,21 +142,29 @@ class TableStore:
             self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
         self.spark.catalog.refreshTable(name)
 
+    def forget_partitions(self, table: Table, values: list[str]) -> None:
+        """Take partitions out of the catalog. Their files stay, because the table is external."""
+        if values:
+            self._require_external(table)
+            partitions = ", ".join(f"PARTITION ({table.partition_by} = {_quoted(value)})" for value in values)
+            self.spark.sql(f"ALTER TABLE {self.name_of(table)} DROP {partitions}")
+
     def _point_at(self, draft: Draft) -> None:
-        table, schema, location = draft.table, draft.rows.schema, _quoted(draft.path)
-        name = self.name_of(table)
+        table, name = draft.table, self.name_of(draft.table)
         if self.exists(table):
-            if not table.partition_by and self.read(table).schema == schema:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+            self._require_external(table)
+            if not table.partition_by and self.read(table).schema == draft.rows.schema:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(draft.path)}")
                 return
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} is not an external table; replacing it would delete its files.")
             self.spark.sql(f"DROP TABLE {name}")
-        layout = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
-        self.spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION {location}")
+        self.create(table, draft.rows.schema, draft.path)
         if table.partition_by:
             self.spark.catalog.recoverPartitions(name)
 
+    def _require_external(self, table: Table) -> None:
+        if self.spark.catalog.getTable(self.name_of(table)).tableType != "EXTERNAL":
+            raise ValueError(f"{self.name_of(table)} is not an external table; changing it could delete its files.")
+
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
