@@ -27,6 +27,11 @@ _MAX_RESIDUAL = 0.6
 _SMALLEST_ESTIMATE = 0.01
 
 
+def fold_of_listing(folds: int) -> Column:
+    """A row's fold. It follows from the listing's id alone, so it is the same in every run."""
+    return F.pmod(F.xxhash64("listing_id"), F.lit(folds))
+
+
 @dataclass(frozen=True)
 class PlaceModel:
     """A model of the positive column ``amount``, from SQL ``features`` that are never null, and ``places``."""
@@ -44,7 +49,7 @@ class PlaceModel:
         from. ``rows`` is read several times, so it should be stored.
         """
         every_fold = F.lit(folds)
-        own_fold = F.pmod(F.xxhash64("listing_id"), every_fold) if folds else F.lit(-1)
+        own_fold = fold_of_listing(folds) if folds else F.lit(-1)
         scored = rows.withColumn("_variant", F.when(is_training, own_fold).otherwise(every_fold).cast("bigint"))
         variants = F.array_remove(F.lit(list(range(folds + 1))).cast("array<bigint>"), F.col("_variant"))
         training = scored.where(is_training).withColumn("_variant", F.explode(variants))

@@ -31,26 +31,24 @@ class RentDropAlerts(LiveTable):
         self.prices = KeyedTable(store, Table("live", "listing_prices"), ["listing_id", "message_id"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return dated_messages(stream).where("rent IS NOT NULL").select("listing_id", "message_id", "modified_date", "rent")
+        priced = dated_messages(stream).where("rent IS NOT NULL")
+        return priced.select("listing_id", "message_id", "modified_date", "rent").dropDuplicates(["message_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as arrived:
-            self.prices.merge(arrived, batch_id)
-            known = self.prices.read().join(arrived.select("listing_id").distinct(), "listing_id", "left_semi")
-            marked = known.join(arrived.select("message_id", F.lit(True).alias("is_new")), "message_id", "left")
-            with cached(marked):
-                steps = with_previous(
-                    marked, ["listing_id"], ["modified_date", "message_id"], ["rent", "is_new"], hour_number("modified_date")
-                )
-                is_cut = "coalesce(20 * rent <= 19 * previous.rent, false)"
-                # Only an earlier message can have an alert to withdraw.
-                affected = steps.where(f"if(is_new, {is_cut}, previous.is_new)")
-                verdicts = affected.selectExpr(
-                    *("message_id", "listing_id", "modified_date", "previous.rent AS old_rent", "rent AS new_rent"),
-                    "1 - rent / previous.rent AS drop_share",
-                    f"NOT {is_cut} AS {DELETED}",
-                )
-                self.rows.merge(verdicts, batch_id)
+        with cached(batch):
+            self.prices.merge(batch.withColumn("arrived_in", F.lit(batch_id).cast("bigint")), batch_id)
+            known = self.prices.read().join(batch.select("listing_id").distinct(), "listing_id", "left_semi")
+            in_time, hour = ["modified_date", "message_id"], hour_number("modified_date")
+            steps = with_previous(known, ["listing_id"], in_time, ["rent", "arrived_in"], hour)
+            is_cut = "20 * rent <= 19 * previous.rent"
+            # A new message can only add an alert. An older one that now follows it can also lose its own.
+            affected = steps.where(f"if(arrived_in = {batch_id}, {is_cut}, previous.arrived_in = {batch_id})")
+            verdicts = affected.selectExpr(
+                *("message_id", "listing_id", "modified_date", "previous.rent AS old_rent", "rent AS new_rent"),
+                "1 - rent / previous.rent AS drop_share",
+                f"NOT {is_cut} AS {DELETED}",
+            )
+            self.rows.merge(verdicts, batch_id)
 
 
 class BargainAlerts(LiveTable):
