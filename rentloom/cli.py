@@ -19,6 +19,8 @@ _JOB_OPTIONS = {
     "stop_after": {"choices": STAGES, "help": "stage after which the first attempt stops"},
     "cutoff": {"type": date.fromisoformat, "help": "date that separates earlier from later loads or listings"},
     "loaded_at": {"type": datetime.fromisoformat, "help": "load time to stamp on the rows (default: now)"},
+    "page_files": {"help": "folder of crawl-<id>/page-<number>.json files to read instead of listing_pages"},
+    "extract_files": {"help": "Parquet hand-off file, or folder of them, to read instead of listing_extracts"},
     "table": {"help": "database table to append to"},
 }
 

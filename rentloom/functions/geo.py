@@ -44,6 +44,22 @@ def distance_m(start: Point, end: Point) -> Column:
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
 
 
+def space_coordinates(point: Point, prefix: str = "") -> dict[str, Column]:
+    """The point on the unit sphere, as the columns ``<prefix>x``, ``<prefix>y`` and ``<prefix>z``."""
+    east, north = F.radians(point.longitude), F.radians(point.latitude)
+    axes = {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
+    return {prefix + axis: value for axis, value in axes.items()}
+
+
+def short_distance_m(other_prefix: str) -> Column:
+    """Great-circle distance between two sets of ``space_coordinates``, exact to a micrometre up to 100 km.
+
+    It needs no trigonometry, which matters where it is evaluated for every pair of a join.
+    """
+    squares = " + ".join(f"({axis} - {other_prefix}{axis}) * ({axis} - {other_prefix}{axis})" for axis in "xyz")
+    return F.expr(f"{EARTH_RADIUS_M}D * sqrt({squares}) * (1 + ({squares}) * (1D / 24 + ({squares}) * 3 / 640))")
+
+
 def whole_metres(metres: Column) -> Column:
     """A distance to the nearest metre. Unlike ``round``, this needs no decimal arithmetic per row."""
     return F.floor(metres + 0.5).cast("int")

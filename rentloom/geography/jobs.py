@@ -15,6 +15,12 @@ def locate_postal_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.check_postal_areas(distinct_locations(data.staged), data.areas)
 
 
+def coordinate_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose repairs for locations whose longitude and latitude were entered the wrong way about."""
+    data = MarketData(spark, data_dir)
+    return maps.swapped_points(distinct_locations(data.staged), data.areas)
+
+
 def rent_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggregate rents into map tiles at three zoom levels, for a monthly heat map."""
     return maps.tile_rents(MarketData(spark, data_dir).monthly)

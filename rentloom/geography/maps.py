@@ -29,6 +29,25 @@ def check_postal_areas(locations: DataFrame, areas: DataFrame) -> DataFrame:
     return located.select(*LOCATION_KEY, "postal_fsa", "located_fsa", status.alias("status"))
 
 
+def swapped_points(locations: DataFrame, areas: DataFrame) -> DataFrame:
+    """The locations whose point lies in no postal area as typed, but in one with its coordinates exchanged.
+
+    ``is_confirmed`` says that the location's own postal code names that area too.
+    """
+    outlines = areas.selectExpr("postal_fsa AS located_fsa", "boundary")
+    astray = check_postal_areas(locations, areas).where("status = 'outside'")
+    exchanged = astray.selectExpr("street", "postal_code", "postal_fsa", "latitude AS longitude", "longitude AS latitude")
+    return (
+        with_containing_polygon(exchanged, outlines, "located_fsa")
+        .where("located_fsa IS NOT NULL")
+        .selectExpr(
+            *("street", "postal_code", "latitude AS longitude", "longitude AS latitude"),
+            *("longitude AS repaired_longitude", "latitude AS repaired_latitude", "located_fsa"),
+            "postal_fsa <=> located_fsa AS is_confirmed",
+        )
+    )
+
+
 def tile_rents(monthly: DataFrame, zooms: Sequence[int] = (10, 13, 16)) -> DataFrame:
     """Listings and mean rents per month and Web Mercator tile, at each zoom level."""
     finest = max(zooms)

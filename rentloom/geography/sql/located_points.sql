@@ -1,7 +1,9 @@
--- The postal area of every listing's and short stay's point that lies in one.
+-- The postal area of every point that lies in one: those of listings, also with exchanged coordinates, and of stays.
 -- uses: area_edges
 WITH points AS (
-    SELECT longitude AS x, latitude AS y FROM raw_listings UNION SELECT longitude, latitude FROM short_stay_listings),
+    SELECT longitude AS x, latitude AS y FROM raw_listings
+    UNION SELECT latitude, longitude FROM raw_listings
+    UNION SELECT longitude, latitude FROM short_stay_listings),
 inside AS (
     SELECT x, y, postal_fsa, city_id
     FROM points JOIN area_edges ON y BETWEEN least(y0, y1) AND greatest(y0, y1)

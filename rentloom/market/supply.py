@@ -85,13 +85,16 @@ def survival_curves(market_spells: DataFrame) -> DataFrame:
 def _with_neighbouring_loads(daily: DataFrame) -> DataFrame:
     """Add ``is_first``, ``was_there`` on the load date before, and ``gone_on``: the next load date, if absent then."""
     daily = materialize(daily, "sightings")
-    # One row per load date, so this window needs no partitions.
-    calendar = Window.orderBy("full_date")
-    loads = daily.select("full_date").distinct()
-    loads = loads.withColumns({"last_load": F.lag("full_date").over(calendar), "next_load": F.lead("full_date").over(calendar)})
+    # One row per load date: the calendar bounds both the set and the broadcast.
+    loads = (
+        daily.agg(F.sort_array(F.collect_set("full_date")).alias("dates"))
+        .select("dates", F.posexplode("dates").alias("load_no", "full_date"))
+        .selectExpr("full_date", "get(dates, load_no - 1) AS last_load", "get(dates, load_no + 1) AS next_load")
+    )
     in_time = Window.partitionBy("listing_id").orderBy("full_date")
     return (
-        daily.withColumns({"seen_before": F.lag("full_date").over(in_time), "seen_next": F.lead("full_date").over(in_time)})
+        daily.withColumn("seen_before", F.lag("full_date").over(in_time))
+        .withColumn("seen_next", F.lead("full_date").over(in_time))
         .join(F.broadcast(loads), "full_date")
         .selectExpr(
             *daily.columns,

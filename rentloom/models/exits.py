@@ -37,7 +37,7 @@ def quick_exit_probabilities(daily: DataFrame, cutoff: date) -> DataFrame:
     is_training = F.col("first_seen") < F.lit(cutoff)
     priced = regional_rent_model("first_seen").with_estimates(_first_days(daily), is_training, "fair_rent")
     vector = array_to_vector(F.array(*(F.expr(f"double({feature})") for feature in EXIT_FEATURES)))
-    rows = materialize(priced.select("listing_id", "first_seen", "left_quickly", vector.alias("features")), "model-rows")
+    rows = materialize(priced, "model-rows").withColumn("features", vector)
 
     training = rows.where(is_training).withColumn("label", F.col("left_quickly").cast("double"))
     scored = rows.where(~is_training)

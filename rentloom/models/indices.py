@@ -13,6 +13,7 @@ from rentloom.models import features
 from rentloom.operators.components import with_component
 from rentloom.operators.numbering import with_row_id
 from rentloom.operators.regression import ridge_regressions
+from rentloom.operators.scratch import materialize
 
 HEDONIC_TERMS = {
     "beds": "beds_avg",
@@ -82,8 +83,8 @@ def repeat_listing_index(latest: DataFrame) -> DataFrame:
 def trend_forecast(medians: DataFrame, months_ahead: int = 3, min_months: int = 6) -> DataFrame:
     """Each city and bedroom count's monthly median, extended along its listing-weighted log-linear trend."""
     series = ["city_id", "bedrooms"]
-    # There is one row per city, bedroom count and month, so this window needs no partitions.
-    points = medians.withColumn("last_month", F.max("month_start").over(Window.partitionBy())).withColumns(
+    medians = materialize(medians, "medians")
+    points = medians.withColumn("last_month", medians.agg(F.max("month_start")).scalar()).withColumns(
         {"x": month_number("month_start") - month_number("last_month"), "y": F.log("median_rent")}
     )
     means = {"x": "x", "y": "y", "xx": "x * x", "xy": "x * y"}

@@ -47,13 +47,14 @@ def suspicion_scores(latest: DataFrame, feed: DataFrame) -> DataFrame:
         .withColumn("km_from_area", distance_m(Point.of(), Point.of("area_")) / 1000)
         .join(_edit_behaviour(feed), "listing_id", "left")
     )
-    signs = measured.select("listing_id", "rent", "fair_rent", *(_strength(*sign).alias(name) for name, sign in WARNING_SIGNS.items()))
+    strengths = {name: _strength(*sign) for name, sign in WARNING_SIGNS.items()}
+    signs = materialize(measured, "measures").withColumns(strengths)
     all_clear = " * ".join(f"(1 - {name})" for name in WARNING_SIGNS)
     reasons = ", ".join(f"if({name} > 0, '{name}', NULL)" for name in WARNING_SIGNS)
     scored = signs.selectExpr(
         "listing_id", "rent", "fair_rent", f"1 - {all_clear} AS suspicion_score", f"concat_ws(',', {reasons}) AS reasons"
     )
-    ranked = number_rows(materialize(scored, "scores"), "suspicion_rank", order=[F.desc("suspicion_score"), "listing_id"])
+    ranked = number_rows(scored, "suspicion_rank", order=[F.desc("suspicion_score"), "listing_id"])
     return ranked.select(*scored.columns, "suspicion_rank")
 
 

@@ -1,19 +1,29 @@
-"""Exact nearest neighbours among the rows of one table, in work that grows linearly with their number."""
+"""Exact nearest neighbours among the rows of one table, without pairing all rows of a crowded place.
+
+Three things keep such places cheap, and none changes the result:
+
+- Rows on one point form a site, which searches once. Only its first few rows can be anyone's neighbours.
+- A site looks only as far as it is known to have enough neighbours, on a grid as fine as that distance.
+- Where very many sites lie at a distance of 0 whole metres, identity decides, and most drop out by it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.functions import geo
 from rentloom.functions.geo import Point
 from rentloom.operators.joins import lookup
 from rentloom.operators.numbering import with_row_id
+from rentloom.operators.scratch import materialize
 from rentloom.operators.selection import top_per_key
 
-_FINEST_CELL_M = 2
+SITES_PER_CELL = 32
+# Any two points in one cell of this level are less than half a metre apart.
+_FINEST_LEVEL = geo.grid_level(0.25)
 
 
 def with_nearest_neighbours(
@@ -22,54 +32,75 @@ def with_nearest_neighbours(
     """Add ``neighbours``: the ``count`` nearest other rows with the same keys within ``radius_m``.
 
     It is an array of structs of ``distance_m`` in whole metres, the unique column ``identity`` and the
-    ``carry`` columns, in that order. Rows need plausible ``longitude`` and ``latitude``.
-
-    Two things keep crowded places cheap without changing the result. Rows on one point are searched
-    for once, and only the first ``count + 1`` of them can be anyone's neighbour. And each point looks
-    only as far as it is known to have enough neighbours, on a grid as fine as that distance.
+    ``carry`` columns, sorted in that order. Rows need plausible ``longitude`` and ``latitude``, and keys
+    that are not null. They are read twice.
     """
-    place = [*keys, "longitude", "latitude"]
-    wanted = count + 1
-    leading = top_per_key(rows.select(*place, identity, *carry), place, [identity], wanted, "_rank")
-    sites = with_row_id(leading.groupBy(*place).agg(F.collect_list(F.struct(identity, *carry)).alias("members")), "site")
-
-    levels = range(geo.grid_level(radius_m), geo.grid_level(min(radius_m, _FINEST_CELL_M)) + 1)
-    placed = sites.withColumn("level", F.explode(F.lit(list(levels))))
-    placed = placed.withColumn("cell", geo.grid_cell(Point.of(), F.col("level")))
-    cell = [*keys, "level", "cell"]
-
-    around = geo.grid_cells_around(Point.of(), F.col("reach_m") + (0.5 + geo.SLACK_M), F.col("level"))
-    probes = _search_ranges(sites, placed, cell, wanted, radius_m, levels[0]).withColumn("cell", F.explode(around))
-    targets = placed.selectExpr(*cell, "longitude AS other_longitude", "latitude AS other_latitude", "members")
-    candidates = (
-        # Spark's size estimates ignore the explosions on both sides, so it must not broadcast by them.
-        probes.join(targets.hint("merge"), cell)
-        .withColumn("distance_m", geo.whole_metres(geo.distance_m(Point.of(), Point.of("other_"))))
-        .where("distance_m <= reach_m")
-        .select("site", *place, "distance_m", F.inline("members"))
+    place, wanted = [*keys, "longitude", "latitude"], count + 1
+    members = (
+        top_per_key(rows.select(*place, identity, *carry), place, [identity], wanted, "_rank")
+        .groupBy(*place)
+        .agg(F.collect_list(F.struct(identity, *carry)).alias("members"), F.min(identity).alias("first_member"))
     )
+    sites = with_row_id(members.withColumns(geo.space_coordinates(Point.of())), "site")
+
+    candidates = _sites_in_reach(sites, keys, wanted, radius_m).select("site", "distance_m", F.inline("members"))
     nearest = (
         top_per_key(candidates, ["site"], ["distance_m", identity], wanted, "_rank")
-        .groupBy("site", *place)
+        .groupBy("site")
         .agg(F.sort_array(F.collect_list(F.struct("distance_m", identity, *carry))).alias("neighbours"))
     )
+    by_place = sites.select("site", *place).join(nearest, "site").drop("site")
     others = F.filter("neighbours", lambda neighbour: neighbour[identity] != F.col(identity))
-    return lookup(rows, nearest.drop("site"), place).withColumn("neighbours", F.slice(others, 1, count))
+    return lookup(rows, by_place, place).withColumn("neighbours", F.slice(others, 1, count))
 
 
-def _search_ranges(
-    sites: DataFrame, placed: DataFrame, cell: Sequence[str], wanted: int, radius_m: int, top_level: int
-) -> DataFrame:
-    """Each site with the finest ``level`` on which its own cell holds enough rows, and how far off those lie."""
-    full_cells = (
-        placed.groupBy(*cell).agg(F.sum(F.size("members")).alias("rows"), *geo.bounding_box()).where(f"rows >= {wanted}")
+def _sites_in_reach(sites: DataFrame, keys: Sequence[str], wanted: int, radius_m: int) -> DataFrame:
+    """Each site with the ``distance_m`` and ``members`` of every site that may hold one of its nearest rows."""
+    cell = [*keys, "level", "cell"]
+    levels = list(range(geo.grid_level(radius_m), _FINEST_LEVEL + 1))
+    placed = sites.withColumn("level", F.explode(F.lit(levels)))
+    placed = placed.withColumn("cell", geo.grid_cell(Point.of(), F.col("level")))
+    cells = placed.groupBy(*cell).agg(
+        F.count("*").alias("sites"), F.sum(F.size("members")).alias("rows"), *geo.bounding_box()
     )
-    tightest = (
-        lookup(placed, full_cells, cell)
-        .groupBy("site")
-        .agg(F.max("level").alias("level"), F.min(geo.whole_metres(geo.farthest_corner_m(Point.of()))).alias("reach_m"))
+    full_cells = materialize(cells.where(f"rows >= {wanted}"), "full-cells")
+
+    # A cell with enough rows proves that a site in it need look no further than its far corner.
+    reach = geo.whole_metres(geo.farthest_corner_m(Point.of()))
+    proofs = lookup(placed, full_cells, cell).groupBy("site").agg(F.max("level").alias("level"), F.min(reach).alias("reach_m"))
+    probes = sites.join(proofs, "site", "left").withColumns(
+        {"level": F.coalesce("level", F.lit(levels[0])), "reach_m": F.least("reach_m", F.lit(radius_m))}
     )
-    ranged = sites.drop("members").join(tightest, "site", "left")
-    return ranged.withColumns(
-        {"level": F.coalesce("level", F.lit(top_level)), "reach_m": F.least("reach_m", F.lit(radius_m))}
+
+    packed = full_cells.where(f"level = {_FINEST_LEVEL} AND sites > {max(wanted, SITES_PER_CELL)}").select(*cell)
+    if packed.isEmpty():
+        return _pairs(_in_cells_around(probes, F.col("reach_m")), placed, cell)
+    probes = materialize(probes.withColumn("cell", geo.grid_cell(Point.of(), F.col("level"))), "probes")
+    loose, tied = (lookup(probes, packed, cell, how) for how in ("left_anti", "left_semi"))
+    loose_pairs = _pairs(_in_cells_around(loose, F.col("reach_m")), placed, cell)
+    return loose_pairs.union(_pairs(tied, _tie_winners(sites, tied, cell, wanted), cell))
+
+
+def _tie_winners(sites: DataFrame, tied: DataFrame, cell: Sequence[str], wanted: int) -> DataFrame:
+    """Per cell of ``tied``: the sites in or beside it that its own first rows do not beat by identity."""
+    firsts = top_per_key(tied, cell, ["first_member"], wanted, "_rank")
+    limits = firsts.groupBy(*cell).agg(F.max("first_member").alias("last_wanted"))
+    beside = _in_cells_around(sites.withColumn("level", F.lit(_FINEST_LEVEL)), F.lit(0))
+    return beside.join(limits.hint("merge"), cell).where("first_member <= last_wanted")
+
+
+def _in_cells_around(sites: DataFrame, whole_metres: Column) -> DataFrame:
+    cells = geo.grid_cells_around(Point.of(), whole_metres + (0.5 + geo.SLACK_M), F.col("level"))
+    return sites.withColumn("cell", F.explode(cells))
+
+
+def _pairs(probes: DataFrame, targets: DataFrame, cell: Sequence[str]) -> DataFrame:
+    others = targets.selectExpr(*cell, *(f"{axis} AS other_{axis}" for axis in "xyz"), "members")
+    return (
+        probes.select("site", *cell, "x", "y", "z", "reach_m")
+        # Spark's size estimates ignore the explosions on both sides, so it must not broadcast by them.
+        .join(others.hint("merge"), cell)
+        .withColumn("distance_m", geo.whole_metres(geo.short_distance_m("other_")))
+        .where("distance_m <= reach_m")
+        .select("site", "distance_m", "members")
     )

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.operators.scratch import materialize
@@ -26,11 +28,9 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str] = (),
     are not shuffled at all, so it does not matter how many of them are equal.
     """
     identified = with_row_id(rows.orderBy(*order) if order else rows, "_row_id")
-    identified = identified.withColumn("_partition", F.shiftright("_row_id", _POSITION_BITS))
-    partitions = identified.groupBy("_partition").agg(F.count("*").alias("size"), F.min("_row_id").alias("first_id"))
-    rows_before = F.sum("size").over(Window.orderBy("_partition")) - F.col("size")
-    shifts = partitions.select("_partition", (rows_before + (after + 1) - F.col("first_id")).alias("_shift"))
-    # `shifts` has one row per task of the write above, which bounds the window and the broadcast.
-    return identified.join(F.broadcast(shifts), "_partition").select(
-        F.expr("_row_id + _shift").alias(name), *rows.columns
-    )
+    partition = F.shiftright("_row_id", _POSITION_BITS)
+    # One number per task of the write above, which is less than Spark itself tracks for those tasks.
+    sizes = dict(identified.groupBy(partition).count().collect())
+    starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1))
+    start = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[partition]
+    return identified.select((start + F.col("_row_id") % 2**_POSITION_BITS).alias(name), *rows.columns)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rentloom.operators.joins import lookup
 from rentloom.operators.ordered import value_band, with_running_sums
+from rentloom.operators.scratch import materialize
 
 
 def exact_percentiles(
@@ -70,4 +71,5 @@ def mean_ranks(rows: DataFrame, keys: Sequence[str], value: str, rank: str) -> D
 
 
 def _frequencies(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    return rows.groupBy(*keys, value).agg(F.count("*").alias("rows"))
+    """How often each value occurs per key. It is stored, so that the rows behind it are read only once."""
+    return materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("rows")), "frequencies")

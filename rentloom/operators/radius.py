@@ -17,7 +17,7 @@ from rentloom.functions.geo import Point
 from rentloom.operators.joins import lookup, union_all
 from rentloom.operators.scratch import materialize
 
-SITES_PER_CELL = 256
+SITES_PER_CELL = 512
 _LEVEL_STEP = 2
 _FINEST_LEVEL = 30
 
@@ -33,39 +33,31 @@ def with_totals_within(
 ) -> DataFrame:
     """Add to each probe the ``sums`` over the targets with its keys within ``radius_m``, 0 without any.
 
-    Also adds ``nearest``, the smallest struct of ``distance_m`` and the targets' ``tie_break`` columns,
-    or null. Distances are in whole metres. Both sides need plausible ``longitude`` and ``latitude`` and
-    keys that are not null. ``probes`` is read twice.
+    Also adds ``nearest``, the distance to the nearest of them in whole metres, or null. With
+    ``tie_break`` it is instead the smallest struct of that ``distance_m`` and those target columns.
+    Both sides need plausible ``longitude`` and ``latitude``, and keys that are not null. ``probes`` is
+    read twice.
     """
     place = [*keys, "longitude", "latitude"]
     totals = [F.sum(name).alias(name) for name in sums]
-    first = F.min(F.struct(*tie_break)) if tie_break else F.min(F.lit(0))
-    sites = materialize(targets.groupBy(*place).agg(*totals, first.alias("first")), "sites")
+    # A plain number keeps the aggregation of pairs in a hash table; a struct needs them sorted.
+    nearest = F.expr("struct(near_m AS distance_m, first.*)" if tie_break else "near_m")
+    first = F.min(F.struct(*tie_break) if tie_break else F.lit(0)).alias("first")
+    sites = materialize(targets.groupBy(*place).agg(*totals, first), "sites")
 
-    level = geo.grid_level(radius_m)
+    level = geo.grid_level(2 * radius_m)
     around = geo.grid_cells_around(Point.of(), F.lit(radius_m + 0.5 + geo.SLACK_M), F.lit(level))
     visits = probes.select(*place).distinct().withColumn("cell", F.explode(around))
-    nearest = F.struct(F.col("near_m").alias("distance_m"), *(F.col("first")[name].alias(name) for name in tie_break))
-
     settled = []
     while True:
-        entries, sites = _cell_contents(sites, keys, totals, level, sites_per_cell)
-        met = _with_distance_bounds(visits.join(entries, [*keys, "cell"])).where(f"near_m <= {radius_m}")
+        discs, sites = _cell_contents(sites, keys, totals, level, sites_per_cell)
+        met = _discs_in_reach(visits, discs, keys, radius_m)
         if sites is None:
             settled.append(met.select(*place, *sums, nearest.alias("nearest")))
             break
-        is_exact = F.expr("near_m = far_m")
-        parts = met.groupBy(*place, F.when(~is_exact, F.col("subcell")).alias("cell")).agg(
-            *totals,
-            F.min(F.when(is_exact, nearest)).alias("nearest"),
-            F.min("near_m").alias("near_m"),
-            F.min("far_m").alias("far_m"),
-        )
-        may_be_nearest = F.col("near_m") <= F.min("far_m").over(Window.partitionBy(*place))
-        is_open = F.isnotnull("cell") & ((F.col("far_m") > radius_m) | may_be_nearest)
-        parts = materialize(parts.withColumn("is_open", is_open), "circle-parts")
-        settled.append(parts.where("NOT is_open").select(*place, *sums, "nearest"))
-        visits = parts.where("is_open").select(*place, "cell")
+        parts = materialize(_parts_of_circles(met, place, totals, nearest, radius_m), "circle-parts")
+        settled.append(parts.where("cell IS NULL").select(*place, *sums, "nearest"))
+        visits = parts.where("cell IS NOT NULL").select(*place, "cell")
         level += _LEVEL_STEP
 
     found = union_all(settled).groupBy(*place).agg(*totals, F.min("nearest").alias("nearest"))
@@ -79,28 +71,46 @@ def _cell_contents(
     cell = [*keys, "cell"]
     placed = sites.withColumn("cell", geo.grid_cell(Point.of(), F.lit(level)))
     crowded = placed.groupBy(*cell).count().where(f"count > {sites_per_cell}").drop("count")
-
-    def as_discs(points: DataFrame) -> DataFrame:
-        renamed = points.withColumnsRenamed({"longitude": "disc_longitude", "latitude": "disc_latitude"})
-        return renamed.withColumns({"disc_m": F.lit(0.0), "subcell": F.lit(None).cast("bigint")})
-
+    as_discs = {"disc_m": F.lit(0.0), "subcell": F.lit(None).cast("bigint")}
     if level + _LEVEL_STEP > _FINEST_LEVEL or crowded.isEmpty():
-        return as_discs(placed), None
+        return placed.withColumns(as_discs), None
 
     deeper = materialize(lookup(placed, crowded, cell, "left_semi"), "sites")
     subcells = (
         deeper.groupBy(*cell, geo.grid_cell(Point.of(), F.lit(level + _LEVEL_STEP)).alias("subcell"))
         .agg(*totals, F.min("first").alias("first"), *geo.bounding_box())
-        .selectExpr("*", "(west + east) / 2 AS disc_longitude", "(south + north) / 2 AS disc_latitude")
-        .withColumn("disc_m", geo.farthest_corner_m(Point.of("disc_")))
+        .selectExpr("*", "(west + east) / 2 AS longitude", "(south + north) / 2 AS latitude")
+        .withColumn("disc_m", geo.farthest_corner_m(Point.of()))
         .drop("west", "east", "south", "north")
     )
-    return as_discs(lookup(placed, crowded, cell, "left_anti")).unionByName(subcells), deeper
+    return lookup(placed, crowded, cell, "left_anti").withColumns(as_discs).unionByName(subcells), deeper
+
+
+def _discs_in_reach(visits: DataFrame, discs: DataFrame, keys: Sequence[str], radius_m: int) -> DataFrame:
+    """Each visit with the discs its circle touches. All sites of a disc lie from ``near_m`` to ``far_m`` away."""
+    centred = discs.withColumns(geo.space_coordinates(Point.of(), "disc_")).drop("longitude", "latitude")
+    near, far = (geo.whole_metres(F.expr(f"centre_m {sign} disc_m")) for sign in "-+")
+    return (
+        visits.withColumns(geo.space_coordinates(Point.of()))
+        # Spark's size estimates ignore the explosion of the visits, so it must not broadcast by them.
+        .join(centred.hint("merge"), [*keys, "cell"])
+        .withColumn("centre_m", geo.short_distance_m("disc_"))
+        .withColumns({"near_m": near, "far_m": far})
+        .where(f"near_m <= {radius_m}")
+    )
 
 
-def _with_distance_bounds(pairs: DataFrame) -> DataFrame:
-    """Add ``near_m`` and ``far_m``, between which lies the distance to every site in the row's disc."""
-    measured = pairs.withColumn("centre_m", geo.distance_m(Point.of(), Point.of("disc_")))
-    return measured.withColumns(
-        {"near_m": geo.whole_metres(F.expr("centre_m - disc_m")), "far_m": geo.whole_metres(F.expr("centre_m + disc_m"))}
+def _parts_of_circles(
+    met: DataFrame, place: Sequence[str], totals: Sequence[Column], nearest: Column, radius_m: int
+) -> DataFrame:
+    """Per probe: a row for each ``cell`` that it must open, and one without a cell for all that is settled."""
+    is_exact = F.expr("near_m = far_m")
+    parts = met.groupBy(*place, F.when(~is_exact, F.col("subcell")).alias("subcell")).agg(
+        *totals,
+        F.min(F.when(is_exact, nearest)).alias("nearest"),
+        F.min("near_m").alias("near_m"),
+        F.min("far_m").alias("far_m"),
     )
+    may_be_nearest = F.col("near_m") <= F.min("far_m").over(Window.partitionBy(*place))
+    to_open = F.when((F.col("far_m") > radius_m) | may_be_nearest, F.col("subcell"))
+    return parts.withColumn("cell", to_open).groupBy(*place, "cell").agg(*totals, F.min("nearest").alias("nearest"))

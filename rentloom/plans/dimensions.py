@@ -1,14 +1,13 @@
-"""The four dimensions of the star schema. They cover all staged rows, also those that never become facts."""
+"""The entries of the four dimensions. They cover all staged rows, also those that never become facts."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentloom.functions.dates import calendar_attributes, date_key
+from rentloom.functions.dates import calendar_attributes
 from rentloom.functions.properties import property_group, type_or_unknown
 from rentloom.functions.text import postal_fsa
-from rentloom.operators.numbering import number_rows
 from rentloom.operators.selection import first_per_key
 
 LISTING_COLUMNS = ("listing_name", "listing_id", "created_date", "modified_date", "verified")
@@ -52,22 +51,11 @@ def distinct_load_dates(staged: DataFrame) -> DataFrame:
     return staged.where("loaded_at IS NOT NULL").select(F.to_date("loaded_at").alias("full_date")).distinct()
 
 
-def listing_dimension(staged: DataFrame) -> DataFrame:
-    """One row per listing, keyed in order of its id."""
-    return number_rows(latest_listing_rows(staged).drop("loaded_at"), "listing_key", order=["listing_id"])
+def distinct_listings(staged: DataFrame) -> DataFrame:
+    """Each listing's attributes as last loaded."""
+    return latest_listing_rows(staged).drop("loaded_at")
 
 
-def location_dimension(staged: DataFrame) -> DataFrame:
-    """One row per location, keyed in order of address and coordinates."""
-    return number_rows(distinct_locations(staged), "location_key", order=LOCATION_KEY)
-
-
-def property_dimension(staged: DataFrame) -> DataFrame:
-    """One row per property type, keyed in order of type and group."""
-    return number_rows(distinct_properties(staged), "property_key", order=PROPERTY_KEY)
-
-
-def date_dimension(staged: DataFrame) -> DataFrame:
-    """One row per load date, keyed by the date itself. It is not a full calendar."""
-    dates = distinct_load_dates(staged).select(date_key("full_date").alias("date_key"), "full_date")
-    return dates.withColumns(calendar_attributes("full_date"))
+def described_load_dates(staged: DataFrame) -> DataFrame:
+    """The load dates with their calendar attributes. It is not a full calendar."""
+    return distinct_load_dates(staged).withColumns(calendar_attributes("full_date"))

@@ -1,19 +1,23 @@
-"""Bringing stored tables up to date with new loads, instead of rebuilding them."""
+"""Bringing stored tables up to date with a batch of new loads, instead of rebuilding them.
+
+Batches may come in any order and more than once. Keys that have been given out never change.
+"""
 
 from __future__ import annotations
 
-from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentloom.functions.dates import month_start
+from rentloom.functions.dates import date_key
+from rentloom.operators.concurrency import run_together
 from rentloom.operators.joins import lookup
 from rentloom.operators.numbering import number_rows
-from rentloom.plans import marts
-from rentloom.plans.dimensions import LISTING_COLUMNS, LOCATION_KEY, distinct_locations, latest_listing_rows
+from rentloom.plans import marts, warehouse
+from rentloom.plans.dimensions import latest_listing_rows
 from rentloom.plans.facts import fact_rows
-from rentloom.plans.warehouse import LISTING, LOCATION
+from rentloom.plans.warehouse import DATE, FACT, FACT_KEY, LISTING, LOCATION, PROPERTY, Dimension
 from rentloom.sources.store import Table, TableStore
 
 BATCH_TOTALS = Table("warehouse", "rent_summary_batch_totals", partition_by="batch_id")
@@ -24,17 +28,17 @@ def merge_listings(staged: DataFrame, store: TableStore) -> DataFrame:
     """Merge staged rows into the stored listing dimension, which the first batch creates.
 
     A known listing keeps its key and is overwritten only by a later load; a new one gets a key above
-    all others. The table keeps each row's ``loaded_at``, so batches may come late or twice.
+    all others. To tell which load is later, the table keeps each row's ``loaded_at``.
     """
     offered = latest_listing_rows(staged)
     if not store.exists(LISTING.table):
-        return store.replace(LISTING.table, number_rows(offered, LISTING.key, LISTING.natural_key))
+        return store.replace(LISTING.table, LISTING.with_keys(offered))
 
     stored = store.read(LISTING.table)
     if "loaded_at" not in stored.columns:
-        stored = stored.withColumn("loaded_at", F.lit(None).cast("timestamp_ntz"))
+        raise ValueError(f"{store.name_of(LISTING.table)} comes from a full rebuild, which keeps no load times.")
     new = offered.join(stored.select("listing_id"), "listing_id", "left_anti")
-    inserted = number_rows(new, LISTING.key, LISTING.natural_key, after=_highest_key(stored, LISTING.key))
+    inserted = LISTING.with_keys(new, after=highest_key(stored, LISTING.key))
 
     row = F.struct(*offered.columns)
     is_later = F.expr("offer.loaded_at > loaded_at OR (loaded_at IS NULL AND offer.loaded_at IS NOT NULL)")
@@ -43,18 +47,43 @@ def merge_listings(staged: DataFrame, store: TableStore) -> DataFrame:
         .select(LISTING.key, F.when(is_later, F.col("offer")).otherwise(row).alias("winner"))
         .select(LISTING.key, "winner.*")
     )
-    return store.replace(LISTING.table, kept.unionByName(inserted))
+    # The keys are those that the facts know, so the table still belongs to the same build.
+    return store.replace(LISTING.table, kept.unionByName(inserted), store.run_of(LISTING.table))
+
+
+def add_entries(dimension: Dimension, staged: DataFrame, store: TableStore) -> DataFrame:
+    """Append the entries that a stored dimension lacks, with null matching null. Nothing else changes."""
+    new, highest = dimension.entries(staged), 0
+    if store.exists(dimension.table):
+        stored = store.read(dimension.table)
+        new = lookup(new, stored.select(*dimension.natural_key), dimension.natural_key, "left_anti")
+        highest = highest_key(stored, dimension.key)
+    store.append(dimension.table, dimension.with_keys(new, after=highest))
+    return store.read(dimension.table)
+
+
+def merge_star(staged: DataFrame, store: TableStore) -> None:
+    """Add whole loads to the star schema, which the first batch creates.
 
+    Dimensions go first, so that no published fact ever lacks an entry. Then only the fact partitions
+    of the batch's dates are rewritten. A listing's load that the fact holds already is skipped.
+    """
+    if not store.exists(FACT):
+        listings = store.write_draft(LISTING.table, LISTING.with_keys(latest_listing_rows(staged)))
+        drafts = [listings, *warehouse.draft_dimensions(staged, store, (LOCATION, PROPERTY, DATE))]
+        warehouse.publish_star([*drafts, warehouse.draft_fact(staged, drafts, store)], store)
+        return
+
+    additions = [partial(add_entries, dimension, staged, store) for dimension in (LOCATION, PROPERTY, DATE)]
+    run_together(store.spark, [partial(merge_listings, staged, store), *additions])
 
-def merge_locations(staged: DataFrame, store: TableStore) -> DataFrame:
-    """Append the locations that the stored dimension lacks, with keys above all others."""
-    new, highest = distinct_locations(staged), 0
-    if store.exists(LOCATION.table):
-        stored = store.read(LOCATION.table)
-        new = lookup(new, stored.select(*LOCATION_KEY), LOCATION_KEY, "left_anti")
-        highest = _highest_key(stored, LOCATION.key)
-    store.append(LOCATION.table, number_rows(new, LOCATION.key, LOCATION_KEY, after=highest))
-    return store.read(LOCATION.table)
+    star = {table: store.read(table) for table in warehouse.STAR_TABLES}
+    dates = [key for (key,) in staged.select(date_key("loaded_at")).distinct().dropna().collect()]
+    kept = star[FACT].where(F.col(DATE.key).isin(dates))
+    new = warehouse.keyed_facts(staged, star).join(kept, [LISTING.key, "loaded_at"], "left_anti")
+    numbered = number_rows(new, FACT_KEY, after=highest_key(star[FACT], FACT_KEY))
+    if not numbered.isEmpty():
+        store.replace_partitions(FACT, kept.unionByName(numbered))
 
 
 def merge_summary(staged: DataFrame, batch_id: int, store: TableStore) -> DataFrame:
@@ -72,57 +101,6 @@ def merge_summary(staged: DataFrame, batch_id: int, store: TableStore) -> DataFr
     return touched
 
 
-def catch_up_listings(staged: DataFrame, cutoff: date, store: TableStore) -> DataFrame:
-    """Store the listing dimension as of ``cutoff``, merge the later months, and say what each row underwent."""
-    first, *later = _monthly_batches(staged, cutoff)
-    before = current = merge_listings(first, store)
-    for batch in later:
-        current = merge_listings(batch, store)
-    row = F.struct(*LISTING_COLUMNS)
-    result = (
-        F.when(F.isnull("before"), "inserted").when(row.eqNullSafe(F.col("before")), "unchanged").otherwise("updated")
-    )
-    compared = current.join(before.select(LISTING.key, row.alias("before")), LISTING.key, "left")
-    return compared.select(*current.columns, result.alias("merge_result"))
-
-
-def catch_up_locations(staged: DataFrame, cutoff: date, store: TableStore) -> DataFrame:
-    """Store the location dimension as of ``cutoff``, merge the later months, and mark what they added."""
-    first, *later = _monthly_batches(staged, cutoff)
-    highest = _highest_key(merge_locations(first, store), LOCATION.key)
-    for batch in later:
-        merge_locations(batch, store)
-    return store.read(LOCATION.table).withColumn("is_new", F.col(LOCATION.key) > highest)
-
-
-def catch_up_summary(staged: DataFrame, cutoff: date, store: TableStore) -> DataFrame:
-    """Store the summary of the morning loads before ``cutoff``, then apply all other rows, twice over.
-
-    The second batch holds newer loads and reloads of published dates. ``refreshed`` marks its dates.
-    """
-    is_first = F.expr(f"coalesce(loaded_at < {_midnight(cutoff)} AND hour(loaded_at) < 12, false)")
-    first, second = staged.where(is_first), staged.where(~is_first)
-    for batch_id, batch in ((1, first), (2, second), (2, second)):
-        touched = merge_summary(batch, batch_id, store)
-    marked = store.read(SUMMARY_BY_DATE).join(touched.withColumn("refreshed", F.lit(True)), "full_date", "left")
-    return marked.fillna({"refreshed": False})
-
-
-def _monthly_batches(staged: DataFrame, cutoff: date) -> list[DataFrame]:
-    """Everything before ``cutoff``, then one batch per later month, the last of them redelivered."""
-    earlier = staged.where(f"loaded_at IS NULL OR loaded_at < {_midnight(cutoff)}")
-    later = staged.where(f"loaded_at >= {_midnight(cutoff)}")
-    months = sorted(month for (month,) in later.select(month_start("loaded_at")).distinct().collect())
-    batches = [
-        later.where(f"loaded_at >= {_midnight(month)} AND loaded_at < {_midnight(month)} + INTERVAL 1 MONTH")
-        for month in months
-    ]
-    return [earlier, *batches, *batches[-1:]]
-
-
-def _midnight(day: date) -> str:
-    return f"TIMESTAMP_NTZ '{day.isoformat()}'"
-
-
-def _highest_key(rows: DataFrame, key: str) -> int:
+def highest_key(rows: DataFrame, key: str) -> int:
+    """The greatest key in use, or 0."""
     return rows.agg(F.max(key)).first()[0] or 0

@@ -1,7 +1,8 @@
 """Entry points of the warehouse build.
 
 Each job reads the input tables in ``data_dir``, publishes its tables to ``store`` and returns its
-result as stored. Without a store it works in a scratch one, which makes it a dry run.
+result as stored. Without a store it works in a scratch one, which makes it a dry run. Where a job
+takes ``page_files`` or ``extract_files``, that folder of loose files stands in for its input table.
 """
 
 from __future__ import annotations
@@ -11,12 +12,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rentloom.operators.scratch import unique_suffix
-from rentloom.plans import history, incremental, load, marts, refresh, warehouse
+from rentloom.plans import catch_up, history, load, marts, refresh, warehouse
 from rentloom.plans.facts import fact_rows
 from rentloom.plans.ingest import ingest_pages
 from rentloom.plans.staging import STAGED_LISTINGS, read_staged
 from rentloom.sources.database import Database
+from rentloom.sources.handoff import read_extract_files
 from rentloom.sources.inputs import read_delivered_input
+from rentloom.sources.pages import read_page_files
 from rentloom.sources.store import TableStore
 
 # A fixed default keeps reruns comparable; scheduled runs pass their own load time.
@@ -26,14 +29,19 @@ DEFAULT_CUTOFF = date(2025, 1, 1)
 
 
 def full_refresh(
-    spark: SparkSession, data_dir: str, store: TableStore | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store: TableStore | None = None,
+    run_id: str | None = None,
+    page_files: str | None = None,
 ) -> DataFrame:
     """Rebuild all nine tables from the landed pages and return the rent summary.
 
     Pass the ``run_id`` of a run that broke off to continue it.
     """
     store = store or TableStore.scratch(spark)
-    refresh.refresh(*_pages_and_crawls(spark, data_dir), store, run_id)
+    crawls = read_delivered_input(spark, data_dir, "crawl_runs")
+    refresh.refresh(_pages(spark, data_dir, page_files), crawls, store, run_id)
     return marts.in_report_order(store.read(marts.SUMMARY))
 
 
@@ -42,32 +50,40 @@ def full_refresh_restart(
 ) -> DataFrame:
     """Recovery drill: break a full refresh off, restart it, recheck the keys and count every table."""
     store, run_id = store or TableStore.scratch(spark), unique_suffix()
-    refresh.refresh(*_pages_and_crawls(spark, data_dir), store, run_id, stop_after)
-    refresh.refresh(*_pages_and_crawls(spark, data_dir), store, run_id)
+    pages, crawls = _pages(spark, data_dir), read_delivered_input(spark, data_dir, "crawl_runs")
+    refresh.refresh(pages, crawls, store, run_id, stop_after)
+    refresh.refresh(pages, crawls, store, run_id)
     warehouse.check_star(warehouse.read_star(store))
     return refresh.table_sizes(store)
 
 
-def ingest_listing_pages(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+def ingest_listing_pages(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None, page_files: str | None = None
+) -> DataFrame:
     """Flatten landed pages into the Parquet hand-off, keeping each listing's first occurrence per crawl."""
-    pages = read_delivered_input(spark, data_dir, "listing_pages")
-    return ingest_pages(pages, store or TableStore.scratch(spark)).listings
+    return ingest_pages(_pages(spark, data_dir, page_files), store or TableStore.scratch(spark)).listings
 
 
 def load_raw_listings(
-    spark: SparkSession, data_dir: str, store: TableStore | None = None, loaded_at: datetime = DEFAULT_LOAD_TIME
+    spark: SparkSession,
+    data_dir: str,
+    store: TableStore | None = None,
+    loaded_at: datetime = DEFAULT_LOAD_TIME,
+    extract_files: str | None = None,
 ) -> DataFrame:
     """Replace the raw table with the hand-off files whose keys and types are sound."""
-    extracts = read_delivered_input(spark, data_dir, "listing_extracts")
-    return load.load_files(extracts, store or TableStore.scratch(spark), loaded_at)
+    return load.load_files(_extracts(spark, data_dir, extract_files), store or TableStore.scratch(spark), loaded_at)
 
 
 def append_raw_listings(
-    spark: SparkSession, data_dir: str, store: TableStore | None = None, loaded_at: datetime = DEFAULT_LOAD_TIME
+    spark: SparkSession,
+    data_dir: str,
+    store: TableStore | None = None,
+    loaded_at: datetime = DEFAULT_LOAD_TIME,
+    extract_files: str | None = None,
 ) -> DataFrame:
     """Append hand-off files to the keyed raw table, each whole or not at all, and report on each."""
-    extracts = read_delivered_input(spark, data_dir, "listing_extracts")
-    return load.append_files(extracts, store or TableStore.scratch(spark), loaded_at)
+    return load.append_files(_extracts(spark, data_dir, extract_files), store or TableStore.scratch(spark), loaded_at)
 
 
 def export_raw_to_database(
@@ -144,21 +160,30 @@ def dim_listing_upsert(
     spark: SparkSession, data_dir: str, store: TableStore | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Merge the loads since ``cutoff`` into the listing dimension month by month, keeping its keys."""
-    return incremental.catch_up_listings(read_staged(spark, data_dir), cutoff, store or TableStore.scratch(spark))
+    return catch_up.listings(read_staged(spark, data_dir), cutoff, store or TableStore.scratch(spark))
 
 
 def dim_location_upsert(
     spark: SparkSession, data_dir: str, store: TableStore | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Add the locations seen since ``cutoff`` to the location dimension month by month, keeping its keys."""
-    return incremental.catch_up_locations(read_staged(spark, data_dir), cutoff, store or TableStore.scratch(spark))
+    return catch_up.locations(read_staged(spark, data_dir), cutoff, store or TableStore.scratch(spark))
+
+
+def warehouse_incremental_load(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Extend the star schema with the loads since ``cutoff`` instead of rebuilding it, and describe its keys."""
+    star = catch_up.star(read_staged(spark, data_dir), cutoff, store or TableStore.scratch(spark))
+    warehouse.check_star(star)
+    return warehouse.key_profile(star)
 
 
 def summary_incremental_refresh(
     spark: SparkSession, data_dir: str, store: TableStore | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Bring a stored rent summary up to date with new and late loads, rewriting only their dates."""
-    return incremental.catch_up_summary(read_staged(spark, data_dir), cutoff, store or TableStore.scratch(spark))
+    return catch_up.summary(read_staged(spark, data_dir), cutoff, store or TableStore.scratch(spark))
 
 
 def listing_version_history(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -167,8 +192,12 @@ def listing_version_history(spark: SparkSession, data_dir: str, store: TableStor
     return (store or TableStore.scratch(spark)).replace(history.VERSION_HISTORY, versions)
 
 
-def _pages_and_crawls(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_delivered_input(spark, data_dir, "listing_pages"), read_delivered_input(spark, data_dir, "crawl_runs")
+def _pages(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
+    return read_page_files(spark, files) if files else read_delivered_input(spark, data_dir, "listing_pages")
+
+
+def _extracts(spark: SparkSession, data_dir: str, files: str | None) -> DataFrame:
+    return read_extract_files(spark, files) if files else read_delivered_input(spark, data_dir, "listing_extracts")
 
 
 def _rebuild_dimension(

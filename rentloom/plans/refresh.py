@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.functions.rules import first_reason
-from rentloom.operators.joins import union_all
+from rentloom.operators.joins import lookup, union_all
 from rentloom.operators.scratch import unique_suffix
 from rentloom.plans import load, marts, warehouse
 from rentloom.plans.ingest import Ingestion, ingest_pages
@@ -52,8 +52,8 @@ def load_crawls(ingestion: Ingestion, crawls: DataFrame, store: TableStore, run_
     status = F.coalesce(first_reason({"unknown_crawl": "loaded_at IS NULL"}), "status")
     voided = ingestion.bad_pages.selectExpr("crawl_id", "'bad_page' AS status").distinct()
     refused = load.refusals(verdicts.select("crawl_id", status.alias("status"))).union(voided)
-    accepted = load.accepted_rows(typed, store_findings(store, REFUSED_CRAWLS, refused), "crawl_id")
-    return load.replace_raw(accepted.join(starts, "crawl_id").drop("crawl_id"), store, run_id)
+    accepted = starts.join(store_findings(store, REFUSED_CRAWLS, refused), "crawl_id", "left_anti")
+    return load.replace_raw(lookup(typed, accepted, ["crawl_id"]).drop("crawl_id", "has_bad_value"), store, run_id)
 
 
 def table_sizes(store: TableStore) -> DataFrame:

@@ -6,9 +6,10 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentloom.functions.dates import date_key
 from rentloom.operators.concurrency import run_together
 from rentloom.operators.constraints import enforce, incomplete_rows, orphan_keys, repeated_keys
 from rentloom.operators.joins import union_all
@@ -28,7 +29,18 @@ class Dimension:
     key: str
     natural_key: tuple[str, ...]
     required: tuple[str, ...]
-    build: Callable[[DataFrame], DataFrame]
+    entries: Callable[[DataFrame], DataFrame]
+    key_formula: Callable[..., Column] | None = None
+
+    def with_keys(self, entries: DataFrame, after: int = 0) -> DataFrame:
+        """Put the key in front: by formula if there is one, else counting on from ``after`` in natural order."""
+        if self.key_formula:
+            return entries.select(self.key_formula(*self.natural_key).alias(self.key), "*")
+        return number_rows(entries, self.key, self.natural_key, after)
+
+    def build(self, staged: DataFrame) -> DataFrame:
+        """The whole dimension. The same staged rows always give the same keys."""
+        return self.with_keys(self.entries(staged))
 
     def checks(self, rows: DataFrame) -> dict[str, DataFrame]:
         """The dimension's constraints, each with the rows that break it."""
@@ -45,28 +57,29 @@ LISTING = Dimension(
     key="listing_key",
     natural_key=("listing_id",),
     required=("listing_id",),
-    build=dimensions.listing_dimension,
+    entries=dimensions.distinct_listings,
 )
 LOCATION = Dimension(
     table=Table("warehouse", "dim_location"),
     key="location_key",
     natural_key=dimensions.LOCATION_KEY,
     required=(),
-    build=dimensions.location_dimension,
+    entries=dimensions.distinct_locations,
 )
 PROPERTY = Dimension(
     table=Table("warehouse", "dim_property"),
     key="property_key",
     natural_key=dimensions.PROPERTY_KEY,
     required=(*dimensions.PROPERTY_KEY, "is_auxiliary_listing"),
-    build=dimensions.property_dimension,
+    entries=dimensions.distinct_properties,
 )
 DATE = Dimension(
     table=Table("warehouse", "dim_date"),
     key="date_key",
     natural_key=("full_date",),
     required=("full_date", "year", "month", "day", "quarter", "month_name", "day_of_week"),
-    build=dimensions.date_dimension,
+    entries=dimensions.described_load_dates,
+    key_formula=date_key,
 )
 DIMENSIONS = (LISTING, LOCATION, PROPERTY, DATE)
 DIMENSION_KEYS = tuple(dimension.key for dimension in DIMENSIONS)
@@ -95,9 +108,9 @@ def draft_dimension(dimension: Dimension, staged: DataFrame, store: TableStore)
     return store.write_draft(dimension.table, dimension.build(staged))
 
 
-def draft_dimensions(staged: DataFrame, store: TableStore) -> list[Draft]:
-    """Write the four dimensions side by side, without publishing them."""
-    return run_together(store.spark, [partial(draft_dimension, dimension, staged, store) for dimension in DIMENSIONS])
+def draft_dimensions(staged: DataFrame, store: TableStore, which: Iterable[Dimension] = DIMENSIONS) -> list[Draft]:
+    """Write dimensions side by side, without publishing them."""
+    return run_together(store.spark, [partial(draft_dimension, dimension, staged, store) for dimension in which])
 
 
 def draft_fact(staged: DataFrame, dimension_drafts: Iterable[Draft], store: TableStore) -> Draft:
@@ -148,10 +161,11 @@ def star_run(store: TableStore) -> str | None:
 
 def read_star(store: TableStore) -> Star:
     """The published star. A catalog switches tables one at a time, so a mix of builds is refused here."""
-    star = {table: store.read(table) for table in STAR_TABLES if store.exists(table)}
     if star_run(store) is None:
         raise IncompleteWarehouse("The warehouse tables are not from one build; rebuild the warehouse.")
-    return {**star, FACT: star[FACT].select(FACT_KEY, *DIMENSION_KEYS, *FACT_MEASURES)}
+    # An incrementally kept dimension also has load times, which only its merge needs.
+    entries = {dimension.table: store.read(dimension.table).drop("loaded_at") for dimension in DIMENSIONS}
+    return {**entries, FACT: store.read(FACT).select(FACT_KEY, *DIMENSION_KEYS, *FACT_MEASURES)}
 
 
 def key_profile(star: Star) -> DataFrame:

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentloom.functions.rules import passes
 from rentloom.operators.constraints import repeated_keys
-from rentloom.operators.joins import lookup, union_all
-from rentloom.plans import dimensions
-from rentloom.plans.facts import fact_rows
-from rentloom.plans.warehouse import DATE, LISTING, LOCATION, PROPERTY, Dimension
+from rentloom.operators.joins import lookup
+from rentloom.plans.dimensions import LOCATION_KEY, property_attributes
+from rentloom.plans.facts import FACT_REJECTIONS
+from rentloom.plans.warehouse import DIMENSIONS, Dimension
 
 
 def repeated_listings(rows: DataFrame, load: str) -> DataFrame:
@@ -41,25 +42,39 @@ def missing_values(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     return per_column.withColumn("passed", F.expr("NOT is_required OR null_count = 0"))
 
 
-def orphaned_facts(staged: DataFrame, known: DataFrame) -> DataFrame:
-    """Per load date and dimension: the facts of ``staged`` that dimensions built from ``known`` would lack."""
-    facts = fact_rows(staged)
-    entries = {
-        LISTING: known.select("listing_id").distinct(),
-        LOCATION: dimensions.distinct_locations(known),
-        PROPERTY: dimensions.distinct_properties(known),
-        DATE: dimensions.distinct_load_dates(known),
-    }
-    return union_all(_orphans_by_date(facts, dimension, rows) for dimension, rows in entries.items())
-
-
-def _orphans_by_date(facts: DataFrame, dimension: Dimension, entries: DataFrame) -> DataFrame:
-    key = dimension.natural_key
-    values = facts.groupBy(*dict.fromkeys(["full_date", *key])).agg(F.count("*").alias("rows"))
-    matched = lookup(values, entries.select(*key, F.lit(True).alias("is_known")), key, "left")
-    return matched.groupBy("full_date").agg(
-        F.lit(dimension.table.name).alias("dimension_name"),
-        F.sum("rows").alias("checked_rows"),
-        F.expr("sum(if(is_known, 0, rows))").alias("orphan_rows"),
-        F.count_if(F.isnull("is_known")).alias("orphan_values"),
+def orphaned_facts(staged: DataFrame, is_known: Column) -> DataFrame:
+    """Per load date and dimension: the facts without an entry, if dimensions had only the ``is_known`` rows.
+
+    One scan serves all four dimensions: each row names its four entries, and an entry exists if any
+    known row names it. The window sees an entry's counts per date, not its rows.
+    """
+    natural_keys = [name for dimension in DIMENSIONS for name in dimension.natural_key]
+
+    def entry(dimension: Dimension) -> Column:
+        values = (f"{name if name in dimension.natural_key else 'NULL'} AS key_{name}" for name in natural_keys)
+        return F.expr(f"struct('{dimension.table.name}' AS dimension_name, {', '.join(values)})")
+
+    described = staged.select(
+        "listing_id",
+        *LOCATION_KEY,
+        *property_attributes(),
+        F.to_date("loaded_at").alias("full_date"),
+        passes(FACT_REJECTIONS).alias("is_fact"),
+        is_known.eqNullSafe(True).alias("is_known"),
+    )
+    identity = ["dimension_name", *(f"key_{name}" for name in natural_keys)]
+    uses = (
+        described.select("full_date", "is_fact", "is_known", F.inline(F.array(*map(entry, DIMENSIONS))))
+        .groupBy("full_date", *identity)
+        .agg(F.count_if("is_fact").alias("facts"), F.bool_or("is_known").alias("is_known"))
+        .withColumn("is_orphan", ~F.bool_or("is_known").over(Window.partitionBy(*identity)))
+    )
+    return (
+        uses.where("facts > 0")
+        .groupBy("full_date", "dimension_name")
+        .agg(
+            F.sum("facts").alias("checked_rows"),
+            F.expr("sum(if(is_orphan, facts, 0))").alias("orphan_rows"),
+            F.count_if("is_orphan").alias("orphan_values"),
+        )
     )

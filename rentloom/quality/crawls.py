@@ -21,8 +21,8 @@ _BROKEN_CRAWLS = {
     "missing_page": "(numbered_pages < last_page) <=> true",
     "unfinished": "has_next_page <=> true",
 }
-# The first character of a JSON value tells its type; any other starts a number.
-_JSON_TYPES = {"n": "null", "t": "boolean", "f": "boolean", '"': "string", "[": "array", "{": "object"}
+# Spark's name for each JSON type. Numbers have several, so every other name is a number.
+_JSON_TYPES = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}
 
 
 def audit_pages(pages: DataFrame) -> DataFrame:
@@ -82,9 +82,9 @@ def count_fields(pages: DataFrame) -> DataFrame:
         .where("node IS NOT NULL")
     )
     fields = nodes.select(*page, "month_start", F.posexplode_outer("node").alias("position", "field_name", "value"))
-    first_character = F.coalesce(F.left(F.to_json("value"), F.lit(1)), F.lit("n"))
+    spark_type = F.substring_index(F.coalesce(F.schema_of_variant("value"), F.lit("VOID")), "<", 1)
     types = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
-    json_type = F.coalesce(F.try_element_at(types, first_character), F.lit("number"))
+    json_type = F.coalesce(F.try_element_at(types, spark_type), F.lit("number"))
     per_page = fields.groupBy(*page, "month_start", "field_name", json_type.alias("json_type")).agg(
         F.count("*").alias("nodes"), F.count_if(F.expr("coalesce(position, 0) = 0")).alias("first_fields")
     )

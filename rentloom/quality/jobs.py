@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rentloom.operators.joins import union_all
 from rentloom.plans.jobs import DEFAULT_CUTOFF
 from rentloom.plans.staging import read_staged
-from rentloom.quality import checks, crawls, loads
+from rentloom.quality import checks, crawls, loads, reconciliation
 from rentloom.sources.inputs import read_input
 from rentloom.sources.store import TableStore
 
@@ -55,8 +55,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Count the facts that would be orphans if the dimensions knew only the loads before ``cutoff``."""
-    staged = read_staged(spark, data_dir)
-    return checks.orphaned_facts(staged, staged.where(F.to_date("loaded_at") < F.lit(cutoff)))
+    return checks.orphaned_facts(read_staged(spark, data_dir), F.to_date("loaded_at") < F.lit(cutoff))
 
 
 def rejected_listings(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -74,3 +73,8 @@ def load_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmapped_property_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the property types that the group mapping does not know yet."""
     return loads.unmapped_types(read_staged(spark, data_dir))
+
+
+def feed_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each load's rents against what the feed last said, to catch loads that republish old data."""
+    return reconciliation.rent_agreement(read_staged(spark, data_dir), read_input(spark, data_dir, "listing_feed"))

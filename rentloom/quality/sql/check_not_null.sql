@@ -1,16 +1,22 @@
-WITH cells AS (
+WITH counted AS (
     SELECT 'raw_listings' AS table_name, *
-    FROM (SELECT [typeof(COLUMNS(*)), COLUMNS(*)::text] AS "\0" FROM raw_listings)
-    UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
+    FROM (
+        SELECT [
+            count(COLUMNS(*) IS NULL),
+            count(if(COLUMNS(*) IS NULL OR (typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::text LIKE '%nan'), 1, NULL)),
+            count(if(trim(COLUMNS(*)::text, ' ') = '', 1, NULL))] AS "\0"
+        FROM raw_listings)
+    UNPIVOT (counts FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'listing_extracts', *
-    FROM (SELECT [typeof(COLUMNS(*)), COLUMNS(*)::text] AS "\0" FROM listing_extracts)
-    UNPIVOT (cell FOR column_name IN (COLUMNS(*))))
+    FROM (
+        SELECT [
+            count(COLUMNS(*) IS NULL),
+            count(if(COLUMNS(*) IS NULL OR (typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::text LIKE '%nan'), 1, NULL)),
+            count(if(trim(COLUMNS(*)::text, ' ') = '', 1, NULL))] AS "\0"
+        FROM listing_extracts)
+    UNPIVOT (counts FOR column_name IN (COLUMNS(*))))
 SELECT
-    table_name, column_name, count(*) AS row_count,
-    count(*) FILTER (cell[2] IS NULL OR (cell[1] = 'DOUBLE' AND cell[2] LIKE '%nan')) AS null_count,
-    count(*) FILTER (trim(cell[2], ' ') = '') AS blank_count,
-    column_name = 'listing_id' AS is_required,
-    NOT is_required OR null_count = 0 AS passed
-FROM cells
-GROUP BY table_name, column_name
+    table_name, column_name, counts[1] AS row_count, counts[2] AS null_count, counts[3] AS blank_count,
+    column_name = 'listing_id' AS is_required, NOT is_required OR null_count = 0 AS passed
+FROM counted

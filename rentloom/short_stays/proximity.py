@@ -18,7 +18,7 @@ def stays_near_listings(latest: DataFrame, stays: DataFrame, radius_m: int = 500
     counted = stays.selectExpr("month_start", *point, "1L AS stay_count", "bigint(is_entire_home) AS entire_home_count")
     sums = ["stay_count", "entire_home_count"]
     found = with_totals_within(materialize(listings, "located-rents"), counted.dropna(), ["month_start"], radius_m, sums)
-    return found.selectExpr("listing_id", "month_start", "rent", *sums, "nearest.distance_m AS nearest_m")
+    return found.selectExpr("listing_id", "month_start", "rent", *sums, "nearest AS nearest_m")
 
 
 def likely_conversions(latest: DataFrame, stays: DataFrame, radius_m: int = 150, max_gap_days: int = 60) -> DataFrame:

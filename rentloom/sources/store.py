@@ -3,12 +3,14 @@
 New contents always go to a new folder, and publishing points the catalog's external table at it.
 So a failed write or check leaves the published table as it was, a table can be rebuilt from itself,
 and readers of the old version can finish. No stored file is ever removed: folders that the catalog
-no longer points at are left to the storage's retention policy.
+no longer points at are left to whoever looks after the storage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,7 +23,7 @@ _RUN_PROPERTY = "rentloom.run_id"
 
 @dataclass(frozen=True)
 class Table:
-    """A table's place in the layers, and the column that its folders are split by, if any."""
+    """A table's place in the layers, and the date or integer column that splits its folders, if any."""
 
     layer: str
     name: str
@@ -32,9 +34,15 @@ class Table:
 class Draft:
     """New contents of a table that are written but not yet visible under its name."""
 
+    spark: SparkSession
     table: Table
     path: str
-    rows: DataFrame
+    schema: StructType
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The contents as written."""
+        return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.schema.names)
 
 
 class TableStore:
@@ -42,7 +50,7 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = _qualified(spark, root)
         self.prefix = prefix
 
     @classmethod
@@ -68,8 +76,10 @@ class TableStore:
         """Enter a table in the catalog, over the given folder or a new, empty one."""
         self.create_layers(table.layer)
         layout = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
-        location = _quoted(path or f"{self.folder_of(table)}/{unique_suffix()}")
-        self.spark.sql(f"CREATE TABLE {self.name_of(table)} ({schema.toDDL()}) USING parquet {layout} LOCATION {location}")
+        self.spark.sql(
+            f"""CREATE TABLE {self.name_of(table)} ({schema.toNullable().toDDL()})
+                USING parquet {layout} LOCATION {_quoted(path or self._new_folder(table))}"""
+        )
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been published."""
@@ -80,32 +90,45 @@ class TableStore:
         return self.spark.table(self.name_of(table))
 
     def run_of(self, table: Table) -> str | None:
-        """The id of the run that published the table, or null if none has."""
+        """The id of the run that published the table, if any."""
         if not self.exists(table):
             return None
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name_of(table)}").collect()).get(_RUN_PROPERTY)
 
     def write_draft(self, table: Table, rows: DataFrame) -> Draft:
         """Write new contents for a table, so that they can be checked before anyone sees them."""
-        path = f"{self.folder_of(table)}/{unique_suffix()}"
+        path = self._new_folder(table)
         if table.partition_by:
             # Rebalancing gives few files per partition and still spreads a large one over many tasks.
             rows.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by).parquet(path)
         else:
             rows.write.parquet(path)
-        return Draft(table, path, self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns))
+        return Draft(self.spark, table, path, rows.schema.toNullable())
 
     def publish(self, *drafts: Draft, run_id: str | None = None) -> None:
-        """Make drafts visible, by catalog changes alone, and mark them all with one run id."""
+        """Make drafts visible, by catalog changes alone. Each gets the run's id once it is fully in place."""
         run = f"({_quoted(_RUN_PROPERTY)} = {_quoted(run_id or unique_suffix())})"
         for draft in drafts:
             self._point_at(draft)
             self.spark.sql(f"ALTER TABLE {self.name_of(draft.table)} SET TBLPROPERTIES {run}")
 
+    def publish_partitions(self, draft: Draft) -> None:
+        """Make a draft's partitions replace those of the published table, and touch no others."""
+        table = draft.table
+        if not self.exists(table):
+            self.publish(draft)
+            return
+        values = [str(value) for (value,) in draft.rows.select(table.partition_by).distinct().collect()]
+        self.point_partitions(table, {value: f"{draft.path}/{table.partition_by}={value}" for value in values})
+
     def replace(self, table: Table, rows: DataFrame, run_id: str | None = None) -> DataFrame:
         """Replace a table's contents and return them as stored."""
         self.publish(self.write_draft(table, rows), run_id=run_id)
-        return self.read(table).select(*rows.columns)
+        return self.read(table).selectExpr(*rows.columns)
+
+    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
+        """Replace the partitions that occur in the rows."""
+        self.publish_partitions(self.write_draft(table, rows))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, matching columns by name. The first rows create it."""
@@ -114,50 +137,44 @@ class TableStore:
         else:
             self.replace(table, rows)
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the date or integer partitions that occur in the rows, and touch no others."""
-        draft = self.write_draft(table, rows)
-        if not self.exists(table):
-            self.publish(draft)
-            return
-        values = [str(value) for (value,) in draft.rows.select(table.partition_by).distinct().collect()]
-        self.point_partitions(table, {value: f"{draft.path}/{table.partition_by}={value}" for value in values})
-
     def partitions(self, table: Table) -> list[str]:
         """The table's partition values, as text."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name_of(table)}").collect()
         return [row.partition.partition("=")[2] for row in listed]
 
-    def point_partitions(self, table: Table, paths: dict[str, str]) -> None:
+    def point_partitions(self, table: Table, paths: Mapping[str, str]) -> None:
         """Make each partition value, new or not, stand for the files at the given path."""
         name, known = self.name_of(table), set(self.partitions(table))
         added = []
         for value, path in paths.items():
-            partition = f"PARTITION ({table.partition_by} = {_quoted(value)})"
             if value in known:
-                self.spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {_quoted(path)}")
+                self.spark.sql(f"ALTER TABLE {name} {_partition(table, value)} SET LOCATION {_quoted(path)}")
             else:
-                added.append(f"{partition} LOCATION {_quoted(path)}")
+                added.append(f"{_partition(table, value)} LOCATION {_quoted(path)}")
         if added:
             self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
         self.spark.catalog.refreshTable(name)
 
-    def forget_partitions(self, table: Table, values: list[str]) -> None:
+    def forget_partitions(self, table: Table, values: Sequence[str]) -> None:
         """Take partitions out of the catalog. Their files stay, because the table is external."""
         if values:
             self._require_external(table)
-            partitions = ", ".join(f"PARTITION ({table.partition_by} = {_quoted(value)})" for value in values)
+            partitions = ", ".join(_partition(table, value) for value in values)
             self.spark.sql(f"ALTER TABLE {self.name_of(table)} DROP {partitions}")
 
+    def _new_folder(self, table: Table) -> str:
+        return f"{self.folder_of(table)}/{unique_suffix()}"
+
     def _point_at(self, draft: Draft) -> None:
         table, name = draft.table, self.name_of(draft.table)
         if self.exists(table):
             self._require_external(table)
-            if not table.partition_by and self.read(table).schema == draft.rows.schema:
+            if not table.partition_by and self.read(table).schema == draft.schema:
+                self.spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES IF EXISTS ({_quoted(_RUN_PROPERTY)})")
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(draft.path)}")
                 return
             self.spark.sql(f"DROP TABLE {name}")
-        self.create(table, draft.rows.schema, draft.path)
+        self.create(table, draft.schema, draft.path)
         if table.partition_by:
             self.spark.catalog.recoverPartitions(name)
 
@@ -166,5 +183,15 @@ class TableStore:
             raise ValueError(f"{self.name_of(table)} is not an external table; changing it could delete its files.")
 
 
+def _qualified(spark: SparkSession, folder: str) -> str:
+    """The folder as an absolute URI, since writers and the catalog resolve relative paths differently."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
+def _partition(table: Table, value: str) -> str:
+    return f"PARTITION ({table.partition_by} = {_quoted(value)})"
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

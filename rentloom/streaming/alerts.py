@@ -8,10 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rentloom.functions.dates import hour_number, month_start
 from rentloom.market.benchmarks import MIN_PEERS
+from rentloom.operators.joins import lookup
 from rentloom.operators.ordered import with_previous
 from rentloom.sources.keyed_table import DELETED, KeyedTable
 from rentloom.sources.store import Table, TableStore
-from rentloom.streaming.listings import dated_messages
+from rentloom.streaming.listings import dated_messages, without_copies
 from rentloom.streaming.live import LiveTable, cached
 
 
@@ -32,12 +33,12 @@ class RentDropAlerts(LiveTable):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         priced = dated_messages(stream).where("rent IS NOT NULL")
-        return priced.select("listing_id", "message_id", "modified_date", "rent").dropDuplicates(["message_id"])
+        return without_copies(priced.select("listing_id", "message_id", "modified_date", "rent"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             self.prices.merge(batch.withColumn("arrived_in", F.lit(batch_id).cast("bigint")), batch_id)
-            known = self.prices.read().join(batch.select("listing_id").distinct(), "listing_id", "left_semi")
+            known = lookup(self.prices.read(), batch.select("listing_id").distinct(), ["listing_id"], "left_semi")
             in_time, hour = ["modified_date", "message_id"], hour_number("modified_date")
             steps = with_previous(known, ["listing_id"], in_time, ["rent", "arrived_in"], hour)
             is_cut = "20 * rent <= 19 * previous.rent"
@@ -78,7 +79,7 @@ class BargainAlerts(LiveTable):
             .withColumn("discount", F.expr("1 - rent / benchmark_rent"))
         )
         # Copies are dropped last, so that the state holds alerts only and not every message.
-        return alerts.dropDuplicates(list(self.key))
+        return without_copies(alerts)
 
     def read(self) -> DataFrame:
         self.store.spark.catalog.refreshTable(self.store.name_of(self.table))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +23,20 @@ def dated_messages(feed: DataFrame) -> DataFrame:
     return with_details(feed.where("listing_id IS NOT NULL AND modified_date IS NOT NULL"))
 
 
+def without_copies(messages: DataFrame) -> DataFrame:
+    """A stream of messages with each ``message_id`` once, whichever batches its copies fall into.
+
+    Streaming deduplication shuffles every row. So copies are first thinned out where they are read,
+    and a storm of redeliveries does not all land on one task.
+    """
+
+    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            yield chunk.take(np.unique(chunk["message_id"], return_index=True)[1])
+
+    return messages.mapInArrow(thin_out, messages.schema).dropDuplicates(["message_id"])
+
+
 class CurrentListings(LiveTable):
     """One row per listing, from its most recently edited message. Messages without an id go to ``quarantine``."""
 
@@ -59,9 +77,7 @@ class WeeklyRents(LiveTable):
             "max_rent": F.max("rent"),
         }
         return (
-            dated_messages(stream)
-            .select("message_id", "modified_date", "postal_fsa", "rent")
-            .dropDuplicates(["message_id"])
+            without_copies(dated_messages(stream).select("message_id", "modified_date", "postal_fsa", "rent"))
             .groupBy(F.window("modified_date", "7 days", "1 day"), "postal_fsa")
             .agg(*(figure.alias(name) for name, figure in figures.items()))
             .selectExpr("window.start AS window_start", "window.end AS window_end", "postal_fsa", *figures)
@@ -80,7 +96,7 @@ class ActivityPeriods(LiveTable):
     key = ("listing_id",)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return dated_messages(stream).select("message_id", "listing_id", "modified_date").dropDuplicates(["message_id"])
+        return without_copies(dated_messages(stream).select("message_id", "listing_id", "modified_date"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Messages within one stretch of QUIET_DAYS always share a period. Merging them first leaves

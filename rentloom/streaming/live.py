@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rentloom.session import session_settings
 from rentloom.sources.keyed_table import KeyedTable
 from rentloom.sources.store import Table, TableStore
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
 # State never expires here, so it belongs on disk and not on the executors' heaps.
 STATE_STORE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -43,11 +45,20 @@ class LiveTable(ABC):
         """The table as of the last finished batch."""
         return self.rows.read()
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume the stream. It runs ``every`` interval, or else stops once it has caught up."""
-        writer = self.changes(stream).writeStream.option("checkpointLocation", f"{self.store.root}/checkpoints/{self.table.name}")
+    def start(self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+        """Start or resume the stream. It runs ``every`` interval, or else stops once it has caught up.
+
+        The first start fixes the number of state partitions, by default the session's shuffle partitions.
+        """
+        spark = stream.sparkSession
+        settings = {name: spark.conf.get(name, default) for name, default in STATE_STORE_DEFAULTS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        checkpoint = f"{self.store.root}/checkpoints/{self.table.name}"
+        writer = self.changes(stream).writeStream.option("checkpointLocation", checkpoint)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _defaults(stream.sparkSession, STATE_STORE_DEFAULTS):
+        # A stream copies the settings when it starts, so the session can have its own back at once.
+        with session_settings(spark, settings):
             return self._launch(writer)
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
@@ -62,16 +73,3 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch
     finally:
         batch.unpersist()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has not chosen itself. A stream copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -15,32 +15,45 @@ from rentloom.streaming.live import LiveTable
 # The column that tells when a row of each input table arrived.
 ARRIVAL_TIMES = {"raw_listings": "loaded_at", "listing_pages": "fetched_at", "listing_feed": "received_at"}
 MAX_BATCH_BYTES = 64 * 2**30
+ROWS_PER_STATE_PARTITION = 50_000_000
 
 
 def read_inbox(spark: SparkSession, folder: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with an input table's declared schema."""
-    return spark.readStream.schema(as_ddl(INPUT_TABLES[table])).option("maxBytesPerTrigger", max_batch_bytes).parquet(folder)
+    reader = spark.readStream.schema(as_ddl(INPUT_TABLES[table]))
+    # By default Spark would skip a file whose timestamp lies a week before that of the newest one.
+    return reader.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d").parquet(folder)
 
 
-def deliver(live: LiveTable, deliveries: Iterable[DataFrame]) -> DataFrame:
+def inbox_of(live: LiveTable) -> str:
+    """The folder from which a live table is fed."""
+    return f"{live.store.root}/inboxes/{live.table.name}"
+
+
+def deliver(live: LiveTable, deliveries: Iterable[DataFrame], state_partitions: int | None = None) -> DataFrame:
     """Land each delivery in the table's inbox and let the stream catch up, then return the table.
 
     The stream stops after every delivery and restarts from its checkpoint, as a scheduled job would.
     """
-    inbox = f"{live.store.root}/inboxes/{live.table.name}"
     for rows in deliveries:
-        rows.write.mode("append").parquet(inbox)
-        live.start(read_inbox(live.store.spark, inbox, live.source)).awaitTermination()
+        rows.write.mode("append").parquet(inbox_of(live))
+        stream = read_inbox(live.store.spark, inbox_of(live), live.source)
+        live.start(stream, state_partitions=state_partitions).awaitTermination()
     return live.read()
 
 
 def backfill(live: LiveTable, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Fill a new live table from the whole stored history of its source, replayed in order of arrival."""
+    spark = live.store.spark
     if live.store.exists(live.table):
         raise ValueError(f"{live.store.name_of(live.table)} exists already; a second backfill would count rows twice.")
-    history = read_input(live.store.spark, data_dir, live.source)
+    history = read_input(spark, data_dir, live.source)
     hour = hour_number(ARRIVAL_TIMES[live.source])
-    cuts = history.select(F.percentile_approx(hour, [part / deliveries for part in range(1, deliveries)])).first()[0] or []
+    shares = [part / deliveries for part in range(1, deliveries + 1)]
+    row_count, last_hours = history.select(F.count("*"), F.percentile_approx(hour, shares)).first()
+
+    cuts = (last_hours or [])[:-1]
     # Rows without an arrival time come with the first delivery.
     delivery = sum((F.when(hour > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-    return deliver(live, (history.where(delivery == part) for part in range(len(cuts) + 1)))
+    partitions = max(spark.sparkContext.defaultParallelism, row_count // ROWS_PER_STATE_PARTITION)
+    return deliver(live, (history.where(delivery == part) for part in range(len(cuts) + 1)), partitions)

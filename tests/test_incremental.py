@@ -6,9 +6,9 @@ from datetime import date, datetime
 
 import pytest
 
-from rentloom.plans import history, incremental
+from rentloom.plans import history, incremental, marts, warehouse
 from tests.builders import listing, staged
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
 
 
 def day(number: int, hour: int = 6) -> datetime:
@@ -26,11 +26,26 @@ def test_a_listing_keeps_its_key_and_only_later_loads_overwrite_it(spark, store)
 
 def test_a_location_with_nulls_is_inserted_once(spark, store):
     partial = listing("a", street=None, longitude=None)
-    incremental.merge_locations(staged(spark, [partial]), store)
-    merged = incremental.merge_locations(staged(spark, [partial, listing("b"), listing("c", street="1 KING ST")]), store)
+    for batch in ([partial], [partial, listing("b"), listing("c", street="1 KING ST")]):
+        merged = incremental.add_entries(warehouse.LOCATION, staged(spark, batch), store)
     assert_same_rows(merged.select("location_key", "street"), [(1, None), (2, "1 KING ST"), (3, "1 King St")])
 
 
+def test_merged_loads_extend_the_star_and_keep_its_facts(spark, store):
+    twice = listing("m", loaded_at=day(2))
+    incremental.merge_star(staged(spark, [listing("m", loaded_at=day(1)), twice, twice]), store)
+    before = rows_of(store.read(warehouse.FACT))
+    reload = listing("m", name="Renamed", loaded_at=day(2, 18))
+    newcomer = listing("a", street=None, property_type="loft", loaded_at=day(3))
+    incremental.merge_star(staged(spark, [twice, twice, reload, newcomer]), store)
+
+    assert set(before) < set(rows_of(store.read(warehouse.FACT)))
+    wide = marts.enrich_facts(warehouse.read_star(store))
+    assert_same_rows(wide.select("snapshot_key"), [(key,) for key in range(1, 6)])
+    expected = [("Renamed", "1 King St", "apartment", number) for number in (1, 2, 2, 2)] + [("Unit", None, "other", 3)]
+    assert_same_rows(wide.selectExpr("listing_name", "street", "property_group", "day(full_date)"), expected)
+
+
 def test_a_batch_rewrites_only_its_own_dates_and_counts_once(spark, store):
     def files_of_first_day():
         rows = store.read(incremental.SUMMARY_BY_DATE).where("day(full_date) = 1")

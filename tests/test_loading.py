@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pandas as pd
+
 from rentloom.plans import jobs, load
 from tests.brute_force import refused_in_order
 from tests.builders import LOAD_TIME, input_frame, listing
@@ -39,6 +41,14 @@ def test_a_file_is_refused_whole_with_the_first_reason(spark, store):
     assert_same_rows(store.read(load.REFUSED_FILES).select("extract_id", "status"), reasons)
 
 
+def test_each_loose_file_is_a_load_of_its_own(spark, tmp_path):
+    files = {"monday": [listing("a", rent=900)], "saturday": [listing("b")] * 2, "tuesday": [listing("a", rent=950.5)]}
+    for name, rows in files.items():
+        pd.DataFrame(rows).drop(columns="loaded_at").to_parquet(tmp_path / f"{name}.parquet", index=False)
+    raw = jobs.load_raw_listings(spark, "unused", extract_files=str(tmp_path))
+    assert_same_rows(raw.select("extract_id", "listing_id", "rent_min"), [(1, "a", 900.0), (3, "a", 950.5)])
+
+
 def test_a_refused_file_blocks_nothing_and_stored_rows_do(spark, store):
     files = {
         1: [listing("a"), listing("b")],

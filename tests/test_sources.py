@@ -71,7 +71,7 @@ def test_hand_off_files_may_differ_in_types_order_and_columns(spark, tmp_path):
     pq.write_table(pa.table({"size": [None], "rent": [99.5], "id": ["b"]}), tmp_path / "run [2] 100%" / "second.parquet")
     pq.write_table(pa.table({"id": ["c"], "size": [700], "extra": [True]}), tmp_path / "third.parquet")
     found = read_handoff_files(spark, str(tmp_path), {"id": "string", "rent": "double", "size": "double"})
-    assert_same_rows(found, [("a", 1500.0, None), ("b", 99.5, None), ("c", None, 700.0)])
+    assert_same_rows(found.drop("source_file"), [("a", 1500.0, None), ("b", 99.5, None), ("c", None, 700.0)])
 
 
 def test_layers_can_be_created_twice(spark, store):

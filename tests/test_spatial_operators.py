@@ -17,7 +17,7 @@ from tests.comparing import assert_same_rows
 POINTS = "id string, kind int, longitude double, latitude double"
 
 
-def scattered_points(seed: int) -> pd.DataFrame:
+def scattered_points(seed: int, within_centimetres: int = 0) -> pd.DataFrame:
     """A town, a dense block, one crowded address, a cloud within a metre, the date line and the far north."""
     chance = np.random.default_rng(seed)
     clusters = [
@@ -25,6 +25,7 @@ def scattered_points(seed: int) -> pd.DataFrame:
         ((-79.501, 43.502), 0.0004, 150),
         ((-79.503, 43.5), 0, 60),
         ((-79.498, 43.499), 0.000004, 120),
+        ((-79.498002, 43.499), 0.0000005, within_centimetres),
         ((180, 10), 0.004, 50),
         ((20, 84.98), 0.004, 40),
         ((0, 0.001), 0.002, 30),
@@ -47,8 +48,9 @@ def ranked_within(point, others: pd.DataFrame, radius_m: int) -> list[tuple[int,
     return sorted(zip(distances[close].tolist(), others["id"][close]))
 
 
-def test_nearest_neighbours_are_exact(spark):
-    points = scattered_points(1)
+@pytest.mark.parametrize("within_centimetres", [0, 500])
+def test_nearest_neighbours_are_exact(spark, within_centimetres):
+    points = scattered_points(1, within_centimetres)
     found = with_nearest_neighbours(rows_frame(spark, POINTS, points.to_dict("records")), ["kind"], "id", [], 5, 700)
     expected = []
     for point in points.itertuples():

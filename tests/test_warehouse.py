@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -89,7 +88,8 @@ def test_a_failed_check_leaves_the_published_star_untouched(spark, built):
     rows = staged(spark, [listing("other")])
     listings, locations, *rest = warehouse.draft_dimensions(rows, built)
     fact = warehouse.draft_fact(rows, [listings, locations, *rest], built)
-    doubled, emptied = replace(listings, rows=listings.rows.union(listings.rows)), replace(locations, rows=locations.rows.limit(0))
+    doubled = built.write_draft(listings.table, listings.rows.union(listings.rows))
+    emptied = built.write_draft(locations.table, locations.rows.limit(0))
     with pytest.raises(ConstraintViolation) as failure:
         warehouse.publish_star([doubled, emptied, *rest, fact], built)
     assert set(failure.value.violations) == {
