@@ -33,7 +33,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     root = getattr(options, "store", None)
     # Published tables must outlive this process, so they need a catalog that does.
-    spark = build_session(f"rentloom {options.job}", settings={"spark.sql.catalogImplementation": "hive"} if root else {})
+    settings = {"spark.sql.catalogImplementation": "hive"} if root else {}
+    spark = build_session(f"rentloom {options.job}", settings=settings)
     parameters = {name: value for name, value in vars(options).items() if name in _JOB_OPTIONS and value is not None}
     if root:
         parameters["store"] = TableStore(spark, root, options.prefix)

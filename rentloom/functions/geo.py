@@ -61,7 +61,7 @@ def short_distance_m(other_prefix: str) -> Column:
 
 
 def whole_metres(metres: Column) -> Column:
-    """A distance to the nearest metre. Unlike ``round``, this needs no decimal arithmetic per row."""
+    """A distance to the nearest metre. This form needs no decimal arithmetic per row."""
     return F.floor(metres + 0.5).cast("int")
 
 

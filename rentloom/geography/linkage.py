@@ -29,13 +29,16 @@ def resolve_buildings(staged: DataFrame) -> DataFrame:
     used = materialize(used, "listing-locations")
     locations = with_row_id(used.select(*LOCATION_KEY).distinct(), "node")
 
-    addressed = locations.where(F.length("postal_code") == FULL_POSTAL_CODE_LENGTH).withColumn("lower_street", F.lower("street"))
-    geocoded = locations.where("longitude != 0 OR latitude != 0")
-    grouped = with_component(locations, _links_to_anchor(addressed, _ADDRESS).union(_links_to_anchor(geocoded, _POINT)))
+    addressed = locations.where(F.length("postal_code") == FULL_POSTAL_CODE_LENGTH)
+    by_address = _links_to_anchor(addressed.withColumn("lower_street", F.lower("street")), _ADDRESS)
+    by_point = _links_to_anchor(locations.where("longitude != 0 OR latitude != 0"), _POINT)
+    grouped = with_component(locations, by_address.union(by_point))
 
     sizes = grouped.groupBy("component").agg(F.count("*").alias("location_count"))
-    listings = lookup(used, grouped, LOCATION_KEY).groupBy("component").agg(
-        F.count_distinct("listing_id").alias("listing_count"), F.min("listing_id").alias("min_listing_id")
+    listings = (
+        lookup(used, grouped, LOCATION_KEY)
+        .groupBy("component")
+        .agg(F.count_distinct("listing_id").alias("listing_count"), F.min("listing_id").alias("min_listing_id"))
     )
     return lookup(grouped, sizes.join(listings, "component"), ["component"]).selectExpr(
         *LOCATION_KEY, "component AS building_key", "location_count", "listing_count", "min_listing_id"
@@ -69,7 +72,9 @@ def _links_in_time(listings: DataFrame, unit: Sequence[str], max_gap_days: int)
     A unit's listings are merged by first date beforehand, so its window has one row per date at most.
     """
     holders = listings.select("node", "first_seen", "last_seen", *unit).dropna()
-    starts = holders.groupBy(*unit, "first_seen").agg(F.max("last_seen").alias("last_seen"), F.min("node").alias("node"))
+    starts = holders.groupBy(*unit, "first_seen").agg(
+        F.max("last_seen").alias("last_seen"), F.min("node").alias("node")
+    )
     in_time = Window.partitionBy(*unit).orderBy("first_seen")
     seen_until = F.max("last_seen").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opener = F.when(F.datediff("first_seen", seen_until) <= max_gap_days, None).otherwise(F.col("node"))

@@ -18,7 +18,7 @@ from rentloom.plans.dimensions import LOCATION_KEY
 
 def check_postal_areas(locations: DataFrame, areas: DataFrame) -> DataFrame:
     """Each location with the postal area its point lies in, and how that compares with its postal code."""
-    located = with_containing_polygon(locations, areas.selectExpr("postal_fsa AS located_fsa", "boundary"), "located_fsa")
+    located = _with_located_fsa(locations, areas)
     status = (
         F.when(F.isnull("longitude") | F.isnull("latitude"), "no_point")
         .when(F.isnull("located_fsa"), "outside")
@@ -34,11 +34,12 @@ def swapped_points(locations: DataFrame, areas: DataFrame) -> DataFrame:
 
     ``is_confirmed`` says that the location's own postal code names that area too.
     """
-    outlines = areas.selectExpr("postal_fsa AS located_fsa", "boundary")
     astray = check_postal_areas(locations, areas).where("status = 'outside'")
-    exchanged = astray.selectExpr("street", "postal_code", "postal_fsa", "latitude AS longitude", "longitude AS latitude")
+    exchanged = astray.selectExpr(
+        "street", "postal_code", "postal_fsa", "latitude AS longitude", "longitude AS latitude"
+    )
     return (
-        with_containing_polygon(exchanged, outlines, "located_fsa")
+        _with_located_fsa(exchanged, areas)
         .where("located_fsa IS NOT NULL")
         .selectExpr(
             *("street", "postal_code", "latitude AS longitude", "longitude AS latitude"),
@@ -99,3 +100,7 @@ def comparable_rents(latest: DataFrame, count: int = 10, radius_m: int = 1000) -
         )
         .withColumn("rent_ratio", F.expr("rent / comparable_rent"))
     )
+
+
+def _with_located_fsa(points: DataFrame, areas: DataFrame) -> DataFrame:
+    return with_containing_polygon(points, areas.selectExpr("postal_fsa AS located_fsa", "boundary"), "located_fsa")

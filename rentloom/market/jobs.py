@@ -25,7 +25,8 @@ def latest_listings(spark: SparkSession, data_dir: str, store: TableStore | None
     """Publish each listing's last known state, when it was seen, and whether it is still offered."""
     data = MarketData(spark, data_dir)
     latest = listings.with_activity(data.with_city(data.with_name(data.latest)), data.daily)
-    return (store or TableStore.scratch(spark)).replace(listings.LATEST_LISTINGS, latest.select(*listings.LATEST_COLUMNS))
+    latest = latest.select(*listings.LATEST_COLUMNS)
+    return (store or TableStore.scratch(spark)).replace(listings.LATEST_LISTINGS, latest)
 
 
 def load_change_capture(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:

@@ -27,10 +27,9 @@ def daily_sketches(daily: DataFrame) -> DataFrame:
 
 def distinct_listings_by_period(sketches: DataFrame) -> DataFrame:
     """Estimated different listings per city for every day, month, quarter and year, from the sketches alone."""
-    starts = [F.trunc("full_date", grain).alias(grain) for grain in ("month", "quarter", "year")]
-    periods = sketches.unpivot(
-        ["city_id", "observation_count", "listings"], [F.col("full_date").alias("day"), *starts], "grain", "period_start"
-    )
+    longer = [F.trunc("full_date", grain).alias(grain) for grain in ("month", "quarter", "year")]
+    starts = [F.col("full_date").alias("day"), *longer]
+    periods = sketches.unpivot(["city_id", "observation_count", "listings"], starts, "grain", "period_start")
     # The sketch skips an empty id, but a period with rows has a listing.
     estimate = F.greatest(F.hll_sketch_estimate(F.hll_union_agg("listings")), F.lit(1))
     return periods.groupBy("grain", "period_start", "city_id").agg(
@@ -54,7 +53,8 @@ def busiest_addresses(staged: DataFrame, min_share: float = 0.005) -> DataFrame:
     """
     cut = 0.75 * min_share
     # A staged postal code has no spaces, so the first space separates it from the street.
-    addresses = staged.where("street IS NOT NULL AND postal_code != ''").selectExpr("postal_code || ' ' || street AS address")
+    address = F.concat_ws(" ", "postal_code", "street").alias("address")
+    addresses = staged.where("street IS NOT NULL AND postal_code != ''").select(address)
     sketch = addresses.agg(
         F.expr(f"approx_top_k(address, {TRACKED_ADDRESSES}, {TRACKED_ADDRESSES}) AS frequent"),
         F.count("*").alias("total_rows"),

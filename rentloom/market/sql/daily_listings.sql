@@ -6,7 +6,8 @@ SELECT
     rent_representative AS rent, rent_min, rent_max, images_count, highlight_status, last_of_day.verified
 FROM (
     SELECT DISTINCT ON (listing_id, full_date)
-        *, longitude BETWEEN -180 AND 180 AND latitude BETWEEN -85 AND 85 AND NOT (longitude = 0 AND latitude = 0) AS on_map
+        *, longitude BETWEEN -180 AND 180 AND latitude BETWEEN -85 AND 85 AND NOT (longitude = 0 AND latitude = 0)
+            AS on_map
     FROM fact_rows
     ORDER BY loaded_at DESC) AS last_of_day
 JOIN dim_listing USING (listing_id)

@@ -1,6 +1,7 @@
 -- uses: daily_listings
 WITH gaps AS (
-    SELECT *, coalesce(full_date - lag(full_date) OVER (PARTITION BY listing_id ORDER BY full_date) > 21, true) AS starts
+    SELECT *, coalesce(full_date - lag(full_date) OVER (PARTITION BY listing_id ORDER BY full_date) > 21, true)
+        AS starts
     FROM daily_listings)
 SELECT
     listing_id, spell_no, first(property_group ORDER BY full_date) AS property_group,

@@ -3,7 +3,8 @@ WITH calendar AS (
     SELECT postal_fsa AS area, unnest(days)::date AS calendar_date
     FROM (
         SELECT DISTINCT
-            postal_fsa, (SELECT generate_series(min(full_date), max(full_date), INTERVAL 1 DAY) FROM daily_listings) AS days
+            postal_fsa,
+            (SELECT generate_series(min(full_date), max(full_date), INTERVAL 1 DAY) FROM daily_listings) AS days
         FROM (SELECT DISTINCT postal_fsa FROM daily_listings WHERE postal_fsa IS NOT NULL)))
 SELECT
     area AS postal_fsa, calendar_date, count(listing_id) AS observation_count,

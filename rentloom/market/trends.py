@@ -30,7 +30,16 @@ def median_trend(monthly: DataFrame, cities: DataFrame) -> DataFrame:
         .withColumn("month_number", month_number("month_start"))
         .withColumns({"month_ratio": ratio_to(1), "year_ratio": ratio_to(12)})
         .join(cities.select("city_id", "city_name"), "city_id", "left")
-        .select("city_id", "city_name", "bedrooms", "month_start", "listing_count", "median_rent", "month_ratio", "year_ratio")
+        .select(
+            "city_id",
+            "city_name",
+            "bedrooms",
+            "month_start",
+            "listing_count",
+            "median_rent",
+            "month_ratio",
+            "year_ratio",
+        )
     )
 
 
@@ -103,7 +112,8 @@ def distribution_shift(daily: DataFrame) -> DataFrame:
     )
     successors = loads.select(*load, F.lead("full_date").over(in_time).alias("next_date"))
     # Each load's rents enter two comparisons: as "now" on their own date and as "before" on the next.
-    sides = "array(struct(full_date, rows AS now, 0L AS before), struct(next_date AS full_date, 0L AS now, rows AS before))"
+    sides = """array(
+        struct(full_date, rows AS now, 0L AS before), struct(next_date AS full_date, 0L AS now, rows AS before))"""
     paired = (
         lookup(frequencies, successors, load)
         .selectExpr("city_id", "rent", f"inline({sides})")

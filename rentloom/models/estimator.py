@@ -4,13 +4,13 @@ The logarithm of the amount is a ridge regression on unit features, plus an effe
 Places nest, say from city to postal area to postal code. Each level's effect is its mean residual,
 drawn towards the level above it, so a thin or unseen place falls back on its surroundings.
 
-Any number of variants, each trained on its own rows, is fitted in the same two passes over the data.
-That makes cross-fitting cost little more than a single fit.
+Any number of variants, each trained on its own rows, is fitted in the same two passes over the data,
+so cross-fitting needs no more passes than a single fit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,12 +24,11 @@ FOLDS = 5
 _PRIOR_LISTINGS = 2
 # Residuals are clipped here, so that one scam or penthouse does not move its whole street.
 _MAX_RESIDUAL = 0.6
-_SMALLEST_ESTIMATE = 0.01
 
 
 def fold_of_listing(folds: int) -> Column:
     """A row's fold. It follows from the listing's id alone, so it is the same in every run."""
-    return F.pmod(F.xxhash64("listing_id"), F.lit(folds))
+    return F.pmod(F.xxhash64("listing_id"), F.lit(folds)).cast("int")
 
 
 @dataclass(frozen=True)
@@ -43,59 +42,57 @@ class PlaceModel:
     def with_estimates(self, rows: DataFrame, is_training: Column, name: str, folds: int = FOLDS) -> DataFrame:
         """Add an estimate, to two decimals, on which a row's own amount has no influence.
 
-        Training rows are split into folds by ``listing_id``, and each is scored by the variant that was
-        trained on the other folds. All other rows are scored by the variant trained on every fold. With
-        ``folds=0`` only those other rows get an estimate. It is null where there is nothing to learn
-        from. ``rows`` is read several times, so it should be stored.
+        Training rows are split into folds, and each is scored by the variant that was trained on the
+        other folds. All other rows are scored by the variant trained on every fold. With ``folds=0``
+        only those other rows get an estimate. It is null where there is nothing to learn from.
+        ``rows`` is read several times, so it should be stored.
         """
-        every_fold = F.lit(folds)
         own_fold = fold_of_listing(folds) if folds else F.lit(-1)
-        scored = rows.withColumn("_variant", F.when(is_training, own_fold).otherwise(every_fold).cast("bigint"))
-        variants = F.array_remove(F.lit(list(range(folds + 1))).cast("array<bigint>"), F.col("_variant"))
-        training = scored.where(is_training).withColumn("_variant", F.explode(variants))
-
-        features = F.array(*(F.expr(f"double({feature})") for feature in self.features))
-        fitted = ridge_regressions(training, "_variant", features, F.log(self.amount)).collect()
-        unit_value = self._linear_value({row["_variant"]: row.coefficients for row in fitted})
+        scored = rows.withColumn("_variant", F.when(is_training, own_fold).otherwise(folds))
+        other_variants = F.array_remove(F.lit(list(range(folds + 1))), F.col("_variant"))
+        training = scored.where(is_training).withColumn("_variant", F.explode(other_variants))
 
+        coefficients = self._fit_regressions(training)
+        unit_value = self._regression_value(coefficients, variants=range(folds + 1))
         residual = F.greatest(F.least(F.log(self.amount) - unit_value, F.lit(_MAX_RESIDUAL)), F.lit(-_MAX_RESIDUAL))
-        scored, place_effect = self._with_place_effects(scored, training.withColumn("_residual", residual))
+        placed = self._with_place_effect(scored, training.withColumn("_residual", residual))
 
-        log_estimate = unit_value + place_effect
-        if 0 < len(fitted) <= folds:
+        log_estimate = unit_value + F.col("_place_effect")
+        if 0 < len(coefficients) <= folds:
             log_estimate = F.coalesce(log_estimate, self._mean_of_others(rows.where(is_training)))
-        estimate = F.rint(F.exp(log_estimate) * 100) / 100
-        return scored.select(*rows.columns, estimate.alias(name)).withColumn(
-            name, F.when(F.col(name) < _SMALLEST_ESTIMATE, _SMALLEST_ESTIMATE).otherwise(F.col(name))
-        )
-
-    def _linear_value(self, coefficients: dict[int, list[float]]) -> Column:
-        """The regression's value for a row under its ``_variant``, or null if that was not fitted."""
-        if not coefficients:
-            return F.lit(None).cast("double")
-        variants = range(max(coefficients) + 1)
+        hundredths = F.rint(F.exp(log_estimate) * 100)
+        return placed.select(*rows.columns, (F.when(hundredths < 1, 1).otherwise(hundredths) / 100).alias(name))
 
-        def coefficient(position: int) -> str:
-            values = (f"{coefficients[variant][position]!r}D" if variant in coefficients else "NULL" for variant in variants)
-            return f"array({', '.join(values)})[_variant]"
+    def _fit_regressions(self, training: DataFrame) -> dict[int, list[float]]:
+        """The intercept and coefficients of each variant that has training rows."""
+        features = F.array(*(F.expr(f"double({feature})") for feature in self.features))
+        fits = ridge_regressions(training, "_variant", features, F.log(self.amount))
+        return dict(fits.select("_variant", "coefficients").collect())
 
-        terms = (f"{coefficient(position)} * double({feature})" for position, feature in enumerate(["1", *self.features]))
+    def _regression_value(self, coefficients: Mapping[int, Sequence[float]], variants: range) -> Column:
+        """The regression's value for a row under its ``_variant``, or null if that was not fitted."""
+        terms = []
+        for position, feature in enumerate(["1", *self.features]):
+            by_variant = [f"{coefficients[v][position]!r}D" if v in coefficients else "NULL" for v in variants]
+            terms.append(f"get(array({', '.join(by_variant)}), _variant) * double({feature})")
         return F.expr(" + ".join(terms))
 
-    def _with_place_effects(self, scored: DataFrame, training: DataFrame) -> tuple[DataFrame, Column]:
-        """The rows joined with the residual totals of their places, and the effect that those imply."""
-        finest = training.groupBy("_variant", *self.places).agg(F.sum("_residual").alias("total"), F.count("*").alias("rows"))
-        effect = F.lit(0.0)
+    def _with_place_effect(self, scored: DataFrame, training: DataFrame) -> DataFrame:
+        """Add ``_place_effect``, refined from the coarsest place to the finest."""
+        finest = training.groupBy("_variant", *self.places).agg(
+            F.sum("_residual").alias("_total"), F.count("*").alias("_rows")
+        )
+        blend = f"(_total + {_PRIOR_LISTINGS} * _place_effect) / (_rows + {_PRIOR_LISTINGS})"
+        placed = scored.withColumn("_place_effect", F.lit(0.0))
         for place in self.places:
-            level = finest.groupBy("_variant", place).agg(F.struct(F.sum("total").alias("total"), F.sum("rows").alias("rows")).alias(f"_{place}"))
-            scored = lookup(scored, level, ["_variant", place], "left")
-            seen = F.col(f"_{place}")
-            own_share = F.when(F.isnotnull(place), seen["rows"] / (seen["rows"] + _PRIOR_LISTINGS))
-            own_share, own_mean = (F.coalesce(value, F.lit(0.0)) for value in (own_share, seen["total"] / seen["rows"]))
-            effect = own_share * own_mean + (1 - own_share) * effect
-        return scored, effect
+            totals = finest.groupBy("_variant", place).agg(*(F.sum(name).alias(name) for name in ("_total", "_rows")))
+            refined = F.expr(f"if({place} IS NULL OR _rows IS NULL, _place_effect, {blend})")
+            placed = lookup(placed, totals, ["_variant", place], "left")
+            placed = placed.withColumn("_place_effect", refined).drop("_total", "_rows")
+        return placed
 
     def _mean_of_others(self, training: DataFrame) -> Column:
         """The mean log amount of the other training rows, for when they all happen to share one fold."""
-        total, count = (training.agg(aggregate(F.log(self.amount))).scalar() for aggregate in (F.sum, F.count))
+        total = training.agg(F.sum(F.log(self.amount))).scalar()
+        count = training.agg(F.count("*")).scalar()
         return F.try_divide(total - F.log(self.amount), count - 1)

@@ -1,4 +1,4 @@
-"""Rent models with one exact solution: hedonic prices, a repeat-listing index, a trend and area smoothing."""
+"""Rent models with one exact solution: hedonic prices, a repeat-listing index and a trend."""
 
 from __future__ import annotations
 
@@ -8,10 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentloom.functions.dates import month_number, month_start
-from rentloom.functions.ranges import MAX_BEDROOMS
 from rentloom.models import features
-from rentloom.operators.components import with_component
-from rentloom.operators.numbering import with_row_id
 from rentloom.operators.regression import ridge_regressions
 from rentloom.operators.scratch import materialize
 
@@ -30,54 +27,41 @@ def hedonic_coefficients(latest: DataFrame, min_listings: int = 30) -> DataFrame
     terms = F.array(*(F.expr(f"double({term})") for term in HEDONIC_TERMS.values()))
     fits = ridge_regressions(rows, "city_id", terms, F.log("rent")).where(f"row_count >= {min_listings}")
     named = F.map_from_arrays(F.lit(["intercept", *HEDONIC_TERMS]), "coefficients")
-    return fits.select("city_id", F.explode(named).alias("term", "coefficient"), F.col("row_count").alias("listing_count"))
+    listing_count = F.col("row_count").alias("listing_count")
+    return fits.select("city_id", F.explode(named).alias("term", "coefficient"), listing_count)
 
 
 def repeat_listing_index(latest: DataFrame) -> DataFrame:
     """A monthly rent index per city from successive listings of the same unit (Bailey, Muth and Nourse).
 
-    Spark reduces the pairs to one row per city and two months. Only those reach the city's solver.
+    A city's first month is 100. A month that no chain of pairs ties to it has no index. Spark reduces
+    the pairs to one row per city and two months, and only those reach the city's solver.
     """
-    unit = ["city_id", "street", "postal_code", "beds_avg", "bath_avg", "size_avg"]
-    in_order = F.struct("first_seen", "listing_id")
-    # A pair spans two months, so only a unit's first and last listing of each month can be in one.
-    unit_months = (
-        latest.withColumn("street", F.lower("street"))
-        .dropna(subset=unit)
-        .groupBy(*unit, month_start("first_seen").alias("later"))
-        .agg(F.min_by("first_rent", in_order).alias("opening"), F.max_by("first_rent", in_order).alias("closing"))
-    )
-    in_time = Window.partitionBy(*unit).orderBy("later")
-    steps = unit_months.withColumns(
-        {"earlier": F.lag("later").over(in_time), "change": F.log(F.col("opening") / F.lag("closing").over(in_time))}
-    )
-    month_pairs = (
-        steps.where("earlier IS NOT NULL")
-        .groupBy("city_id", "earlier", "later")
-        .agg(F.count("*").alias("pairs"), F.sum("change").alias("change"))
-    )
 
     def solve(city: pd.DataFrame) -> pd.DataFrame:
         months, ends = np.unique(np.concatenate([city["earlier"], city["later"]]), return_inverse=True)
         earlier, later = np.eye(len(months))[ends.reshape(2, -1)]
         design = later - earlier
-        normal, moved = (design.T * city["pairs"].to_numpy()) @ design, design.T @ city["change"].to_numpy()
-        connected = np.arange(len(months)) == 0
+        normal_matrix = (design.T * city["pairs"].to_numpy()) @ design
+        changes = design.T @ city["change"].to_numpy()
+
+        is_tied = np.arange(len(months)) == 0
         for _ in months:
-            connected = (normal[connected] != 0).any(axis=0)
-        free = np.flatnonzero(connected)[1:]
-        level = np.where(connected, 0.0, np.nan)
-        level[free] = np.linalg.solve(normal[np.ix_(free, free)], moved[free])
+            is_tied = (normal_matrix[is_tied] != 0).any(axis=0)
+        unknown = np.flatnonzero(is_tied)[1:]
+        log_index = np.where(is_tied, 0.0, np.nan)
+        log_index[unknown] = np.linalg.solve(normal_matrix[np.ix_(unknown, unknown)], changes[unknown])
         return pd.DataFrame(
             {
                 "city_id": city["city_id"].iloc[0],
                 "month_start": months,
-                "pair_count": normal.diagonal().astype("int64"),
-                "rent_index": 100 * np.exp(level),
+                "pair_count": normal_matrix.diagonal().astype("int64"),
+                "rent_index": 100 * np.exp(log_index),
             }
         )
 
-    return month_pairs.groupBy("city_id").applyInPandas(solve, "city_id bigint, month_start date, pair_count bigint, rent_index double")
+    schema = "city_id bigint, month_start date, pair_count bigint, rent_index double"
+    return _changes_between_months(latest).groupBy("city_id").applyInPandas(solve, schema)
 
 
 def trend_forecast(medians: DataFrame, months_ahead: int = 3, min_months: int = 6) -> DataFrame:
@@ -106,41 +90,22 @@ def trend_forecast(medians: DataFrame, months_ahead: int = 3, min_months: int =
     )
 
 
-def smooth_area_rents(latest: DataFrame, areas: DataFrame, borrowed_listings: int = 5) -> DataFrame:
-    """Per postal area and bedroom count: a mean rent that also leans on the neighbouring areas.
-
-    The neighbours' smoothed mean counts like ``borrowed_listings`` more listings. That is a linear
-    system with one equation per area, solved exactly for each region of connected areas. Listings are
-    reduced to area totals first, so the solver's input does not grow with them.
-    """
-    regions = _with_regions(areas).withColumn("bedrooms", F.explode(F.lit(list(range(MAX_BEDROOMS + 1)))))
-    totals = latest.groupBy("postal_fsa", "bedrooms").agg(F.count("*").alias("listing_count"), F.avg("rent").alias("avg_rent"))
-    cells = regions.join(totals, ["postal_fsa", "bedrooms"], "left").fillna({"listing_count": 0})
-
-    def solve(region: pd.DataFrame) -> pd.DataFrame:
-        degrees, counts = region["neighbours"].map(len), region["listing_count"]
-        smoothed = region["avg_rent"]
-        if len(region) > 1 and counts.any():
-            system = np.diag(counts + float(borrowed_listings))
-            area = np.repeat(np.arange(len(region)), degrees)
-            neighbour = pd.Index(region["postal_fsa"]).get_indexer(np.concatenate(region["neighbours"].to_list()))
-            system[area, neighbour] = -borrowed_listings / degrees.to_numpy()[area]
-            smoothed = np.linalg.solve(system, counts * smoothed.fillna(0)).clip(smoothed.min(), smoothed.max())
-        return region.assign(neighbour_count=degrees, smoothed_rent=smoothed).drop(columns=["component", "neighbours"])
-
-    return cells.groupBy("component", "bedrooms").applyInPandas(
-        solve, "postal_fsa string, bedrooms int, listing_count bigint, avg_rent double, neighbour_count int, smoothed_rent double"
+def _changes_between_months(latest: DataFrame) -> DataFrame:
+    """Per city and two months: the pairs of successive listings of a unit, and their summed log rent change."""
+    unit = ["city_id", "street", "postal_code", "beds_avg", "bath_avg", "size_avg"]
+    in_order = F.struct("first_seen", "listing_id")
+    # A pair spans two months, so only a unit's first and last listing of each month can be in one.
+    unit_months = (
+        latest.withColumn("street", F.lower("street"))
+        .dropna(subset=unit)
+        .groupBy(*unit, month_start("first_seen").alias("later"))
+        .agg(F.min_by("first_rent", in_order).alias("opening"), F.max_by("first_rent", in_order).alias("closing"))
     )
-
-
-def _with_regions(areas: DataFrame) -> DataFrame:
-    """Each postal area with its ``neighbours``, which share a corner with it, and its ``component``."""
-    corners = areas.select("postal_fsa", F.inline_outer("boundary"))
-    meeting = corners.groupBy("longitude", "latitude").agg(F.collect_set("postal_fsa").alias("meeting"))
-    neighbours = F.array_except(F.flatten(F.collect_list("meeting")), F.array("postal_fsa"))
-    linked = corners.join(meeting, ["longitude", "latitude"], "left").groupBy("postal_fsa").agg(neighbours.alias("neighbours"))
-    nodes = with_row_id(linked, "node")
-    edges = nodes.selectExpr("node AS source", "explode(neighbours) AS postal_fsa").join(
-        nodes.selectExpr("node AS target", "postal_fsa"), "postal_fsa"
+    in_time = Window.partitionBy(*unit).orderBy("later")
+    return (
+        unit_months.withColumn("earlier", F.lag("later").over(in_time))
+        .withColumn("change", F.log(F.col("opening") / F.lag("closing").over(in_time)))
+        .where("earlier IS NOT NULL")
+        .groupBy("city_id", "earlier", "later")
+        .agg(F.count("*").alias("pairs"), F.sum("change").alias("change"))
     )
-    return with_component(nodes, edges).drop("node")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentloom.market.data import MarketData
 from rentloom.market.trends import monthly_medians
-from rentloom.models import exits, indices, segments, suspicion, valuation
+from rentloom.models import exits, indices, segments, smoothing, suspicion, valuation
 
 # Listings first seen before these dates train the models; later ones are scored.
 RENT_TRAINING_CUTOFF = date(2025, 1, 1)
@@ -36,7 +36,7 @@ def rent_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def smoothed_area_rents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give thinly listed and empty postal areas a stable rent by borrowing from their neighbours."""
     data = MarketData(spark, data_dir)
-    return indices.smooth_area_rents(data.latest, data.areas)
+    return smoothing.smooth_area_rents(data.latest, data.areas)
 
 
 def fair_rent_model(spark: SparkSession, data_dir: str, cutoff: date = RENT_TRAINING_CUTOFF) -> DataFrame:

@@ -12,46 +12,63 @@ from pyspark.sql import functions as F
 from rentloom.operators.scratch import materialize
 
 AXES = ("ln(rent)", "beds_avg", "bath_avg", "ln(size_avg)")
-_SEED = 7
+_RANDOM_SEED = 7
+
+Position = Sequence[float]
 
 
 def segment_listings(latest: DataFrame, segments: int = 6) -> DataFrame:
     """Each fully described listing's segment, numbered by rising mean rent, and its distance from the centre."""
     rows = materialize(latest.select("listing_id", "rent", "beds_avg", "bath_avg", "size_avg").dropna(), "model-rows")
-    points = rows.select("listing_id", "rent", _standardised(rows).alias("point"))
     if rows.isEmpty():
-        return points.selectExpr("listing_id", "rent", "int(NULL) AS segment", "double(NULL) AS centre_distance")
+        return rows.selectExpr("listing_id", "rent", "int(NULL) AS segment", "double(NULL) AS centre_distance")
 
-    fitted = KMeans(k=segments, seed=_SEED, maxIter=40, tol=0.01).fit(points.select(array_to_vector(F.col("point")).alias("features")))
-    seeds, clusters = _fill_empty_clusters(points, [centre.tolist() for centre in fitted.clusterCenters()], segments)
+    points = rows.select("listing_id", "rent", _standardised(rows).alias("point"))
+    seeds, clusters = _fill_empty_clusters(points, _k_means(points, segments), segments)
 
     by_rent = sorted(clusters, key=lambda cluster: (cluster.mean_rent, cluster.centre))
-    nearest = _nearest(seeds)["cluster"]
-    numbered = points.withColumn("segment", F.array_position(F.lit([row.cluster for row in by_rent]), nearest).cast("int"))
-    distances = F.array(*(_squared_distance(cluster.centre) for cluster in by_rent))
-    return numbered.select("listing_id", "rent", "segment", F.sqrt(F.element_at(distances, F.col("segment"))).alias("centre_distance"))
+    segment = F.array_position(F.lit([cluster.seed for cluster in by_rent]), _nearest(seeds)["seed"])
+    to_centres = F.array(*(_squared_distance(cluster.centre) for cluster in by_rent))
+    return (
+        points.withColumn("segment", segment.cast("int"))
+        .withColumn("centre_distance", F.sqrt(F.element_at(to_centres, F.col("segment"))))
+        .drop("point")
+    )
 
 
 def _standardised(rows: DataFrame) -> Column:
     """A row's position on the axes, each scaled to mean 0 and deviation 1; a constant axis is 0."""
-    scales = rows.selectExpr(*(f"struct(avg({axis}), stddev_pop({axis}), min({axis}) < max({axis}))" for axis in AXES)).first()
-    return F.array(
-        *((F.expr(axis) - mean) / deviation if varies else F.lit(0.0) for axis, (mean, deviation, varies) in zip(AXES, scales))
-    )
+    scales = [f"struct(avg({axis}), stddev_pop({axis}), min({axis}) < max({axis}))" for axis in AXES]
+    coordinates = [
+        (F.expr(axis) - mean) / deviation if varies else F.lit(0.0)
+        for axis, (mean, deviation, varies) in zip(AXES, rows.selectExpr(*scales).first())
+    ]
+    return F.array(*coordinates)
+
 
+def _k_means(points: DataFrame, clusters: int) -> list[Position]:
+    origin = [0.0] * len(AXES)
+    # MLlib can fail when all points are the same, which puts them at the origin.
+    if points.where(F.col("point") != F.lit(origin)).isEmpty():
+        return [origin]
+    vectors = points.select(array_to_vector(F.col("point")).alias("features"))
+    fitted = KMeans(k=clusters, seed=_RANDOM_SEED, maxIter=40, tol=0.01).fit(vectors)
+    return [centre.tolist() for centre in fitted.clusterCenters()]
 
-def _fill_empty_clusters(points: DataFrame, seeds: list[list[float]], wanted: int) -> tuple[list[list[float]], list[Row]]:
-    """Seeds that each attract a point, and one summary row per cluster.
+
+def _fill_empty_clusters(points: DataFrame, seeds: list[Position], wanted: int) -> tuple[list[Position], list[Row]]:
+    """The final seeds, and one summary row for each that attracts a point.
 
     K-means can leave a cluster empty. The point farthest from its seed then starts a new one.
     """
+    centre = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(AXES))))
     while True:
         clusters = (
             points.select("rent", "point", F.inline(F.array(_nearest(seeds))))
-            .groupBy("cluster")
+            .groupBy("seed")
             .agg(
                 F.avg("rent").alias("mean_rent"),
-                F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(AXES)))).alias("centre"),
+                centre.alias("centre"),
                 F.max(F.struct("distance", "point")).alias("farthest"),
             )
             .collect()
@@ -59,15 +76,18 @@ def _fill_empty_clusters(points: DataFrame, seeds: list[list[float]], wanted: in
         farthest = max(cluster.farthest for cluster in clusters)
         if len(clusters) == wanted or farthest.distance == 0:
             return seeds, clusters
-        seeds = [*(seeds[position] for position in sorted(row.cluster for row in clusters)), farthest.point]
+        in_use = sorted(cluster.seed for cluster in clusters)
+        seeds = [*(seeds[position] for position in in_use), farthest.point]
 
 
-def _nearest(seeds: Sequence[Sequence[float]]) -> Column:
-    options = (
-        F.struct(_squared_distance(seed).alias("distance"), F.lit(position).alias("cluster")) for position, seed in enumerate(seeds)
-    )
+def _nearest(seeds: Sequence[Position]) -> Column:
+    """A struct of the squared ``distance`` to the nearest seed and that ``seed``'s position in the list."""
+    options = [
+        F.struct(_squared_distance(seed).alias("distance"), F.lit(position).alias("seed"))
+        for position, seed in enumerate(seeds)
+    ]
     return F.array_min(F.array(*options))
 
 
-def _squared_distance(centre: Sequence[float]) -> Column:
+def _squared_distance(centre: Position) -> Column:
     return F.expr(" + ".join(f"pow(point[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre)))

@@ -1,7 +1,9 @@
 -- A month weighs as much as its listings, so it is repeated once for each of them.
 -- uses: monthly_rent_trend
 WITH points AS (
-    SELECT *, date_diff('month', (SELECT max(month_start) FROM monthly_rent_trend), month_start) AS x, unnest(range(listing_count))
+    SELECT
+        *, date_diff('month', (SELECT max(month_start) FROM monthly_rent_trend), month_start) AS x,
+        unnest(range(listing_count))
     FROM monthly_rent_trend),
 lines AS (
     SELECT

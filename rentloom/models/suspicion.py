@@ -52,7 +52,11 @@ def suspicion_scores(latest: DataFrame, feed: DataFrame) -> DataFrame:
     all_clear = " * ".join(f"(1 - {name})" for name in WARNING_SIGNS)
     reasons = ", ".join(f"if({name} > 0, '{name}', NULL)" for name in WARNING_SIGNS)
     scored = signs.selectExpr(
-        "listing_id", "rent", "fair_rent", f"1 - {all_clear} AS suspicion_score", f"concat_ws(',', {reasons}) AS reasons"
+        "listing_id",
+        "rent",
+        "fair_rent",
+        f"1 - {all_clear} AS suspicion_score",
+        f"concat_ws(',', {reasons}) AS reasons",
     )
     ranked = number_rows(scored, "suspicion_rank", order=[F.desc("suspicion_score"), "listing_id"])
     return ranked.select(*scored.columns, "suspicion_rank")

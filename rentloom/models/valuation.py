@@ -18,7 +18,12 @@ UNDERVALUED_RATIO = 0.8
 UNIT_COLUMNS = ("property_group", "beds_avg", "bath_avg", "size_avg")
 RENT_MODEL = PlaceModel(
     amount="rent",
-    features=(*features.ROOM_FEATURES, *features.SIZE_FEATURES, features.INCOME_FEATURE, features.years_since_epoch("last_seen")),
+    features=(
+        *features.ROOM_FEATURES,
+        *features.SIZE_FEATURES,
+        features.INCOME_FEATURE,
+        features.years_since_epoch("last_seen"),
+    ),
     places=("city_id", "postal_fsa", "postal_code"),
 )
 SIZE_MODEL = PlaceModel(amount="size_avg", features=features.ROOM_FEATURES, places=("postal_fsa", "postal_code"))
@@ -54,8 +59,12 @@ def fair_ranges(latest: DataFrame, areas: DataFrame, cutoff: date, coverage: flo
         (F.col("fair_rent") * (low or 1.0)).alias("rent_low"),
         (F.col("fair_rent") * (high or 1.0)).alias("rent_high"),
     )
-    verdict = "CASE WHEN rent < rent_low THEN 'below' WHEN rent > rent_high THEN 'above' WHEN rent_low > 0 THEN 'fair' END"
-    return ranged.withColumn("verdict", F.expr(verdict))
+    verdict = (
+        F.when(F.expr("rent < rent_low"), "below")
+        .when(F.expr("rent <= rent_high"), "fair")
+        .when(F.expr("rent > rent_high"), "above")
+    )
+    return ranged.withColumn("verdict", verdict)
 
 
 def bargains(latest: DataFrame, areas: DataFrame) -> DataFrame:
@@ -64,7 +73,8 @@ def bargains(latest: DataFrame, areas: DataFrame) -> DataFrame:
     is_active = F.col("last_seen") == rows.agg(F.max("last_seen")).scalar()
     scored = (
         RENT_MODEL.with_estimates(rows, F.lit(True), "fair_rent")
-        .select("listing_id", "rent", is_active.alias("is_active"), "fair_rent", F.expr("rent / fair_rent AS value_ratio"))
+        .select("listing_id", "rent", is_active.alias("is_active"), "fair_rent")
+        .withColumn("value_ratio", F.expr("rent / fair_rent"))
         .withColumn("is_undervalued", (F.col("value_ratio") <= UNDERVALUED_RATIO).eqNullSafe(True))
     )
     scored = materialize(scored, "fair-rents")
@@ -88,4 +98,5 @@ def filled_sizes(latest: DataFrame) -> DataFrame:
 
 def _rent_model_rows(latest: DataFrame, areas: DataFrame) -> DataFrame:
     rows = latest.select("listing_id", "first_seen", "last_seen", "rent", *UNIT_COLUMNS, "postal_fsa", "postal_code")
-    return materialize(rows.join(areas.select("postal_fsa", "city_id", "median_income"), "postal_fsa", "left"), "model-rows")
+    surroundings = areas.select("postal_fsa", "city_id", "median_income")
+    return materialize(rows.join(surroundings, "postal_fsa", "left"), "model-rows")

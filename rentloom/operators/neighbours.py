@@ -67,7 +67,11 @@ def _sites_in_reach(sites: DataFrame, keys: Sequence[str], wanted: int, radius_m
 
     # A cell with enough rows proves that a site in it need look no further than its far corner.
     reach = geo.whole_metres(geo.farthest_corner_m(Point.of()))
-    proofs = lookup(placed, full_cells, cell).groupBy("site").agg(F.max("level").alias("level"), F.min(reach).alias("reach_m"))
+    proofs = (
+        lookup(placed, full_cells, cell)
+        .groupBy("site")
+        .agg(F.max("level").alias("level"), F.min(reach).alias("reach_m"))
+    )
     probes = sites.join(proofs, "site", "left").withColumns(
         {"level": F.coalesce("level", F.lit(levels[0])), "reach_m": F.least("reach_m", F.lit(radius_m))}
     )

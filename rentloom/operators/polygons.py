@@ -26,7 +26,8 @@ def with_containing_polygon(points: DataFrame, polygons: DataFrame, label: str)
     located = points.withColumn(label, F.lit(None).cast(polygons.schema[label].dataType))
     for size in sizes:
         index = _index(sized.where(F.col("cell_size") == size), label)
-        in_cell = (F.floor(F.col("longitude") / size) == F.col("_x")) & (F.floor(F.col("latitude") / size) == F.col("_y"))
+        x, y = F.floor(F.col("longitude") / size), F.floor(F.col("latitude") / size)
+        in_cell = (x == F.col("_x")) & (y == F.col("_y"))
         found = F.array_min(F.filter("_candidates", lambda candidate: _contains(candidate["edges"]))[label])
         located = located.join(index, in_cell, "left").withColumn(label, F.least(label, found)).drop(*index.columns)
     return located

@@ -53,7 +53,8 @@ def ridge_regressions(rows: DataFrame, group: str, features: Column, label: Colu
         size = int(np.sqrt(matrices.shape[1])) - 1
         matrices = matrices.reshape(-1, size + 1, size + 1)
         penalties = np.diag([0.0] + [penalty] * (size - 1))
-        return pd.Series(list(np.linalg.solve(matrices[:, :size, :size] + penalties, matrices[:, :size, size:])[..., 0]))
+        solutions = np.linalg.solve(matrices[:, :size, :size] + penalties, matrices[:, :size, size:])
+        return pd.Series(list(solutions[:, :, 0]))
 
     values = F.concat(F.array(F.lit(1.0)), features, F.array(label))
     return moment_matrices(rows, F.col(group), values).select(
@@ -77,11 +78,14 @@ def with_two_way_residuals(panel: DataFrame, unit: str, period: str, columns: Se
     own = Window.partitionBy(unit)
 
     def centred_dummy(value: Column) -> Column:
-        return (value == F.col(period)).cast("int") - F.array_contains("_periods", value).cast("int") / F.size("_periods")
+        unit_mean = F.array_contains("_periods", value).cast("int") / F.size("_periods")
+        return (value == F.col(period)).cast("int") - unit_mean
 
-    centred = panel.withColumns(
-        {"_periods": F.collect_set(period).over(own), **{f"{name}_net": F.col(name) - F.avg(name).over(own) for name in columns}}
-    ).withColumn("_dummies", F.transform(F.lit(periods), centred_dummy))
+    centred = (
+        panel.withColumns({f"{name}_net": F.col(name) - F.avg(name).over(own) for name in columns})
+        .withColumn("_periods", F.collect_set(period).over(own))
+        .withColumn("_dummies", F.transform(F.lit(periods), centred_dummy))
+    )
 
     values = F.concat("_dummies", F.array(*(f"{name}_net" for name in columns)))
     size = len(periods)

@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentloom.folders import make_folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _OWN_FOLDER = f"rentloom-{uuid4().hex}"
 
@@ -21,12 +23,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
     That subfolder, and nothing else, is removed when the application exits.
     """
-    folder = f"{_shared_folder(spark).rstrip('/')}/{_OWN_FOLDER}"
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not file_system.exists(path):
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
+    folder = make_folder(spark, f"{_shared_folder(spark).rstrip('/')}/{_OWN_FOLDER}", temporary=True)
     return f"{folder}/{label}-{unique_suffix()}"
 
 

@@ -74,7 +74,7 @@ def combine_totals(totals: DataFrame) -> DataFrame:
 
 def summary_from_totals(totals: DataFrame) -> DataFrame:
     """The published columns of the summary. Each mean skips its own nulls."""
-    avg_rent, *unit_means = (f"try_divide({measure}_sum, {measure}_count) AS {mean}" for mean, measure in _MEANS.items())
+    avg_rent, *unit_means = (f"try_divide({name}_sum, {name}_count) AS {mean}" for mean, name in _MEANS.items())
     return totals.selectExpr(
         "full_date",
         *(f"{part}(full_date) AS {part}" for part in ("year", "month", "quarter")),

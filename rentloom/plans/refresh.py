@@ -48,7 +48,7 @@ def load_crawls(ingestion: Ingestion, crawls: DataFrame, store: TableStore, run_
     """
     typed = load.type_listings(ingestion.listings, "crawl_id")
     starts = crawls.selectExpr("crawl_id", "started_at AS loaded_at")
-    verdicts = load.judge_loads(typed, "crawl_id").join(starts, "crawl_id", "left")
+    verdicts = load.load_verdicts(typed, "crawl_id").join(starts, "crawl_id", "left")
     status = F.coalesce(first_reason({"unknown_crawl": "loaded_at IS NULL"}), "status")
     voided = ingestion.bad_pages.selectExpr("crawl_id", "'bad_page' AS status").distinct()
     refused = load.refusals(verdicts.select("crawl_id", status.alias("status"))).union(voided)

@@ -34,12 +34,13 @@ def audit_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def judge_crawls(pages: DataFrame, crawls: DataFrame, cities: DataFrame) -> DataFrame:
+def crawl_statuses(pages: DataFrame, crawls: DataFrame, cities: DataFrame) -> DataFrame:
     """Per crawl: whether it is complete and, if it broke, the page and cursor at which to resume."""
     # A page is in the unbroken start of its crawl if every page up to it is good.
     in_unbroken_start = F.expr("good_pages = 1 AND running_good_pages = page_no")
     last_unbroken = F.when(in_unbroken_start, F.col("page_no"))
-    landed = _page_progress(pages).groupBy("crawl_id").agg(
+    progress = _page_progress(pages)
+    landed = progress.groupBy("crawl_id").agg(
         F.count("*").alias("page_count"),
         F.sum("new_rows").alias("unique_listings"),
         F.max_by("total_count", F.when(~F.col("is_bad"), F.col("page_no"))).alias("advertised_total"),
@@ -109,15 +110,15 @@ def _page_progress(pages: DataFrame) -> DataFrame:
     Each page gives a row per node and one for itself, so that one parse and one shuffle both merge
     copies of the page and find the first page of every listing.
     """
-    header = F.expr(
-        "struct(is_bad, total_count, bigint(coalesce(array_size(edges), 0)) AS rows_returned, has_next_page, end_cursor)"
-    )
+    rows_returned = F.coalesce(F.array_size("edges"), F.lit(0)).cast("bigint").alias("rows_returned")
+    header = F.struct("is_bad", "total_count", rows_returned, "has_next_page", "end_cursor")
     own_row_then_ids = F.expr("concat(array(string(NULL)), coalesce(edges.node.id, array()))")
-    rows = parse_pages(pages, node_type="struct<id: string>").select(
-        "crawl_id", "page_no", header.alias("header"), own_row_then_ids.alias("ids")
-    )
-    rows = rows.select("crawl_id", "page_no", "header", F.posexplode("ids").alias("position", "id")).selectExpr(
-        "crawl_id", "page_no", "id", "if(position = 0, page_no, NULL) AS own_page", "if(position = 0, header, NULL) AS header"
+    is_own_row = F.col("position") == 0
+    rows = (
+        parse_pages(pages, node_type="struct<id: string>")
+        .withColumns({"header": header, "ids": own_row_then_ids})
+        .select("crawl_id", "page_no", "header", F.posexplode("ids").alias("position", "id"))
+        .withColumns({"own_page": F.when(is_own_row, F.col("page_no")), "header": F.when(is_own_row, F.col("header"))})
     )
     per_page = (
         first_per_key(rows, ["crawl_id", "id", "own_page"], ["page_no"])

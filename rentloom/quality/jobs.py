@@ -25,7 +25,8 @@ def page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which crawls are complete, and where the broken ones should resume."""
-    return crawls.judge_crawls(*(read_input(spark, data_dir, name) for name in ("listing_pages", "crawl_runs", "cities")))
+    pages, runs, cities = (read_input(spark, data_dir, name) for name in ("listing_pages", "crawl_runs", "cities"))
+    return crawls.crawl_statuses(pages, runs, cities)
 
 
 def page_field_census(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ resumed AS (
     SELECT
         *,
         if(breakage IS NULL, NULL,
-           list_min([n FOR n IN generate_series(1, page_count + 1) IF NOT list_contains(good_pages, n)]))::int AS resume_page
+           list_min([n FOR n IN generate_series(1, page_count + 1) IF NOT list_contains(good_pages, n)]))::int
+               AS resume_page
     FROM totals)
 SELECT
     resumed.crawl_id, named_area,

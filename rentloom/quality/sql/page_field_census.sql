@@ -2,7 +2,8 @@
 WITH documents AS (
     SELECT *
     FROM (
-        SELECT date_trunc('month', fetched_at)::date AS month_start, unnest(json_extract(result, '$.edges[*].node')) AS node
+        SELECT date_trunc('month', fetched_at)::date AS month_start,
+            unnest(json_extract(result, '$.edges[*].node')) AS node
         FROM parsed_pages)
     WHERE json_type(node) = 'OBJECT'),
 fields AS (

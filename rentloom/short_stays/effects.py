@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rentloom.operators.regression import with_two_way_residuals
@@ -13,19 +14,28 @@ from rentloom.operators.scratch import materialize
 # Each outcome with the panel column whose logarithm is explained.
 OUTCOMES = {"rent": "median_rent", "supply": "listing_count"}
 DENSITY = "stays_per_1000"
+EXPECTED_DENSITY = "expected_density"
 MIN_VARIATION = 1e-12
 # The customary first-stage F statistic below which an instrument counts as weak.
 STRONG_INSTRUMENT_F = 10
 _Z_95 = 1.96
 
 
+class _Regression(NamedTuple):
+    """The panel columns of one slope. A regressor that is its own instrument gives ordinary least squares."""
+
+    outcome: str
+    regressor: str
+    instrument: str
+
+
 def density_slopes(panel: DataFrame) -> DataFrame:
     """Per outcome: its slope on short-stay density, net of area and month constants, with errors clustered by area.
 
     This is an association. Hosts may well move to areas whose rents are rising anyway.
     """
-    net = _net_of_areas_and_months(_usable(panel), [DENSITY])
-    fits = _fit_slopes(net, {outcome: (outcome, DENSITY, DENSITY) for outcome in OUTCOMES})
+    net = _net_of_areas_and_months(panel, [DENSITY])
+    fits = _fit_slopes(net, {outcome: _Regression(outcome, DENSITY, DENSITY) for outcome in OUTCOMES})
     per_outcome = fits.unpivot(["row_count", "area_count"], list(OUTCOMES), "outcome", "fit")
     return per_outcome.select("outcome", "row_count", "area_count", "fit.*")
 
@@ -39,77 +49,80 @@ def counterfactual_markets(panel: DataFrame) -> DataFrame:
     If the instrument is weak, the plain fixed-effects slope is used, and ``method`` says so. Each
     estimate comes with the ends of its 95% interval; all are null if density never varies.
     """
-    net = _net_of_areas_and_months(_usable(_with_expected_density(panel)), [DENSITY, "expected_density"])
-    fit = _fit_slopes(
-        net,
-        {
-            "first_stage": (DENSITY, "expected_density", "expected_density"),
-            **{f"shift_share_{outcome}": (outcome, DENSITY, "expected_density") for outcome in OUTCOMES},
-            **{f"fixed_effects_{outcome}": (outcome, DENSITY, DENSITY) for outcome in OUTCOMES},
-        },
-    ).withColumn("first_stage_f", F.expr("pow(try_divide(first_stage.slope, first_stage.std_error), 2)")).first()
-    method = "shift_share" if (fit.first_stage_f or 0) >= STRONG_INSTRUMENT_F else "fixed_effects"
-
-    def without_growth(outcome: str) -> list[Column]:
-        slope, error = (F.lit(value).cast("double") for value in fit[f"{method}_{outcome}"])
-        observed, growth = F.col(OUTCOMES[outcome]), F.col("density_growth")
-        margins = {"": 0, "_low": -_Z_95, "_high": _Z_95}
-        return [
-            observed,
-            *(
-                (observed * F.exp(z * error * F.abs(growth) - slope * growth)).alias(f"{outcome}_without_growth{end}")
-                for end, z in margins.items()
-            ),
-        ]
+    net = _net_of_areas_and_months(_with_expected_density(panel), [DENSITY, EXPECTED_DENSITY])
+    regressions = {"first_stage": _Regression(DENSITY, EXPECTED_DENSITY, EXPECTED_DENSITY)}
+    for outcome in OUTCOMES:
+        regressions[f"shift_share_{outcome}"] = _Regression(outcome, DENSITY, EXPECTED_DENSITY)
+        regressions[f"fixed_effects_{outcome}"] = _Regression(outcome, DENSITY, DENSITY)
+    strength = F.expr("pow(try_divide(first_stage.slope, first_stage.std_error), 2)")
+    fits = _fit_slopes(net, regressions).withColumn("first_stage_f", strength).first()
+    method = "shift_share" if (fits.first_stage_f or 0) >= STRONG_INSTRUMENT_F else "fixed_effects"
 
     return net.select(
-        *("postal_fsa", "month_start", DENSITY, "density_growth"),
-        *without_growth("rent"),
-        *without_growth("supply"),
+        "postal_fsa",
+        "month_start",
+        DENSITY,
+        "density_growth",
+        *_without_growth("rent", fits[f"{method}_rent"]),
+        *_without_growth("supply", fits[f"{method}_supply"]),
         F.lit(method).alias("method"),
-        F.lit(fit.first_stage_f).cast("double").alias("first_stage_f"),
+        F.lit(fits.first_stage_f).cast("double").alias("first_stage_f"),
     )
 
 
+def _without_growth(outcome: str, fit: Row) -> list[Column]:
+    """An outcome as observed, as it would have been without the growth in density, and the interval of that."""
+    observed, growth = F.col(OUTCOMES[outcome]), F.col("density_growth")
+    estimate = observed * F.exp(-F.lit(fit.slope).cast("double") * growth)
+    margin = F.exp(_Z_95 * F.lit(fit.std_error).cast("double") * F.abs(growth))
+    name = f"{outcome}_without_growth"
+    return [
+        observed,
+        estimate.alias(name),
+        (estimate / margin).alias(f"{name}_low"),
+        (estimate * margin).alias(f"{name}_high"),
+    ]
+
+
 def _with_expected_density(panel: DataFrame) -> DataFrame:
-    """Over the months that have short-stay data, add each area's ``density_growth`` and ``expected_density``."""
-    observed = panel.withColumn("all_stays", F.sum("stay_count").over(Window.partitionBy("month_start"))).where("all_stays > 0")
+    """Over the months that have short-stay data, add each area's ``density_growth`` and its instrument."""
     since_start = Window.partitionBy("postal_fsa").orderBy("month_start")
     elsewhere = F.expr("all_stays - stay_count")
     growth_elsewhere = F.coalesce(F.try_divide(elsewhere, F.first(elsewhere).over(since_start)), F.lit(1.0))
     at_start = F.first(DENSITY).over(since_start)
-    return observed.withColumns({"density_growth": F.col(DENSITY) - at_start, "expected_density": at_start * growth_elsewhere})
-
-
-def _usable(panel: DataFrame) -> DataFrame:
-    rows = panel.where(f"{DENSITY} IS NOT NULL AND listing_count > 0")
-    return materialize(rows.withColumns({outcome: F.log(column) for outcome, column in OUTCOMES.items()}), "panel")
+    return (
+        panel.withColumn("all_stays", F.sum("stay_count").over(Window.partitionBy("month_start")))
+        .where("all_stays > 0")
+        .withColumns({"density_growth": F.col(DENSITY) - at_start, EXPECTED_DENSITY: at_start * growth_elsewhere})
+    )
 
 
-def _net_of_areas_and_months(rows: DataFrame, regressors: list[str]) -> DataFrame:
-    return with_two_way_residuals(rows, "postal_fsa", "month_start", [*regressors, *OUTCOMES])
+def _net_of_areas_and_months(panel: DataFrame, regressors: list[str]) -> DataFrame:
+    usable = panel.where(f"{DENSITY} IS NOT NULL AND listing_count > 0")
+    logged = usable.withColumns({outcome: F.log(column) for outcome, column in OUTCOMES.items()})
+    return with_two_way_residuals(materialize(logged, "panel"), "postal_fsa", "month_start", [*regressors, *OUTCOMES])
 
 
-def _fit_slopes(net: DataFrame, models: Mapping[str, tuple[str, str, str]]) -> DataFrame:
-    """One row with a struct of ``slope`` and ``std_error`` per model of (outcome, regressor, instrument).
+def _fit_slopes(net: DataFrame, regressions: Mapping[str, _Regression]) -> DataFrame:
+    """One row with the panel's size and, for each regression, a struct of ``slope`` and ``std_error``.
 
-    A regressor that is its own instrument gives ordinary least squares.
+    With instrument z, regressor x and outcome y, the slope is sum(zy) / sum(zx). Its clustered error
+    needs only each area's share of those two sums.
     """
-    sums = {}
-    for name, (outcome, regressor, instrument) in models.items():
-        sums[f"{name}_zy"] = F.expr(f"sum({instrument}_net * {outcome}_net)")
-        sums[f"{name}_zx"] = F.expr(f"sum({instrument}_net * {regressor}_net)")
-    areas = net.groupBy("postal_fsa").agg(F.count("*").alias("rows"), *(total.alias(name) for name, total in sums.items()))
-
-    # One row per postal area is left, so this window needs no partitions.
-    def slope(name: str) -> Column:
-        variation = f"sum({name}_zx) OVER ()"
-        return F.expr(f"if(abs({variation}) >= {MIN_VARIATION}, sum({name}_zy) OVER () / {variation}, NULL)")
-
-    def estimate(name: str) -> Column:
-        error = f"try_divide(sqrt(sum(pow({name}_zy - {name} * {name}_zx, 2))), abs(sum({name}_zx)))"
-        return F.expr(f"struct(max({name}) AS slope, {error} AS std_error)").alias(name)
-
-    return areas.withColumns({name: slope(name) for name in models}).agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"), F.count("*").alias("area_count"), *map(estimate, models)
+    area_sums, slopes, estimates = [], {}, []
+    for name, (outcome, regressor, instrument) in regressions.items():
+        zy, zx = f"{name}_zy", f"{name}_zx"
+        area_sums.append(F.expr(f"sum({instrument}_net * {outcome}_net) AS {zy}"))
+        area_sums.append(F.expr(f"sum({instrument}_net * {regressor}_net) AS {zx}"))
+        # One row per postal area is left by then, so these windows need no partitions.
+        variation = F.expr(f"sum({zx}) OVER ()")
+        slopes[name] = F.when(F.abs(variation) >= MIN_VARIATION, F.expr(f"sum({zy}) OVER ()") / variation)
+        error = f"try_divide(sqrt(sum(pow({zy} - {name} * {zx}, 2))), abs(sum({zx})))"
+        estimates.append(F.expr(f"struct(max({name}) AS slope, {error} AS std_error) AS {name}"))
+
+    return (
+        net.groupBy("postal_fsa")
+        .agg(F.count("*").alias("rows"), *area_sums)
+        .withColumns(slopes)
+        .agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"), F.count("*").alias("area_count"), *estimates)
     )

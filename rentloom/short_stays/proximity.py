@@ -17,7 +17,8 @@ def stays_near_listings(latest: DataFrame, stays: DataFrame, radius_m: int = 500
     listings = latest.select("listing_id", month_start("last_seen").alias("month_start"), "rent", *point).dropna()
     counted = stays.selectExpr("month_start", *point, "1L AS stay_count", "bigint(is_entire_home) AS entire_home_count")
     sums = ["stay_count", "entire_home_count"]
-    found = with_totals_within(materialize(listings, "located-rents"), counted.dropna(), ["month_start"], radius_m, sums)
+    listings = materialize(listings, "located-rents")
+    found = with_totals_within(listings, counted.dropna(), ["month_start"], radius_m, sums)
     return found.selectExpr("listing_id", "month_start", "rent", *sums, "nearest AS nearest_m")
 
 
@@ -42,11 +43,12 @@ def likely_conversions(latest: DataFrame, stays: DataFrame, radius_m: int = 150,
         sums=["candidate_count"],
         tie_break=["listing_id", "rent"],
     )
-    candidate = "struct(nearest.distance_m, datediff(snapshot_date, last_seen) AS gap_days, nearest.listing_id, nearest.rent)"
+    gap_days = F.datediff("snapshot_date", "last_seen").alias("gap_days")
+    candidate = F.struct("nearest.distance_m", gap_days, "nearest.listing_id", "nearest.rent")
     return (
         found.where("candidate_count > 0")
         .groupBy("stay_id", "snapshot_date")
-        .agg(F.min(F.expr(candidate)).alias("best"), F.sum("candidate_count").alias("candidate_count"))
+        .agg(F.min(candidate).alias("best"), F.sum("candidate_count").alias("candidate_count"))
         .selectExpr(
             *("stay_id", "snapshot_date", "best.listing_id", "best.distance_m", "best.gap_days"),
             *("best.rent AS last_rent", "candidate_count"),

@@ -1,6 +1,8 @@
 -- uses: short_stay_months, monthly_listings
 WITH months AS (SELECT month_start FROM short_stay_months UNION SELECT month_start FROM monthly_listings),
-panel AS (SELECT postal_fsa, dwellings, unnest((SELECT list(month_start) FROM months)) AS month_start FROM postal_areas),
+panel AS (
+    SELECT postal_fsa, dwellings, unnest((SELECT list(month_start) FROM months)) AS month_start
+    FROM postal_areas),
 stays AS (
     SELECT
         postal_fsa, month_start, count(stay_id) AS stay_count, count(*) FILTER (is_entire_home) AS entire_home_count,

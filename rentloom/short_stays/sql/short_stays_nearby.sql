@@ -10,6 +10,9 @@ FROM (
             sin(radians(a.latitude - b.latitude) / 2) ** 2
             + cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(a.longitude - b.longitude) / 2) ** 2
         )))::int AS metres
-    FROM (SELECT *, date_trunc('month', last_seen)::date AS month_start FROM latest_listings WHERE longitude IS NOT NULL) AS a
+    FROM (
+        SELECT *, date_trunc('month', last_seen)::date AS month_start
+        FROM latest_listings
+        WHERE longitude IS NOT NULL) AS a
     LEFT JOIN short_stay_months AS b USING (month_start)) AS a
 GROUP BY ALL

@@ -17,7 +17,9 @@ CELLS_PER_DEGREE = 256
 def density_panel(stays: DataFrame, monthly: DataFrame, areas: DataFrame) -> DataFrame:
     """For every postal area and every month with data: its short stays beside its long-term supply and rent."""
     keys = ["postal_fsa", "month_start"]
-    short = stays.groupBy(*keys).agg(F.count("*").alias("stay_count"), F.count_if("is_entire_home").alias("entire_home_count"))
+    short = stays.groupBy(*keys).agg(
+        F.count("*").alias("stay_count"), F.count_if("is_entire_home").alias("entire_home_count")
+    )
     long = exact_median(monthly, keys, "rent", "median_rent", "listing_count")
     # Rows outside the known areas stay in for now, because their months belong to the panel too.
     figures = materialize(short.join(long, keys, "full"), "area-months")
@@ -83,4 +85,5 @@ def hotspots(stays: DataFrame, density_factor: int = 2) -> DataFrame:
         F.count("*").alias("hotspot_cells"),
         F.sum("stay_count").alias("hotspot_stays"),
     )
-    return lookup(grouped, patches, ["component"]).select(*cell, "stay_count", "corner.*", "hotspot_cells", "hotspot_stays")
+    described = lookup(grouped, patches, ["component"])
+    return described.select(*cell, "stay_count", "corner.*", "hotspot_cells", "hotspot_stays")

@@ -52,7 +52,8 @@ class KeyedTable:
             rows.write.format("noop").mode("append").save()
             return
         if batch_id != last + 1:
-            raise RuntimeError(f"{self.store.name_of(self.table)} expects batch {last + 1}, not {batch_id}; its checkpoint does not match it.")
+            name = self.store.name_of(self.table)
+            raise RuntimeError(f"{name} expects batch {last + 1}, not {batch_id}; its checkpoint does not match it.")
 
         absorbed = merged if len(merged) >= self.max_batches else []
         if absorbed:

@@ -27,7 +27,10 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read files landed as ``<folder>/crawl-<id>/page-<number>.json`` as rows of ``listing_pages``."""
+    """Read files landed as ``<folder>/crawl-<id>/page-<number>.json`` as rows of ``listing_pages``.
+
+    Spark skips a file of zero bytes, so such a page counts as missing rather than bad.
+    """
     files = spark.read.text(f"{folder}/crawl-*", wholetext=True, pathGlobFilter="page-*.json")
     numbers = r"/crawl-(\d+)/page-(\d+)\.json$"
     return files.select(

@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rentloom.folders import absolute_uri, make_folder
 from rentloom.operators.scratch import scratch_path, unique_suffix
 
 LAYERS = ("raw", "staging", "warehouse", "mart")
@@ -50,7 +51,7 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
         self.spark = spark
-        self.root = _qualified(spark, root)
+        self.root = absolute_uri(spark, root)
         self.prefix = prefix
 
     @classmethod
@@ -76,9 +77,9 @@ class TableStore:
         """Enter a table in the catalog, over the given folder or a new, empty one."""
         self.create_layers(table.layer)
         layout = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
+        columns, location = schema.toNullable().toDDL(), path or make_folder(self.spark, self._new_folder(table))
         self.spark.sql(
-            f"""CREATE TABLE {self.name_of(table)} ({schema.toNullable().toDDL()})
-                USING parquet {layout} LOCATION {_quoted(path or self._new_folder(table))}"""
+            f"CREATE TABLE {self.name_of(table)} ({columns}) USING parquet {layout} LOCATION {_quoted(location)}"
         )
 
     def exists(self, table: Table) -> bool:
@@ -183,12 +184,6 @@ class TableStore:
             raise ValueError(f"{self.name_of(table)} is not an external table; changing it could delete its files.")
 
 
-def _qualified(spark: SparkSession, folder: str) -> str:
-    """The folder as an absolute URI, since writers and the catalog resolve relative paths differently."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
-
-
 def _partition(table: Table, value: str) -> str:
     return f"PARTITION ({table.partition_by} = {_quoted(value)})"
 

@@ -87,4 +87,5 @@ class BargainAlerts(LiveTable):
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         self.store.create_layers(self.table.layer)
-        return writer.toTable(self.store.name_of(self.table), "parquet", "append", path=self.store.folder_of(self.table))
+        appending = writer.format("parquet").outputMode("append").option("path", self.store.folder_of(self.table))
+        return appending.toTable(self.store.name_of(self.table))

@@ -49,7 +49,8 @@ class CurrentListings(LiveTable):
         self.quarantine = KeyedTable(store, Table("audit", "messages_without_listing"), ["message_id"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        row = F.struct("listing_id", "message_id", "modified_date", "name", "images_count", "verified", "rent", "bedrooms", "postal_fsa")
+        details = ("name", "images_count", "verified", "rent", "bedrooms", "postal_fsa")
+        row = F.struct("listing_id", "message_id", "modified_date", *details)
         # A message without a listing competes only with its own copies.
         own_message = F.when(F.isnull("listing_id"), F.col("message_id")).alias("own_message")
         newest = F.max_by(row, F.struct("modified_date", "message_id"))
@@ -99,19 +100,11 @@ class ActivityPeriods(LiveTable):
         return without_copies(dated_messages(stream).select("message_id", "listing_id", "modified_date"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Messages within one stretch of QUIET_DAYS always share a period. Merging them first leaves
-        # a listing a dozen rows per year, however often it is edited.
-        stretch = F.floor(day_number("modified_date") / QUIET_DAYS)
-        instants = batch.selectExpr(
-            "listing_id", "modified_date", "modified_date AS first_modified", "modified_date AS last_modified", "1L AS message_count"
-        )
-        with cached(_merged(instants.withColumn("period", stretch))) as pieces:
+        with cached(_periods_within_stretches(batch)) as periods:
             if self.rows.exists():
-                pieces = pieces.unionByName(self.rows.read().join(pieces.select("listing_id"), "listing_id", "left_semi"))
-            in_time = Window.partitionBy("listing_id").orderBy("first_modified")
-            active_until = F.max("last_modified").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-            marked = pieces.withColumn("follows_silence", F.col("first_modified") > active_until + _quiet_time())
-            self.rows.merge(_merged(marked.withColumn("period", F.count_if("follows_silence").over(in_time))), batch_id)
+                stored = self.rows.read().join(periods.select("listing_id"), "listing_id", "left_semi")
+                periods = stored.unionByName(periods)
+            self.rows.merge(_join_close_periods(periods), batch_id)
 
     def read(self) -> DataFrame:
         """The periods, with ``is_quiet`` judged against the newest edit of any listing.
@@ -123,13 +116,34 @@ class ActivityPeriods(LiveTable):
         return periods.withColumn("is_quiet", F.col("last_modified") + _quiet_time() < newest)
 
 
-def _merged(pieces: DataFrame) -> DataFrame:
-    merged = pieces.groupBy("listing_id", "period").agg(
-        F.min("first_modified").alias("first_modified"),
-        F.max("last_modified").alias("last_modified"),
-        F.sum("message_count").alias("message_count"),
+def _periods_within_stretches(messages: DataFrame) -> DataFrame:
+    """One period per listing and stretch of ``QUIET_DAYS``, within which messages can never be too far apart.
+
+    That leaves a listing a dozen rows per year, however often it is edited.
+    """
+    stretch = F.floor(day_number("modified_date") / QUIET_DAYS).alias("stretch")
+    periods = messages.groupBy("listing_id", stretch).agg(
+        F.min("modified_date").alias("first_modified"),
+        F.max("modified_date").alias("last_modified"),
+        F.count("*").alias("message_count"),
+    )
+    return periods.drop("stretch")
+
+
+def _join_close_periods(periods: DataFrame) -> DataFrame:
+    in_time = Window.partitionBy("listing_id").orderBy("first_modified")
+    active_until = F.max("last_modified").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        periods.withColumn("follows_silence", F.col("first_modified") > active_until + _quiet_time())
+        .withColumn("period_no", F.count_if("follows_silence").over(in_time))
+        .groupBy("listing_id", "period_no")
+        .agg(
+            F.min("first_modified").alias("first_modified"),
+            F.max("last_modified").alias("last_modified"),
+            F.sum("message_count").alias("message_count"),
+        )
+        .drop("period_no")
     )
-    return merged.drop("period")
 
 
 def _quiet_time() -> Column:

@@ -2,7 +2,8 @@
 WITH gaps AS (
     SELECT
         *,
-        modified_date > lag(modified_date) OVER (PARTITION BY listing_id ORDER BY modified_date) + INTERVAL 720 HOUR AS starts
+        modified_date > lag(modified_date) OVER (PARTITION BY listing_id ORDER BY modified_date) + INTERVAL 720 HOUR
+            AS starts
     FROM flatten_listing_feed
     WHERE modified_date IS NOT NULL)
 SELECT

@@ -95,5 +95,7 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _before_and_after(cleaned: DataFrame, *names: str, suffix: str = "") -> DataFrame:
-    cells = [F.expr(f"struct('{name}' AS column_name, raw_row.{name} AS typed, {name}{suffix} AS cleaned)") for name in names]
+    cells = [
+        F.expr(f"struct('{name}' AS column_name, raw_row.{name} AS typed, {name}{suffix} AS cleaned)") for name in names
+    ]
     return tally(cleaned.select(F.inline(F.array(*cells))), "column_name", "typed", "cleaned")

@@ -68,7 +68,7 @@ def stamp_loaded_at(spark: SparkSession, data_dir: str, loaded_at: datetime = DE
 
 def load_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the files and rows that a load would accept, and those it would refuse for each reason."""
-    verdicts = load.judge_loads(conform_raw(spark, data_dir))
+    verdicts = load.load_verdicts(conform_raw(spark, data_dir))
     return verdicts.groupBy("status").agg(F.count("*").alias("file_count"), F.sum("rows_offered").alias("row_count"))
 
 

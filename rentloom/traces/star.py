@@ -63,17 +63,17 @@ def distinct_load_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each load date with its key."""
-    return dimensions.date_dimension(read_staged(spark, data_dir)).select("full_date", "date_key")
+    return warehouse.DATE.build(read_staged(spark, data_dir)).select("full_date", "date_key")
 
 
 def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each load date with its year, month, day and quarter."""
-    return dimensions.date_dimension(read_staged(spark, data_dir)).select("full_date", "year", "month", "day", "quarter")
+    return warehouse.DATE.build(read_staged(spark, data_dir)).select("full_date", "year", "month", "day", "quarter")
 
 
 def date_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each load date with the names of its month and weekday."""
-    return dimensions.date_dimension(read_staged(spark, data_dir)).select("full_date", "month_name", "day_of_week")
+    return warehouse.DATE.build(read_staged(spark, data_dir)).select("full_date", "month_name", "day_of_week")
 
 
 def filter_valid_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

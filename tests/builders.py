@@ -75,7 +75,13 @@ def body(nodes: Sequence[Mapping | None], total: int | None = None, has_next: bo
 def node(listing_id: str | None, rent: float = 1000, **changes) -> dict:
     """A sound listing document of a response page."""
     address = {"street": "1 King St", "postalCode": "M5V 1A1"}
-    return {"id": listing_id, "name": "Unit", "type": "apartment", "rentRange": [rent, rent], "address": address} | changes
+    return {
+        "id": listing_id,
+        "name": "Unit",
+        "type": "apartment",
+        "rentRange": [rent, rent],
+        "address": address,
+    } | changes
 
 
 def page(crawl_id: int, page_no: int, text: str | None, fetched_at: datetime = LOAD_TIME) -> dict:
@@ -88,7 +94,9 @@ def crawl(crawl_id: int, started_at: datetime = LOAD_TIME) -> dict:
     return {"crawl_id": crawl_id, "city_id": 1, "page_size": 10, "started_at": started_at}
 
 
-def message(message_id: int, listing_id: str | None, modified: datetime | None, rent: float | None = 1000, **changes) -> dict:
+def message(
+    message_id: int, listing_id: str | None, modified: datetime | None, rent: float | None = 1000, **changes
+) -> dict:
     """A feed message."""
     return {
         "message_id": message_id,

@@ -33,6 +33,11 @@ def defined(name: str, data_dir: str, **replaced: pa.Table) -> pa.Table:
     return connect(data_dir, **replaced).sql(sql_definition(name)).to_arrow_table()
 
 
+def defined_rows(name: str, data_dir: str, *columns: str) -> list[tuple]:
+    """Some columns of the result of a SQL definition, as plain tuples."""
+    return rows_of(defined(name, data_dir).select(columns))
+
+
 def defined_frame(name: str, data_dir: str) -> pd.DataFrame:
     """The result of a SQL definition as a pandas frame."""
     return defined(name, data_dir).to_pandas()
@@ -45,15 +50,14 @@ def frame(result: DataFrame) -> pd.DataFrame:
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows as plain tuples."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _as_arrow(table).columns)))
 
 
-def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same column names, types and rows, in any row order."""
-    found = actual.toArrow()
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    found, expected = _as_arrow(actual), _as_arrow(expected)
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert_same_rows(rows_of(found), rows_of(expected))
 
 
@@ -66,6 +70,10 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
     assert len(found) == len(wanted)
 
 
+def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _is_close(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, (int, float)):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)

@@ -57,7 +57,17 @@ def test_zones_are_dropped_and_other_text_is_refused(spark):
         # This half hour does not exist in the test session's zone.
         "2024-03-10T02:30:00": datetime(2024, 3, 10, 2, 30),
     }
-    refused = ["", "n/a", "2023-02-29", "2024-2-9", "2024", "2024-02-29Z", "2024-02-29T25:00:00", " 2024-02-29", "2024-02-29\n"]
+    refused = [
+        "",
+        "n/a",
+        "2023-02-29",
+        "2024-2-9",
+        "2024",
+        "2024-02-29Z",
+        "2024-02-29T25:00:00",
+        " 2024-02-29",
+        "2024-02-29\n",
+    ]
     assert_maps(spark, "string", dates.parse_wall_clock, accepted | dict.fromkeys([*refused, None]))
 
 
@@ -87,7 +97,9 @@ def test_every_combination_of_rent_bounds(spark):
         (None, None): (None, "unknown", False),
     }
     rent = ranges.rent_range(F.col("low"), F.col("high"))
-    found = rows_frame(spark, "low double, high double", expected).select("*", rent.midpoint, rent.bound_type, rent.is_inverted)
+    found = rows_frame(spark, "low double, high double", expected).select(
+        "*", rent.midpoint, rent.bound_type, rent.is_inverted
+    )
     assert {row[:2]: row[2:] for row in rows_of(found)} == expected
 
 

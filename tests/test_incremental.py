@@ -18,10 +18,16 @@ def day(number: int, hour: int = 6) -> datetime:
 def test_a_listing_keeps_its_key_and_only_later_loads_overwrite_it(spark, store):
     first = [listing("m", name="m1", verified=True, loaded_at=day(5)), listing("n", name="n0", loaded_at=None)]
     second = [listing("a", name="a1", loaded_at=day(9)), listing("m", name="m2", loaded_at=day(9))]
-    late = [listing("a", name="a0", loaded_at=None), listing("m", name="m0", loaded_at=day(1)), listing("n", name="n1", loaded_at=day(1))]
+    late = [
+        listing("a", name="a0", loaded_at=None),
+        listing("m", name="m0", loaded_at=day(1)),
+        listing("n", name="n1", loaded_at=day(1)),
+    ]
     for batch in (first, second, late, second):
         merged = incremental.merge_listings(staged(spark, batch), store)
-    assert_same_rows(merged.select("listing_key", "listing_name", "verified"), [(1, "m2", None), (2, "n1", None), (3, "a1", None)])
+    assert_same_rows(
+        merged.select("listing_key", "listing_name", "verified"), [(1, "m2", None), (2, "n1", None), (3, "a1", None)]
+    )
 
 
 def test_a_location_with_nulls_is_inserted_once(spark, store):
@@ -51,7 +57,9 @@ def test_a_batch_rewrites_only_its_own_dates_and_counts_once(spark, store):
         rows = store.read(incremental.SUMMARY_BY_DATE).where("day(full_date) = 1")
         return rows.select("_metadata.file_path", "_metadata.file_modification_time").collect()
 
-    incremental.merge_summary(staged(spark, [listing("a", loaded_at=day(1)), listing("a", size=None, loaded_at=day(2))]), 1, store)
+    incremental.merge_summary(
+        staged(spark, [listing("a", loaded_at=day(1)), listing("a", size=None, loaded_at=day(2))]), 1, store
+    )
     before = files_of_first_day()
     reload = listing("a", rent=4000, size=800, loaded_at=day(2, 18))
     second = staged(spark, [reload, reload, listing("a", loaded_at=day(3))])
@@ -59,7 +67,9 @@ def test_a_batch_rewrites_only_its_own_dates_and_counts_once(spark, store):
         touched = incremental.merge_summary(second, 2, store)
 
     assert_same_rows(touched, [(date(2025, 1, 2),), (date(2025, 1, 3),)])
-    summary = store.read(incremental.SUMMARY_BY_DATE).selectExpr("day(full_date)", "listing_count", "avg_rent", "avg_size")
+    summary = store.read(incremental.SUMMARY_BY_DATE).selectExpr(
+        "day(full_date)", "listing_count", "avg_rent", "avg_size"
+    )
     assert_same_rows(summary, [(1, 1, 1000.0, 500.0), (2, 3, 3000.0, 800.0), (3, 1, 1000.0, 500.0)])
     assert files_of_first_day() == before
 

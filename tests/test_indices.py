@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rentloom.models import indices, jobs
+from rentloom.models import indices, jobs, smoothing
 from tests.brute_force import connected_sets
 from tests.builders import input_frame, latest, listing
 from tests.comparing import assert_same_rows, connect, defined_frame, rows_of
@@ -29,7 +29,9 @@ def test_hedonic_coefficients(spark, sample_dir, listings):
         if len(city) >= 30:
             years = [(day - date(2024, 1, 1)).days / 365 for day in city.last_seen]
             columns = [np.ones(len(city)), city.beds_avg, city.bath_avg, np.log(city.size_avg), years]
-            design = np.vstack([np.column_stack(columns + [city.property_group == group for group in groups]), np.eye(12)[1:]])
+            design = np.vstack(
+                [np.column_stack(columns + [city.property_group == group for group in groups]), np.eye(12)[1:]]
+            )
             solution = np.linalg.lstsq(design, [*np.log(city.rent), *[0] * 11])[0]
             expected += [(int(city_id), term, value, len(city)) for term, value in zip(terms, solution.tolist())]
             absent |= {(city_id, group) for group in set(groups) - set(city.property_group)}
@@ -55,21 +57,30 @@ def test_repeat_rent_index(spark, sample_dir, listings):
         design = [[(month == later) - (month == earlier) for month in months[1:]] for earlier, later in spans]
         levels = 100 * np.exp([0, *np.linalg.lstsq(design, changes)[0]])
         (connected,) = (part for part in connected_sets(months, spans) if months[0] in part)
-        expected += [(city_id, month, touches[month], level if month in connected else None) for month, level in zip(months, levels.tolist())]
+        expected += [
+            (city_id, month, touches[month], level if month in connected else None)
+            for month, level in zip(months, levels.tolist())
+        ]
     assert_same_rows(jobs.repeat_rent_index(spark, sample_dir), expected)
 
 
 def test_months_that_no_pair_ties_to_the_first_have_no_index(spark):
     offers = [("a", 500, 1, 900), ("b", 500, 1, 1000), ("c", 500, 2, 1100), ("d", 700, 5, 2000), ("e", 700, 6, 2500)]
-    rows = [listing(name, rent=rent, size=size, loaded_at=datetime(2024, month, 3)) for name, size, month, rent in offers]
+    rows = [
+        listing(name, rent=rent, size=size, loaded_at=datetime(2024, month, 3)) for name, size, month, rent in offers
+    ]
     found = indices.repeat_listing_index(latest(spark, rows).withColumn("city_id", F.lit(1).cast("bigint")))
-    assert_same_rows(found.selectExpr("month(month_start)", "rent_index"), [(1, 100.0), (2, 110.0), (5, None), (6, None)])
+    assert_same_rows(
+        found.selectExpr("month(month_start)", "rent_index"), [(1, 100.0), (2, 110.0), (5, None), (6, None)]
+    )
 
 
 def test_smoothed_rents_satisfy_their_equations(spark, sample_dir, listings):
     outlines = connect(sample_dir).sql("SELECT postal_fsa, boundary FROM postal_areas").fetchall()
     corners = {area: {tuple(point.values()) for point in ring} for area, ring in outlines}
-    neighbours = {area: [other for other in corners if other != area and corners[area] & corners[other]] for area in corners}
+    neighbours = {
+        area: [other for other in corners if other != area and corners[area] & corners[other]] for area in corners
+    }
     regions = connected_sets(corners, ((area, other) for area in corners for other in neighbours[area]))
     rents = defaultdict(list, listings.groupby(["postal_fsa", "bedrooms"]).rent.agg(list).to_dict())
 
@@ -94,5 +105,9 @@ def test_an_area_without_neighbours_keeps_its_own_mean(spark):
 
     areas = input_frame(spark, "postal_areas", [area("AAA", 0), area("BBB", 1), area("CCC", 5), area("DDD", 9)])
     rows = latest(spark, [listing("a", rent=1000, postal_code="AAA"), listing("c", rent=3000, postal_code="CCC")])
-    found = indices.smooth_area_rents(rows, areas).where("bedrooms = 1").select("postal_fsa", "neighbour_count", "smoothed_rent")
+    found = (
+        smoothing.smooth_area_rents(rows, areas)
+        .where("bedrooms = 1")
+        .select("postal_fsa", "neighbour_count", "smoothed_rent")
+    )
     assert_same_rows(found, [("AAA", 1, 1000.0), ("BBB", 1, 1000.0), ("CCC", 0, 3000.0), ("DDD", 0, None)])

@@ -36,7 +36,8 @@ def test_missing_parts_of_a_document_become_null(spark, store):
         node("short", rentRange=[1500], location=[-79.5], address={"street": " kept "}),
     ]
     listings = ingest_pages(input_frame(spark, "listing_pages", [page(1, 1, body(nodes))]), store).listings
-    expected = [(name, *[None] * 5) for name in ("absent", "null", "empty")] + [("short", 1500.0, None, -79.5, None, " kept ")]
+    expected = [(name, *[None] * 5) for name in ("absent", "null", "empty")]
+    expected.append(("short", 1500.0, None, -79.5, None, " kept "))
     assert_same_rows(listings.select("listing_id", "rent_min", "rent_max", "longitude", "latitude", "street"), expected)
 
 
@@ -45,7 +46,13 @@ def test_page_audit_counts_new_listings_across_a_long_crawl(spark):
     contents = {1: ["A", "B", "A"], 2: ["B", "C", None], 3: [], far: ["C", None, "D"]}
     pages = [page(1, number, body([node(name) for name in ids])) for number, ids in contents.items()]
     audit = crawls.audit_pages(input_frame(spark, "listing_pages", [*pages, pages[1], page(1, 4, "oops")]))
-    expected = [(1, False, 3, 2, 2), (2, False, 3, 2, 4), (3, False, 0, 0, 4), (4, True, 0, 0, 4), (far, False, 3, 1, 5)]
+    expected = [
+        (1, False, 3, 2, 2),
+        (2, False, 3, 2, 4),
+        (3, False, 0, 0, 4),
+        (4, True, 0, 0, 4),
+        (far, False, 3, 1, 5),
+    ]
     assert_same_rows(audit.select("page_no", "is_bad", "rows_returned", "new_rows", "unique_so_far"), expected)
 
 
@@ -62,7 +69,7 @@ def test_broken_crawls_resume_after_their_last_unbroken_page(spark):
         *(good(7, 1), good(7, 2, False)),
         good(99, 1),
     ]
-    judged = crawls.judge_crawls(
+    judged = crawls.crawl_statuses(
         input_frame(spark, "listing_pages", pages),
         input_frame(spark, "crawl_runs", map(crawl, range(1, 8))),
         input_frame(spark, "cities", []),

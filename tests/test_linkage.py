@@ -15,7 +15,7 @@ from rentloom.plans.dimensions import LOCATION_KEY
 from rentloom.short_stays.jobs import short_stay_hotspots
 from tests.brute_force import connected_sets, sets_by_label
 from tests.builders import latest, listing, staged
-from tests.comparing import assert_same_rows, defined, defined_frame, rows_of
+from tests.comparing import assert_same_rows, defined_frame, defined_rows, rows_of
 
 
 def equal_pairs(*columns: pd.Series) -> np.ndarray:
@@ -26,14 +26,16 @@ def equal_pairs(*columns: pd.Series) -> np.ndarray:
 
 def test_buildings_of_the_sample(spark, sample_dir):
     listings_at = defaultdict(set)
-    for *location, listing_id in rows_of(defined("stg_rental_listings", sample_dir).select([*LOCATION_KEY, "listing_id"])):
+    for *location, listing_id in defined_rows("stg_rental_listings", sample_dir, *LOCATION_KEY, "listing_id"):
         if any(part is not None for part in location):
             listings_at[tuple(location)].add(listing_id)
     locations = list(listings_at)
     table = pd.DataFrame(locations, columns=LOCATION_KEY)
     same_address = equal_pairs(table.street.str.lower(), table.postal_code.where(table.postal_code.str.len() == 6))
     same_point = equal_pairs(table.longitude.where((table.longitude != 0) | (table.latitude != 0)), table.latitude)
-    buildings = connected_sets(locations, ((locations[a], locations[b]) for a, b in np.argwhere(same_address | same_point)))
+    buildings = connected_sets(
+        locations, ((locations[a], locations[b]) for a, b in np.argwhere(same_address | same_point))
+    )
 
     found = rows_of(jobs.building_resolution(spark, sample_dir))
     assert sets_by_label((row[:4], row[4]) for row in found) == buildings
@@ -54,7 +56,9 @@ def test_the_zero_point_and_partial_clues_link_nothing(spark):
         listing("f", street=None, longitude=7, latitude=None),
     ]
     found = linkage.resolve_buildings(staged(spark, rows)).select("street", "min_listing_id")
-    assert_same_rows(found, [("1 Elm", "a"), ("2 Oak", "b"), ("2 OAK", "b"), ("3 Ash", "b"), ("3 ash", "e"), (None, "f")])
+    assert_same_rows(
+        found, [("1 Elm", "a"), ("2 Oak", "b"), ("2 OAK", "b"), ("3 Ash", "b"), ("3 ash", "e"), (None, "f")]
+    )
 
 
 def test_relisting_chains_of_the_sample(spark, sample_dir):
@@ -78,15 +82,24 @@ def test_a_long_listing_bridges_shorter_ones_up_to_four_weeks_after_it(spark):
     seen = {"a": (0, 100), "b": (1, 2), "c": (128, 128), "d": (157, 160)}
     rows = [listing(name, loaded_at=datetime(2024, 1, 1) + timedelta(days)) for name in seen for days in seen[name]]
     chains = linkage.chain_relistings(latest(spark, [*rows, listing("e", size=None), listing("f", size=None)]))
-    assert dict(rows_of(chains.select("listing_id", "chain_id"))) == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "e", "f": "f"}
+    assert dict(rows_of(chains.select("listing_id", "chain_id"))) == {
+        "a": "a",
+        "b": "a",
+        "c": "a",
+        "d": "d",
+        "e": "e",
+        "f": "f",
+    }
 
 
 def test_hotspots_of_the_sample(spark, sample_dir):
-    stays = rows_of(defined("short_stay_months", sample_dir).select(["month_start", "longitude", "latitude"]))
+    stays = defined_rows("short_stay_months", sample_dir, "month_start", "longitude", "latitude")
     counts = Counter((month, floor(256 * x), floor(256 * y)) for month, x, y in stays if x is not None)
     cells, totals = Counter(month for month, _, _ in counts), Counter(month for month, _, _ in counts.elements())
     dense = {cell for cell, count in counts.items() if count * cells[cell[0]] >= 2 * totals[cell[0]]}
-    around = [((month, x, y), (month, x + dx, y + dy)) for month, x, y in dense for dx, dy in product((-1, 0, 1), repeat=2)]
+    around = [
+        ((month, x, y), (month, x + dx, y + dy)) for month, x, y in dense for dx, dy in product((-1, 0, 1), repeat=2)
+    ]
     expected = [
         (*cell, counts[cell], *min(patch)[1:], len(patch), sum(counts[member] for member in patch))
         for patch in connected_sets(dense, (pair for pair in around if pair[1] in dense))

@@ -9,7 +9,7 @@ import pandas as pd
 from rentloom.plans import jobs, load
 from tests.brute_force import refused_in_order
 from tests.builders import LOAD_TIME, input_frame, listing
-from tests.comparing import assert_same_rows, defined, rows_of
+from tests.comparing import assert_same_rows, defined, defined_rows, rows_of
 
 
 def extracts(spark, files):
@@ -57,7 +57,9 @@ def test_a_refused_file_blocks_nothing_and_stored_rows_do(spark, store):
         4: [listing("c"), listing("d")],
     }
     first = load.append_files(extracts(spark, files), store)
-    assert_same_rows(first, [(1, "loaded", 2, 2), (2, "already_loaded", 2, 0), (3, "null_id", 2, 0), (4, "loaded", 2, 2)])
+    assert_same_rows(
+        first, [(1, "loaded", 2, 2), (2, "already_loaded", 2, 0), (3, "null_id", 2, 0), (4, "loaded", 2, 2)]
+    )
 
     again = load.append_files(extracts(spark, files | {0: [listing("a"), listing("e")], 5: [listing("e")]}), store)
     assert_same_rows(again.where("rows_loaded > 0"), [(5, "loaded", 1, 1)])
@@ -67,7 +69,7 @@ def test_a_refused_file_blocks_nothing_and_stored_rows_do(spark, store):
 
 def test_appending_the_sample_equals_loading_it_file_by_file(spark, sample_dir, store):
     sound = {}
-    for extract_id, listing_id in rows_of(defined("load_raw_listings", sample_dir).select(["extract_id", "listing_id"])):
+    for extract_id, listing_id in defined_rows("load_raw_listings", sample_dir, "extract_id", "listing_id"):
         sound.setdefault(extract_id, set()).add(listing_id)
     late = refused_in_order(sound)
     assert late

@@ -56,7 +56,8 @@ def test_ranges_hold_about_four_in_five_later_rents(spark, sample_dir, listings)
     found = by_listing(jobs.fair_rent_intervals(spark, sample_dir))
     training = listings.rent.drop(found.index)
     assert ((0 < found.rent_low) & (found.rent_low <= found.rent_high)).all()
-    assert (found.verdict == np.select([found.rent < found.rent_low, found.rent > found.rent_high], ["below", "above"], "fair")).all()
+    outside = [found.rent < found.rent_low, found.rent > found.rent_high]
+    assert (found.verdict == np.select(outside, ["below", "above"], "fair")).all()
     assert 0.7 <= (found.verdict == "fair").mean() <= 0.9
     assert (found.rent_high - found.rent_low).median() <= 0.6 * (training.quantile(0.9) - training.quantile(0.1))
 
@@ -64,7 +65,9 @@ def test_ranges_hold_about_four_in_five_later_rents(spark, sample_dir, listings)
 def test_without_training_rows_there_are_no_estimates(spark, data):
     rows = builders.latest(spark, [listing("a", loaded_at=datetime(2025, 2, 1))])
     assert rows_of(valuation.fair_rents(rows, data.areas, jobs.RENT_TRAINING_CUTOFF)) == [("a", 1000, None, None)]
-    assert rows_of(valuation.fair_ranges(rows, data.areas, jobs.RENT_TRAINING_CUTOFF)) == [("a", 1000, None, None, None)]
+    assert rows_of(valuation.fair_ranges(rows, data.areas, jobs.RENT_TRAINING_CUTOFF)) == [
+        ("a", 1000, None, None, None)
+    ]
 
 
 def test_bargains_are_ranked_and_a_rent_does_not_move_its_own_estimate(spark, sample_dir, data, latest, listings):
@@ -87,7 +90,8 @@ def test_sizes_beat_the_median_and_fill_every_gap(spark, sample_dir, listings):
     assert found.is_imputed.equals(listings.size_avg.isna())
     assert found.filled_size.equals(listings.size_avg.fillna(found.estimated_size))
     assert found.rent_per_sqft.equals(listings.rent / found.filled_size)
-    assert (found.estimated_size - found.size_avg).abs().mean() <= 0.5 * (found.size_avg.median() - found.size_avg).abs().mean()
+    error_of_median = (found.size_avg.median() - found.size_avg).abs().mean()
+    assert (found.estimated_size - found.size_avg).abs().mean() <= 0.5 * error_of_median
 
 
 def test_a_size_is_estimated_whenever_any_other_listing_has_one(spark):
@@ -122,7 +126,9 @@ def test_exit_probability_is_even_without_training_rows(spark):
 
 def test_segments_are_tight_and_numbered_by_rent(spark, sample_dir, listings):
     found = by_listing(jobs.market_segments(spark, sample_dir))
-    points = pd.concat([np.log(listings.rent), listings.beds_avg, listings.bath_avg, np.log(listings.size_avg)], axis=1).dropna()
+    points = pd.concat(
+        [np.log(listings.rent), listings.beds_avg, listings.bath_avg, np.log(listings.size_avg)], axis=1
+    ).dropna()
     points = (points - points.mean()) / points.std(ddof=0)
     assert found.index.equals(points.index)
     mean_rents = found.groupby("segment").rent.mean()
@@ -137,20 +143,21 @@ def test_segments_are_tight_and_numbered_by_rent(spark, sample_dir, listings):
 @pytest.mark.parametrize("different_rents", [1, 6])
 def test_each_of_a_few_distinct_points_is_its_own_segment(spark, different_rents):
     numbers = [1] * 40 + list(range(1, different_rents + 1))
-    rows = builders.latest(spark, [listing(str(position), rent=1000 * number) for position, number in enumerate(numbers)])
-    assert_same_rows(segments.segment_listings(rows).drop("listing_id"), [(1000.0 * number, number, 0.0) for number in numbers])
+    rows = builders.latest(
+        spark, [listing(str(position), rent=1000 * number) for position, number in enumerate(numbers)]
+    )
+    assert_same_rows(
+        segments.segment_listings(rows).drop("listing_id"), [(1000.0 * number, number, 0.0) for number in numbers]
+    )
 
 
 def test_planted_scams_and_typing_errors_rank_near_the_top(data, latest, listings):
     planted = list(listings.dropna(subset=["size_avg", "beds_avg"]).index[:30])
     scams, yearly_rents, square_inches = planted[:10], planted[10:20], planted[20:]
     listing_id = F.col("listing_id")
-    spoiled = latest.withColumns(
-        {
-            "rent": F.col("rent") * F.when(listing_id.isin(scams), 0.35).when(listing_id.isin(yearly_rents), 12).otherwise(1),
-            "size_avg": F.col("size_avg") * F.when(listing_id.isin(square_inches), 144).otherwise(1),
-        }
-    )
+    rent_factor = F.when(listing_id.isin(scams), 0.35).when(listing_id.isin(yearly_rents), 12).otherwise(1)
+    size_factor = F.when(listing_id.isin(square_inches), 144).otherwise(1)
+    spoiled = latest.withColumns({"rent": F.col("rent") * rent_factor, "size_avg": F.col("size_avg") * size_factor})
     found = by_listing(suspicion.suspicion_scores(spoiled, data.table("listing_feed")))
     assert found.index.equals(listings.index)
     assert found.suspicion_score.between(0, 1).all()

@@ -31,7 +31,10 @@ def keyed_values():
     """One hot key, a null key, a key with a single value, many ties, and values of every sign and size."""
     chance = random.Random(1)
     rows = [("hot", float(chance.randrange(1990, 2010))) for _ in range(600)]
-    rows += [(chance.choice(["a", "b", None]), chance.lognormvariate(0, 6) * chance.choice([-1, 0, 1, 1])) for _ in range(300)]
+    rows += [
+        (chance.choice(["a", "b", None]), chance.lognormvariate(0, 6) * chance.choice([-1, 0, 1, 1]))
+        for _ in range(300)
+    ]
     return [*rows, ("single", 7.0)]
 
 
@@ -40,8 +43,12 @@ def test_percentiles_equal_numpy(spark, keyed_values):
     groups = defaultdict(list)
     for key, value in keyed_values:
         groups[key].append(value)
-    found = exact_percentiles(rows_frame(spark, "key string, value double", keyed_values), ["key"], "value", fractions, "n")
-    expected = [(key, len(values), *np.quantile(values, list(fractions.values())).tolist()) for key, values in groups.items()]
+    found = exact_percentiles(
+        rows_frame(spark, "key string, value double", keyed_values), ["key"], "value", fractions, "n"
+    )
+    expected = [
+        (key, len(values), *np.quantile(values, list(fractions.values())).tolist()) for key, values in groups.items()
+    ]
     assert_same_rows(found, expected)
 
 
@@ -60,8 +67,13 @@ def test_equal_values_share_the_mean_of_their_ranks(spark, keyed_values):
 @pytest.mark.parametrize("block_size", [None, 7])
 def test_running_sums_and_previous_rows_cross_block_borders(spark, block_size):
     chance = random.Random(2)
-    series = {key: [(step, chance.randrange(-5, 9)) for step in sorted(chance.sample(range(-50, 200), 40))] for key in ("a", None)}
-    rows = rows_frame(spark, "key string, step int, amount int", [(key, *item) for key in series for item in series[key]])
+    series = {
+        key: [(step, chance.randrange(-5, 9)) for step in sorted(chance.sample(range(-50, 200), 40))]
+        for key in ("a", None)
+    }
+    rows = rows_frame(
+        spark, "key string, step int, amount int", [(key, *item) for key in series for item in series[key]]
+    )
     block = F.floor(F.col("step") / block_size) if block_size else None
     sums, previous = [], []
     for key, items in series.items():
@@ -70,7 +82,9 @@ def test_running_sums_and_previous_rows_cross_block_borders(spark, block_size):
             sums.append((key, *item, sum(amounts[: position + 1]), sum(amounts)))
             previous.append((key, *item, amounts[position - 1] if position else None))
     assert_same_rows(with_running_sums(rows, ["key"], "step", ["amount"], block), sums)
-    assert_same_rows(with_previous(rows, ["key"], ["step"], ["amount"], block).select(*rows.columns, "previous.amount"), previous)
+    assert_same_rows(
+        with_previous(rows, ["key"], ["step"], ["amount"], block).select(*rows.columns, "previous.amount"), previous
+    )
 
 
 def test_equal_rows_are_numbered_without_gaps_across_partitions(spark):
@@ -122,13 +136,16 @@ def test_components_follow_long_chains_and_large_stars(spark, edges_per_task):
     links += [(chance.randrange(1300, 1700), chance.randrange(1300, 1700)) for _ in range(200)]
     edges = rows_frame(spark, "source bigint, target bigint", links + links[:10])
     found = with_component(spark.range(1750).toDF("node"), edges, edges_per_task)
-    assert brute_force.sets_by_label(rows_of(found.select("node", "component"))) == brute_force.connected_sets(range(1750), links)
+    labelled = rows_of(found.select("node", "component"))
+    assert brute_force.sets_by_label(labelled) == brute_force.connected_sets(range(1750), links)
 
 
 def test_ridge_regression_equals_penalised_least_squares(spark):
     chance = np.random.default_rng(5)
     data = {1: chance.normal(size=(200, 3)), 2: chance.normal(size=(1, 3))}
-    rows = rows_frame(spark, "key bigint, a double, b double, y double", [(key, *row) for key in data for row in data[key]])
+    rows = rows_frame(
+        spark, "key bigint, a double, b double, y double", [(key, *row) for key in data for row in data[key]]
+    )
     found = ridge_regressions(rows.repartition(3), "key", F.array("a", "b"), F.col("y"), penalty=4)
     assert len(rows_of(found)) == len(data)
     for key, row_count, coefficients in rows_of(found):
@@ -138,7 +155,12 @@ def test_ridge_regression_equals_penalised_least_squares(spark):
 
 def test_two_way_residuals_hold_for_an_unbalanced_panel_in_separate_parts(spark):
     chance = np.random.default_rng(6)
-    cells = [(unit, period) for unit in range(12) for period in range(8) if (unit < 8) == (period < 5) and chance.random() < 0.7]
+    cells = [
+        (unit, period)
+        for unit in range(12)
+        for period in range(8)
+        if (unit < 8) == (period < 5) and chance.random() < 0.7
+    ]
     values = chance.normal(size=len(cells))
     design = np.array([[*np.eye(12)[unit], *np.eye(8)[period]] for unit, period in cells])
     residuals = values - design @ np.linalg.lstsq(design, values)[0]

@@ -12,7 +12,9 @@ from rentloom.short_stays import effects, jobs
 from tests.builders import rows_frame
 from tests.comparing import assert_same_rows, defined_frame, frame
 
-PANEL = "postal_fsa string, month_start date, stay_count bigint, stays_per_1000 double, listing_count bigint, median_rent double"
+PANEL = """
+    postal_fsa string, month_start date, stay_count bigint, stays_per_1000 double,
+    listing_count bigint, median_rent double"""
 TRUE_EFFECT = 0.01
 
 
@@ -34,7 +36,9 @@ def test_slopes_equal_a_regression_with_a_dummy_per_area_and_month(spark, sample
 
 def test_density_that_the_constants_explain_gives_no_estimate(spark):
     cells = [(area, month) for area in range(4) for month in range(1, 5) if area != month]
-    panel = rows_frame(spark, PANEL, [(f"A{a}", date(2024, m, 1), 5, a * 0.7 + m * 0.3, 3, 1000.0 + a * m) for a, m in cells])
+    panel = rows_frame(
+        spark, PANEL, [(f"A{a}", date(2024, m, 1), 5, a * 0.7 + m * 0.3, 3, 1000.0 + a * m) for a, m in cells]
+    )
     assert_same_rows(effects.density_slopes(panel), [(outcome, 13, 4, None, None) for outcome in ("rent", "supply")])
     assert frame(effects.counterfactual_markets(panel)).rent_without_growth.isna().all()
 
@@ -48,7 +52,16 @@ def test_the_instrument_sees_through_shocks_that_raise_both_stays_and_rents(spar
             shock = chance.normal() if month > 1 else 0
             density = start * (1 + 0.1 * (month - 1)) + 2 * shock
             log_rent = level + 0.003 * month + 0.05 * shock
-            rows.append((f"A{area}", date(2024, month, 1), round(10 * density), density, 50, np.exp(log_rent + TRUE_EFFECT * density)))
+            rows.append(
+                (
+                    f"A{area}",
+                    date(2024, month, 1),
+                    round(10 * density),
+                    density,
+                    50,
+                    np.exp(log_rent + TRUE_EFFECT * density),
+                )
+            )
             truth[rows[-1][:2]] = np.exp(log_rent + TRUE_EFFECT * start)
     panel = rows_frame(spark, PANEL, rows)
 
@@ -57,5 +70,7 @@ def test_the_instrument_sees_through_shocks_that_raise_both_stays_and_rents(spar
     expected = np.array([truth[cell] for cell in zip(found.postal_fsa, found.month_start)])
     assert len(found) == len(rows) and set(found.method) == {"shift_share"}
     assert found.rent_without_growth.to_numpy() == pytest.approx(expected, rel=0.04)
-    assert ((found.rent_without_growth_low <= expected + 1e-6) & (expected - 1e-6 <= found.rent_without_growth_high)).all()
+    assert (
+        (found.rent_without_growth_low <= expected + 1e-6) & (expected - 1e-6 <= found.rent_without_growth_high)
+    ).all()
     assert found.supply_without_growth.to_numpy() == pytest.approx(50)

@@ -6,12 +6,12 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
 from rentloom.market import jobs, sketches
-from tests.comparing import defined, rows_of
+from tests.comparing import defined_rows, rows_of
 
 
 def test_distinct_listings_per_period(spark, sample_dir):
     seen = defaultdict(list)
-    for day, city_id, listing_id in rows_of(defined("daily_listings", sample_dir).select(["full_date", "city_id", "listing_id"])):
+    for day, city_id, listing_id in defined_rows("daily_listings", sample_dir, "full_date", "city_id", "listing_id"):
         first_months = {"month": day.month, "quarter": (day.month - 1) // 3 * 3 + 1, "year": 1}
         starts = {"day": day} | {grain: day.replace(month=month, day=1) for grain, month in first_months.items()}
         for grain, start in starts.items():
@@ -36,7 +36,7 @@ def test_a_sketch_stays_small_and_accurate_for_many_listings(spark):
 
 def test_rent_quantiles_lie_near_their_positions(spark, sample_dir):
     rents = defaultdict(list)
-    for city_id, group, rent in rows_of(defined("daily_listings", sample_dir).select(["city_id", "property_group", "rent"])):
+    for city_id, group, rent in defined_rows("daily_listings", sample_dir, "city_id", "property_group", "rent"):
         rents[city_id, group].append(rent)
     found = rows_of(jobs.approx_rent_quantiles(spark, sample_dir))
     assert {row[:2]: row[2] for row in found} == {key: len(values) for key, values in rents.items()}
@@ -44,11 +44,12 @@ def test_rent_quantiles_lie_near_their_positions(spark, sample_dir):
         ordered, slack = sorted(rents[city_id, group]), 0.01 * size + 1
         for fraction, estimate in zip(sketches.SKETCHED_QUANTILES.values(), estimates):
             assert estimate in ordered
-            assert bisect_left(ordered, estimate) + 1 - slack <= fraction * size <= bisect_right(ordered, estimate) + slack
+            first, last = bisect_left(ordered, estimate) + 1, bisect_right(ordered, estimate)
+            assert first - slack <= fraction * size <= last + slack
 
 
 def test_busiest_addresses_of_the_sample(spark, sample_dir):
-    addresses = rows_of(defined("stg_rental_listings", sample_dir).select(["street", "postal_code"]))
+    addresses = defined_rows("stg_rental_listings", sample_dir, "street", "postal_code")
     counts = Counter(address for address in addresses if all(address))
     total = counts.total()
     found = {row[:2]: row[2:] for row in rows_of(jobs.approx_busiest_addresses(spark, sample_dir))}

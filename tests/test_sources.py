@@ -42,7 +42,9 @@ def test_only_one_whole_json_value_with_an_edge_array_is_a_good_page(spark):
     ]
     texts = [good, f"\n {good} \n", body([]), body([None]), *bad]
     pages = input_frame(spark, "listing_pages", [page(1, number, text) for number, text in enumerate(texts)])
-    assert_same_rows(parse_pages(pages).select("page_no", "is_bad"), [(number, text in bad) for number, text in enumerate(texts)])
+    assert_same_rows(
+        parse_pages(pages).select("page_no", "is_bad"), [(number, text in bad) for number, text in enumerate(texts)]
+    )
 
 
 def test_page_files_are_numbered_by_their_paths(spark, tmp_path):
@@ -68,7 +70,9 @@ def test_missing_input_is_an_error(spark, tmp_path):
 def test_hand_off_files_may_differ_in_types_order_and_columns(spark, tmp_path):
     (tmp_path / "run [2] 100%").mkdir()
     pq.write_table(pa.table({"id": ["a"], "rent": [1500], "size": [float("nan")]}), tmp_path / "first.parquet")
-    pq.write_table(pa.table({"size": [None], "rent": [99.5], "id": ["b"]}), tmp_path / "run [2] 100%" / "second.parquet")
+    pq.write_table(
+        pa.table({"size": [None], "rent": [99.5], "id": ["b"]}), tmp_path / "run [2] 100%" / "second.parquet"
+    )
     pq.write_table(pa.table({"id": ["c"], "size": [700], "extra": [True]}), tmp_path / "third.parquet")
     found = read_handoff_files(spark, str(tmp_path), {"id": "string", "rent": "double", "size": "double"})
     assert_same_rows(found.drop("source_file"), [("a", 1500.0, None), ("b", 99.5, None), ("c", None, 700.0)])
@@ -114,7 +118,10 @@ def test_replacing_partitions_leaves_the_others_as_they_are(spark, store):
 def test_keyed_table_upserts_deletes_and_ignores_a_replayed_batch(spark, store):
     table = KeyedTable(store, PLAIN, ["key"], max_batches=2)
     batches = [
-        ([("a", 1, False), ("a", 2, False), ("b", 3, False), (None, 4, False)], [("a", 1), ("a", 2), ("b", 3), (None, 4)]),
+        (
+            [("a", 1, False), ("a", 2, False), ("b", 3, False), (None, 4, False)],
+            [("a", 1), ("a", 2), ("b", 3), (None, 4)],
+        ),
         ([("a", 5, False), ("c", 6, False)], [("a", 5), ("b", 3), ("c", 6), (None, 4)]),
         ([("b", None, True), (None, 7, False)], [("a", 5), ("c", 6), (None, 7)]),
         ([], [("a", 5), ("c", 6), (None, 7)]),

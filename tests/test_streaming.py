@@ -43,7 +43,9 @@ def test_an_earlier_page_wins_even_if_it_lands_last(store):
     found = run(live, [second, bad], [page(1, 1, body([node("c"), node("a", 100), node("a", 150)])), second, bad])
     expected = [("a", 1, 1, 100.0), ("b", 2, 2, 300.0), ("c", 1, 0, 1000.0)]
     assert_same_rows(found.select("listing_id", "page_no", "edge_no", "rent_min"), expected)
-    assert_same_rows(live.quarantine.read().select("page_no", "edge_no", "reason"), [(2, 1, "no_id"), (3, None, "bad_page")])
+    assert_same_rows(
+        live.quarantine.read().select("page_no", "edge_no", "reason"), [(2, 1, "no_id"), (3, None, "bad_page")]
+    )
 
 
 def test_summary_counts_repeated_rows_but_not_a_replayed_batch(store, tiny_dir, monkeypatch):
@@ -51,7 +53,10 @@ def test_summary_counts_repeated_rows_but_not_a_replayed_batch(store, tiny_dir,
     row = listing("a", loaded_at=day(0))
     crash_after_storing(live, [row, listing("b", loaded_at=day(40)), listing("c", loaded_at=None)], monkeypatch)
     found = run(live, [row, listing("d", rent=4000, loaded_at=day(0))])
-    assert_same_rows(found.select("full_date", "listing_count", "avg_rent"), [(day(0).date(), 3, 2000.0), (day(40).date(), 1, 1000.0)])
+    assert_same_rows(
+        found.select("full_date", "listing_count", "avg_rent"),
+        [(day(0).date(), 3, 2000.0), (day(40).date(), 1, 1000.0)],
+    )
     with pytest.raises(ValueError, match="exists already"):
         backfill(live, tiny_dir)
 
@@ -61,7 +66,12 @@ def test_an_older_message_never_overwrites_a_newer_one(store):
     nameless = message(9, None, day(1))
     found = run(
         live,
-        [message(2, "a", day(5), name="kept"), message(3, "b", day(5), name="replaced"), message(4, "c", None), nameless],
+        [
+            message(2, "a", day(5), name="kept"),
+            message(3, "b", day(5), name="replaced"),
+            message(4, "c", None),
+            nameless,
+        ],
         [message(5, "a", day(1)), message(6, "a", None), message(7, "b", day(5), rent=None), nameless],
     )
     expected = [("a", 2, "kept", 1000.0), ("b", 7, None, None), ("c", 4, None, 1000.0)]
@@ -77,7 +87,11 @@ def test_a_late_message_adds_corrects_and_withdraws_alerts(store, monkeypatch):
         for number, (name, rents) in enumerate(ends.items())
         for end in (0, 1)
     ]
-    late = [message(100, "withdrawn", day(9), 970), message(101, "corrected", day(9), 900), message(102, "added", day(9), 2000)]
+    late = [
+        message(100, "withdrawn", day(9), 970),
+        message(101, "corrected", day(9), 900),
+        message(102, "added", day(9), 2000),
+    ]
     run(live, first)
     crash_after_storing(live, late, monkeypatch)
     found = run(live, [*first[1::2], message(103, "kept", day(9), rent=None)])
@@ -109,7 +123,11 @@ def test_a_message_counts_once_in_each_of_seven_windows(store):
     # The windows span a change to daylight saving time in the session's zone.
     midnight = message(1, "a", day(10), 1000)
     found = run(WeeklyRents(store), [midnight], [midnight, message(2, "b", day(9.999), rent=None)])
-    expected = [(day(3), day(10), 1, 0), *((day(start), day(start + 7), 2, 1) for start in range(4, 10)), (day(10), day(17), 1, 1)]
+    expected = [
+        (day(3), day(10), 1, 0),
+        *((day(start), day(start + 7), 2, 1) for start in range(4, 10)),
+        (day(10), day(17), 1, 1),
+    ]
     assert_same_rows(found.select("window_start", "window_end", "message_count", "priced_count"), expected)
 
 

@@ -54,7 +54,9 @@ def test_dimensions_also_cover_rows_that_never_become_facts(built):
         ("fact_rental_listing_snapshot", 7, 7, 1, 7, 7),
     ]
     assert_same_rows(warehouse.key_profile(warehouse.read_star(built)), expected)
-    assert rows_of(built.read(warehouse.DATE.table)) == [(20241230, date(2024, 12, 30), 2024, 12, 30, 4, "December", "Monday")]
+    assert rows_of(built.read(warehouse.DATE.table)) == [
+        (20241230, date(2024, 12, 30), 2024, 12, 30, 4, "December", "Monday")
+    ]
 
 
 def test_summary_matches_figures_worked_out_by_hand(built):
@@ -80,7 +82,8 @@ def test_the_latest_staged_load_names_a_listing(spark):
         listing("a", name="undated", loaded_at=None),
         listing("a", name="not staged", rent=1, loaded_at=datetime(2024, 1, 3)),
     ]
-    assert rows_of(dimensions.latest_listing_rows(staged(spark, loads)).select("listing_name", "verified")) == [("new", None)]
+    found = dimensions.latest_listing_rows(staged(spark, loads))
+    assert rows_of(found.select("listing_name", "verified")) == [("new", None)]
 
 
 def test_a_failed_check_leaves_the_published_star_untouched(spark, built):
