@@ -22,6 +22,12 @@ def make_folder(spark: SparkSession, folder: str, temporary: bool = False) -> st
     return folder
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders directly inside a folder."""
+    file_system, path = _locate(spark, folder)
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path) if entry.isDirectory())
+
+
 def _locate(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

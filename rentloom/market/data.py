@@ -7,12 +7,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from rentloom.market import listings
+from rentloom.operators.skew import has_hot_key
 from rentloom.plans.staging import read_staged
 from rentloom.sources.inputs import read_input
 
 
 class MarketData:
-    """Lazy views of one folder of input tables. Nothing is computed or cached until a job acts on them.
+    """Views of one folder of input tables. They are plans; no rows are cached or shared between jobs.
 
     Cities and listing names cost a join, so they are added on request, after the rows are reduced.
     """
@@ -38,7 +39,7 @@ class MarketData:
     @cached_property
     def daily(self) -> DataFrame:
         """One priced row per listing and load date."""
-        return listings.daily_observations(self.staged)
+        return listings.daily_observations(self.staged, has_hot_key(self.table("raw_listings"), "listing_id"))
 
     @cached_property
     def monthly(self) -> DataFrame:

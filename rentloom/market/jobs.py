@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentloom.market import benchmarks, dashboards, feed, listings, sketches, supply, trends
 from rentloom.market.data import MarketData
+from rentloom.operators.scratch import materialize
 from rentloom.sources.inputs import read_input
 from rentloom.sources.store import TableStore
 
@@ -24,8 +25,8 @@ def daily_listings(spark: SparkSession, data_dir: str, store: TableStore | None
 def latest_listings(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Publish each listing's last known state, when it was seen, and whether it is still offered."""
     data = MarketData(spark, data_dir)
-    latest = listings.with_activity(data.with_city(data.with_name(data.latest)), data.daily)
-    latest = latest.select(*listings.LATEST_COLUMNS)
+    described = materialize(data.with_city(data.with_name(data.latest)), "latest")
+    latest = listings.with_activity(described).select(*listings.LATEST_COLUMNS)
     return (store or TableStore.scratch(spark)).replace(listings.LATEST_LISTINGS, latest)
 
 

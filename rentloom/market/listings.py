@@ -6,7 +6,7 @@ analyses, are therefore bounded by the calendar, however often the raw table rep
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentloom.functions.dates import month_start
@@ -28,9 +28,14 @@ DAILY_COLUMNS = ("listing_id", "full_date", *_STATE)
 LATEST_COLUMNS = ("listing_id", "first_seen", "last_seen", "dates_seen", "first_rent", "is_active", *_STATE)
 
 
-def daily_observations(staged: DataFrame) -> DataFrame:
-    """Each listing's last fact of each load date, if its rent is above zero. Replays and reloads fall away."""
-    last_of_day = first_per_key(fact_rows(staged), ["listing_id", "full_date"], [F.desc("loaded_at")])
+def daily_observations(staged: DataFrame, has_hot_listing: bool = True) -> DataFrame:
+    """Each listing's last fact of each load date, if its rent is above zero. Replays and reloads fall away.
+
+    A hot listing's surplus rows are dropped before they are shuffled. Where no listing is hot, the rows
+    are shuffled by listing alone instead, and every later step per listing reuses that one shuffle.
+    """
+    facts = fact_rows(staged) if has_hot_listing else fact_rows(staged).repartition("listing_id")
+    last_of_day = first_per_key(facts, ["listing_id", "full_date"], [F.desc("loaded_at")])
     priced = last_of_day.withColumnRenamed("rent_representative", "rent").where("rent > 0")
     derived = priced.withColumns({"bedrooms": bedroom_class(F.col("beds_avg")), **plausible_coordinates()})
     return derived.select("listing_id", "full_date", *_PLACE, *_UNIT, *_OFFER)
@@ -44,19 +49,21 @@ def monthly_observations(daily: DataFrame) -> DataFrame:
 
 def latest_observations(daily: DataFrame) -> DataFrame:
     """Each listing's last daily row, with when and how often it was seen, and its first rent."""
-    state = [name for name in daily.columns if name not in ("listing_id", "full_date")]
-    return daily.groupBy("listing_id").agg(
-        F.min("full_date").alias("first_seen"),
-        F.max("full_date").alias("last_seen"),
-        F.count("*").alias("dates_seen"),
-        F.min_by("rent", "full_date").alias("first_rent"),
-        *(F.expr(f"max_by({name}, full_date) AS {name}") for name in state),
-    )
+    in_time = Window.partitionBy("listing_id").orderBy("full_date")
+    whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    history = {
+        "first_seen": F.min("full_date"),
+        "last_seen": F.max("full_date"),
+        "dates_seen": F.count("*"),
+        "first_rent": F.first("rent"),
+    }
+    described = daily.withColumns({name: value.over(whole) for name, value in history.items()})
+    return described.where("full_date = last_seen").drop("full_date")
 
 
-def with_activity(latest: DataFrame, daily: DataFrame) -> DataFrame:
-    """Add ``is_active``: whether the listing was seen on the last load date."""
-    return latest.withColumn("is_active", F.col("last_seen") == last_load_date(daily))
+def with_activity(latest: DataFrame) -> DataFrame:
+    """Add ``is_active``: whether the listing was seen on the last load date. ``latest`` is read twice."""
+    return latest.withColumn("is_active", F.col("last_seen") == latest.agg(F.max("last_seen")).scalar())
 
 
 def with_city(rows: DataFrame, areas: DataFrame) -> DataFrame:
@@ -67,8 +74,3 @@ def with_city(rows: DataFrame, areas: DataFrame) -> DataFrame:
 def with_listing_name(rows: DataFrame, staged: DataFrame) -> DataFrame:
     """Add each listing's most recent name, as the listing dimension has it."""
     return rows.join(latest_listing_rows(staged).select("listing_id", "listing_name"), "listing_id")
-
-
-def last_load_date(daily: DataFrame) -> Column:
-    """The latest date of all daily rows, as a scalar subquery."""
-    return daily.agg(F.max("full_date")).scalar()

@@ -17,10 +17,10 @@ MAX_GAP_DAYS = 21
 
 def change_log(daily: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that lead from each load date's listings to the next one's."""
-    sightings = _with_neighbouring_loads(daily.select("listing_id", "full_date", *TRACKED))
     values = F.struct(*TRACKED)
     is_same = values.eqNullSafe(F.lag(values).over(Window.partitionBy("listing_id").orderBy("full_date")))
-    arrival = F.when(~F.col("was_there"), "insert").when(~is_same, "update")
+    sightings = _with_neighbouring_loads(daily.select("listing_id", "full_date", *TRACKED, is_same.alias("is_same")))
+    arrival = F.when(~F.col("was_there"), "insert").when(~F.col("is_same"), "update")
     events = """array(
         struct(full_date, arrival AS change_type), struct(gone_on AS full_date, 'delete' AS change_type))"""
     return (
@@ -84,22 +84,18 @@ def survival_curves(market_spells: DataFrame) -> DataFrame:
 
 def _with_neighbouring_loads(daily: DataFrame) -> DataFrame:
     """Add ``is_first``, ``was_there`` on the load date before, and ``gone_on``: the next load date, if absent then."""
-    daily = materialize(daily, "sightings")
+    in_time = Window.partitionBy("listing_id").orderBy("full_date")
+    neighbours = {"seen_before": F.lag("full_date").over(in_time), "seen_next": F.lead("full_date").over(in_time)}
+    sightings = materialize(daily.withColumns(neighbours), "sightings")
     # One row per load date: the calendar bounds both the set and the broadcast.
     loads = (
-        daily.agg(F.sort_array(F.collect_set("full_date")).alias("dates"))
+        sightings.agg(F.sort_array(F.collect_set("full_date")).alias("dates"))
         .select("dates", F.posexplode("dates").alias("load_no", "full_date"))
         .selectExpr("full_date", "get(dates, load_no - 1) AS last_load", "get(dates, load_no + 1) AS next_load")
     )
-    in_time = Window.partitionBy("listing_id").orderBy("full_date")
-    return (
-        daily.withColumn("seen_before", F.lag("full_date").over(in_time))
-        .withColumn("seen_next", F.lead("full_date").over(in_time))
-        .join(F.broadcast(loads), "full_date")
-        .selectExpr(
-            *daily.columns,
-            "seen_before IS NULL AS is_first",
-            "coalesce(seen_before = last_load, false) AS was_there",
-            "if(seen_next <=> next_load, NULL, next_load) AS gone_on",
-        )
+    return sightings.join(F.broadcast(loads), "full_date").selectExpr(
+        *daily.columns,
+        "seen_before IS NULL AS is_first",
+        "coalesce(seen_before = last_load, false) AS was_there",
+        "if(seen_next <=> next_load, NULL, next_load) AS gone_on",
     )

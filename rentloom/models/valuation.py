@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentloom.market.listings import with_activity
 from rentloom.models import features
 from rentloom.models.estimator import PlaceModel
 from rentloom.operators.numbering import number_rows
@@ -69,11 +70,10 @@ def fair_ranges(latest: DataFrame, areas: DataFrame, cutoff: date, coverage: flo
 
 def bargains(latest: DataFrame, areas: DataFrame) -> DataFrame:
     """Every listing's rent against a cross-fitted fair rent, with the bargains still on offer ranked."""
-    rows = _rent_model_rows(latest, areas)
-    is_active = F.col("last_seen") == rows.agg(F.max("last_seen")).scalar()
+    rows = with_activity(_rent_model_rows(latest, areas))
     scored = (
         RENT_MODEL.with_estimates(rows, F.lit(True), "fair_rent")
-        .select("listing_id", "rent", is_active.alias("is_active"), "fair_rent")
+        .select("listing_id", "rent", "is_active", "fair_rent")
         .withColumn("value_ratio", F.expr("rent / fair_rent"))
         .withColumn("is_undervalued", (F.col("value_ratio") <= UNDERVALUED_RATIO).eqNullSafe(True))
     )

@@ -1,8 +1,8 @@
 """Running sums and previous-row values for keys that are too large for one window partition.
 
-The caller names a ``block``: an expression that never decreases along the order, such as the hour
-of a timestamp. Windows then run inside each block, and only one summary row per block passes through
-the key's own window. With ``block=None`` the key is known to be small and a plain window is used.
+The caller names a ``block``: an expression that never decreases along the order, such as
+``value_band`` gives. Windows then run inside each block, and only one summary row per block passes
+through the key's own window. With ``block=None`` the key is known to be small and a plain window is used.
 
 The blocked forms read their input twice, so pass them stored rows or the output of an aggregation.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentloom.operators.joins import lookup
+from rentloom.operators.scratch import materialize
 
 _BANDS_PER_E_FOLD = 128
 
@@ -24,6 +25,14 @@ def value_band(value: Column | str) -> Column:
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
 
 
+def with_even_blocks(rows: DataFrame, keys_and_order: Sequence[str]) -> DataFrame:
+    """Add a ``block`` of about one task's rows, however the keys and their order are distributed.
+
+    The borders come from a sample, so the rows are stored to keep every later step on the same ones.
+    """
+    return materialize(rows.repartitionByRange(*keys_and_order).withColumn("block", F.spark_partition_id()), "blocks")
+
+
 def with_running_sums(
     rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], block: Column | None
 ) -> DataFrame:

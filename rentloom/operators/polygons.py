@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentloom.operators.scratch import materialize
+
 # Each polygon is indexed on a grid on which it spans 2 to 16 cells, so one huge polygon among many
 # small ones neither fills millions of cells nor makes the cells of the others coarse.
 _GRID_STEP = 8
@@ -17,15 +19,15 @@ def with_containing_polygon(points: DataFrame, polygons: DataFrame, label: str)
 
     Points have ``longitude`` and ``latitude``, taken as plane coordinates. A polygon's ``boundary`` is
     a closed ring of such points and need not be convex. A point on an edge is inside, and the smallest
-    label wins among several. The index is small wherever the polygons are, and Spark then broadcasts
-    it, so that the points are not shuffled.
+    label wins among several. The index is stored so that Spark knows its size. If that is small
+    enough to broadcast, the points are not shuffled.
     """
     sized = polygons.select(label, "boundary", *_extent()).withColumn("cell_size", _cell_size())
     # Cell sizes are powers of the grid step, so there are a dozen at most.
     sizes = [size for (size,) in sized.select("cell_size").distinct().collect()]
     located = points.withColumn(label, F.lit(None).cast(polygons.schema[label].dataType))
     for size in sizes:
-        index = _index(sized.where(F.col("cell_size") == size), label)
+        index = materialize(_index(sized.where(F.col("cell_size") == size), label), "polygon-index")
         x, y = F.floor(F.col("longitude") / size), F.floor(F.col("latitude") / size)
         in_cell = (x == F.col("_x")) & (y == F.col("_y"))
         found = F.array_min(F.filter("_candidates", lambda candidate: _contains(candidate["edges"]))[label])

@@ -1,0 +1,21 @@
+"""Finding out whether rows can simply be shuffled by a key."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_MIN_BUCKETS = 1024
+# A task does not notice this many extra rows, however small the others are.
+_HARMLESS_ROWS = 5_000
+
+
+def has_hot_key(rows: DataFrame, key: str) -> bool:
+    """Whether a shuffle by the key could give some task over twice its fair share of the rows.
+
+    It reads the key column alone and shuffles only one count per hash bucket.
+    """
+    buckets = max(_MIN_BUCKETS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    sizes = rows.groupBy(F.expr(f"pmod(hash({key}), {buckets})")).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    return total is not None and largest > 2 * total / buckets + _HARMLESS_ROWS

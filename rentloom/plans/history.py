@@ -5,32 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentloom.functions.dates import hour_number
-from rentloom.operators.ordered import with_previous, with_running_sums
+from rentloom.operators.ordered import with_even_blocks, with_previous, with_running_sums
 from rentloom.operators.scratch import materialize
 from rentloom.sources.store import Table
 
 VERSION_HISTORY = Table("warehouse", "listing_version_history")
 
 VERSIONED = ("listing_name", "property_type", "rent_min_clean", "rent_max_clean", "verified")
-LOADS_PER_TASK = 100_000
 
 
-def listing_versions(staged: DataFrame, loads_per_task: int = LOADS_PER_TASK) -> DataFrame:
+def listing_versions(staged: DataFrame, has_hot_listing: bool = True) -> DataFrame:
     """One row per unbroken run of loads in which a listing showed the same ``VERSIONED`` values.
 
-    Once copies are merged a listing has at most one row per load time, so plain windows are safe
-    while load times are few. Beyond ``loads_per_task`` the windows run hour by hour instead.
+    Where no listing is hot, one shuffle by listing serves all steps. Otherwise copies are merged
+    before their shuffle and the windows run block by block, so that no task gets a whole listing.
     """
     loads = staged.where("loaded_at IS NOT NULL").select("listing_id", "loaded_at", *VERSIONED)
-    is_long = loads.agg(F.approx_count_distinct("loaded_at")).first()[0] > loads_per_task
-    hour = hour_number("loaded_at")
-    forward, backward = (hour, -hour) if is_long else (None, None)
+    if has_hot_listing:
+        loads = with_even_blocks(loads.distinct(), ["listing_id", "loaded_at"])
+        forward, backward = F.col("block"), -F.col("block")
+    else:
+        loads = loads.repartition("listing_id").distinct()
+        forward = backward = None
 
     def reusable(rows: DataFrame) -> DataFrame:
-        return materialize(rows, "versions") if is_long else rows
+        return materialize(rows, "versions") if has_hot_listing else rows
 
-    compared = with_previous(reusable(loads.distinct()), ["listing_id"], ["loaded_at"], VERSIONED, forward)
+    compared = with_previous(loads, ["listing_id"], ["loaded_at"], VERSIONED, forward)
     changed = ~F.struct(*VERSIONED).eqNullSafe(F.col("previous"))
     marked = compared.withColumns({"starts": changed.cast("int"), "loads": F.lit(1)}).drop("previous")
     counted = with_running_sums(reusable(marked), ["listing_id"], "loaded_at", ["starts", "loads"], forward)

@@ -7,18 +7,20 @@ takes ``page_files`` or ``extract_files``, that folder of loose files stands in
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rentloom.operators.scratch import unique_suffix
+from rentloom.operators.skew import has_hot_key
 from rentloom.plans import catch_up, history, load, marts, refresh, warehouse
 from rentloom.plans.facts import fact_rows
 from rentloom.plans.ingest import ingest_pages
-from rentloom.plans.staging import STAGED_LISTINGS, read_staged
-from rentloom.sources.database import Database
+from rentloom.plans.staging import STAGED_LISTINGS, read_staged, stage_listings
+from rentloom.sources.database import Database, embedded_database
 from rentloom.sources.handoff import read_extract_files
-from rentloom.sources.inputs import read_delivered_input
+from rentloom.sources.inputs import read_delivered_input, read_input
 from rentloom.sources.pages import read_page_files
 from rentloom.sources.store import TableStore
 
@@ -97,8 +99,9 @@ def export_raw_to_database(
 
     The connection is ``database``, else the one in the environment, else an embedded one for local runs.
     """
-    database = database or Database.from_environment() or Database.embedded(spark)
-    return load.export_raw(load_raw_listings(spark, data_dir, loaded_at=loaded_at), database, table)
+    database = database or Database.from_environment()
+    with nullcontext(database) if database else embedded_database(spark) as target:
+        return load.export_raw(load_raw_listings(spark, data_dir, loaded_at=loaded_at), target, table)
 
 
 def stg_rental_listings(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -188,7 +191,8 @@ def summary_incremental_refresh(
 
 def listing_version_history(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Publish each listing's versions with the periods in which they held."""
-    versions = history.listing_versions(read_staged(spark, data_dir))
+    raw = read_input(spark, data_dir, "raw_listings")
+    versions = history.listing_versions(stage_listings(raw), has_hot_key(raw, "listing_id"))
     return (store or TableStore.scratch(spark)).replace(history.VERSION_HISTORY, versions)
 
 

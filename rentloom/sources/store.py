@@ -2,8 +2,8 @@
 
 New contents always go to a new folder, and publishing points the catalog's external table at it.
 So a failed write or check leaves the published table as it was, a table can be rebuilt from itself,
-and readers of the old version can finish. No stored file is ever removed: folders that the catalog
-no longer points at are left to whoever looks after the storage.
+and readers of the old version can finish. No stored file is ever removed; ``unused_folders`` tells
+whoever looks after the storage what may go.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rentloom.folders import absolute_uri, make_folder
+from rentloom.folders import absolute_uri, make_folder, subfolders
 from rentloom.operators.scratch import scratch_path, unique_suffix
 
 LAYERS = ("raw", "staging", "warehouse", "mart")
@@ -163,6 +163,16 @@ class TableStore:
             partitions = ", ".join(_partition(table, value) for value in values)
             self.spark.sql(f"ALTER TABLE {self.name_of(table)} DROP {partitions}")
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """The table's old versions and abandoned drafts. While a job is running, its draft is listed too."""
+        self.spark.catalog.refreshTable(self.name_of(table))
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name_of(table)}").where("col_name = 'Location'")
+        paths = [details.first().data_type, *self.read(table).inputFiles()]
+        in_use = {part for path in paths for part in path.split("/")}
+        folder = self.folder_of(table)
+        versions = [name for name in subfolders(self.spark, folder) if not name.startswith("_")]
+        return [f"{folder}/{version}" for version in versions if version not in in_use]
+
     def _new_folder(self, table: Table) -> str:
         return f"{self.folder_of(table)}/{unique_suffix()}"
 

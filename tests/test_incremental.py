@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from rentloom.plans import history, incremental, marts, warehouse
+from rentloom.session import session_settings
 from tests.builders import listing, staged
 from tests.comparing import assert_same_rows, rows_of
 
@@ -74,12 +75,13 @@ def test_a_batch_rewrites_only_its_own_dates_and_counts_once(spark, store):
     assert files_of_first_day() == before
 
 
-@pytest.mark.parametrize("loads_per_task", [1, history.LOADS_PER_TASK])
-def test_returning_to_earlier_values_starts_a_new_version(spark, loads_per_task):
+@pytest.mark.parametrize("has_hot_listing", [True, False])
+def test_returning_to_earlier_values_starts_a_new_version(spark, has_hot_listing):
     rents = {1: 1000, 2: 1000, 3: (1, 900), 4: (None, 900), 20: 1000, 21: 1000, 22: 1000}
     loads = [listing("a", rent=rent, loaded_at=day(number)) for number, rent in rents.items()]
     rows = [*loads, loads[0], listing("a", rent=5, loaded_at=None), listing("b", loaded_at=day(2))]
-    versions = history.listing_versions(staged(spark, rows), loads_per_task)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        versions = history.listing_versions(staged(spark, rows), has_hot_listing)
     expected = [
         ("a", 1, day(1), day(3), False, 2),
         ("a", 2, day(3), day(20), False, 2),

@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentloom.market import dashboards, jobs
+from rentloom.market import dashboards, jobs, trends
 from rentloom.market.data import MarketData
 from rentloom.operators.joins import lookup
 from rentloom.operators.polygons import with_containing_polygon
 from rentloom.plans.ingest import first_occurrences, flatten_pages
 from rentloom.plans.jobs import rent_summary_preview
 from rentloom.session import session_settings
+from tests.comparing import assert_same_table
 
 
 @pytest.fixture(scope="module")
@@ -55,9 +56,18 @@ def test_pages_are_parsed_once_and_their_bodies_are_not_shuffled(data, plan_of):
     assert "body" not in plan.partition("Generate")[0]
 
 
-def test_copies_of_a_listing_are_dropped_before_the_shuffle(data, plan_of):
-    before_shuffle = plan_of(data.daily).partition("Exchange ")[2]
-    assert re.search(r"WindowGroupLimit .* Partial", before_shuffle)
+def test_one_shuffle_serves_all_steps_per_listing(data, plan_of):
+    for rows in (data.monthly, data.latest, trends.price_changes(data.daily)):
+        assert shuffles(plan_of(rows)) == 1
+
+
+def test_copies_of_a_hot_listing_are_dropped_before_the_shuffle(spark, data, plan_of, tmp_path):
+    raw = data.table("raw_listings")
+    copies = raw.limit(1).withColumn("copy", F.explode(F.expr("sequence(1, 20000)"))).drop("copy")
+    raw.union(copies).write.parquet(str(tmp_path / "raw_listings.parquet"))
+    skewed = MarketData(spark, str(tmp_path))
+    assert re.search(r"WindowGroupLimit .* Partial", plan_of(skewed.daily).partition("Exchange ")[2])
+    assert_same_table(skewed.latest, data.latest)
 
 
 def test_the_cheapest_offers_are_cut_to_ten_before_their_shuffle(spark, tiny_dir, plan_of):
@@ -65,8 +75,9 @@ def test_the_cheapest_offers_are_cut_to_ten_before_their_shuffle(spark, tiny_dir
 
 
 def test_the_cube_shuffles_only_subtotals_after_multiplying_rows(data, plan_of):
-    after_explosion = plan_of(dashboards.rent_cube(data.with_city(data.daily))).partition("Generate")[0]
-    assert shuffles(after_explosion) == 1
+    plan = plan_of(dashboards.rent_cube(data.with_city(data.daily)))
+    after_explosion = plan.partition("Generate")[0]
+    assert (shuffles(plan), shuffles(after_explosion)) == (2, 1)
     assert not re.search(r"Exchange .*listing_id", after_explosion)
 
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
-from rentloom.sources.database import URL_VARIABLE, Database
+from rentloom.sources.database import URL_VARIABLE, Database, embedded_database
 from rentloom.sources.handoff import read_handoff_files
 from rentloom.sources.inputs import read_delivered_input
 from rentloom.sources.keyed_table import KeyedTable
@@ -115,6 +115,16 @@ def test_replacing_partitions_leaves_the_others_as_they_are(spark, store):
     assert_same_rows(store.read(BY_DAY), [(1, one), (4, two), (5, three)])
 
 
+def test_a_folder_is_unused_once_none_of_its_partitions_is_published(spark, store):
+    drafts = [
+        store.write_draft(BY_DAY, rows_frame(spark, "amount int, day int", [(0, day) for day in days]))
+        for days in ([1], [2], [2, 3], [3])
+    ]
+    for draft in drafts:
+        store.publish_partitions(draft)
+    assert store.unused_folders(BY_DAY) == [drafts[1].path]
+
+
 def test_keyed_table_upserts_deletes_and_ignores_a_replayed_batch(spark, store):
     table = KeyedTable(store, PLAIN, ["key"], max_batches=2)
     batches = [
@@ -145,11 +155,11 @@ def test_database_gets_every_row_once_and_unchanged(spark):
             (9, "A", None, -1.0, None, None),
         ],
     )
-    database = Database.embedded(spark)
-    # Doubled rows stand for tasks that were retried after their commit, and the second call for a rerun.
-    database.append(rows.union(rows).where("file = 1"), "listings", "file", ["id"])
-    database.append(rows, "listings", "file", ["id"])
-    assert_same_table(database.read(spark, "listings", rows.schema, "file"), rows)
+    with embedded_database(spark) as database:
+        # Doubled rows stand for tasks that were retried after their commit, and the second call for a rerun.
+        database.append(rows.union(rows).where("file = 1"), "listings", "file", ["id"])
+        database.append(rows, "listings", "file", ["id"])
+        assert_same_table(database.read(spark, "listings", rows.schema, "file"), rows)
 
 
 def test_connection_settings_come_from_the_environment(monkeypatch):
