@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,11 +43,14 @@ def quick_exit_probabilities(daily: DataFrame, cutoff: date) -> DataFrame:
     scored = rows.where(~is_training)
     listings, quick = training.agg(F.count("*"), F.count_if("left_quickly")).first()
     if 0 < quick < listings:
-        scored = LogisticRegression(regParam=0.005, tol=1e-4).fit(training).transform(scored)
-        probability = vector_to_array(F.col("probability"))[1]
+        # Reweighted least squares needs a handful of passes over the data, where gradient methods need dozens.
+        logistic = GeneralizedLinearRegression(
+            family="binomial", regParam=0.005, tol=1e-3, predictionCol="exit_probability"
+        )
+        scored = logistic.fit(training).transform(scored)
     else:
-        probability = F.lit((quick + 1) / (listings + 2))
-    return scored.select("listing_id", "first_seen", "left_quickly", probability.alias("exit_probability"))
+        scored = scored.withColumn("exit_probability", F.lit((quick + 1) / (listings + 2)))
+    return scored.select("listing_id", "first_seen", "left_quickly", "exit_probability")
 
 
 def _first_days(daily: DataFrame) -> DataFrame:

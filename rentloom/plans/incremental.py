@@ -92,8 +92,7 @@ def merge_summary(staged: DataFrame, batch_id: int, store: TableStore) -> DataFr
     Each batch's totals are kept under its id, and a touched date is recomputed from those small rows,
     never from earlier listings. Applying a batch again replaces its totals, so nothing counts twice.
     """
-    totals = marts.summary_totals(fact_rows(staged)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    store.replace_partitions(BATCH_TOTALS, totals)
+    store.put_partition(BATCH_TOTALS, batch_id, marts.summary_totals(fact_rows(staged)))
     all_totals = store.read(BATCH_TOTALS)
     touched = all_totals.where(F.col("batch_id") == batch_id).select("full_date").distinct()
     combined = marts.combine_totals(all_totals.join(touched, "full_date", "left_semi"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.operators.joins import lookup
+from rentloom.operators.scratch import materialize
 from rentloom.sources.store import Table, TableStore
 
 DELETED = "is_deleted"
@@ -43,31 +44,27 @@ class KeyedTable:
         """
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        if not self.exists():
-            self._create(rows)
-        merged = sorted(map(int, self.store.partitions(self._changes)))
-        last = merged[-1] if merged else -1
+        merged = self.store.partitions(self._changes)
+        last = max(map(int, merged), default=-1)
         if batch_id == last:
             # A stateful stream saves its state only if its output is computed.
             rows.write.format("noop").mode("append").save()
-            return
-        if batch_id != last + 1:
+        elif batch_id != last + 1:
             name = self.store.name_of(self.table)
             raise RuntimeError(f"{name} expects batch {last + 1}, not {batch_id}; its checkpoint does not match it.")
-
-        absorbed = merged if len(merged) >= self.max_batches else []
-        if absorbed:
-            rows = self._with_untouched_rows(self.store.write_draft(self.table, rows).rows)
-        self.store.point_partitions(self._changes, {str(batch_id): self.store.write_draft(self.table, rows).path})
-        self.store.forget_partitions(self._changes, [str(batch) for batch in absorbed])
+        elif len(merged) < self.max_batches:
+            self.store.put_partition(self._changes, batch_id, rows)
+        else:
+            self.store.put_partition(self._changes, batch_id, self._with_untouched_rows(materialize(rows, "batch")))
+            self.store.forget_partitions(self._changes, merged)
+        if not self.exists():
+            self._create_view(rows)
 
     def _with_untouched_rows(self, rows: DataFrame) -> DataFrame:
         untouched = lookup(self.read(), rows.select(*self.key), self.key, "left_anti")
         return rows.unionByName(untouched.withColumn(DELETED, F.lit(False)))
 
-    def _create(self, rows: DataFrame) -> None:
-        if not self.store.exists(self._changes):
-            self.store.create(self._changes, rows.withColumn("batch_id", F.lit(0).cast("bigint")).schema)
+    def _create_view(self, rows: DataFrame) -> None:
         columns = ", ".join(name for name in rows.columns if name != DELETED)
         self.store.spark.sql(
             f"""CREATE VIEW {self.store.name_of(self.table)} AS

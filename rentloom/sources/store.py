@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from rentloom.folders import absolute_uri, make_folder, subfolders
 from rentloom.operators.scratch import scratch_path, unique_suffix
@@ -73,15 +73,6 @@ class TableStore:
             location = _quoted(f"{self.root}/{layer}")
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {location}")
 
-    def create(self, table: Table, schema: StructType, path: str | None = None) -> None:
-        """Enter a table in the catalog, over the given folder or a new, empty one."""
-        self.create_layers(table.layer)
-        layout = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
-        columns, location = schema.toNullable().toDDL(), path or make_folder(self.spark, self._new_folder(table))
-        self.spark.sql(
-            f"CREATE TABLE {self.name_of(table)} ({columns}) USING parquet {layout} LOCATION {_quoted(location)}"
-        )
-
     def exists(self, table: Table) -> bool:
         """Whether the table has been published."""
         return self.spark.catalog.tableExists(self.name_of(table))
@@ -120,7 +111,7 @@ class TableStore:
             self.publish(draft)
             return
         values = [str(value) for (value,) in draft.rows.select(table.partition_by).distinct().collect()]
-        self.point_partitions(table, {value: f"{draft.path}/{table.partition_by}={value}" for value in values})
+        self._point_partitions(table, {value: f"{draft.path}/{table.partition_by}={value}" for value in values})
 
     def replace(self, table: Table, rows: DataFrame, run_id: str | None = None) -> DataFrame:
         """Replace a table's contents and return them as stored."""
@@ -131,6 +122,18 @@ class TableStore:
         """Replace the partitions that occur in the rows."""
         self.publish_partitions(self.write_draft(table, rows))
 
+    def put_partition(self, table: Table, number: int, rows: DataFrame) -> None:
+        """Store rows as one numbered partition, new or not. They appear all at once, in one catalog step.
+
+        The rows lack the partition column and are matched to the table by name. The first ones create it.
+        """
+        path = self._new_folder(table)
+        rows.write.parquet(path)
+        if not self.exists(table):
+            schema = StructType([*rows.schema, StructField(table.partition_by, LongType())])
+            self._create(table, schema, make_folder(self.spark, self._new_folder(table)))
+        self._point_partitions(table, {str(number): path})
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, matching columns by name. The first rows create it."""
         if self.exists(table):
@@ -139,23 +142,12 @@ class TableStore:
             self.replace(table, rows)
 
     def partitions(self, table: Table) -> list[str]:
-        """The table's partition values, as text."""
+        """The table's partition values as text; none if it does not exist."""
+        if not self.exists(table):
+            return []
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name_of(table)}").collect()
         return [row.partition.partition("=")[2] for row in listed]
 
-    def point_partitions(self, table: Table, paths: Mapping[str, str]) -> None:
-        """Make each partition value, new or not, stand for the files at the given path."""
-        name, known = self.name_of(table), set(self.partitions(table))
-        added = []
-        for value, path in paths.items():
-            if value in known:
-                self.spark.sql(f"ALTER TABLE {name} {_partition(table, value)} SET LOCATION {_quoted(path)}")
-            else:
-                added.append(f"{_partition(table, value)} LOCATION {_quoted(path)}")
-        if added:
-            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
-        self.spark.catalog.refreshTable(name)
-
     def forget_partitions(self, table: Table, values: Sequence[str]) -> None:
         """Take partitions out of the catalog. Their files stay, because the table is external."""
         if values:
@@ -176,6 +168,25 @@ class TableStore:
     def _new_folder(self, table: Table) -> str:
         return f"{self.folder_of(table)}/{unique_suffix()}"
 
+    def _create(self, table: Table, schema: StructType, path: str) -> None:
+        self.create_layers(table.layer)
+        name, columns = self.name_of(table), schema.toNullable().toDDL()
+        layout = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {_quoted(path)}")
+
+    def _point_partitions(self, table: Table, paths: Mapping[str, str]) -> None:
+        """Make each partition value, new or not, stand for the files at the given path."""
+        name, known = self.name_of(table), set(self.partitions(table))
+        added = []
+        for value, path in paths.items():
+            if value in known:
+                self.spark.sql(f"ALTER TABLE {name} {_partition(table, value)} SET LOCATION {_quoted(path)}")
+            else:
+                added.append(f"{_partition(table, value)} LOCATION {_quoted(path)}")
+        if added:
+            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
+        self.spark.catalog.refreshTable(name)
+
     def _point_at(self, draft: Draft) -> None:
         table, name = draft.table, self.name_of(draft.table)
         if self.exists(table):
@@ -185,7 +196,7 @@ class TableStore:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(draft.path)}")
                 return
             self.spark.sql(f"DROP TABLE {name}")
-        self.create(table, draft.schema, draft.path)
+        self._create(table, draft.schema, draft.path)
         if table.partition_by:
             self.spark.catalog.recoverPartitions(name)
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rentloom.functions.dates import hour_number, month_start
+from rentloom.functions.dates import month_start
 from rentloom.market.benchmarks import MIN_PEERS
 from rentloom.operators.joins import lookup
-from rentloom.operators.ordered import with_previous
+from rentloom.operators.ordered import with_even_blocks, with_previous
 from rentloom.sources.keyed_table import DELETED, KeyedTable
 from rentloom.sources.store import Table, TableStore
 from rentloom.streaming.listings import dated_messages, without_copies
@@ -39,8 +39,9 @@ class RentDropAlerts(LiveTable):
         with cached(batch):
             self.prices.merge(batch.withColumn("arrived_in", F.lit(batch_id).cast("bigint")), batch_id)
             known = lookup(self.prices.read(), batch.select("listing_id").distinct(), ["listing_id"], "left_semi")
-            in_time, hour = ["modified_date", "message_id"], hour_number("modified_date")
-            steps = with_previous(known, ["listing_id"], in_time, ["rent", "arrived_in"], hour)
+            in_time = ["modified_date", "message_id"]
+            blocked = with_even_blocks(known, ["listing_id", *in_time])
+            steps = with_previous(blocked, ["listing_id"], in_time, ["rent", "arrived_in"], F.col("block"))
             is_cut = "20 * rent <= 19 * previous.rent"
             # A new message can only add an alert. An older one that now follows it can also lose its own.
             affected = steps.where(f"if(arrived_in = {batch_id}, {is_cut}, previous.arrived_in = {batch_id})")

@@ -63,7 +63,7 @@ def test_a_refused_file_blocks_nothing_and_stored_rows_do(spark, store):
 
     again = load.append_files(extracts(spark, files | {0: [listing("a"), listing("e")], 5: [listing("e")]}), store)
     assert_same_rows(again.where("rows_loaded > 0"), [(5, "loaded", 1, 1)])
-    stored = store.read(load.RAW_LISTINGS).select("extract_id", "listing_id")
+    stored = store.read(load.KEYED_LISTINGS).select("extract_id", "listing_id")
     assert_same_rows(stored, [(1, "a"), (1, "b"), (4, "c"), (4, "d"), (5, "e")])
 
 
@@ -79,4 +79,4 @@ def test_appending_the_sample_equals_loading_it_file_by_file(spark, sample_dir,
     ]
     assert_same_rows(jobs.append_raw_listings(spark, sample_dir, store), expected)
     loaded = [(file, listing_id) for file in sound.keys() - late for listing_id in sound[file]]
-    assert_same_rows(store.read(load.RAW_LISTINGS).select("extract_id", "listing_id"), loaded)
+    assert_same_rows(store.read(load.KEYED_LISTINGS).select("extract_id", "listing_id"), loaded)
