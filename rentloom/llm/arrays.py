@@ -78,11 +78,11 @@ class SlotTable:
 
 
 class HashLookup:
-    """Values by distinct 64-bit hashes. Any other hash has the value 0."""
+    """Values by 64-bit hashes. Any other hash has the value ``missing``."""
 
-    def __init__(self, hashes: np.ndarray, values: np.ndarray):
+    def __init__(self, hashes: np.ndarray, values: np.ndarray, missing: float = 0):
         self._slots = SlotTable(len(hashes))
-        self._values = np.zeros(self._slots.size, values.dtype)
+        self._values = np.full(self._slots.size, missing, values.dtype)
         self._values[self._slots.add(hashes)] = values
 
     def __getitem__(self, hashes: np.ndarray) -> np.ndarray:

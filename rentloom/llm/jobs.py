@@ -13,14 +13,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentloom.llm.chat import expand_conversations, loss_text, parse_turns
 from rentloom.llm.decontamination import find_contamination
-from rentloom.llm.documents import read_table
+from rentloom.llm.documents import only_documents, read_table
 from rentloom.llm.exact_dedup import duplicate_groups
+from rentloom.llm.jaccard_join import near_duplicate_components
+from rentloom.llm.kneser_ney import train_language_model
 from rentloom.llm.packing import pack_sequences
+from rentloom.llm.quality import classify_quality
 from rentloom.llm.storage import store
+from rentloom.llm.substring_dedup import remove_repeated_passages
 from rentloom.llm.tasks import Batches, map_batches
 from rentloom.llm.token_files import read_token_files, write_token_files
 from rentloom.llm.token_stream import tokenize, tokenizer_path
+from rentloom.llm.toxicity import score_toxicity, train_severity_model
 from rentloom.llm.warc import chunk_payloads, read_archives, write_archives
 from rentloom.operators.scratch import scratch_path
 
@@ -29,6 +35,45 @@ TOKENIZER = "word_bpe_49k.json"
 _PAGE_URN = "urn:x-rentloom:page:"
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by sharing at least 85% of their four-word shingles."""
+    return near_duplicate_components(read_table(spark, data_dir, "documents"), width=4, threshold=0.85)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents against those labelled as good, and keep all but the most surprising tenth per language."""
+    docs = read_table(spark, data_dir, "documents")
+    trusted = only_documents(docs, read_table(spark, data_dir, "labels").where("quality = 1"))
+    return classify_quality(docs, train_language_model(trusted))
+
+
+def describe_conversations(turns: DataFrame) -> DataFrame:
+    """Expand conversations into training examples, and describe each conversation as its examples hold it."""
+    examples = expand_conversations(turns).select(
+        "conv_id",
+        F.struct("n_turns", loss_text().alias("text")).alias("loss"),
+        F.length("text").alias("formatted_chars"),
+        F.when(F.col("is_last"), parse_turns(F.col("text"))).alias("turns"),
+    )
+    transcript = F.expr(r"array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), '')")
+    conversations = examples.groupBy("conv_id").agg(
+        F.max(F.array_size("turns")).cast("bigint").alias("n_turns"),
+        F.max(F.sha2(transcript, 256)).alias("turns_sha256"),
+        F.array_join(F.sort_array(F.collect_list("loss"))["text"], "").alias("loss"),
+        F.sum("formatted_chars").alias("formatted_chars"),
+        F.count("*").alias("n_examples"),
+    )
+    return conversations.selectExpr(
+        "conv_id",
+        "n_turns",
+        "turns_sha256",
+        "CAST(length(loss) AS bigint) AS loss_chars",
+        "sha2(loss, 256) AS loss_sha256",
+        "formatted_chars",
+        "n_examples",
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are equal apart from the case of A-Z, and keep the largest id of each group."""
     return duplicate_groups(read_table(spark, data_dir, "documents")).withColumnRenamed("digest", "text_sha256")
@@ -71,6 +116,17 @@ def page_archive_round_trip(spark: SparkSession, data_dir: str, folder: str | No
     return responses.unionByName(revisits.join(payloads, "refers_to", "left"))
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn severity from the labelled documents, and give every document its expected severity."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_toxicity(docs, train_severity_model(docs, severity_grades(spark, data_dir)))
+
+
+def severity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity labels as grades."""
+    return read_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic AS grade")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of each document that lie in ten-word passages of the benchmark, and the items behind them."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -84,6 +140,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every passage of fifty words that an earlier document has too, and describe what is left."""
+    left = remove_repeated_passages(read_table(spark, data_dir, "documents"), min_words=50)
+    single_spaced = F.trim(F.regexp_replace("text", r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 4096 tokens, and describe each piece as its sequence holds it."""
     stream = tokenize(read_table(spark, data_dir, "documents"), tokenizer_path(TOKENIZER), end_id=2)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import pairwise
 
 import numpy as np
 import xxhash
 
-from rentloom.llm.arrays import offsets
+from rentloom.llm.arrays import offsets, owners, ranges, run_bounds
 
 # The bytes between words. All are ASCII, so cutting UTF-8 at them never splits a character.
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -89,6 +90,22 @@ def window_fingerprints(words: np.ndarray, width: int) -> np.ndarray:
     return words
 
 
+def shingle_sets(texts: Sequence[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct shingles of ``width`` lower-cased words as ascending hashes, and the bounds of each set.
+
+    A text with fewer words is one shingle, and a text without words has none.
+    """
+    words = Words(texts, fold_case=True)
+    padding = np.where(words.counts > 0, np.maximum(width - words.counts, 0), 0)
+    windows = window_fingerprints(np.insert(words.fingerprints(), np.repeat(words.bounds[1:], padding), 0), width)
+    counts = np.maximum(words.counts + padding - width + 1, 0)
+    shingles = windows[ranges(offsets(words.counts + padding)[:-1], counts)].view(np.int64)
+    for start, end in pairwise(offsets(counts).tolist()):
+        shingles[start:end].sort()
+    distinct = run_bounds(owners(counts), shingles)[:-1]
+    return shingles[distinct], np.searchsorted(distinct, offsets(counts))
+
+
 def merge_spans(spans: Iterable[Span]) -> list[Span]:
     """The maximal spans that the given ones cover, in order. A span includes its start and not its end."""
     merged: list[Span] = []
