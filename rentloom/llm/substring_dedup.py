@@ -83,8 +83,8 @@ def remove_repeated_passages(
 def _routes(texts: DataFrame, min_words: int, piece_windows: int) -> DataFrame:
     """Pairs of a piece and a source piece in an earlier document, with a source for each of its repeated windows.
 
-    Any earlier holder of a window will do. So a chunk of documents settles its own repeats, and sends each
-    fingerprint on only once; a passage that is everywhere overloads no block.
+    Any earlier holder of a window will do. So a chunk settles the repeats between its own documents, and sends
+    each fingerprint on for one of them only; a passage that is everywhere overloads no block.
     """
     block_count = text_bytes(texts) // _BYTES_PER_BLOCK + 1
 
@@ -95,13 +95,20 @@ def _routes(texts: DataFrame, min_words: int, piece_windows: int) -> DataFrame:
             rows, starts = owners(counts), ranges(words.bounds[:-1], counts)
             keys = window_fingerprints(words.fingerprints(), min_words)[starts]
             doc_ids, pieces = chunk["doc_id"].to_numpy()[rows], (starts - words.bounds[rows]) // piece_windows
+            places = combine(doc_ids.view(np.uint64), pieces.view(np.uint64))
 
-            # A route found here travels as two entries under a key of its own, and so comes out of a block again.
+            # The first document with a window still needs a source for each of its pieces that have it.
             later, first = _repeats(keys, doc_ids)
-            ends = [combine(doc_ids[end].view(np.uint64), pieces[end].view(np.uint64)) for end in (later, first)]
-            route_keys, once = np.unique(combine(*ends), return_index=True)
-            sent = np.concatenate([later[once], first[once], np.delete(np.arange(len(keys)), later)])
-            keys = np.concatenate([route_keys, route_keys, keys[sent[2 * len(once) :]]]).view(np.int64)
+            is_settled = doc_ids[later] > doc_ids[first]
+            own = later[~is_settled]
+            own = own[np.unique(combine(keys[own], places[own]), return_index=True)[1]]
+            unsettled = np.concatenate([own, np.delete(np.arange(len(keys)), later)])
+
+            # A route found here travels as two entries under a key of its own, and so comes out of a block again.
+            later, first = later[is_settled], first[is_settled]
+            route_keys, once = np.unique(combine(places[later], places[first]), return_index=True)
+            sent = np.concatenate([later[once], first[once], unsettled])
+            keys = np.concatenate([route_keys, route_keys, keys[unsettled]]).view(np.int64)
             blocks = block_of(keys, block_count)
             yield by_block(blocks, keys=keys, doc_ids=doc_ids[sent], pieces=pieces[sent].astype(np.int32))
 
