@@ -20,7 +20,7 @@ from rentloom.llm.arrays import owners, ranges, run_bounds, sort_order
 from rentloom.llm.documents import document_texts, only_documents, text_bytes, without_documents
 from rentloom.llm.storage import Workspace, store
 from rentloom.llm.suffix_automaton import SuffixAutomaton
-from rentloom.llm.tasks import Batches, block_of, by_block, flat, map_batches, map_groups, text_chunks
+from rentloom.llm.tasks import Batches, block_of, by_block, by_document, flat, map_batches, map_groups, text_chunks
 from rentloom.llm.words import Words, combine, merge_spans, window_fingerprints
 from rentloom.operators.joins import lookup
 
@@ -115,12 +115,21 @@ def _routes(texts: DataFrame, min_words: int, piece_windows: int) -> DataFrame:
     def route(block: pa.Table) -> pa.Table:
         doc_ids, pieces = flat(block["doc_ids"]), flat(block["pieces"])
         later, first = _repeats(flat(block["keys"]), doc_ids)
-        names = ["doc_id", "piece", "source_id", "source_piece"]
-        found = pa.table([doc_ids[later], pieces[later], doc_ids[first], pieces[first]], names)
-        return found.filter(doc_ids[later] > doc_ids[first]).group_by(names, use_threads=False).aggregate([])
+        is_route = doc_ids[later] > doc_ids[first]
+        later, first = later[is_route], first[is_route]
+        columns = {"pieces": pieces[later], "source_ids": doc_ids[first], "source_pieces": pieces[first]}
+        return pa.table(by_document(doc_ids[later], block_count, **columns))
 
-    blocks = map_batches(texts, scatter, "block bigint, keys array<bigint>, doc_ids array<bigint>, pieces array<int>")
-    return map_groups(blocks, ["block"], route, "doc_id bigint, piece int, source_id bigint, source_piece int").distinct()
+    def each_once(block: pa.Table) -> pa.Table:
+        names = ["doc_id", "piece", "source_id", "source_piece"]
+        routes = pa.table({name: flat(block[f"{name}s"]) for name in names})
+        return routes.group_by(names, use_threads=False).aggregate([])
+
+    places = "doc_ids array<bigint>, pieces array<int>"
+    sources = "source_ids array<bigint>, source_pieces array<int>"
+    windows = map_batches(texts, scatter, f"block bigint, keys array<bigint>, {places}")
+    found = map_groups(windows, ["block"], route, f"block bigint, {places}, {sources}")
+    return map_groups(found, ["block"], each_once, "doc_id bigint, piece int, source_id bigint, source_piece int")
 
 
 def _repeats(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from rentloom.llm.arrays import bounded_slices, run_bounds, sort_order
 from rentloom.llm.storage import write_scratch_file
+from rentloom.llm.words import combine
 
 # Word arrays of this much text stay in the processor's cache.
 CHUNK_BYTES = 1 << 20
@@ -81,6 +82,23 @@ def by_block(blocks: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"block": blocks[order[bounds[:-1]]].astype(np.int64), **packed})
 
 
+def by_document(doc_ids: np.ndarray, block_count: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """Like ``by_block``, with ``doc_ids`` in front and all entries of a document in the same block."""
+    unsigned = doc_ids.view(np.uint64)
+    return by_block(block_of(combine(unsigned, unsigned), block_count), doc_ids=doc_ids, **columns)
+
+
+def sum_by_document(blocks: DataFrame, name: str) -> DataFrame:
+    """Each ``doc_id`` with the sum of its entries in the column ``name``, from rows that ``by_document`` made."""
+
+    def add_up(block: pa.Table) -> pa.Table:
+        entries = pa.table({"doc_id": flat(block["doc_ids"]), name: flat(block[name])})
+        sums = entries.group_by("doc_id", use_threads=False).aggregate([(name, "sum")])
+        return pa.table({"doc_id": sums["doc_id"], name: sums[f"{name}_sum"].cast(pa.float64())})
+
+    return map_groups(blocks, ["block"], add_up, f"doc_id bigint, {name} double")
+
+
 def block_of(hashes: np.ndarray, block_count: int) -> np.ndarray:
     """Deal 64-bit hashes into blocks by their upper half, which leaves the lower half to tell them apart."""
     return (((hashes.view(np.uint64) >> 32) * np.uint64(block_count)) >> 32).view(np.int64)
