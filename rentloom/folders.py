@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def absolute_uri(spark: SparkSession, folder: str) -> str:
@@ -28,6 +28,24 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path) if entry.isDirectory())
 
 
+def move_folder(spark: SparkSession, folder: str, target: str) -> None:
+    """Give a folder a new, unused name on the same file system."""
+    file_system, path = _locate(spark, folder)
+    if not file_system.rename(path, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {folder} to {target}.")
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file behind a scan, also of those that it skips because they are empty.
+
+    This is the listing that Spark holds anyway to plan the scan. It does not pass through Python.
+    """
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
 def _locate(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

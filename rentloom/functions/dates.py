@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An ISO-8601 date with an optional time. Group 1 is everything but the zone, which needs a time.
-_TIME = r"[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?"
-_ZONE = r"(?<=:\d\d|\.\d{1,30})(?:Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)"
-_ISO_TIMESTAMP = rf"\A((?!0000)\d{{4}}-\d{{2}}-\d{{2}}(?:{_TIME})?)(?:{_ZONE})?\z"
+# An ISO-8601 date with an optional time, with or without colons, which may end in a zone.
+# The groups are the date, the hour, the separator, the minute, the second and its fraction.
+_ZONE = r"(?:Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)"
+_TIME = rf"[T ](\d\d)(?:(:?)(\d\d)(?:\3(\d\d)(?:[.,](\d+))?)?)?{_ZONE}?"
+_ISO_TIMESTAMP = rf"\A((?!0000)\d{{4}}-\d\d-\d\d)(?:{_TIME})?\z"
 
 
 def parse_wall_clock(text: Column | str) -> Column:
     """ISO-8601 text as a timestamp, with its zone dropped rather than applied. Other text gives null."""
-    return F.regexp_extract(text, _ISO_TIMESTAMP, 1).try_cast("timestamp_ntz")
+    parts = F.regexp_replace(text, rf"{_ISO_TIMESTAMP}|(?s:.+)", "$1 $2:$4:$5.$6")
+    # Parts that are left out are zero.
+    return F.regexp_replace(parts, r"[ :.](?!\d)", r"$0\0").try_cast("timestamp_ntz")
 
 
 def date_key(date: Column | str) -> Column:
@@ -51,3 +54,13 @@ def day_number(moment: Column | str) -> Column:
 def hour_number(timestamp: Column | str) -> Column:
     """A number that rises by one from each hour to the next."""
     return day_number(timestamp) * 24 + F.hour(timestamp)
+
+
+def to_microseconds(timestamp: str) -> Column:
+    """A timestamp as a plain number, which no time zone shifts on its way through Python."""
+    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {timestamp})")
+
+
+def from_microseconds(number: str) -> Column:
+    """The timestamp that ``to_microseconds`` was given."""
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {number} * INTERVAL 1 MICROSECOND")

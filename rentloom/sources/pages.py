@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentloom.folders import listed_files
 from rentloom.functions.ranges import unpack_pair
 
 # The keys of a listing document that the flat hand-off keeps. The parser skips all others.
@@ -29,16 +30,18 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read files landed as ``<folder>/crawl-<id>/page-<number>.json`` as rows of ``listing_pages``.
 
-    Spark skips a file of zero bytes, so such a page counts as missing rather than bad.
+    Spark's scans skip a file of zero bytes. Such a page is added with an empty body and no time.
     """
-    files = spark.read.text(f"{folder}/crawl-*", wholetext=True, pathGlobFilter="page-*.json")
-    numbers = r"/crawl-(\d+)/page-(\d+)\.json$"
-    return files.select(
-        F.regexp_extract("_metadata.file_path", numbers, 1).cast("bigint").alias("crawl_id"),
-        F.regexp_extract("_metadata.file_path", numbers, 2).cast("int").alias("page_no"),
+    reader, crawls = spark.read.option("pathGlobFilter", "page-*.json"), f"{folder}/crawl-*"
+    with_content = reader.format("binaryFile").load(crawls).select(*_page_numbers("path"))
+    files = reader.text(crawls, wholetext=True)
+    pages = files.select(
+        *_page_numbers("_metadata.file_path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
         F.col("value").alias("body"),
     )
+    empty = listed_files(files).select(*_page_numbers("uri")).exceptAll(with_content).withColumn("body", F.lit(""))
+    return pages.unionByName(empty, allowMissingColumns=True)
 
 
 def parse_pages(pages: DataFrame, node_type: str = LISTING_NODE) -> DataFrame:
@@ -46,20 +49,20 @@ def parse_pages(pages: DataFrame, node_type: str = LISTING_NODE) -> DataFrame:
 
     A page is bad unless its body is exactly one JSON value with an array of edges; the other new
     columns are then null. ``node_type`` says how much of each listing document to read.
+
+    A page is parsed once, unless its edges do not fit their type. Its validity is then judged without types,
+    and its edges are read one by one, so that one that is no object merely has no node.
     """
-    schema = f"""
-        responses array<struct<data: struct<rentalListings: struct<
-            meta: struct<totalCount: bigint>,
-            pageInfo: struct<hasNextPage: boolean, endCursor: string>,
-            edges: array<struct<node: {node_type}>>>>>>,
-        closed boolean"""
-    # Spark stops reading after the first JSON value. Inside a wrapper, trailing text is an error.
-    wrapped = F.concat(F.lit('{"responses":['), "body", F.lit('],"closed":true}'))
+    edge_type = f"struct<node: {node_type}>"
+
+    def with_typed_edges(result: Column) -> Column:
+        edges = F.transform(result["edges"], lambda edge: F.from_json(edge, edge_type, _STRICT_JSON))
+        return result.withField("edges", edges)
+
+    untyped = F.transform(_search_results("string"), with_typed_edges)
+    result = F.coalesce(F.get(_search_results(edge_type), 0), F.get(untyped, 0))
     # A generator keeps later filters from each getting their own copy of the parse.
-    parsed = pages.select("*", F.inline_outer(F.array(F.from_json(wrapped, schema, _STRICT_JSON))))
-    found = F.expr("get(responses, 0).data.rentalListings")
-    result = F.when(F.expr("closed AND size(responses) = 1") & found["edges"].isNotNull(), found)
-    return parsed.withColumn("result", result).selectExpr(
+    return pages.select("*", F.explode_outer(F.array(result)).alias("result")).selectExpr(
         *(name for name in pages.columns if name != "body"),
         "result IS NULL AS is_bad",
         "result.meta.totalCount AS total_count",
@@ -90,3 +93,31 @@ def flat_listing_columns() -> list[Column]:
         F.col("node.type").alias("property_type"),
         F.col("node.verified").alias("verified"),
     ]
+
+
+def _page_numbers(path: str) -> list[Column]:
+    numbers = r"/crawl-(\d+)/page-(\d+)\.json$"
+    return [
+        F.regexp_extract(path, numbers, 1).cast("bigint").alias("crawl_id"),
+        F.regexp_extract(path, numbers, 2).cast("int").alias("page_no"),
+    ]
+
+
+def _search_results(edge_type: str) -> Column:
+    """An array that holds the search result in ``body``, if that is one JSON value whose edges fit the type.
+
+    Spark ignores whatever follows the first JSON value. So the body is read as the first of two items of an array.
+    The second is the body's own digest, which no body can contain and so none can put there itself.
+    """
+    schema = f"""array<struct<seal: string, data: struct<rentalListings: struct<
+        meta: struct<totalCount: bigint>,
+        pageInfo: struct<hasNextPage: boolean, endCursor: string>,
+        edges: array<{edge_type}>>>>>"""
+    seal = F.md5("body")
+    items = F.from_json(F.concat(F.lit("["), "body", F.lit(',{"seal":"'), seal, F.lit('"}]')), schema, _STRICT_JSON)
+
+    def result_in(parsed: Column) -> Column:
+        result = F.get(parsed, 0)["data"]["rentalListings"]
+        return F.when((F.get(parsed, 1)["seal"] == seal) & result["edges"].isNotNull(), result)
+
+    return F.transform(F.array(items), result_in)

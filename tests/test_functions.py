@@ -53,6 +53,11 @@ def test_zones_are_dropped_and_other_text_is_refused(spark):
         "2024-02-29T12:30:05+0530": noon,
         "2024-02-29T12:30:05.250731+00:00": noon.replace(microsecond=250731),
         "2024-02-29T12:30": noon.replace(second=0),
+        "2024-02-29T12": datetime(2024, 2, 29, 12),
+        "2024-02-29T12Z": datetime(2024, 2, 29, 12),
+        "2024-02-29T12-05": datetime(2024, 2, 29, 12),
+        "2024-02-29T12:30:05,5": noon.replace(microsecond=500_000),
+        "2024-02-29T123005+0100": noon,
         "2024-02-29": datetime(2024, 2, 29),
         # This half hour does not exist in the test session's zone.
         "2024-03-10T02:30:00": datetime(2024, 3, 10, 2, 30),
@@ -65,6 +70,11 @@ def test_zones_are_dropped_and_other_text_is_refused(spark):
         "2024",
         "2024-02-29Z",
         "2024-02-29T25:00:00",
+        "2024-02-29T",
+        "2024-02-29T12:",
+        "2024-02-29T12:3005",
+        "2024-02-29T12:30:05,",
+        "x2024-02-29",
         " 2024-02-29",
         "2024-02-29\n",
     ]
