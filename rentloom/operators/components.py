@@ -4,6 +4,7 @@ The method is randomised contraction (Boegeholz, Brand and Todor, "In-database c
 analysis", ICDE 2020), sped up by merging everything that is connected within one task. Each pass
 deals the edges out evenly whatever their ends, so a node with very many edges overloads no task.
 The expected number of passes grows with the logarithm of the graph's size, not with its diameter.
+The first pass is always shared out, so only a graph that has been contracted ever fits into one task.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ def with_component(nodes: DataFrame, edges: DataFrame, edges_per_task: int = EDG
         task_count = math.ceil(edges.count() / edges_per_task)
         if task_count == 0:
             break
+        if seed == 0:
+            task_count = max(task_count, edges.sparkSession.sparkContext.defaultParallelism, 2)
         roots = _roots_within_tasks(edges, task_count, seed)
         if task_count == 1:
             merges.append(materialize(roots, "merges"))
