@@ -19,6 +19,10 @@ _JOB_OPTIONS = {
     "stop_after": {"choices": STAGES, "help": "stage after which the first attempt stops"},
     "cutoff": {"type": date.fromisoformat, "help": "date that separates earlier from later loads or listings"},
     "loaded_at": {"type": datetime.fromisoformat, "help": "load time to stamp on the rows (default: now)"},
+    "start": {"type": datetime.fromisoformat, "help": "first load time to withdraw"},
+    "end": {"type": datetime.fromisoformat, "help": "first load time after those to withdraw"},
+    "from_store": {"action": "store_true", "help": "read the stored layer before this job instead of --data"},
+    "stored_model": {"action": "store_true", "help": "use the model in the store instead of training one"},
     "page_files": {"help": "folder of crawl-<id>/page-<number>.json files to read instead of listing_pages"},
     "extract_files": {"help": "Parquet hand-off file, or folder of them, to read instead of listing_extracts"},
     "table": {"help": "database table to append to"},
@@ -27,7 +31,10 @@ _JOB_OPTIONS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show its result or write it as Parquet."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if not (options.store if getattr(options, "from_store", False) else options.data):
+        parser.error("give --data, or --from-store with --store")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rentloom").setLevel(logging.INFO)
 
@@ -52,7 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description, parameters = inspect.getdoc(job), inspect.signature(job).parameters
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("--data", required=True, help="folder with the input tables")
+        command.add_argument("--data", required="from_store" not in parameters, help="folder with the input tables")
         command.add_argument("--output", help="new folder for the result as Parquet; without it the result is shown")
         command.add_argument("--show", type=int, default=20, help="number of rows to show (default: 20)")
         if "store" in parameters:

@@ -28,14 +28,12 @@ DAILY_COLUMNS = ("listing_id", "full_date", *_STATE)
 LATEST_COLUMNS = ("listing_id", "first_seen", "last_seen", "dates_seen", "first_rent", "is_active", *_STATE)
 
 
-def daily_observations(staged: DataFrame, has_hot_listing: bool = True) -> DataFrame:
-    """Each listing's last fact of each load date, if its rent is above zero. Replays and reloads fall away.
+def daily_observations(staged: DataFrame) -> DataFrame:
+    """Each listing's last fact of each load date, if its rent is above zero.
 
-    A hot listing's surplus rows are dropped before they are shuffled. Where no listing is hot, the rows
-    are shuffled by listing alone instead, and every later step per listing reuses that one shuffle.
+    Replays and reloads fall away before the shuffle, so a listing that is repeated very often overloads no task.
     """
-    facts = fact_rows(staged) if has_hot_listing else fact_rows(staged).repartition("listing_id")
-    last_of_day = first_per_key(facts, ["listing_id", "full_date"], [F.desc("loaded_at")])
+    last_of_day = first_per_key(fact_rows(staged), ["listing_id", "full_date"], [F.desc("loaded_at")])
     priced = last_of_day.withColumnRenamed("rent_representative", "rent").where("rent > 0")
     derived = priced.withColumns({"bedrooms": bedroom_class(F.col("beds_avg")), **plausible_coordinates()})
     return derived.select("listing_id", "full_date", *_PLACE, *_UNIT, *_OFFER)

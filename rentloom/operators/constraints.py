@@ -1,13 +1,14 @@
-"""Key constraints as queries, since Parquet tables enforce none. Each check returns what breaks it."""
+"""Key constraints as queries, since Parquet tables enforce none."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentloom.operators.joins import lookup, union_all
+from rentloom.operators.joins import union_all
 
 
 class ConstraintViolation(ValueError):
@@ -18,28 +19,67 @@ class ConstraintViolation(ValueError):
         super().__init__("; ".join(f"{check}: {count} found" for check, count in self.violations.items()))
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The key values that more than one row holds, with their ``row_count``."""
-    return _key_counts(rows, key).where("row_count > 1")
-
-
-def incomplete_rows(rows: DataFrame, required: Sequence[str]) -> DataFrame:
-    """The rows in which a required column is null."""
-    return rows.where(" OR ".join(f"{name} IS NULL" for name in required))
+@dataclass(frozen=True)
+class Keys:
+    """The constraints of one table. It refers to each of its ``parents`` by a column named as that one's key."""
+
+    table: str
+    primary: str
+    unique: tuple[tuple[str, ...], ...] = ()
+    required: tuple[str, ...] = ()
+    parents: tuple[Keys, ...] = ()
+
+    @property
+    def never_null(self) -> tuple[str, ...]:
+        """The required columns, with the primary and foreign keys."""
+        return (self.primary, *self.required, *(parent.primary for parent in self.parents))
+
+
+def enforce(tables: Mapping[Keys, DataFrame]) -> None:
+    """Raise ``ConstraintViolation`` unless all constraints hold. Parents must be among the tables.
+
+    Each table is scanned once. A row gives a sighting of every key value that it holds or refers to, and one
+    aggregation of all sightings finds the values that are held twice or not at all. Null is a value.
+    """
+    sightings = union_all(_sightings(keys, rows) for keys, rows in tables.items())
+    values = sightings.groupBy("table", "columns", "number", "text").agg(F.sum("held").alias("held"))
+    totals = values.groupBy("table", "columns").agg(
+        F.expr("count_if(held > 1) AS repeated"), F.expr("count_if(held = 0) AS unknown"), F.sum("held").alias("held")
+    )
+    found = {(row.table, row.columns): row for row in totals.collect()}
+
+    def figure(table: str, columns: str, name: str) -> int:
+        return found[table, columns][name] if (table, columns) in found else 0
+
+    offenders = {}
+    for keys in tables:
+        offenders[f"{keys.table}: missing required value"] = figure(keys.table, "", "held")
+        for columns in (keys.primary, *map(", ".join, keys.unique)):
+            offenders[f"{keys.table}: repeated {columns}"] = figure(keys.table, columns, "repeated")
+        for parent in keys.parents:
+            offenders[f"{keys.table}: unknown {parent.primary}"] = figure(parent.table, parent.primary, "unknown")
+    if violations := {check: count for check, count in offenders.items() if count}:
+        raise ConstraintViolation(violations)
 
 
-def orphan_keys(rows: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The key values that no parent row holds, with their ``row_count``. A hot key is joined only once."""
-    return lookup(_key_counts(rows, key), parent.select(*key), key, "left_anti")
+def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The key values that more than one row holds, with their ``row_count``."""
+    return rows.groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
-def enforce(checks: Mapping[str, DataFrame]) -> None:
-    """Run the named checks as one Spark job, and raise ``ConstraintViolation`` if any finds a row."""
-    found = union_all(offenders.select(F.lit(name).alias("check")) for name, offenders in checks.items())
-    violations = dict(found.groupBy("check").count().collect())
-    if violations:
-        raise ConstraintViolation(violations)
+def _sightings(keys: Keys, rows: DataFrame) -> DataFrame:
+    """An integer key is sighted as a ``number``, any other as ``text``. Incomplete rows count under no columns."""
+    integers = {name for name, data_type in rows.dtypes if data_type in ("int", "bigint")}
 
+    def sighting(table: str, columns: str, held: str) -> str:
+        number = columns if columns in integers else "NULL"
+        text = f"to_json(struct({columns}))" if columns and columns not in integers else "NULL"
+        return f"""struct('{table}' AS table, '{columns}' AS columns, bigint({number}) AS number,
+                          string({text}) AS text, int({held}) AS held)"""
 
-def _key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*key).agg(F.count("*").alias("row_count"))
+    sightings = [
+        sighting(keys.table, "", " OR ".join(f"{name} IS NULL" for name in keys.never_null)),
+        *(sighting(keys.table, columns, "1") for columns in (keys.primary, *map(", ".join, keys.unique))),
+        *(sighting(parent.table, parent.primary, "0") for parent in keys.parents),
+    ]
+    return rows.selectExpr(f"inline(array({', '.join(sightings)}))")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.functions.dates import month_start
-from rentloom.plans import incremental
+from rentloom.plans import incremental, marts
 from rentloom.plans.dimensions import LISTING_COLUMNS
 from rentloom.plans.warehouse import LISTING, LOCATION, Star, read_star
 from rentloom.sources.store import TableStore
@@ -20,9 +20,9 @@ from rentloom.sources.store import TableStore
 def listings(staged: DataFrame, cutoff: date, store: TableStore) -> DataFrame:
     """The listing dimension after merging month by month, with what became of each row since ``cutoff``."""
     first, *later = _monthly_batches(staged, cutoff)
-    before = current = incremental.merge_listings(first, store)
+    before = current = incremental.merge_dimension(LISTING, first, store)
     for batch in later:
-        current = incremental.merge_listings(batch, store)
+        current = incremental.merge_dimension(LISTING, batch, store)
     row = F.struct(*LISTING_COLUMNS)
     result = (
         F.when(F.isnull("before"), "inserted").when(row.eqNullSafe(F.col("before")), "unchanged").otherwise("updated")
@@ -34,14 +34,14 @@ def listings(staged: DataFrame, cutoff: date, store: TableStore) -> DataFrame:
 def locations(staged: DataFrame, cutoff: date, store: TableStore) -> DataFrame:
     """The location dimension after merging month by month, with ``is_new`` on what came after ``cutoff``."""
     first, *later = _monthly_batches(staged, cutoff)
-    highest = incremental.highest_key(incremental.add_entries(LOCATION, first, store), LOCATION.key)
+    highest = incremental.highest_key(incremental.merge_dimension(LOCATION, first, store), LOCATION.key)
     for batch in later:
-        incremental.add_entries(LOCATION, batch, store)
+        incremental.merge_dimension(LOCATION, batch, store)
     return store.read(LOCATION.table).withColumn("is_new", F.col(LOCATION.key) > highest)
 
 
 def star(staged: DataFrame, cutoff: date, store: TableStore) -> Star:
-    """The star schema built as of ``cutoff`` and then extended with all later loads."""
+    """The star schema as of ``cutoff``, or as the store holds it, extended with all loads that it lacks."""
     earlier, later = _split(staged, cutoff)
     for batch in (earlier, later, later):
         incremental.merge_star(batch, store)
@@ -58,7 +58,7 @@ def summary(staged: DataFrame, cutoff: date, store: TableStore) -> DataFrame:
     for batch_id, batch in ((1, first), (2, second), (2, second)):
         touched = incremental.merge_summary(batch, batch_id, store)
     refreshed = touched.withColumn("refreshed", F.lit(True))
-    return store.read(incremental.SUMMARY_BY_DATE).join(refreshed, "full_date", "left").fillna({"refreshed": False})
+    return store.read(marts.SUMMARY).join(refreshed, "full_date", "left").fillna({"refreshed": False})
 
 
 def _split(staged: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:

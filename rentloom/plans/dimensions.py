@@ -51,11 +51,6 @@ def distinct_load_dates(staged: DataFrame) -> DataFrame:
     return staged.where("loaded_at IS NOT NULL").select(F.to_date("loaded_at").alias("full_date")).distinct()
 
 
-def distinct_listings(staged: DataFrame) -> DataFrame:
-    """Each listing's attributes as last loaded."""
-    return latest_listing_rows(staged).drop("loaded_at")
-
-
 def described_load_dates(staged: DataFrame) -> DataFrame:
     """The load dates with their calendar attributes. It is not a full calendar."""
     return distinct_load_dates(staged).withColumns(calendar_attributes("full_date"))

@@ -14,30 +14,23 @@ VERSION_HISTORY = Table("warehouse", "listing_version_history")
 VERSIONED = ("listing_name", "property_type", "rent_min_clean", "rent_max_clean", "verified")
 
 
-def listing_versions(staged: DataFrame, has_hot_listing: bool = True) -> DataFrame:
+def listing_versions(staged: DataFrame) -> DataFrame:
     """One row per unbroken run of loads in which a listing showed the same ``VERSIONED`` values.
 
-    Where no listing is hot, one shuffle by listing serves all steps. Otherwise copies are merged
-    before their shuffle and the windows run block by block, so that no task gets a whole listing.
+    Copies are merged before their shuffle and the windows run block by block, so no task gets a whole listing.
     """
     loads = staged.where("loaded_at IS NOT NULL").select("listing_id", "loaded_at", *VERSIONED)
-    if has_hot_listing:
-        loads = with_even_blocks(loads.distinct(), ["listing_id", "loaded_at"])
-        forward, backward = F.col("block"), -F.col("block")
-    else:
-        loads = loads.repartition("listing_id").distinct()
-        forward = backward = None
-
-    def reusable(rows: DataFrame) -> DataFrame:
-        return materialize(rows, "versions") if has_hot_listing else rows
+    loads = with_even_blocks(loads.distinct(), ["listing_id", "loaded_at"])
+    forward, backward = F.col("block"), -F.col("block")
 
     compared = with_previous(loads, ["listing_id"], ["loaded_at"], VERSIONED, forward)
     changed = ~F.struct(*VERSIONED).eqNullSafe(F.col("previous"))
     marked = compared.withColumns({"starts": changed.cast("int"), "loads": F.lit(1)}).drop("previous")
-    counted = with_running_sums(reusable(marked), ["listing_id"], "loaded_at", ["starts", "loads"], forward)
+    marked = materialize(marked, "versions")
+    counted = with_running_sums(marked, ["listing_id"], "loaded_at", ["starts", "loads"], forward)
 
     # Read from the newest version back, the previous row is the version that followed.
-    starts = reusable(counted.where("starts = 1"))
+    starts = materialize(counted.where("starts = 1"), "versions")
     closed = with_previous(starts, ["listing_id"], [-F.col("running_loads")], ["loaded_at", "running_loads"], backward)
     return closed.selectExpr(
         "listing_id",

@@ -1,6 +1,7 @@
 """Bringing stored tables up to date with a batch of new loads, instead of rebuilding them.
 
-Batches may come in any order and more than once. Keys that have been given out never change.
+Batches may come in any order and more than once, and may extend tables that a full rebuild published. Only
+new and changed rows are written, and keys that have been given out never change.
 """
 
 from __future__ import annotations
@@ -14,92 +15,104 @@ from rentloom.functions.dates import date_key
 from rentloom.operators.concurrency import run_together
 from rentloom.operators.joins import lookup
 from rentloom.operators.numbering import number_rows
+from rentloom.operators.scratch import materialize
 from rentloom.plans import marts, warehouse
-from rentloom.plans.dimensions import latest_listing_rows
 from rentloom.plans.facts import fact_rows
-from rentloom.plans.warehouse import DATE, FACT, FACT_KEY, LISTING, LOCATION, PROPERTY, Dimension
-from rentloom.sources.store import Table, TableStore
+from rentloom.plans.warehouse import DATE, DIMENSIONS, FACT, FACT_KEY, LISTING, Dimension
+from rentloom.sources.store import Draft, Table, TableStore
 
 BATCH_TOTALS = Table("warehouse", "rent_summary_batch_totals", partition_by="batch_id")
-SUMMARY_BY_DATE = Table("mart", "rent_summary_by_date", partition_by="full_date")
 
 
-def merge_listings(staged: DataFrame, store: TableStore) -> DataFrame:
-    """Merge staged rows into the stored listing dimension, which the first batch creates.
+def merge_dimension(dimension: Dimension, staged: DataFrame, store: TableStore) -> DataFrame:
+    """Merge staged rows into a stored dimension, which the first batch creates, and return it.
 
-    A known listing keeps its key and is overwritten only by a later load; a new one gets a key above
-    all others. To tell which load is later, the table keeps each row's ``loaded_at``.
+    A new entry gets a key above all others, with null matching null. A known listing keeps its key and is
+    overwritten only by a later load.
     """
-    offered = latest_listing_rows(staged)
-    if not store.exists(LISTING.table):
-        return store.replace(LISTING.table, LISTING.with_keys(offered))
-
-    stored = store.read(LISTING.table)
-    if "loaded_at" not in stored.columns:
-        raise ValueError(f"{store.name_of(LISTING.table)} comes from a full rebuild, which keeps no load times.")
-    new = offered.join(stored.select("listing_id"), "listing_id", "left_anti")
-    inserted = LISTING.with_keys(new, after=highest_key(stored, LISTING.key))
-
-    row = F.struct(*offered.columns)
-    is_later = F.expr("offer.loaded_at > loaded_at OR (loaded_at IS NULL AND offer.loaded_at IS NOT NULL)")
-    kept = (
-        stored.join(offered.select("listing_id", row.alias("offer")), "listing_id", "left")
-        .select(LISTING.key, F.when(is_later, F.col("offer")).otherwise(row).alias("winner"))
-        .select(LISTING.key, "winner.*")
-    )
-    # The keys are those that the facts know, so the table still belongs to the same build.
-    return store.replace(LISTING.table, kept.unionByName(inserted), store.run_of(LISTING.table))
-
-
-def add_entries(dimension: Dimension, staged: DataFrame, store: TableStore) -> DataFrame:
-    """Append the entries that a stored dimension lacks, with null matching null. Nothing else changes."""
-    new, highest = dimension.entries(staged), 0
-    if store.exists(dimension.table):
-        stored = store.read(dimension.table)
-        new = lookup(new, stored.select(*dimension.natural_key), dimension.natural_key, "left_anti")
-        highest = highest_key(stored, dimension.key)
-    store.append(dimension.table, dimension.with_keys(new, after=highest))
+    if not store.exists(dimension.table):
+        return store.replace(dimension.table, dimension.build(staged))
+    if changes := _draft_changes(dimension, staged, store):
+        store.publish_changes(changes, _replaced_by(dimension))
     return store.read(dimension.table)
 
 
 def merge_star(staged: DataFrame, store: TableStore) -> None:
-    """Add whole loads to the star schema, which the first batch creates.
+    """Add whole loads to the star schema, which the first batch creates. If a check fails, no table changes.
 
-    Dimensions go first, so that no published fact ever lacks an entry. Then only the fact partitions
-    of the batch's dates are rewritten. A listing's load that the fact holds already is skipped.
+    A listing's load that the fact holds already is skipped; only the batch's own dates are read to tell.
+    Dimensions are published first, so that no published fact ever lacks an entry.
     """
     if not store.exists(FACT):
-        listings = store.write_draft(LISTING.table, LISTING.with_keys(latest_listing_rows(staged)))
-        drafts = [listings, *warehouse.draft_dimensions(staged, store, (LOCATION, PROPERTY, DATE))]
-        warehouse.publish_star([*drafts, warehouse.draft_fact(staged, drafts, store)], store)
+        warehouse.rebuild_star(staged, store)
         return
 
-    additions = [partial(add_entries, dimension, staged, store) for dimension in (LOCATION, PROPERTY, DATE)]
-    run_together(store.spark, [partial(merge_listings, staged, store), *additions])
+    star = dict(warehouse.read_star(store))
+    drafts = run_together(store.spark, [partial(_draft_changes, dimension, staged, store) for dimension in DIMENSIONS])
+    changes = {dimension: draft for dimension, draft in zip(DIMENSIONS, drafts) if draft}
+    for dimension, draft in changes.items():
+        entries = star[dimension.table]
+        if key := _replaced_by(dimension):
+            entries = entries.join(draft.rows, key, "left_anti")
+        star[dimension.table] = entries.unionByName(draft.rows.select(*entries.columns))
 
-    star = {table: store.read(table) for table in warehouse.STAR_TABLES}
     dates = [key for (key,) in staged.select(date_key("loaded_at")).distinct().dropna().collect()]
-    kept = star[FACT].where(F.col(DATE.key).isin(dates))
-    new = warehouse.keyed_facts(staged, star).join(kept, [LISTING.key, "loaded_at"], "left_anti")
-    numbered = number_rows(new, FACT_KEY, after=highest_key(star[FACT], FACT_KEY))
-    if not numbered.isEmpty():
-        store.replace_partitions(FACT, kept.unionByName(numbered))
+    known = star[FACT].where(F.col(DATE.key).isin(dates))
+    new = warehouse.keyed_facts(fact_rows(staged), star).join(known, [LISTING.key, "loaded_at"], "left_anti")
+    numbered = number_rows(new, FACT_KEY, after=highest_key(star[FACT], FACT_KEY)).select(*star[FACT].columns)
+    warehouse.check_star({**star, FACT: numbered})
+
+    new_facts = None if numbered.isEmpty() else store.write_draft(FACT, numbered)
+    for dimension, draft in changes.items():
+        store.publish_changes(draft, _replaced_by(dimension))
+    if new_facts:
+        store.publish_changes(new_facts)
 
 
 def merge_summary(staged: DataFrame, batch_id: int, store: TableStore) -> DataFrame:
-    """Add a batch to the stored summary, rewriting only the dates it touches, and return those dates.
+    """Add a batch, numbered from 1, to the published summary. Only its dates are rewritten; they are returned.
 
     Each batch's totals are kept under its id, and a touched date is recomputed from those small rows,
     never from earlier listings. Applying a batch again replaces its totals, so nothing counts twice.
+    A summary that was rebuilt in full starts the totals afresh, as batch 0.
     """
+    rebuild = store.run_of(marts.SUMMARY)
+    if rebuild and rebuild != store.run_of(BATCH_TOTALS):
+        totals = marts.summary_totals(store.read(marts.ENRICHED))
+        store.replace(BATCH_TOTALS, totals.withColumn("batch_id", F.lit(0).cast("bigint")), rebuild)
+
     store.put_partition(BATCH_TOTALS, batch_id, marts.summary_totals(fact_rows(staged)))
     all_totals = store.read(BATCH_TOTALS)
     touched = all_totals.where(F.col("batch_id") == batch_id).select("full_date").distinct()
-    combined = marts.combine_totals(all_totals.join(touched, "full_date", "left_semi"))
-    store.replace_partitions(SUMMARY_BY_DATE, marts.summary_from_totals(combined))
+    rows = marts.summary_from_totals(marts.combine_totals(all_totals.join(touched, "full_date", "left_semi")))
+    if rebuild:
+        store.publish_changes(store.write_draft(marts.SUMMARY, rows), key=["full_date"])
+    else:
+        store.replace(marts.SUMMARY, rows, store.run_of(BATCH_TOTALS))
     return touched
 
 
 def highest_key(rows: DataFrame, key: str) -> int:
     """The greatest key in use, or 0."""
     return rows.agg(F.max(key)).first()[0] or 0
+
+
+def _replaced_by(dimension: Dimension) -> list[str]:
+    """The key by which changes replace entries. Only listings change; other entries are just added."""
+    return [dimension.key] if dimension is LISTING else []
+
+
+def _draft_changes(dimension: Dimension, staged: DataFrame, store: TableStore) -> Draft | None:
+    """Write the entries that a stored dimension lacks or holds in an older state, if there are any."""
+    stored, offered = store.read(dimension.table), dimension.entries(staged)
+    known = stored.select(*dimension.natural_key, F.struct("*").alias("stored"))
+    differs = F.isnull("stored")
+    if dimension is LISTING:
+        differs |= F.expr("loaded_at > stored.loaded_at OR (stored.loaded_at IS NULL AND loaded_at IS NOT NULL)")
+    compared = lookup(offered, known, dimension.natural_key, "left")
+    changes = materialize(compared.where(differs).select(f"stored.{dimension.key}", *offered.columns), "changes")
+    if changes.isEmpty():
+        return None
+    is_new = F.isnull(dimension.key)
+    inserted = dimension.with_keys(changes.where(is_new).drop(dimension.key), highest_key(stored, dimension.key))
+    return store.write_draft(dimension.table, changes.where(~is_new).unionByName(inserted))

@@ -3,21 +3,22 @@
 Each job reads the input tables in ``data_dir``, publishes its tables to ``store`` and returns its
 result as stored. Without a store it works in a scratch one, which makes it a dry run. Where a job
 takes ``page_files`` or ``extract_files``, that folder of loose files stands in for its input table.
+With ``from_store`` it reads no input table at all, but the layer that the stage before it stored.
 """
 
 from __future__ import annotations
 
-from contextlib import nullcontext
-from datetime import date, datetime
+from contextlib import AbstractContextManager, nullcontext
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentloom.operators.numbering import number_rows
 from rentloom.operators.scratch import unique_suffix
-from rentloom.operators.skew import has_hot_key
-from rentloom.plans import catch_up, history, load, marts, refresh, warehouse
+from rentloom.plans import catch_up, history, layers, load, marts, publication, refresh, retraction, warehouse
 from rentloom.plans.facts import fact_rows
 from rentloom.plans.ingest import ingest_pages
-from rentloom.plans.staging import STAGED_LISTINGS, read_staged, stage_listings
+from rentloom.plans.staging import STAGED_LISTINGS, read_staged
 from rentloom.sources.database import Database, embedded_database
 from rentloom.sources.handoff import read_extract_files
 from rentloom.sources.inputs import read_delivered_input, read_input
@@ -28,6 +29,9 @@ from rentloom.sources.store import TableStore
 DEFAULT_LOAD_TIME = datetime(2025, 4, 7, 6)
 # Loads before this date make up the first version of an incrementally kept table.
 DEFAULT_CUTOFF = date(2025, 1, 1)
+DELIVERY_INTERVAL = timedelta(weeks=1)
+# The loads that are withdrawn unless the caller names another period.
+DEFAULT_WITHDRAWAL = (datetime(2024, 12, 30, 12), datetime(2025, 1, 21))
 
 
 def full_refresh(
@@ -84,10 +88,66 @@ def append_raw_listings(
     loaded_at: datetime = DEFAULT_LOAD_TIME,
     extract_files: str | None = None,
 ) -> DataFrame:
-    """Append hand-off files to the keyed raw table, each whole or not at all, and report on each."""
+    """Append hand-off files to the raw table, each whole or not at all, and report on each."""
     return load.append_files(_extracts(spark, data_dir, extract_files), store or TableStore.scratch(spark), loaded_at)
 
 
+def append_and_republish(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None, loaded_at: datetime = DEFAULT_LOAD_TIME
+) -> DataFrame:
+    """Append the hand-off files in two deliveries a week apart, and carry each through to the published marts.
+
+    After each delivery, staging, the warehouse and the marts are built from the layer stored before them.
+    """
+    store, extracts = store or TableStore.scratch(spark), _extracts(spark, data_dir, None)
+    files = number_rows(extracts.select("extract_id").distinct(), "file_no", order=["extract_id"])
+    middle = files.where(f"file_no = {(files.count() + 1) // 2}").first()
+    is_first = extracts["extract_id"] <= (middle.extract_id if middle else 0)
+    for delivery, moment in ((is_first, loaded_at), (~is_first, loaded_at + DELIVERY_INTERVAL)):
+        load.append_files(extracts.where(delivery), store, moment)
+        summary = layers.build_from_raw(store)
+    return summary
+
+
+def retract_loads(
+    spark: SparkSession,
+    data_dir: str,
+    store: TableStore | None = None,
+    start: datetime = DEFAULT_WITHDRAWAL[0],
+    end: datetime = DEFAULT_WITHDRAWAL[1],
+    from_store: bool = False,
+) -> DataFrame:
+    """Withdraw the loads from ``start`` until ``end`` from all nine tables, and tell what became of each listing."""
+    store = store or TableStore.scratch(spark)
+    if not from_store:
+        load.replace_raw(read_input(spark, data_dir, "raw_listings"), store)
+        layers.build_from_raw(store)
+    before = store.read(warehouse.LISTING.table)
+    retraction.withdraw_loads(store, start, end)
+    return retraction.listing_outcomes(before, store, start, end)
+
+
+def publish_warehouse_to_database(
+    spark: SparkSession,
+    data_dir: str,
+    store: TableStore | None = None,
+    database: Database | None = None,
+    loaded_at: datetime = DEFAULT_LOAD_TIME,
+    from_store: bool = False,
+) -> DataFrame:
+    """Publish the appended raw table and its star schema to a database that enforces their keys, and read them back.
+
+    The connection is ``database``, else the one in the environment, else an embedded one for local runs.
+    """
+    store = store or TableStore.scratch(spark)
+    with _connected(spark, database) as target:
+        if not from_store:
+            append_raw_listings(spark, data_dir, store, loaded_at)
+            layers.build_staging(store)
+            layers.build_warehouse(store)
+        return publication.publish_to_database(store, target)
+
+
 def export_raw_to_database(
     spark: SparkSession,
     data_dir: str,
@@ -99,14 +159,16 @@ def export_raw_to_database(
 
     The connection is ``database``, else the one in the environment, else an embedded one for local runs.
     """
-    database = database or Database.from_environment()
-    with nullcontext(database) if database else embedded_database(spark) as target:
+    with _connected(spark, database) as target:
         return load.export_raw(load_raw_listings(spark, data_dir, loaded_at=loaded_at), target, table)
 
 
-def stg_rental_listings(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+def stg_rental_listings(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None, from_store: bool = False
+) -> DataFrame:
     """Replace the staging table with the cleaned raw listings."""
-    return (store or TableStore.scratch(spark)).replace(STAGED_LISTINGS, read_staged(spark, data_dir))
+    store = store or TableStore.scratch(spark)
+    return layers.build_staging(store) if from_store else store.replace(STAGED_LISTINGS, read_staged(spark, data_dir))
 
 
 def dim_listing(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -129,29 +191,38 @@ def dim_date(spark: SparkSession, data_dir: str, store: TableStore | None = None
     return _rebuild_dimension(warehouse.DATE, spark, data_dir, store)
 
 
-def fact_rental_listing_snapshot(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+def fact_rental_listing_snapshot(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None, from_store: bool = False
+) -> DataFrame:
     """Rebuild the star schema and return its fact table."""
-    return warehouse.rebuild_star(read_staged(spark, data_dir), store or TableStore.scratch(spark))[warehouse.FACT]
+    return _rebuild_star(spark, data_dir, store or TableStore.scratch(spark), from_store)[warehouse.FACT]
 
 
-def rebuild_warehouse(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+def rebuild_warehouse(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None, from_store: bool = False
+) -> DataFrame:
     """Rebuild, check and publish the star schema, and describe the keys of its five tables."""
-    star = warehouse.rebuild_star(read_staged(spark, data_dir), store or TableStore.scratch(spark))
-    return warehouse.key_profile(star)
+    return warehouse.key_profile(_rebuild_star(spark, data_dir, store or TableStore.scratch(spark), from_store))
 
 
-def rental_listing_enriched(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+def rental_listing_enriched(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None, from_store: bool = False
+) -> DataFrame:
     """Rebuild the star schema and publish every fact with its four dimensions."""
     store = store or TableStore.scratch(spark)
-    warehouse.rebuild_star(read_staged(spark, data_dir), store)
+    if not from_store:
+        _rebuild_star(spark, data_dir, store)
     return marts.publish_enriched(store)
 
 
-def rent_summary_by_property_location(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+def rent_summary_by_property_location(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None, from_store: bool = False
+) -> DataFrame:
     """Rebuild the star and both marts, and return rent statistics by date, postal area and property group."""
     store = store or TableStore.scratch(spark)
-    rental_listing_enriched(spark, data_dir, store)
-    return marts.publish_summary(store)
+    if not from_store:
+        _rebuild_star(spark, data_dir, store)
+    return layers.build_marts(store)
 
 
 def rent_summary_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +249,6 @@ def warehouse_incremental_load(
 ) -> DataFrame:
     """Extend the star schema with the loads since ``cutoff`` instead of rebuilding it, and describe its keys."""
     star = catch_up.star(read_staged(spark, data_dir), cutoff, store or TableStore.scratch(spark))
-    warehouse.check_star(star)
     return warehouse.key_profile(star)
 
 
@@ -191,8 +261,7 @@ def summary_incremental_refresh(
 
 def listing_version_history(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Publish each listing's versions with the periods in which they held."""
-    raw = read_input(spark, data_dir, "raw_listings")
-    versions = history.listing_versions(stage_listings(raw), has_hot_key(raw, "listing_id"))
+    versions = history.listing_versions(read_staged(spark, data_dir))
     return (store or TableStore.scratch(spark)).replace(history.VERSION_HISTORY, versions)
 
 
@@ -204,6 +273,15 @@ def _extracts(spark: SparkSession, data_dir: str, files: str | None) -> DataFram
     return read_extract_files(spark, files) if files else read_delivered_input(spark, data_dir, "listing_extracts")
 
 
+def _connected(spark: SparkSession, database: Database | None) -> AbstractContextManager[Database]:
+    database = database or Database.from_environment()
+    return nullcontext(database) if database else embedded_database(spark)
+
+
+def _rebuild_star(spark: SparkSession, data_dir: str, store: TableStore, from_store: bool = False) -> warehouse.Star:
+    return layers.build_warehouse(store) if from_store else warehouse.rebuild_star(read_staged(spark, data_dir), store)
+
+
 def _rebuild_dimension(
     dimension: warehouse.Dimension, spark: SparkSession, data_dir: str, store: TableStore | None
 ) -> DataFrame:

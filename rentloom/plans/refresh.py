@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from rentloom.functions.rules import first_reason
 from rentloom.operators.joins import lookup, union_all
 from rentloom.operators.scratch import unique_suffix
-from rentloom.plans import load, marts, warehouse
+from rentloom.plans import layers, load, marts, warehouse
 from rentloom.plans.ingest import Ingestion, ingest_pages
 from rentloom.plans.reporting import store_findings
-from rentloom.plans.staging import STAGED_LISTINGS, stage_listings
+from rentloom.plans.staging import STAGED_LISTINGS
 from rentloom.sources.store import LAYERS, Table, TableStore
 
 log = logging.getLogger(__name__)
@@ -74,14 +74,14 @@ def _run_stages(pages: DataFrame, crawls: DataFrame, store: TableStore, run_id:
     yield "raw"
 
     if store.run_of(STAGED_LISTINGS) != run_id:
-        store.replace(STAGED_LISTINGS, stage_listings(store.read(load.RAW_LISTINGS)), run_id)
+        layers.build_staging(store, run_id)
     yield "staging"
 
     if warehouse.star_run(store) != run_id:
-        staged = store.read(STAGED_LISTINGS)
-        drafts = warehouse.draft_dimensions(staged, store)
+        build = warehouse.StarBuild(store.read(STAGED_LISTINGS), store)
+        drafts = build.draft_dimensions()
         yield "dimensions"
-        drafts.append(warehouse.draft_fact(staged, drafts, store))
+        drafts.append(build.draft_fact(drafts))
         yield "fact"
         warehouse.publish_star(drafts, store, run_id)
     yield "warehouse"

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentloom.functions.dates import date_key
+from rentloom.functions.dates import date_key, day_number
+from rentloom.functions.rules import passes
 from rentloom.operators.concurrency import run_together
-from rentloom.operators.constraints import enforce, incomplete_rows, orphan_keys, repeated_keys
+from rentloom.operators.constraints import Keys, enforce
 from rentloom.operators.joins import union_all
 from rentloom.operators.numbering import number_rows
+from rentloom.operators.scratch import materialize
 from rentloom.plans import dimensions
-from rentloom.plans.facts import FACT_MEASURES, fact_rows, with_dimension_key
+from rentloom.plans.facts import FACT_MEASURES, FACT_REJECTIONS, fact_rows, with_dimension_key
 from rentloom.sources.store import Draft, Table, TableStore
 
+FACTS_PER_BUCKET = 2_000_000
+
 Star = Mapping[Table, DataFrame]
 
 
@@ -31,33 +38,35 @@ class Dimension:
     required: tuple[str, ...]
     entries: Callable[[DataFrame], DataFrame]
     key_formula: Callable[..., Column] | None = None
+    # Whether its entries are categories or dates, whose number does not grow with that of the listings.
+    is_small: bool = False
+
+    @property
+    def keys(self) -> Keys:
+        """The dimension's constraints."""
+        return Keys(self.table.name, self.key, (self.natural_key,), self.required)
 
     def with_keys(self, entries: DataFrame, after: int = 0) -> DataFrame:
         """Put the key in front: by formula if there is one, else counting on from ``after`` in natural order."""
         if self.key_formula:
             return entries.select(self.key_formula(*self.natural_key).alias(self.key), "*")
+        if self.is_small:
+            position = F.row_number().over(Window.orderBy(*self.natural_key)).cast("bigint")
+            return entries.select((after + position).alias(self.key), "*")
         return number_rows(entries, self.key, self.natural_key, after)
 
     def build(self, staged: DataFrame) -> DataFrame:
         """The whole dimension. The same staged rows always give the same keys."""
         return self.with_keys(self.entries(staged))
 
-    def checks(self, rows: DataFrame) -> dict[str, DataFrame]:
-        """The dimension's constraints, each with the rows that break it."""
-        name = self.table.name
-        return {
-            f"{name}: repeated {self.key}": repeated_keys(rows, [self.key]),
-            f"{name}: repeated {', '.join(self.natural_key)}": repeated_keys(rows, self.natural_key),
-            f"{name}: missing required value": incomplete_rows(rows, [self.key, *self.required]),
-        }
-
 
+# The stored table also has each row's ``loaded_at``, by which later merges and withdrawals judge it.
 LISTING = Dimension(
     table=Table("warehouse", "dim_listing"),
     key="listing_key",
     natural_key=("listing_id",),
     required=("listing_id",),
-    entries=dimensions.distinct_listings,
+    entries=dimensions.latest_listing_rows,
 )
 LOCATION = Dimension(
     table=Table("warehouse", "dim_location"),
@@ -72,6 +81,7 @@ PROPERTY = Dimension(
     natural_key=dimensions.PROPERTY_KEY,
     required=(*dimensions.PROPERTY_KEY, "is_auxiliary_listing"),
     entries=dimensions.distinct_properties,
+    is_small=True,
 )
 DATE = Dimension(
     table=Table("warehouse", "dim_date"),
@@ -80,12 +90,14 @@ DATE = Dimension(
     required=("full_date", "year", "month", "day", "quarter", "month_name", "day_of_week"),
     entries=dimensions.described_load_dates,
     key_formula=date_key,
+    is_small=True,
 )
 DIMENSIONS = (LISTING, LOCATION, PROPERTY, DATE)
 DIMENSION_KEYS = tuple(dimension.key for dimension in DIMENSIONS)
 
 FACT = Table("warehouse", "fact_rental_listing_snapshot", partition_by="date_key")
 FACT_KEY = "snapshot_key"
+FACT_KEYS = Keys(FACT.name, FACT_KEY, parents=tuple(dimension.keys for dimension in DIMENSIONS))
 STAR_TABLES = (*(dimension.table for dimension in DIMENSIONS), FACT)
 
 
@@ -93,43 +105,73 @@ class IncompleteWarehouse(RuntimeError):
     """The five warehouse tables do not all come from one build."""
 
 
-def keyed_facts(staged: DataFrame, star: Star) -> DataFrame:
-    """The fact rows with the keys of their four dimension entries. A row that lacks one is left out."""
-    rows = fact_rows(staged)
-    # The small dimensions go first and the widest natural key next, which keeps later shuffles narrow.
-    for dimension in (DATE, PROPERTY, LOCATION, LISTING):
-        rows = with_dimension_key(rows, star[dimension.table], dimension.natural_key, dimension.key)
-    resolved = " AND ".join(f"{key} IS NOT NULL" for key in DIMENSION_KEYS)
-    return rows.where(resolved).select(*DIMENSION_KEYS, *FACT_MEASURES)
-
-
-def draft_dimension(dimension: Dimension, staged: DataFrame, store: TableStore) -> Draft:
-    """Write one dimension without publishing it."""
-    return store.write_draft(dimension.table, dimension.build(staged))
+class StarBuild:
+    """Writes the five tables for some staged rows, without publishing them."""
 
+    def __init__(self, staged: DataFrame, store: TableStore, facts_per_bucket: int = FACTS_PER_BUCKET) -> None:
+        self._staged, self._store, self._facts_per_bucket = staged, store, facts_per_bucket
 
-def draft_dimensions(staged: DataFrame, store: TableStore, which: Iterable[Dimension] = DIMENSIONS) -> list[Draft]:
-    """Write dimensions side by side, without publishing them."""
-    return run_together(store.spark, [partial(draft_dimension, dimension, staged, store) for dimension in which])
+    def draft_dimensions(self) -> list[Draft]:
+        """Write the four dimensions side by side."""
 
+        def draft(rows: DataFrame, which: Iterable[Dimension]) -> list[Draft]:
+            writes = [lambda each=each: self._store.write_draft(each.table, each.build(rows)) for each in which]
+            return run_together(self._store.spark, writes)
 
-def draft_fact(staged: DataFrame, dimension_drafts: Iterable[Draft], store: TableStore) -> Draft:
-    """Write the fact against drafted dimensions, without publishing it."""
-    return store.write_draft(FACT, number_rows(keyed_facts(staged, _contents(dimension_drafts)), FACT_KEY))
+        large, small = run_together(
+            self._store.spark,
+            [lambda: draft(self._staged, (LISTING, LOCATION)), lambda: draft(self._census, (PROPERTY, DATE))],
+        )
+        return [*large, *small]
+
+    def draft_fact(self, dimension_drafts: Iterable[Draft]) -> Draft:
+        """Write the fact, once, with keys that count its rows from 1 without gaps.
+
+        Each date's rows are dealt into buckets of bounded size, and a key is the number of rows in all earlier
+        buckets plus a position in its own. The shuffle that forms the buckets also lays out the files. A row's
+        bucket follows from its values and from the file it was read from, so a retried task finds the same one,
+        and equal rows from many files spread out.
+        """
+        per_date = self._census.where("facts > 0").groupBy(day_number("loaded_at")).sum("facts").collect()
+        bucket_counts = {day: math.ceil(count / self._facts_per_bucket) for day, count in per_date}
+        origin = F.xxhash64("listing_id", "loaded_at", F.input_file_name())
+        rows = fact_rows(self._staged).withColumn("bucket", F.pmod(origin, _by_date(bucket_counts, "int")).cast("int"))
+
+        sizes = {(day, 0): count for day, count in per_date if bucket_counts[day] == 1}
+        if len(sizes) < len(per_date):
+            per_bucket = rows.groupBy(day_number("loaded_at"), "bucket").count().collect()
+            sizes = {(day, bucket): count for day, bucket, count in per_bucket}
+        starts = {day: [0] * count for day, count in bucket_counts.items()}
+        for (day, bucket), start in zip(sorted(sizes), accumulate(map(sizes.get, sorted(sizes)), initial=0)):
+            starts[day][bucket] = start
+
+        position = F.row_number().over(Window.partitionBy(DATE.key, "bucket").orderBy(LISTING.key, "loaded_at"))
+        key = _by_date(starts, "array<bigint>")[F.col("bucket")] + position
+        facts = keyed_facts(rows, _contents(dimension_drafts), "bucket")
+        numbered = facts.select(key.alias(FACT_KEY), *DIMENSION_KEYS, *FACT_MEASURES)
+        return self._store.write_draft(FACT, numbered, clustered=True)
+
+    @cached_property
+    def _census(self) -> DataFrame:
+        """The number of facts per property type and load date. The two small dimensions come from it as well."""
+        is_fact = passes(FACT_REJECTIONS).alias("is_fact")
+        counted = self._staged.select("property_type", F.to_date("loaded_at").alias("loaded_at"), is_fact)
+        census = counted.groupBy("property_type", "loaded_at").agg(F.count_if("is_fact").alias("facts"))
+        return materialize(census, "census").coalesce(1)
+
+
+def keyed_facts(rows: DataFrame, star: Star, *other_columns: str) -> DataFrame:
+    """``fact_rows`` with the keys of their four dimension entries. A row that lacks one is left out."""
+    # The small dimensions go first and the widest natural key next, which keeps later shuffles narrow.
+    for dimension in (DATE, PROPERTY, LOCATION, LISTING):
+        rows = with_dimension_key(rows, star[dimension.table], dimension.natural_key, dimension.key)
+    resolved = " AND ".join(f"{key} IS NOT NULL" for key in DIMENSION_KEYS)
+    return rows.where(resolved).select(*DIMENSION_KEYS, *FACT_MEASURES, *other_columns)
 
 
 def check_star(star: Star) -> None:
-    """Raise ``ConstraintViolation`` unless every unique, required and foreign key of the star holds."""
-    facts = star[FACT]
-    checks = {
-        f"{FACT.name}: repeated {FACT_KEY}": repeated_keys(facts, [FACT_KEY]),
-        f"{FACT.name}: missing required value": incomplete_rows(facts, [FACT_KEY, *DIMENSION_KEYS]),
-    }
-    for dimension in DIMENSIONS:
-        entries = star[dimension.table]
-        checks |= dimension.checks(entries)
-        checks[f"{FACT.name}: unknown {dimension.key}"] = orphan_keys(facts, entries, [dimension.key])
-    enforce(checks)
+    """Raise ``ConstraintViolation`` unless every unique, required and foreign key holds. It scans each table once."""
+    enforce({**{dimension.keys: star[dimension.table] for dimension in DIMENSIONS}, FACT_KEYS: star[FACT]})
 
 
 def publish_star(drafts: list[Draft], store: TableStore, run_id: str | None = None) -> None:
@@ -140,17 +182,19 @@ def publish_star(drafts: list[Draft], store: TableStore, run_id: str | None = No
 
 def rebuild_star(staged: DataFrame, store: TableStore) -> Star:
     """Build, check and publish all five tables, and return them as stored."""
-    drafts = draft_dimensions(staged, store)
-    publish_star([*drafts, draft_fact(staged, drafts, store)], store)
-    return read_star(store)
+    build = StarBuild(staged, store)
+    drafts = build.draft_dimensions()
+    drafts.append(build.draft_fact(drafts))
+    publish_star(drafts, store)
+    return without_load_times(_contents(drafts))
 
 
 def rebuild_dimension(dimension: Dimension, staged: DataFrame, store: TableStore) -> DataFrame:
     """Build, check and publish one dimension. Its keys may change, so the fact must be rebuilt before use."""
-    draft = draft_dimension(dimension, staged, store)
-    enforce(dimension.checks(draft.rows))
+    draft = store.write_draft(dimension.table, dimension.build(staged))
+    enforce({dimension.keys: draft.rows})
     store.publish(draft)
-    return store.read(dimension.table)
+    return draft.rows.drop("loaded_at")
 
 
 def star_run(store: TableStore) -> str | None:
@@ -163,9 +207,12 @@ def read_star(store: TableStore) -> Star:
     """The published star. A catalog switches tables one at a time, so a mix of builds is refused here."""
     if star_run(store) is None:
         raise IncompleteWarehouse("The warehouse tables are not from one build; rebuild the warehouse.")
-    # An incrementally kept dimension also has load times, which only its merge needs.
-    entries = {dimension.table: store.read(dimension.table).drop("loaded_at") for dimension in DIMENSIONS}
-    return {**entries, FACT: store.read(FACT).select(FACT_KEY, *DIMENSION_KEYS, *FACT_MEASURES)}
+    return without_load_times({table: store.read(table) for table in STAR_TABLES})
+
+
+def without_load_times(star: Star) -> Star:
+    """The stored tables as queries see them, in which only the fact has a ``loaded_at``."""
+    return {**star, LISTING.table: star[LISTING.table].drop("loaded_at")}
 
 
 def key_profile(star: Star) -> DataFrame:
@@ -200,3 +247,10 @@ def key_profile(star: Star) -> DataFrame:
 
 def _contents(drafts: Iterable[Draft]) -> Star:
     return {draft.table: draft.rows for draft in drafts}
+
+
+def _by_date(values: Mapping[int, object], data_type: str) -> Column:
+    """The value for a row's load date, out of a constant with one for each day from the first to the last."""
+    first, last = min(values, default=0), max(values, default=0)
+    constant = F.lit(json.dumps([values.get(day) for day in range(first, last + 1)]))
+    return F.get(F.from_json(constant, f"array<{data_type}>"), day_number("loaded_at") - first)

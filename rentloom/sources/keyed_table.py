@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.operators.joins import lookup
-from rentloom.operators.scratch import materialize
+from rentloom.operators.scratch import cached
 from rentloom.sources.store import Table, TableStore
 
 DELETED = "is_deleted"
@@ -55,7 +55,8 @@ class KeyedTable:
         elif len(merged) < self.max_batches:
             self.store.put_partition(self._changes, batch_id, rows)
         else:
-            self.store.put_partition(self._changes, batch_id, self._with_untouched_rows(materialize(rows, "batch")))
+            with cached(rows):
+                self.store.put_partition(self._changes, batch_id, self._with_untouched_rows(rows))
             self.store.forget_partitions(self._changes, merged)
         if not self.exists():
             self._create_view(rows)

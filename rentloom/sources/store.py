@@ -1,14 +1,17 @@
-"""Catalog tables in layered namespaces, replaced by write, audit, publish.
+"""Catalog tables in layered namespaces, changed by write, audit, publish.
 
-New contents always go to a new folder, and publishing points the catalog's external table at it.
-So a failed write or check leaves the published table as it was, a table can be rebuilt from itself,
-and readers of the old version can finish. No stored file is ever removed; ``unused_folders`` tells
-whoever looks after the storage what may go.
+New contents always go to a new folder, which is registered in full as an external table, a segment. The name
+that readers use is a view of one segment and of any changes to it, and publishing redefines that view in a
+single catalog step. So readers see the old rows or the new ones, a failed write or check changes nothing, and
+a table can be rebuilt from itself. No stored file is ever removed; ``unused_folders`` tells whoever looks
+after the storage what may go.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,6 +22,8 @@ from rentloom.folders import absolute_uri, make_folder, subfolders
 from rentloom.operators.scratch import scratch_path, unique_suffix
 
 LAYERS = ("raw", "staging", "warehouse", "mart")
+MAX_CHANGES = 16
+
 _RUN_PROPERTY = "rentloom.run_id"
 
 
@@ -33,7 +38,7 @@ class Table:
 
 @dataclass(frozen=True)
 class Draft:
-    """New contents of a table that are written but not yet visible under its name."""
+    """New contents of a table, or changes to it, that are written but not yet visible under its name."""
 
     spark: SparkSession
     table: Table
@@ -78,49 +83,65 @@ class TableStore:
         return self.spark.catalog.tableExists(self.name_of(table))
 
     def read(self, table: Table) -> DataFrame:
-        """The published rows. A partition column comes last."""
+        """The published rows. A table that has not been published is an error."""
         return self.spark.table(self.name_of(table))
 
     def run_of(self, table: Table) -> str | None:
-        """The id of the run that published the table, if any."""
-        if not self.exists(table):
-            return None
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name_of(table)}").collect()).get(_RUN_PROPERTY)
+        """The id of the run that last replaced the table, if any."""
+        segments = self._segments(table)
+        return self._describe(segments[0])["table_properties"][_RUN_PROPERTY] if segments else None
 
-    def write_draft(self, table: Table, rows: DataFrame) -> Draft:
-        """Write new contents for a table, so that they can be checked before anyone sees them."""
+    def write_draft(self, table: Table, rows: DataFrame, clustered: bool = False) -> Draft:
+        """Write rows for a table, so that they can be checked before anyone sees them.
+
+        ``clustered`` says that each task holds only a few partition values already, and a fair share of the rows.
+        """
         path = self._new_folder(table)
-        if table.partition_by:
+        if table.partition_by and not clustered:
             # Rebalancing gives few files per partition and still spreads a large one over many tasks.
-            rows.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by).parquet(path)
-        else:
-            rows.write.parquet(path)
+            rows = rows.hint("rebalance", table.partition_by)
+        rows.write.parquet(path, partitionBy=table.partition_by)
         return Draft(self.spark, table, path, rows.schema.toNullable())
 
     def publish(self, *drafts: Draft, run_id: str | None = None) -> None:
-        """Make drafts visible, by catalog changes alone. Each gets the run's id once it is fully in place."""
-        run = f"({_quoted(_RUN_PROPERTY)} = {_quoted(run_id or unique_suffix())})"
-        for draft in drafts:
-            self._point_at(draft)
-            self.spark.sql(f"ALTER TABLE {self.name_of(draft.table)} SET TBLPROPERTIES {run}")
-
-    def publish_partitions(self, draft: Draft) -> None:
-        """Make a draft's partitions replace those of the published table, and touch no others."""
-        table = draft.table
+        """Make each draft the whole of its table, in the given order and by catalog changes alone."""
+        run_id = run_id or unique_suffix()
+        prepared = [(draft, self._segments(draft.table), self._register(draft, run_id)) for draft in drafts]
+        for draft, old, segment in prepared:
+            self._define(draft.table, f"SELECT {', '.join(draft.schema.names)} FROM {segment}", replace=bool(old))
+        self._unregister([segment for _, old, _ in prepared for segment in old])
+
+    def publish_changes(self, draft: Draft, key: Sequence[str] = (), max_changes: int = MAX_CHANGES) -> None:
+        """Add a draft's rows to its table, all at once and without rewriting it. The first draft creates it.
+
+        With a ``key``, which is never null and always the same for a table, they replace the earlier rows of
+        their keys. Once ``max_changes`` drafts have gathered, they are rewritten as one, which keeps reading cheap.
+        """
+        table, names = draft.table, draft.schema.names
         if not self.exists(table):
             self.publish(draft)
             return
-        values = [str(value) for (value,) in draft.rows.select(table.partition_by).distinct().collect()]
-        self._point_partitions(table, {value: f"{draft.path}/{table.partition_by}={value}" for value in values})
+        base, *changes = [*self._segments(table), self._register(draft, unique_suffix())]
+        outdated = changes if len(changes) > max_changes else []
+        if outdated:
+            merged = self.write_draft(table, self.spark.sql(_latest_rows(changes, names, key)))
+            changes = [self._register(merged, unique_suffix())]
+        kept = f"SELECT {', '.join(names)} FROM {base}"
+        if key:
+            kept += f" ANTI JOIN ({_latest_rows(changes, key, key=())}) USING ({', '.join(key)})"
+        self._define(table, f"{kept} UNION ALL {_latest_rows(changes, names, key)}", replace=True)
+        self._unregister(outdated)
 
     def replace(self, table: Table, rows: DataFrame, run_id: str | None = None) -> DataFrame:
         """Replace a table's contents and return them as stored."""
-        self.publish(self.write_draft(table, rows), run_id=run_id)
-        return self.read(table).selectExpr(*rows.columns)
+        draft = self.write_draft(table, rows)
+        self.publish(draft, run_id=run_id)
+        return draft.rows
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions that occur in the rows."""
-        self.publish_partitions(self.write_draft(table, rows))
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to a table, all at once, matching columns by name. The first rows create it."""
+        matched = rows.to(self.read(table).schema) if self.exists(table) else rows
+        self.publish_changes(self.write_draft(table, matched))
 
     def put_partition(self, table: Table, number: int, rows: DataFrame) -> None:
         """Store rows as one numbered partition, new or not. They appear all at once, in one catalog step.
@@ -130,37 +151,30 @@ class TableStore:
         path = self._new_folder(table)
         rows.write.parquet(path)
         if not self.exists(table):
-            schema = StructType([*rows.schema, StructField(table.partition_by, LongType())])
-            self._create(table, schema, make_folder(self.spark, self._new_folder(table)))
-        self._point_partitions(table, {str(number): path})
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table, matching columns by name. The first rows create it."""
-        if self.exists(table):
-            rows.write.saveAsTable(self.name_of(table), "parquet", "append", table.partition_by)
+            schema = StructType([*rows.schema, StructField(table.partition_by, LongType())]).toNullable()
+            self.publish(Draft(self.spark, table, make_folder(self.spark, self._new_folder(table)), schema))
+        (segment,), partition = self._segments(table), _partition(table, str(number))
+        if self.spark.sql(f"SHOW PARTITIONS {segment} {partition}").collect():
+            self.spark.sql(f"ALTER TABLE {segment} {partition} SET LOCATION {_quoted(path)}")
         else:
-            self.replace(table, rows)
+            self.spark.sql(f"ALTER TABLE {segment} ADD {partition} LOCATION {_quoted(path)}")
+        self.spark.catalog.refreshTable(segment)
 
     def partitions(self, table: Table) -> list[str]:
-        """The table's partition values as text; none if it does not exist."""
-        if not self.exists(table):
-            return []
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name_of(table)}").collect()
-        return [row.partition.partition("=")[2] for row in listed]
+        """The numbers of the partitions that were put into a table, as text; none if it does not exist."""
+        listed = (self.spark.sql(f"SHOW PARTITIONS {segment}").collect() for segment in self._segments(table))
+        return [row.partition.partition("=")[2] for rows in listed for row in rows]
 
     def forget_partitions(self, table: Table, values: Sequence[str]) -> None:
-        """Take partitions out of the catalog. Their files stay, because the table is external."""
+        """Take partitions out of the catalog. Their files stay."""
         if values:
-            self._require_external(table)
-            partitions = ", ".join(_partition(table, value) for value in values)
-            self.spark.sql(f"ALTER TABLE {self.name_of(table)} DROP {partitions}")
+            (segment,) = self._segments(table)
+            self.spark.sql(f"ALTER TABLE {segment} DROP {', '.join(_partition(table, value) for value in values)}")
 
     def unused_folders(self, table: Table) -> list[str]:
         """The table's old versions and abandoned drafts. While a job is running, its draft is listed too."""
-        self.spark.catalog.refreshTable(self.name_of(table))
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name_of(table)}").where("col_name = 'Location'")
-        paths = [details.first().data_type, *self.read(table).inputFiles()]
-        in_use = {part for path in paths for part in path.split("/")}
+        locations = [self._describe(segment)["location"] for segment in self._segments(table)]
+        in_use = {part for path in [*locations, *self.read(table).inputFiles()] for part in path.split("/")}
         folder = self.folder_of(table)
         versions = [name for name in subfolders(self.spark, folder) if not name.startswith("_")]
         return [f"{folder}/{version}" for version in versions if version not in in_use]
@@ -168,41 +182,49 @@ class TableStore:
     def _new_folder(self, table: Table) -> str:
         return f"{self.folder_of(table)}/{unique_suffix()}"
 
-    def _create(self, table: Table, schema: StructType, path: str) -> None:
+    def _describe(self, name: str) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
+
+    def _segments(self, table: Table) -> list[str]:
+        """The external tables behind a published name, oldest first."""
+        if not self.exists(table):
+            return []
+        name = self.name_of(table)
+        segments = re.findall(rf"{re.escape(name)}__\w+", self._describe(name).get("view_text", ""))
+        if not segments:
+            raise ValueError(f"{name} was not published by a store; changing it could delete its files.")
+        return list(dict.fromkeys(segments))
+
+    def _register(self, draft: Draft, run_id: str) -> str:
+        table, segment = draft.table, f"{self.name_of(draft.table)}__{unique_suffix()}"
         self.create_layers(table.layer)
-        name, columns = self.name_of(table), schema.toNullable().toDDL()
         layout = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {_quoted(path)}")
-
-    def _point_partitions(self, table: Table, paths: Mapping[str, str]) -> None:
-        """Make each partition value, new or not, stand for the files at the given path."""
-        name, known = self.name_of(table), set(self.partitions(table))
-        added = []
-        for value, path in paths.items():
-            if value in known:
-                self.spark.sql(f"ALTER TABLE {name} {_partition(table, value)} SET LOCATION {_quoted(path)}")
-            else:
-                added.append(f"{_partition(table, value)} LOCATION {_quoted(path)}")
-        if added:
-            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
-        self.spark.catalog.refreshTable(name)
-
-    def _point_at(self, draft: Draft) -> None:
-        table, name = draft.table, self.name_of(draft.table)
-        if self.exists(table):
-            self._require_external(table)
-            if not table.partition_by and self.read(table).schema == draft.schema:
-                self.spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES IF EXISTS ({_quoted(_RUN_PROPERTY)})")
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(draft.path)}")
-                return
-            self.spark.sql(f"DROP TABLE {name}")
-        self._create(table, draft.schema, draft.path)
+        self.spark.sql(
+            f"""CREATE TABLE {segment} ({draft.schema.toDDL()}) USING parquet {layout}
+                LOCATION {_quoted(draft.path)} TBLPROPERTIES ({_quoted(_RUN_PROPERTY)} = {_quoted(run_id)})"""
+        )
         if table.partition_by:
-            self.spark.catalog.recoverPartitions(name)
-
-    def _require_external(self, table: Table) -> None:
-        if self.spark.catalog.getTable(self.name_of(table)).tableType != "EXTERNAL":
-            raise ValueError(f"{self.name_of(table)} is not an external table; changing it could delete its files.")
+            self.spark.sql(f"ALTER TABLE {segment} RECOVER PARTITIONS")
+        return segment
+
+    def _define(self, table: Table, query: str, replace: bool) -> None:
+        # CREATE OR REPLACE would drop the view first.
+        self.spark.sql(f"{'ALTER' if replace else 'CREATE'} VIEW {self.name_of(table)} AS {query}")
+
+    def _unregister(self, segments: Sequence[str]) -> None:
+        """Segments are external tables, so their files stay."""
+        for segment in segments:
+            self.spark.sql(f"DROP TABLE {segment}")
+
+
+def _latest_rows(segments: Sequence[str], names: Sequence[str], key: Sequence[str]) -> str:
+    """A query for all rows of the segments or, with a key, for those of the last segment that has each key."""
+    columns = ", ".join(names)
+    if not key:
+        return " UNION ALL ".join(f"SELECT {columns} FROM {segment}" for segment in segments)
+    numbered = " UNION ALL ".join(f"SELECT {columns}, {n} AS _change FROM {name}" for n, name in enumerate(segments))
+    ranked = f"SELECT *, rank() OVER (PARTITION BY {', '.join(key)} ORDER BY _change DESC) AS _age FROM ({numbered})"
+    return f"SELECT {columns} FROM ({ranked}) WHERE _age = 1"
 
 
 def _partition(table: Table, value: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rentloom.functions import properties, text
 from rentloom.functions.rules import first_reason
 from rentloom.plans import dimensions, marts, warehouse
-from rentloom.plans.facts import INVALID_RANGES, MISSING_DIMENSIONS, fact_rows, with_dimension_key
+from rentloom.plans.facts import INVALID_RANGES, fact_rows, with_dimension_key
 from rentloom.plans.jobs import rent_summary_preview
 from rentloom.plans.staging import read_staged
 from rentloom.traces.tally import tally
@@ -82,8 +82,13 @@ def filter_valid_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_resolved_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tally each load's staged rows by the dimension in which they can have no entry, if any."""
-    return tally(read_staged(spark, data_dir), "loaded_at", reason=first_reason(MISSING_DIMENSIONS))
+    """Tally each load's staged rows by the dimension in which they find no entry, if any."""
+    staged = read_staged(spark, data_dir)
+    rows = staged.withColumn("full_date", F.to_date("loaded_at"))
+    for dimension in (warehouse.LOCATION, warehouse.DATE):
+        rows = with_dimension_key(rows, dimension.build(staged), dimension.natural_key, dimension.key)
+    unresolved = {"no_location": "location_key IS NULL", "no_load_date": "date_key IS NULL"}
+    return tally(rows, "loaded_at", reason=first_reason(unresolved))
 
 
 def lookup_listing_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,16 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from rentloom.plans import history, incremental, marts, warehouse
+from rentloom.folders import subfolders
+from rentloom.operators.constraints import ConstraintViolation
+from rentloom.plans import history, incremental, jobs, layers, marts, warehouse
+from rentloom.plans.staging import read_staged
 from rentloom.session import session_settings
+from rentloom.sources.inputs import read_input
 from tests.builders import listing, staged
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, assert_same_table, defined, rows_of
 
 
 def day(number: int, hour: int = 6) -> datetime:
@@ -25,7 +30,7 @@ def test_a_listing_keeps_its_key_and_only_later_loads_overwrite_it(spark, store)
         listing("n", name="n1", loaded_at=day(1)),
     ]
     for batch in (first, second, late, second):
-        merged = incremental.merge_listings(staged(spark, batch), store)
+        merged = incremental.merge_dimension(warehouse.LISTING, staged(spark, batch), store)
     assert_same_rows(
         merged.select("listing_key", "listing_name", "verified"), [(1, "m2", None), (2, "n1", None), (3, "a1", None)]
     )
@@ -34,7 +39,7 @@ def test_a_listing_keeps_its_key_and_only_later_loads_overwrite_it(spark, store)
 def test_a_location_with_nulls_is_inserted_once(spark, store):
     partial = listing("a", street=None, longitude=None)
     for batch in ([partial], [partial, listing("b"), listing("c", street="1 KING ST")]):
-        merged = incremental.add_entries(warehouse.LOCATION, staged(spark, batch), store)
+        merged = incremental.merge_dimension(warehouse.LOCATION, staged(spark, batch), store)
     assert_same_rows(merged.select("location_key", "street"), [(1, None), (2, "1 KING ST"), (3, "1 King St")])
 
 
@@ -54,34 +59,68 @@ def test_merged_loads_extend_the_star_and_keep_its_facts(spark, store):
 
 
 def test_a_batch_rewrites_only_its_own_dates_and_counts_once(spark, store):
-    def files_of_first_day():
-        rows = store.read(incremental.SUMMARY_BY_DATE).where("day(full_date) = 1")
-        return rows.select("_metadata.file_path", "_metadata.file_modification_time").collect()
-
     incremental.merge_summary(
         staged(spark, [listing("a", loaded_at=day(1)), listing("a", size=None, loaded_at=day(2))]), 1, store
     )
-    before = files_of_first_day()
+    before = set(store.read(marts.SUMMARY).inputFiles())
     reload = listing("a", rent=4000, size=800, loaded_at=day(2, 18))
     second = staged(spark, [reload, reload, listing("a", loaded_at=day(3))])
     for _ in range(2):
         touched = incremental.merge_summary(second, 2, store)
 
     assert_same_rows(touched, [(date(2025, 1, 2),), (date(2025, 1, 3),)])
-    summary = store.read(incremental.SUMMARY_BY_DATE).selectExpr(
+    summary = store.read(marts.SUMMARY).selectExpr(
         "day(full_date)", "listing_count", "avg_rent", "avg_size"
     )
     assert_same_rows(summary, [(1, 1, 1000.0, 500.0), (2, 3, 3000.0, 800.0), (3, 1, 1000.0, 500.0)])
-    assert files_of_first_day() == before
+    after = set(store.read(marts.SUMMARY).inputFiles())
+    assert before < after and spark.read.parquet(*after - before).where("day(full_date) = 1").isEmpty()
+
+
+def test_a_batch_extends_a_summary_that_was_rebuilt_in_full(spark, store):
+    warehouse.rebuild_star(staged(spark, [listing("a", loaded_at=day(1)), listing("a", loaded_at=day(2))]), store)
+    layers.build_marts(store)
+    incremental.merge_summary(staged(spark, [listing("b", rent=3000, loaded_at=day(2, 18))]), 1, store)
+    summary = store.read(marts.SUMMARY).selectExpr("day(full_date)", "listing_count", "avg_rent")
+    assert_same_rows(summary, [(1, 1, 1000.0), (2, 2, 2000.0)])
+
+
+def test_later_loads_extend_a_rebuilt_warehouse(spark, store, tiny_dir, tmp_path, monkeypatch):
+    def published_files():
+        return {table: set(store.read(table).inputFiles()) for table in warehouse.STAR_TABLES}
+
+    is_later = F.expr("(loaded_at >= TIMESTAMP_NTZ '2024-10-01') IS TRUE")
+    read_input(spark, tiny_dir, "raw_listings").where(~is_later).write.parquet(f"{tmp_path}/raw_listings.parquet")
+    jobs.rebuild_warehouse(spark, str(tmp_path), store)
+    first, first_files = warehouse.read_star(store), published_files()
+    first_facts = set(rows_of(first[warehouse.FACT]))
+    later = read_staged(spark, tiny_dir).where(is_later)
+
+    with monkeypatch.context() as patch, pytest.raises(ConstraintViolation, match="repeated listing_key"):
+        patch.setattr(incremental, "highest_key", lambda rows, key: 0)
+        incremental.merge_star(later, store)
+    assert published_files() == first_files
+
+    incremental.merge_star(later, store)
+    star = warehouse.read_star(store)
+    assert first_facts < set(rows_of(star[warehouse.FACT]))
+    for dimension in warehouse.DIMENSIONS:
+        keys = [dimension.key, *dimension.natural_key]
+        old, new = (set(rows_of(tables[dimension.table].select(*keys))) for tables in (first, star))
+        assert old <= new and len(new) == defined(dimension.table.name, tiny_dir).num_rows
+    assert_same_table(marts.enrich_facts(star).drop("snapshot_key"), defined("enriched_facts", tiny_dir))
+
+    folders = [subfolders(spark, store.folder_of(table)) for table in warehouse.STAR_TABLES]
+    incremental.merge_star(later, store)
+    assert folders == [subfolders(spark, store.folder_of(table)) for table in warehouse.STAR_TABLES]
 
 
-@pytest.mark.parametrize("has_hot_listing", [True, False])
-def test_returning_to_earlier_values_starts_a_new_version(spark, has_hot_listing):
+def test_returning_to_earlier_values_starts_a_new_version(spark):
     rents = {1: 1000, 2: 1000, 3: (1, 900), 4: (None, 900), 20: 1000, 21: 1000, 22: 1000}
     loads = [listing("a", rent=rent, loaded_at=day(number)) for number, rent in rents.items()]
     rows = [*loads, loads[0], listing("a", rent=5, loaded_at=None), listing("b", loaded_at=day(2))]
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        versions = history.listing_versions(staged(spark, rows), has_hot_listing)
+        versions = history.listing_versions(staged(spark, rows))
     expected = [
         ("a", 1, day(1), day(3), False, 2),
         ("a", 2, day(3), day(20), False, 2),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rentloom.operators import scratch
 from rentloom.operators.claims import blocked_batches
 from rentloom.operators.components import with_component
-from rentloom.operators.constraints import ConstraintViolation, enforce, incomplete_rows, orphan_keys, repeated_keys
+from rentloom.operators.constraints import ConstraintViolation, Keys, enforce
 from rentloom.operators.joins import lookup
 from rentloom.operators.numbering import number_rows
 from rentloom.operators.ordered import with_previous, with_running_sums
@@ -105,16 +105,17 @@ def test_lookup_matches_null_with_null(spark):
 
 def test_every_broken_constraint_is_named(spark):
     rows = rows_frame(spark, "key int, parent int", [(1, 1), (1, 2), (None, 3), (2, 3)])
-    parents = rows_frame(spark, "parent int", [(1,)])
-    checks = {
-        "repeated": repeated_keys(rows, ["key"]),
-        "incomplete": incomplete_rows(rows, ["key", "parent"]),
-        "orphans": orphan_keys(rows, parents, ["parent"]),
-        "sound": repeated_keys(parents, ["parent"]),
-    }
+    places = [(1, "a", None), (4, "a", None), (5, "a ", None), (6, None, "a")]
+    parents = rows_frame(spark, "parent int, street string, code string", places)
+    parent_keys = Keys("parents", "parent", unique=(("street", "code"),))
     with pytest.raises(ConstraintViolation) as failure:
-        enforce(checks)
-    assert failure.value.violations == {"repeated": 1, "incomplete": 1, "orphans": 2}
+        enforce({parent_keys: parents, Keys("rows", "key", parents=(parent_keys,)): rows})
+    assert failure.value.violations == {
+        "rows: repeated key": 1,
+        "rows: missing required value": 1,
+        "rows: unknown parent": 2,
+        "parents: repeated street, code": 1,
+    }
 
 
 @pytest.mark.parametrize("claims_per_task", [60, 100_000])

@@ -7,14 +7,17 @@ from datetime import date, datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 
+from rentloom.operators.constraints import Keys
+from rentloom.plans.ingest import ingest_pages
 from rentloom.sources.database import URL_VARIABLE, Database, embedded_database
 from rentloom.sources.handoff import read_handoff_files
 from rentloom.sources.inputs import read_delivered_input
 from rentloom.sources.keyed_table import KeyedTable
 from rentloom.sources.pages import parse_pages, read_page_files
-from rentloom.sources.store import LAYERS, Table
+from rentloom.sources.store import LAYERS, Table, TableStore
 from tests.builders import body, input_frame, node, page, rows_frame
 from tests.comparing import assert_same_rows, assert_same_table, rows_of
 
@@ -35,18 +38,28 @@ def test_only_one_whole_json_value_with_an_edge_array_is_a_good_page(spark):
         good[:-1],
         good + "x",
         good + good,
+        good + '],"closed":true} junk',
+        good + ',{"seal":""}] junk',
+        good + "]",
         f"{good},{good}",
         f"[{good}]",
         good.replace('"', "'"),
         good.replace("1000", "NaN"),
     ]
-    texts = [good, f"\n {good} \n", body([]), body([None]), *bad]
+    texts = [good, f"\n {good} \n", body([]), body([None]), good.replace('"edges": [', '"edges": [7, '), *bad]
     pages = input_frame(spark, "listing_pages", [page(1, number, text) for number, text in enumerate(texts)])
     assert_same_rows(
         parse_pages(pages).select("page_no", "is_bad"), [(number, text in bad) for number, text in enumerate(texts)]
     )
 
 
+def test_an_edge_that_is_no_object_has_no_node_and_spoils_no_other(spark):
+    # The stray edges are made up for the test.
+    text = body([node("a"), node("b")], total=5).replace('}, {"node"', '}, 7, "text", [1], {"node"')
+    parsed = parse_pages(input_frame(spark, "listing_pages", [page(1, 1, text)]))
+    assert rows_of(parsed.select("is_bad", "total_count", "edges.node.id")) == [(False, 5, ["a", None, None, None, "b"])]
+
+
 def test_page_files_are_numbered_by_their_paths(spark, tmp_path):
     texts = {(7, 1): body([node("a")]).replace(", ", ",\n"), (7, 12): "not json", (8, 1): ""}
     for (crawl_id, page_no), text in texts.items():
@@ -54,7 +67,15 @@ def test_page_files_are_numbered_by_their_paths(spark, tmp_path):
         (tmp_path / f"crawl-{crawl_id}" / f"page-{page_no:05}.json").write_text(text)
     (tmp_path / "crawl-7" / "notes.txt").write_text("not a page")
     pages = read_page_files(spark, str(tmp_path))
-    assert_same_rows(pages.drop("fetched_at"), [(*key, text) for key, text in texts.items() if text])
+    assert_same_rows(pages.drop("fetched_at"), [(*key, text) for key, text in texts.items()])
+
+
+def test_an_empty_page_file_voids_its_crawl(spark, store, tmp_path):
+    (tmp_path / "crawl-1").mkdir()
+    (tmp_path / "crawl-1" / "page-1.json").write_text(body([node("a"), node("b")]))
+    (tmp_path / "crawl-1" / "page-2.json").touch()
+    ingestion = ingest_pages(read_page_files(spark, str(tmp_path)), store)
+    assert (rows_of(ingestion.listings), rows_of(ingestion.bad_pages)) == ([], [(1, 2)])
 
 
 def test_missing_input_is_an_error(spark, tmp_path):
@@ -73,11 +94,19 @@ def test_hand_off_files_may_differ_in_types_order_and_columns(spark, tmp_path):
     pq.write_table(
         pa.table({"size": [None], "rent": [99.5], "id": ["b"]}), tmp_path / "run [2] 100%" / "second.parquet"
     )
-    pq.write_table(pa.table({"id": ["c"], "size": [700], "extra": [True]}), tmp_path / "third.parquet")
+    pq.write_table(pa.table({"id": ["c"], "size": [700], "extra": [True]}), tmp_path / "third.extract")
     found = read_handoff_files(spark, str(tmp_path), {"id": "string", "rent": "double", "size": "double"})
     assert_same_rows(found.drop("source_file"), [("a", 1500.0, None), ("b", 99.5, None), ("c", None, 700.0)])
 
 
+@pytest.mark.parametrize("content", ["", "not Parquet"])
+def test_a_file_that_cannot_be_read_is_named_and_not_skipped(spark, tmp_path, content):
+    pq.write_table(pa.table({"id": ["a"]}), tmp_path / "good.parquet")
+    (tmp_path / "stray.txt").write_text(content)
+    with pytest.raises(PySparkException, match="stray.txt is no hand-off file"):
+        read_handoff_files(spark, str(tmp_path), {"id": "string"}).collect()
+
+
 def test_layers_can_be_created_twice(spark, store):
     store.create_layers(*LAYERS)
     store.create_layers(*LAYERS)
@@ -94,10 +123,28 @@ def test_a_table_can_be_replaced_from_itself_and_survives_a_failed_write(spark,
     assert rows_of(spark.sql(f"SELECT day, amount FROM {store.name_of(table)}")) == [(2, 21)]
 
 
+@pytest.mark.parametrize("table", [PLAIN, BY_DAY])
+def test_a_stop_after_any_catalog_call_leaves_the_old_rows_or_the_new(spark, store, table, monkeypatch):
+    old, new = [(1, 10), (2, 20)], [(2, 21, "wider"), (3, 30, "rows")]
+    store.replace(table, rows_frame(spark, "day int, amount int", old), run_id="old")
+    draft = store.write_draft(table, rows_frame(spark, "day int, amount int, note string", new))
+    reader, seen = TableStore(spark.newSession(), store.root, store.prefix), []
+
+    def run_and_look(statement):
+        result = type(spark).sql(spark, statement)
+        seen.append((reader.run_of(table), sorted(rows_of(reader.read(table)))))
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    store.publish(draft, run_id="new")
+    switch = seen.index(("new", new))
+    assert switch > 1 and seen == [("old", old)] * switch + [("new", new)] * (len(seen) - switch)
+
+
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, store):
     store.create_layers(PLAIN.layer)
     spark.range(2).write.saveAsTable(store.name_of(PLAIN))
-    with pytest.raises(ValueError, match="not an external table"):
+    with pytest.raises(ValueError, match="not published by a store"):
         store.replace(PLAIN, spark.range(5))
     assert store.read(PLAIN).count() == 2
 
@@ -108,21 +155,20 @@ def test_append_matches_columns_by_name(spark, store):
     assert_same_rows(store.read(PLAIN), [(1, 2), (3, 4)])
 
 
-def test_replacing_partitions_leaves_the_others_as_they_are(spark, store):
+@pytest.mark.parametrize("table", [PLAIN, BY_DAY])
+def test_changes_replace_the_rows_of_their_keys_and_leave_the_others(spark, store, table):
     one, two, three = (date(2024, 1, day) for day in (1, 2, 3))
-    store.replace_partitions(BY_DAY, rows_frame(spark, "amount int, day date", [(1, one), (2, two), (3, two)]))
-    store.replace_partitions(BY_DAY, rows_frame(spark, "amount int, day date", [(4, two), (5, three)]))
-    assert_same_rows(store.read(BY_DAY), [(1, one), (4, two), (5, three)])
-
-
-def test_a_folder_is_unused_once_none_of_its_partitions_is_published(spark, store):
-    drafts = [
-        store.write_draft(BY_DAY, rows_frame(spark, "amount int, day int", [(0, day) for day in days]))
-        for days in ([1], [2], [2, 3], [3])
+    steps = [
+        ([(1, one), (2, two), (3, two)], [(1, one), (2, two), (3, two)]),
+        ([(4, two), (5, three)], [(1, one), (4, two), (5, three)]),
+        ([(6, three), (7, three)], [(1, one), (4, two), (6, three), (7, three)]),
+        ([(8, two)], [(1, one), (8, two), (6, three), (7, three)]),
     ]
-    for draft in drafts:
-        store.publish_partitions(draft)
-    assert store.unused_folders(BY_DAY) == [drafts[1].path]
+    drafts = [store.write_draft(table, rows_frame(spark, "amount int, day date", rows)) for rows, _ in steps]
+    for draft, (_, expected) in zip(drafts, steps):
+        store.publish_changes(draft, ["day"], max_changes=2)
+        assert_same_rows(store.read(table), expected)
+    assert store.unused_folders(table) == sorted(draft.path for draft in drafts[1:])
 
 
 def test_keyed_table_upserts_deletes_and_ignores_a_replayed_batch(spark, store):
@@ -162,6 +208,50 @@ def test_database_gets_every_row_once_and_unchanged(spark):
         assert_same_table(database.read(spark, "listings", rows.schema, "file"), rows)
 
 
+def test_a_stop_between_two_commits_leaves_whole_files_and_a_rerun_adds_the_rest(spark, monkeypatch):
+    rows = rows_frame(spark, "file bigint, id string", [(file, key) for file in (1, 2, 3) for key in "abc"])
+    transact, moves = Database._transact, []
+
+    def stop_at_second_move(database, session, *statements):
+        moves.extend(statement for statement in statements if statement.startswith("INSERT"))
+        if len(moves) == 2 and moves[-1] in statements:
+            raise ConnectionError("the database went away")
+        transact(database, session, *statements)
+
+    with embedded_database(spark) as embedded:
+        database = Database(embedded.url, rows_per_commit=4)
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(Database, "_transact", stop_at_second_move)
+            database.append(rows, "listings", "file", ["id"])
+        assert_same_table(database.read(spark, "listings", rows.schema, "file"), rows.where("file = 1"))
+        database.append(rows, "listings", "file", ["id"])
+        assert_same_table(database.read(spark, "listings", rows.schema, "file"), rows)
+
+
+@pytest.mark.parametrize(
+    "parents, children",
+    [([(1, "a"), (1, "b")], []), ([(1, "a"), (2, "a")], []), ([(1, None)], []), ([(1, "a")], [(7, 2)])],
+    ids=["primary key", "unique", "required", "foreign key"],
+)
+def test_the_database_refuses_broken_keys_and_keeps_its_tables(spark, parents, children):
+    parent_keys = Keys("parents", "parent", unique=(("name",),), required=("name",))
+    child_keys = Keys("children", "child", parents=(parent_keys,))
+
+    def tables(parent_rows, child_rows):
+        return {
+            parent_keys: rows_frame(spark, "parent bigint, name string", parent_rows),
+            child_keys: rows_frame(spark, "child bigint, parent bigint", child_rows),
+        }
+
+    sound = tables([(1, "x"), (2, "x ")], [(5, 2)])
+    with embedded_database(spark) as database:
+        database.replace(sound)
+        with pytest.raises(Py4JJavaError, match="SQLIntegrityConstraintViolation|Foreign key constraint"):
+            database.replace(tables(parents, children))
+        for keys, rows in sound.items():
+            assert_same_table(database.read(spark, keys.table, rows.schema, keys.primary), rows)
+
+
 def test_connection_settings_come_from_the_environment(monkeypatch):
     monkeypatch.delenv(URL_VARIABLE, raising=False)
     assert Database.from_environment() is None

@@ -7,7 +7,9 @@ from datetime import date, datetime
 import pytest
 
 from rentloom.operators.constraints import ConstraintViolation
+from rentloom.operators.scratch import materialize
 from rentloom.plans import dimensions, jobs, marts, warehouse
+from rentloom.plans.facts import fact_rows
 from rentloom.quality.loads import rejected_rows
 from rentloom.sources.store import TableStore
 from tests.builders import input_frame, listing, staged
@@ -88,9 +90,9 @@ def test_the_latest_staged_load_names_a_listing(spark):
 
 def test_a_failed_check_leaves_the_published_star_untouched(spark, built):
     run_before = warehouse.star_run(built)
-    rows = staged(spark, [listing("other")])
-    listings, locations, *rest = warehouse.draft_dimensions(rows, built)
-    fact = warehouse.draft_fact(rows, [listings, locations, *rest], built)
+    build = warehouse.StarBuild(staged(spark, [listing("other")]), built)
+    listings, locations, *rest = build.draft_dimensions()
+    fact = build.draft_fact([listings, locations, *rest])
     doubled = built.write_draft(listings.table, listings.rows.union(listings.rows))
     emptied = built.write_draft(locations.table, locations.rows.limit(0))
     with pytest.raises(ConstraintViolation) as failure:
@@ -114,3 +116,28 @@ def test_fact_and_wide_mart_match_their_definitions(spark, sample_dir, store):
     jobs.dim_date(spark, sample_dir, store)
     with pytest.raises(warehouse.IncompleteWarehouse):
         marts.publish_enriched(store)
+
+
+def test_a_fact_whose_dimension_entry_is_absent_is_left_out(spark, built):
+    known = FACTS[0]
+    strangers = [{"listing_id": "new"}, {"street": "new"}, {"property_type": "new"}, {"loaded_at": datetime(2030, 1, 1)}]
+    rows = fact_rows(staged(spark, [known, *(known | change for change in strangers)]))
+    assert (rows.count(), warehouse.keyed_facts(rows, warehouse.read_star(built)).count()) == (5, 1)
+
+
+def test_keys_have_no_gaps_when_a_date_of_many_equal_rows_is_split(spark, store):
+    rows = [listing("hot")] * 200 + [listing(f"l{n}", loaded_at=datetime(2025, 1, 1 + n % 3 * 7)) for n in range(100)]
+    build = warehouse.StarBuild(materialize(staged(spark, rows).repartition(8), "staged"), store, facts_per_bucket=25)
+    fact = build.draft_fact(build.draft_dimensions()).rows
+    assert_same_rows(fact.select("snapshot_key"), [(key + 1,) for key in range(300)])
+    assert fact.where("date_key = 20241230").select("listing_key").distinct().count() == 1
+
+
+def test_the_star_is_built_in_few_jobs(spark, tiny_dir):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "star")
+    try:
+        jobs.fact_rental_listing_snapshot(spark, tiny_dir).write.format("noop").mode("append").save()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("star")) <= 33
