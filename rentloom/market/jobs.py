@@ -132,6 +132,11 @@ def time_on_market_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.survival_curves(market_spells(spark, data_dir))
 
 
+def price_cut_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure whether listings leave the market sooner after a cut in their rent than uncut ones of the same age."""
+    return supply.exits_after_cuts(MarketData(spark, data_dir).daily)
+
+
 def flatten_listing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten feed documents, keeping their neighbourhood, pet, parking and building details."""
     return feed.flatten_messages(read_input(spark, data_dir, "listing_feed"))

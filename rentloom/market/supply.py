@@ -50,10 +50,7 @@ def area_flows(daily: DataFrame) -> DataFrame:
 
 def spells(daily: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
     """Each listing's stretches on the market. One is open if it could still continue after the last load."""
-    in_time = Window.partitionBy("listing_id").orderBy("full_date")
-    is_gap = F.datediff("full_date", F.lag("full_date").over(in_time)) > max_gap_days
-    numbered = daily.withColumn("spell_no", (F.count_if(is_gap).over(in_time) + 1).cast("int"))
-    found = numbered.groupBy("listing_id", "spell_no").agg(
+    found = _with_spell_no(daily, max_gap_days).groupBy("listing_id", "spell_no").agg(
         F.min_by("property_group", "full_date").alias("property_group"),
         F.min("full_date").alias("first_date"),
         F.max("full_date").alias("last_date"),
@@ -82,6 +79,49 @@ def survival_curves(market_spells: DataFrame) -> DataFrame:
     )
 
 
+def exits_after_cuts(daily: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
+    """Per property group and week on the market: how often sightings with and without an earlier cut were the last.
+
+    ``exit_ratio`` compares the two rates within a week, and ``pooled_ratio`` is the Mantel-Haenszel ratio over
+    all weeks of the group. Sightings so recent that their spell could still go on are left out.
+    """
+    spell = Window.partitionBy("listing_id", "spell_no").orderBy("full_date")
+    steps = _with_spell_no(daily, max_gap_days).withColumn("cuts", F.col("rent") < F.lag("rent").over(spell))
+    sightings = steps.select(
+        F.first("property_group").over(spell).alias("property_group"),
+        F.floor(F.datediff("full_date", F.first("full_date").over(spell)) / 7).cast("int").alias("weeks_listed"),
+        "full_date",
+        (F.count_if("cuts").over(spell) > 0).alias("is_cut"),
+        F.lead("full_date").over(spell).isNull().alias("is_exit"),
+    )
+    tally = materialize(sightings.groupBy(*sightings.columns).count(), "exits")
+    settled = tally.where(F.datediff(tally.agg(F.max("full_date")).scalar(), "full_date") > max_gap_days)
+
+    kinds = {
+        "cut_count": "is_cut",
+        "cut_exits": "is_cut AND is_exit",
+        "uncut_count": "NOT is_cut",
+        "uncut_exits": "NOT is_cut AND is_exit",
+    }
+    counts = settled.groupBy("property_group", "weeks_listed").agg(
+        *(F.expr(f"sum(if({condition}, count, 0)) AS {name}") for name, condition in kinds.items())
+    )
+    after_cuts = F.expr("double(cut_exits) * uncut_count / (cut_count + uncut_count)")
+    without_cuts = F.expr("double(uncut_exits) * cut_count / (cut_count + uncut_count)")
+    group = Window.partitionBy("property_group")
+    return counts.select(
+        "*",
+        F.try_divide(after_cuts, without_cuts).alias("exit_ratio"),
+        F.try_divide(F.sum(after_cuts).over(group), F.sum(without_cuts).over(group)).alias("pooled_ratio"),
+    )
+
+
+def _with_spell_no(daily: DataFrame, max_gap_days: int) -> DataFrame:
+    in_time = Window.partitionBy("listing_id").orderBy("full_date")
+    is_gap = F.datediff("full_date", F.lag("full_date").over(in_time)) > max_gap_days
+    return daily.withColumn("spell_no", (F.count_if(is_gap).over(in_time) + 1).cast("int"))
+
+
 def _with_neighbouring_loads(daily: DataFrame) -> DataFrame:
     """Add ``is_first``, ``was_there`` on the load date before, and ``gone_on``: the next load date, if absent then."""
     in_time = Window.partitionBy("listing_id").orderBy("full_date")
