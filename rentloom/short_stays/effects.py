@@ -8,16 +8,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from rentloom.functions.dates import month_number
 from rentloom.operators.regression import with_two_way_residuals
 from rentloom.operators.scratch import materialize
 
 # Each outcome with the panel column whose logarithm is explained.
 OUTCOMES = {"rent": "median_rent", "supply": "listing_count"}
 DENSITY = "stays_per_1000"
-EXPECTED_DENSITY = "expected_density"
 MIN_VARIATION = 1e-12
-# The customary first-stage F statistic below which an instrument counts as weak.
-STRONG_INSTRUMENT_F = 10
+# The share of the observed months that serves as the baseline.
+BASELINE_SHARE = 1 / 3
 _Z_95 = 1.96
 
 
@@ -43,30 +43,42 @@ def density_slopes(panel: DataFrame) -> DataFrame:
 def counterfactual_markets(panel: DataFrame) -> DataFrame:
     """Per area and month: rent and supply had its short-stay density stayed at its starting level.
 
-    The effect of density is estimated with a shift-share instrument: an area's starting density times
-    the growth of short stays in all other areas. That part of its growth owes nothing to its own
-    rental market, provided that areas which started out dense were not on a different trend anyway.
-    If the instrument is weak, the plain fixed-effects slope is used, and ``method`` says so. Each
-    estimate comes with the ends of its 95% interval; all are null if density never varies.
+    The design is a difference in differences. Areas whose density grew more than the median area's, from the
+    baseline months to the later ones, are compared with the other areas. The effect of one more stay per 1000
+    dwellings is the gap that opened between the two groups in an outcome, over the gap that opened in density.
+    Odd months are grouped by the growth seen in even months and the other way round, so that a passing shock to
+    both stays and rents cannot put an area into the group in which it then counts.
+
+    It is causal if the groups would otherwise have moved in parallel. ``*_earlier_trend`` shows, with its
+    standard error, by what share per month they were already drifting apart in the baseline, and ``first_stage_f``
+    how clearly they differ in growth. Each estimate comes with the ends of its 95% interval, from errors
+    clustered by area. All are null if no area grew more than another.
     """
-    net = _net_of_areas_and_months(_with_expected_density(panel), [DENSITY, EXPECTED_DENSITY])
-    regressions = {"first_stage": _Regression(DENSITY, EXPECTED_DENSITY, EXPECTED_DENSITY)}
-    for outcome in OUTCOMES:
-        regressions[f"shift_share_{outcome}"] = _Regression(outcome, DENSITY, EXPECTED_DENSITY)
-        regressions[f"fixed_effects_{outcome}"] = _Regression(outcome, DENSITY, DENSITY)
+    def contrast(time: Column) -> Column:
+        centred = time - F.avg(time).over(Window.partitionBy("postal_fsa", "parity"))
+        return F.col("is_high_growth").cast("double") * centred
+
+    grouped = materialize(_with_growth_groups(panel), "growth-groups")
+    exposed = grouped.withColumn("exposure", contrast(F.expr("double(NOT is_baseline)")))
+    net = _net_of_areas_and_months(exposed, [DENSITY, "exposure"])
+    regressions = {outcome: _Regression(outcome, DENSITY, "exposure") for outcome in OUTCOMES}
+    regressions["first_stage"] = _Regression(DENSITY, "exposure", "exposure")
     strength = F.expr("pow(try_divide(first_stage.slope, first_stage.std_error), 2)")
     fits = _fit_slopes(net, regressions).withColumn("first_stage_f", strength).first()
-    method = "shift_share" if (fits.first_stage_f or 0) >= STRONG_INSTRUMENT_F else "fixed_effects"
 
+    drifting = grouped.where("is_baseline").withColumn("drift", contrast(F.col("month_no")))
+    baseline = _net_of_areas_and_months(drifting, ["drift"])
+    trends = _fit_slopes(baseline, {outcome: _Regression(outcome, "drift", "drift") for outcome in OUTCOMES}).first()
+
+    figures = {"first_stage_f": fits.first_stage_f}
+    for outcome in OUTCOMES:
+        for name, fit in ((f"{outcome}_effect", fits[outcome]), (f"{outcome}_earlier_trend", trends[outcome])):
+            figures |= {name: fit.slope, f"{name}_error": fit.std_error}
     return net.select(
-        "postal_fsa",
-        "month_start",
-        DENSITY,
-        "density_growth",
-        *_without_growth("rent", fits[f"{method}_rent"]),
-        *_without_growth("supply", fits[f"{method}_supply"]),
-        F.lit(method).alias("method"),
-        F.lit(fits.first_stage_f).cast("double").alias("first_stage_f"),
+        *("postal_fsa", "month_start", DENSITY, "density_growth", "is_high_growth", "is_baseline"),
+        *_without_growth("rent", fits.rent),
+        *_without_growth("supply", fits.supply),
+        *(F.lit(value).cast("double").alias(name) for name, value in figures.items()),
     )
 
 
@@ -84,17 +96,27 @@ def _without_growth(outcome: str, fit: Row) -> list[Column]:
     ]
 
 
-def _with_expected_density(panel: DataFrame) -> DataFrame:
-    """Over the months that have short-stay data, add each area's ``density_growth`` and its instrument."""
-    since_start = Window.partitionBy("postal_fsa").orderBy("month_start")
-    elsewhere = F.expr("all_stays - stay_count")
-    growth_elsewhere = F.coalesce(F.try_divide(elsewhere, F.first(elsewhere).over(since_start)), F.lit(1.0))
-    at_start = F.first(DENSITY).over(since_start)
-    return (
+def _with_growth_groups(panel: DataFrame) -> DataFrame:
+    """The usable cells of months with short-stay data, with ``density_growth``, ``is_baseline`` and ``is_high_growth``.
+
+    The panel has one row per area and month, however many listings there are, so its windows need no partitions.
+    """
+    area, everything = Window.partitionBy("postal_fsa"), Window.partitionBy()
+    first_month, last_month = F.min("month_no").over(everything), F.max("month_no").over(everything)
+    cells = (
         panel.withColumn("all_stays", F.sum("stay_count").over(Window.partitionBy("month_start")))
         .where("all_stays > 0")
-        .withColumns({"density_growth": F.col(DENSITY) - at_start, EXPECTED_DENSITY: at_start * growth_elsewhere})
+        .withColumn("density_growth", F.col(DENSITY) - F.first(DENSITY).over(area.orderBy("month_start")))
+        .where(f"{DENSITY} IS NOT NULL AND listing_count > 0")
+        .withColumn("month_no", month_number("month_start"))
+        .withColumn("parity", F.col("month_no") % 2)
+        .withColumn("is_baseline", F.col("month_no") - first_month < BASELINE_SHARE * (last_month - first_month + 1))
     )
+    cells = materialize(cells, "cells")
+    earlier, later = (F.avg(F.when(F.col("is_baseline") == side, F.col(DENSITY))) for side in (True, False))
+    areas = cells.groupBy("postal_fsa", F.expr("1 - parity AS parity")).agg(F.round(later - earlier, 9).alias("growth"))
+    is_high_growth = (F.col("growth") > F.median("growth").over(Window.partitionBy("parity"))).eqNullSafe(True)
+    return cells.join(areas.withColumn("is_high_growth", is_high_growth), ["postal_fsa", "parity"])
 
 
 def _net_of_areas_and_months(panel: DataFrame, regressors: list[str]) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from rentloom.short_stays import effects, jobs
-from tests.builders import rows_frame
+from tests.builders import input_frame, listing, rows_frame
 from tests.comparing import assert_same_rows, defined_frame, frame
 
 PANEL = """
@@ -43,7 +43,7 @@ def test_density_that_the_constants_explain_gives_no_estimate(spark):
     assert frame(effects.counterfactual_markets(panel)).rent_without_growth.isna().all()
 
 
-def test_the_instrument_sees_through_shocks_that_raise_both_stays_and_rents(spark):
+def test_the_comparison_of_groups_sees_through_shocks_that_raise_both_stays_and_rents(spark):
     chance = np.random.default_rng(1)
     rows, truth = [], {}
     for area in range(120):
@@ -68,9 +68,39 @@ def test_the_instrument_sees_through_shocks_that_raise_both_stays_and_rents(spar
     assert effects.density_slopes(panel).where("outcome = 'rent'").first().slope > 1.5 * TRUE_EFFECT
     found = frame(effects.counterfactual_markets(panel))
     expected = np.array([truth[cell] for cell in zip(found.postal_fsa, found.month_start)])
-    assert len(found) == len(rows) and set(found.method) == {"shift_share"}
+    assert len(found) == len(rows)
     assert found.rent_without_growth.to_numpy() == pytest.approx(expected, rel=0.04)
     assert (
         (found.rent_without_growth_low <= expected + 1e-6) & (expected - 1e-6 <= found.rent_without_growth_high)
     ).all()
     assert found.supply_without_growth.to_numpy() == pytest.approx(50)
+
+
+def write_market(spark, folder, effect: float) -> str:
+    """Forty made-up square areas, in half of which short stays multiply from the fifth month on."""
+    chance, corners = np.random.default_rng(2), ((0, 0), (1, 0), (1, 1), (0, 1), (0, 0))
+    tables = {"postal_areas": [], "short_stay_listings": [], "raw_listings": []}
+    for area in range(40):
+        code, west, level = f"A{area:02}", -80 + area / 50, chance.normal(7.5, 0.2)
+        ring = [{"longitude": west + x / 50, "latitude": 43 + y / 50} for x, y in corners]
+        tables["postal_areas"].append({"postal_fsa": code, "city_id": 1, "dwellings": 1000, "boundary": ring})
+        for month in range(1, 13):
+            stays = 2 + area % 5 + area % 2 * 3 * max(month - 4, 0)
+            place = {"snapshot_date": date(2024, month, 9), "longitude": west + 0.01, "latitude": 43.01}
+            tables["short_stay_listings"] += [{"stay_id": 100 * area + stay, **place} for stay in range(stays)]
+            rent = np.exp(level + 0.004 * month + effect * stays + chance.normal(0, 0.01))
+            tables["raw_listings"].append(listing(code, rent, postal_code=code, loaded_at=datetime(2024, month, 9)))
+    for name, rows in tables.items():
+        input_frame(spark, name, rows).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("effect", [TRUE_EFFECT, 0])
+def test_the_job_recovers_a_planted_effect_and_its_absence(spark, tmp_path, effect):
+    found = frame(jobs.short_stay_causal_impact(spark, write_market(spark, tmp_path, effect)))
+    figures = found.iloc[0]
+    assert len(found) == 480 and found.is_high_growth.sum() == 240
+    assert abs(figures.rent_effect - effect) < 3 * figures.rent_effect_error < 0.001
+    assert abs(figures.rent_earlier_trend) < 3 * figures.rent_earlier_trend_error
+    expected = found.median_rent * np.exp(-effect * found.density_growth)
+    assert found.rent_without_growth.to_numpy() == pytest.approx(expected.to_numpy(), rel=0.015)
