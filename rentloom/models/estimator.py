@@ -54,14 +54,37 @@ class PlaceModel:
 
         coefficients = self._fit_regressions(training)
         unit_value = self._regression_value(coefficients, variants=range(folds + 1))
-        residual = F.greatest(F.least(F.log(self.amount) - unit_value, F.lit(_MAX_RESIDUAL)), F.lit(-_MAX_RESIDUAL))
-        placed = self._with_place_effect(scored, training.withColumn("_residual", residual))
+        placed = self._with_place_effect(scored, self._place_totals(training, unit_value))
 
         log_estimate = unit_value + F.col("_place_effect")
         if 0 < len(coefficients) <= folds:
             log_estimate = F.coalesce(log_estimate, self._mean_of_others(rows.where(is_training)))
-        hundredths = F.rint(F.exp(log_estimate) * 100)
-        return placed.select(*rows.columns, (F.when(hundredths < 1, 1).otherwise(hundredths) / 100).alias(name))
+        return placed.select(*rows.columns, _amount_of(log_estimate).alias(name))
+
+    def fit(self, training: DataFrame) -> DataFrame:
+        """The model of all training rows as a table, from which ``apply`` needs nothing else.
+
+        The row without a ``place`` has the ``coefficients``. Each other row names a level of place, and has the
+        ``total`` residual of so many ``rows`` under the key in that level's column. No rows give no model.
+        """
+        training = training.withColumn("_variant", F.lit(0))
+        coefficients = self._fit_regressions(training)
+        totals = self._place_totals(training, self._regression_value(coefficients, variants=range(1)))
+        values = F.lit(coefficients.get(0, [])).cast("array<double>").alias("coefficients")
+        terms = training.sparkSession.range(len(coefficients), numPartitions=1).select(values)
+        for place, rows in totals.items():
+            level = rows.selectExpr(f"'{place}' AS place", place, "_total AS total", "_rows AS rows")
+            terms = terms.unionByName(level, allowMissingColumns=True)
+        return terms
+
+    def apply(self, terms: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+        """Add the estimate of a fitted model to rows or to a stream. It is null only if there is no model."""
+        coefficients = {0: row.coefficients for row in terms.where("place IS NULL").collect()}
+        columns = ("0 AS _variant", "total AS _total", "rows AS _rows")
+        totals = {place: terms.where(F.col("place") == place).selectExpr(place, *columns) for place in self.places}
+        placed = self._with_place_effect(rows.withColumn("_variant", F.lit(0)), totals)
+        log_estimate = self._regression_value(coefficients, variants=range(1)) + F.col("_place_effect")
+        return placed.select(*rows.columns, _amount_of(log_estimate).alias(name))
 
     def _fit_regressions(self, training: DataFrame) -> dict[int, list[float]]:
         """The intercept and coefficients of each variant that has training rows."""
@@ -77,15 +100,20 @@ class PlaceModel:
             terms.append(f"get(array({', '.join(by_variant)}), _variant) * double({feature})")
         return F.expr(" + ".join(terms))
 
-    def _with_place_effect(self, scored: DataFrame, training: DataFrame) -> DataFrame:
-        """Add ``_place_effect``, refined from the coarsest place to the finest."""
+    def _place_totals(self, training: DataFrame, unit_value: Column) -> dict[str, DataFrame]:
+        """For each level of place: the ``_total`` of the clipped residuals of so many ``_rows``, by variant and key."""
+        residual = F.greatest(F.least(F.log(self.amount) - unit_value, F.lit(_MAX_RESIDUAL)), F.lit(-_MAX_RESIDUAL))
         finest = training.groupBy("_variant", *self.places).agg(
-            F.sum("_residual").alias("_total"), F.count("*").alias("_rows")
+            F.sum(residual).alias("_total"), F.count("*").alias("_rows")
         )
+        sums = [F.sum(name).alias(name) for name in ("_total", "_rows")]
+        return {place: finest.groupBy("_variant", place).agg(*sums) for place in self.places}
+
+    def _with_place_effect(self, scored: DataFrame, place_totals: Mapping[str, DataFrame]) -> DataFrame:
+        """Add ``_place_effect``, refined from the coarsest place to the finest."""
         blend = f"(_total + {_PRIOR_LISTINGS} * _place_effect) / (_rows + {_PRIOR_LISTINGS})"
         placed = scored.withColumn("_place_effect", F.lit(0.0))
-        for place in self.places:
-            totals = finest.groupBy("_variant", place).agg(*(F.sum(name).alias(name) for name in ("_total", "_rows")))
+        for place, totals in place_totals.items():
             refined = F.expr(f"if({place} IS NULL OR _rows IS NULL, _place_effect, {blend})")
             placed = lookup(placed, totals, ["_variant", place], "left")
             placed = placed.withColumn("_place_effect", refined).drop("_total", "_rows")
@@ -96,3 +124,9 @@ class PlaceModel:
         total = training.agg(F.sum(F.log(self.amount))).scalar()
         count = training.agg(F.count("*")).scalar()
         return F.try_divide(total - F.log(self.amount), count - 1)
+
+
+def _amount_of(log_estimate: Column) -> Column:
+    """The estimate to two decimals, and never zero."""
+    hundredths = F.rint(F.exp(log_estimate) * 100)
+    return F.when(hundredths < 1, 1).otherwise(hundredths) / 100

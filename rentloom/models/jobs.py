@@ -75,4 +75,4 @@ def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspicious_listing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank listings by how much they look like scams or entry errors."""
     data = MarketData(spark, data_dir)
-    return suspicion.suspicion_scores(data.latest, data.table("listing_feed"))
+    return suspicion.suspicion_scores(data.table("raw_listings"), data.table("listing_feed"))

@@ -5,24 +5,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentloom.functions.geo import Point, distance_m
+from rentloom.functions.geo import Point, distance_m, plausible_coordinates
+from rentloom.functions.properties import property_group
+from rentloom.functions.text import postal_fsa
 from rentloom.market.feed import with_details
 from rentloom.models import features
 from rentloom.models.valuation import UNIT_COLUMNS, regional_rent_model
 from rentloom.operators.joins import lookup
 from rentloom.operators.numbering import number_rows
 from rentloom.operators.scratch import materialize
+from rentloom.operators.selection import first_per_key
+from rentloom.plans.dimensions import HAS_NO_LOCATION
+from rentloom.plans.facts import INVALID_RANGES
+from rentloom.plans.staging import staging_columns
 
 # Each warning sign: its weight, the measure behind it, and the values at which it starts to count
 # and counts in full. There are no confirmed scams to learn from, so the weights are a judgement.
 WARNING_SIGNS = {
+    "rent_not_positive": (0.95, "int(least(rent_min, rent_max) <= 0)", 0, 1),
+    "inverted_range": (0.9, f"int({' OR '.join(INVALID_RANGES.values())})", 0, 1),
     "rent_far_below_fair": (0.9, "rent / fair_rent", 0.75, 0.4),
     "rent_far_above_fair": (0.6, "rent / fair_rent", 2, 8),
+    "negative_rooms": (0.6, "int(least(beds_min, beds_max, bath_min, bath_max) < 0)", 0, 1),
     "implausibly_small": (0.5, "size_avg / (beds_avg + 1)", 80, 30),
     "implausibly_large": (0.5, "size_avg / (beds_avg + 1)", 1500, 4000),
     "rent_swings_between_edits": (0.4, "rent_swing", 1.4, 3),
     "far_from_its_postal_area": (0.35, "km_from_area", 15, 100),
     "moves_between_areas": (0.3, "int(has_moved)", 0, 1),
+    "no_rent": (0.3, "int(NOT has_rent)", 0, 1),
+    "no_name": (0.3, "int(coalesce(listing_name, '') = '')", 0, 1),
+    "no_location": (0.3, f"int({HAS_NO_LOCATION})", 0, 1),
     "edited_before_posted": (0.15, "int(is_backdated)", 0, 1),
     "few_photos": (0.15, "images_count", 3, 0),
     "no_street": (0.1, "int(street IS NULL)", 0, 1),
@@ -30,18 +42,24 @@ WARNING_SIGNS = {
 }
 
 
-def suspicion_scores(latest: DataFrame, feed: DataFrame) -> DataFrame:
+def suspicion_scores(raw: DataFrame, feed: DataFrame) -> DataFrame:
     """Every listing with a score from 0 to 1, the warning signs behind it, and its rank from most suspicious.
 
+    A listing is judged by its latest raw row, so the errors that keep it out of the warehouse count too.
     The signs combine like independent chances that something is wrong, so several weak ones add up.
     """
-    rows = latest.selectExpr(
-        *("listing_id", "last_seen", "rent", *UNIT_COLUMNS, "images_count", "verified"),
-        *("street", "postal_code", "postal_fsa", "longitude", "latitude"),
-        f"{features.REGION} AS region",
+    latest = first_per_key(raw.where("listing_id IS NOT NULL"), ["listing_id"], [F.desc_nulls_last("loaded_at")])
+    described = latest.select(*staging_columns()).withColumns(
+        {
+            "rent": F.col("rent_avg"),
+            "last_seen": F.coalesce(F.to_date("loaded_at"), F.lit(features.EPOCH)),
+            "property_group": property_group(F.col("property_type")),
+            "postal_fsa": postal_fsa("postal_code"),
+            **plausible_coordinates(),
+        }
     )
-    rows = materialize(rows, "model-rows")
-    priced = regional_rent_model("last_seen").with_estimates(rows, F.lit(True), "fair_rent")
+    rows = materialize(described.selectExpr("*", f"{features.REGION} AS region"), "model-rows")
+    priced = regional_rent_model("last_seen").with_estimates(rows, F.expr("(rent > 0) IS TRUE"), "fair_rent")
     measured = (
         lookup(priced, _area_centres(rows), ["postal_fsa"], "left")
         .withColumn("km_from_area", distance_m(Point.of(), Point.of("area_")) / 1000)

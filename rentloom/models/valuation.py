@@ -17,6 +17,7 @@ from rentloom.operators.scratch import materialize
 UNDERVALUED_RATIO = 0.8
 
 UNIT_COLUMNS = ("property_group", "beds_avg", "bath_avg", "size_avg")
+SURROUNDINGS = ("postal_fsa", "city_id", "median_income")
 RENT_MODEL = PlaceModel(
     amount="rent",
     features=(
@@ -38,7 +39,7 @@ def regional_rent_model(date_column: str) -> PlaceModel:
 
 def fair_rents(latest: DataFrame, areas: DataFrame, cutoff: date) -> DataFrame:
     """For listings first seen from ``cutoff`` on: a rent learned from the earlier ones, beside their median."""
-    rows, is_training = _rent_model_rows(latest, areas), F.col("first_seen") < F.lit(cutoff)
+    rows, is_training = rent_model_rows(latest, areas), F.col("first_seen") < F.lit(cutoff)
     (median,) = overall_percentiles(rows.where(is_training), "rent", [0.5])
     estimated = RENT_MODEL.with_estimates(rows, is_training, "fair_rent", folds=0).where(~is_training)
     return estimated.select("listing_id", "rent", F.lit(median).cast("double").alias("baseline_rent"), "fair_rent")
@@ -49,7 +50,7 @@ def fair_ranges(latest: DataFrame, areas: DataFrame, cutoff: date, coverage: flo
 
     The range is cross-conformal: it is as wide as the model's errors on held-out earlier listings.
     """
-    rows, is_training = _rent_model_rows(latest, areas), F.col("first_seen") < F.lit(cutoff)
+    rows, is_training = rent_model_rows(latest, areas), F.col("first_seen") < F.lit(cutoff)
     estimated = RENT_MODEL.with_estimates(rows, is_training, "fair_rent")
     estimated = materialize(estimated.select("listing_id", "first_seen", "rent", "fair_rent"), "fair-rents")
     errors = estimated.where(is_training).selectExpr("rent / fair_rent AS ratio").dropna()
@@ -70,7 +71,7 @@ def fair_ranges(latest: DataFrame, areas: DataFrame, cutoff: date, coverage: flo
 
 def bargains(latest: DataFrame, areas: DataFrame) -> DataFrame:
     """Every listing's rent against a cross-fitted fair rent, with the bargains still on offer ranked."""
-    rows = with_activity(_rent_model_rows(latest, areas))
+    rows = with_activity(rent_model_rows(latest, areas))
     scored = (
         RENT_MODEL.with_estimates(rows, F.lit(True), "fair_rent")
         .select("listing_id", "rent", "is_active", "fair_rent")
@@ -96,7 +97,7 @@ def filled_sizes(latest: DataFrame) -> DataFrame:
     )
 
 
-def _rent_model_rows(latest: DataFrame, areas: DataFrame) -> DataFrame:
+def rent_model_rows(latest: DataFrame, areas: DataFrame) -> DataFrame:
+    """The listings with all that ``RENT_MODEL`` reads, stored for its several passes."""
     rows = latest.select("listing_id", "first_seen", "last_seen", "rent", *UNIT_COLUMNS, "postal_fsa", "postal_code")
-    surroundings = areas.select("postal_fsa", "city_id", "median_income")
-    return materialize(rows.join(surroundings, "postal_fsa", "left"), "model-rows")
+    return materialize(rows.join(areas.select(*SURROUNDINGS), "postal_fsa", "left"), "model-rows")

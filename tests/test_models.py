@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentloom.market.data import MarketData
-from rentloom.models import estimator, exits, jobs, segments, suspicion, valuation
+from rentloom.models import estimator, exits, jobs, segments, valuation
 from rentloom.operators.scratch import materialize
 from tests import builders
 from tests.builders import listing
@@ -151,16 +151,26 @@ def test_each_of_a_few_distinct_points_is_its_own_segment(spark, different_rents
     )
 
 
-def test_planted_scams_and_typing_errors_rank_near_the_top(data, latest, listings):
-    planted = list(listings.dropna(subset=["size_avg", "beds_avg"]).index[:30])
-    scams, yearly_rents, square_inches = planted[:10], planted[10:20], planted[20:]
-    listing_id = F.col("listing_id")
-    rent_factor = F.when(listing_id.isin(scams), 0.35).when(listing_id.isin(yearly_rents), 12).otherwise(1)
-    size_factor = F.when(listing_id.isin(square_inches), 144).otherwise(1)
-    spoiled = latest.withColumns({"rent": F.col("rent") * rent_factor, "size_avg": F.col("size_avg") * size_factor})
-    found = by_listing(suspicion.suspicion_scores(spoiled, data.table("listing_feed")))
-    assert found.index.equals(listings.index)
+def test_planted_scams_and_entry_errors_rank_near_the_top(spark, data, listings, tmp_path):
+    planted = list(listings.dropna(subset=["size_avg", "beds_avg"]).query("is_active").index[:50])
+    scams, yearly_rents, square_inches, negative, inverted = (planted[first : first + 10] for first in range(0, 50, 10))
+    among = F.col("listing_id").isin
+    rent_factor = F.when(among(scams), 0.35).when(among(yearly_rents), 12).when(among(negative), -1).otherwise(1)
+    factors = {"rent": rent_factor, "size": F.when(among(square_inches), 144).otherwise(1)}
+    raw = data.table("raw_listings")
+    changes = {}
+    for end, baths in (("min", 2), ("max", 1)):
+        changes |= {f"{name}_{end}": F.nullif(f"{name}_{end}", F.lit(1)) * factors[name] for name in factors}
+        changes[f"bath_{end}"] = F.when(among(inverted), baths).otherwise(raw[f"bath_{end}"])
+    raw.withColumns(changes).write.parquet(f"{tmp_path}/raw_listings.parquet")
+    data.table("listing_feed").write.parquet(f"{tmp_path}/listing_feed.parquet")
+
+    found = by_listing(jobs.suspicious_listing_scores(spark, str(tmp_path)))
+    assert list(found.index) == sorted(key for (key,) in rows_of(raw.select("listing_id").distinct()))
     assert found.suspicion_score.between(0, 1).all()
     assert found.sort_values("suspicion_rank").suspicion_score.is_monotonic_decreasing
-    assert (found.suspicion_rank[planted] <= 0.05 * len(found)).all()
+    # The sample has entry errors of its own, which rightly rank as high as the planted ones.
+    own_errors = found.drop(planted).reasons.str.contains("inverted_range|rent_not_positive|negative_rooms").sum()
+    assert (found.suspicion_rank[planted] <= own_errors + 0.05 * len(found)).all()
+    assert (found.suspicion_score[negative + inverted] >= 0.9).all()
     assert found.reasons[scams].str.contains("rent_far_below_fair").all()
