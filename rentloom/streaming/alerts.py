@@ -2,62 +2,91 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.types import StructType
 
-from rentloom.functions.dates import month_start
+from rentloom.functions.dates import day_number, from_microseconds, month_start, to_microseconds
 from rentloom.market.benchmarks import MIN_PEERS
-from rentloom.operators.joins import lookup
-from rentloom.operators.ordered import with_even_blocks, with_previous
-from rentloom.sources.keyed_table import DELETED, KeyedTable
+from rentloom.operators.selection import first_per_key
+from rentloom.sources.keyed_table import DELETED
 from rentloom.sources.store import Table, TableStore
 from rentloom.streaming.listings import dated_messages, without_copies
-from rentloom.streaming.live import LiveTable, cached
+from rentloom.streaming.live import AppendedTable, LiveTable
 
 
 class RentDropAlerts(LiveTable):
     """The messages that cut a listing's rent by five percent or more against its message before.
 
-    A late message changes what "before" means for its successor. So all priced messages are kept in
-    ``prices``, and each batch judges its own messages and their successors anew.
+    A late message changes what "before" means for its successor, so the state store keeps all priced messages
+    in order, and a batch loads only the states that it touches. There is one state per listing and day, which
+    judges all but the day's first message. One more per listing judges those, from the first and last message
+    of each day. So even a very busy listing has no state that holds more than a day or a calendar.
     """
 
     source = "listing_feed"
     table = Table("live", "rent_drop_alerts")
     key = ("message_id",)
 
-    def __init__(self, store: TableStore) -> None:
-        super().__init__(store)
-        self.prices = KeyedTable(store, Table("live", "listing_prices"), ["listing_id", "message_id"])
-
     def changes(self, stream: DataFrame) -> DataFrame:
-        priced = dated_messages(stream).where("rent IS NOT NULL")
-        return without_copies(priced.select("listing_id", "message_id", "modified_date", "rent"))
+        fields = np.dtype([("moment", "<i8"), ("message_id", "<i8"), ("day", "<i8"), ("rent", "<f8")])
+        alert = "listing_id string, message_id bigint, moment bigint, old_rent double, new_rent double"
+        verdict = StructType.fromDDL(f"{alert}, {DELETED} boolean")
+        names, all_days = verdict.names, np.iinfo(np.int32).min
+
+        def address(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for chunk in chunks:
+                messages = chunk.drop_duplicates("message_id").sort_values(["moment", "message_id"])
+                has_earlier, has_later = (messages.duplicated(["listing_id", "day"], end) for end in ("first", "last"))
+                yield messages.assign(scope=messages["day"])
+                yield messages[~(has_earlier & has_later)].assign(scope=all_days)
+
+        def alerts_in(messages: list[tuple], scope: int) -> set[tuple]:
+            return {
+                (message_id, moment, old_rent, rent)
+                for (_, _, old_day, old_rent), (moment, message_id, day, rent) in zip(messages, messages[1:])
+                if 20 * rent <= 19 * old_rent and (scope != all_days or day != old_day)
+            }
+
+        def judge(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            listing_id, scope = key
+            known = np.frombuffer(state.get[0], fields).tolist() if state.exists else []
+            arrived = {row for chunk in chunks for row in zip(*(chunk[name].tolist() for name in fields.names))}
+            messages = sorted(arrived.union(known))
+            if scope == all_days:
+                lasts, firsts = ({row[2]: row for row in rows}.values() for rows in (messages, reversed(messages)))
+                messages = sorted({*firsts, *lasts})
+            state.update((np.array(messages, fields).tobytes(),))
+            before, after = alerts_in(known, scope), alerts_in(messages, scope)
+            if before != after:
+                yield pd.DataFrame([(listing_id, *alert, alert in before) for alert in before ^ after], columns=names)
+
+        priced = dated_messages(stream).where("rent IS NOT NULL").select(
+            *("listing_id", "message_id", "rent"),
+            to_microseconds("modified_date").alias("moment"),
+            day_number("modified_date").alias("day"),
+        )
+        addressed = priced.mapInPandas(address, f"{priced.schema.toNullable().toDDL()}, scope int")
+        grouped = addressed.groupBy("listing_id", "scope")
+        return grouped.applyInPandasWithState(judge, verdict, "messages binary", "update", "NoTimeout")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.prices.merge(batch.withColumn("arrived_in", F.lit(batch_id).cast("bigint")), batch_id)
-            known = lookup(self.prices.read(), batch.select("listing_id").distinct(), ["listing_id"], "left_semi")
-            in_time = ["modified_date", "message_id"]
-            blocked = with_even_blocks(known, ["listing_id", *in_time])
-            steps = with_previous(blocked, ["listing_id"], in_time, ["rent", "arrived_in"], F.col("block"))
-            is_cut = "20 * rent <= 19 * previous.rent"
-            # A new message can only add an alert. An older one that now follows it can also lose its own.
-            affected = steps.where(f"if(arrived_in = {batch_id}, {is_cut}, previous.arrived_in = {batch_id})")
-            verdicts = affected.selectExpr(
-                *("message_id", "listing_id", "modified_date", "previous.rent AS old_rent", "rent AS new_rent"),
-                "1 - rent / previous.rent AS drop_share",
-                f"NOT {is_cut} AS {DELETED}",
-            )
-            self.rows.merge(verdicts, batch_id)
-
-
-class BargainAlerts(LiveTable):
-    """The messages priced a fifth or more below the previous month's median for their area and bedrooms.
-
-    An alert never changes, so Spark's exactly-once file sink appends it to an ordinary table.
-    """
+        # A corrected alert comes as a withdrawal and a new alert, of which the latter counts.
+        verdicts = first_per_key(batch, ["message_id"], [DELETED]).select(
+            *("message_id", "listing_id", from_microseconds("moment").alias("modified_date"), "old_rent", "new_rent"),
+            F.expr("1 - new_rent / old_rent").alias("drop_share"),
+            DELETED,
+        )
+        self.rows.merge(verdicts, batch_id)
+
+
+class BargainAlerts(AppendedTable):
+    """The messages priced a fifth or more below the previous month's median for their area and bedrooms."""
 
     source = "listing_feed"
     table = Table("live", "bargain_alerts")
@@ -81,12 +110,3 @@ class BargainAlerts(LiveTable):
         )
         # Copies are dropped last, so that the state holds alerts only and not every message.
         return without_copies(alerts)
-
-    def read(self) -> DataFrame:
-        self.store.spark.catalog.refreshTable(self.store.name_of(self.table))
-        return self.store.read(self.table)
-
-    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
-        self.store.create_layers(self.table.layer)
-        appending = writer.format("parquet").outputMode("append").option("path", self.store.folder_of(self.table))
-        return appending.toTable(self.store.name_of(self.table))

@@ -1,19 +1,25 @@
 """Entry points of the streaming tables.
 
 Each backfills its table from the history in ``data_dir``, in several deliveries with a stop and a
-restart between them, and returns the table. Without a ``store`` it works in a scratch one.
+restart before the last, and returns the table. Without a ``store`` it works in a scratch one.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from rentloom.market.data import MarketData
 from rentloom.market.jobs import rent_percentiles
+from rentloom.models.jobs import RENT_TRAINING_CUTOFF
+from rentloom.models.stored import store_rent_model
 from rentloom.sources.store import Table, TableStore
 from rentloom.streaming.alerts import BargainAlerts, RentDropAlerts
 from rentloom.streaming.listings import ActivityPeriods, CurrentListings, WeeklyRents
 from rentloom.streaming.loads import CrawledListings, RentSummary
 from rentloom.streaming.replay import backfill
+from rentloom.streaming.scores import FairRentScores
 
 RENT_BENCHMARKS = Table("mart", "rent_percentiles")
 
@@ -52,3 +58,21 @@ def stream_bargain_alerts(spark: SparkSession, data_dir: str, store: TableStore
     """Alert on incoming listings priced a fifth or more below last month's local benchmark."""
     store = store or TableStore.scratch(spark)
     return backfill(BargainAlerts(store, store.replace(RENT_BENCHMARKS, rent_percentiles(spark, data_dir))), data_dir)
+
+
+def stream_fair_rent_scores(
+    spark: SparkSession,
+    data_dir: str,
+    store: TableStore | None = None,
+    cutoff: date = RENT_TRAINING_CUTOFF,
+    stored_model: bool = False,
+) -> DataFrame:
+    """Learn fair rent from the listings before ``cutoff``, store the model, and price every incoming document with it.
+
+    With ``stored_model`` it trains nothing and reads no listings, but uses the model that the store holds.
+    """
+    store = store or TableStore.scratch(spark)
+    if not stored_model:
+        data = MarketData(spark, data_dir)
+        store_rent_model(data.latest.where(data.latest["first_seen"] < cutoff), data.areas, store)
+    return backfill(FairRentScores(store), data_dir)

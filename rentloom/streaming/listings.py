@@ -5,15 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
-from rentloom.functions.dates import day_number
+from rentloom.functions.dates import from_microseconds, to_microseconds
 from rentloom.market.feed import with_details
+from rentloom.operators.scratch import cached
 from rentloom.sources.keyed_table import KeyedTable
 from rentloom.sources.store import Table, TableStore
-from rentloom.streaming.live import LiveTable, cached
+from rentloom.streaming.live import LiveTable
 
 QUIET_DAYS = 30
 
@@ -88,8 +91,9 @@ class WeeklyRents(LiveTable):
 class ActivityPeriods(LiveTable):
     """Each listing's periods of upkeep, which end when it is not edited for over ``QUIET_DAYS``.
 
-    Spark's session windows need a watermark to emit anything. Here a batch is merged with the stored
-    periods of its listings instead, so a message of any age can extend a period or join two.
+    Spark's session windows need a watermark to emit anything. Here the state store keeps each listing's
+    periods, a dozen per year at most, so a message of any age can extend one or join two. Messages are folded
+    into short periods before they are shuffled by listing, so a very busy listing overloads no task.
     """
 
     source = "listing_feed"
@@ -97,14 +101,41 @@ class ActivityPeriods(LiveTable):
     key = ("listing_id",)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return without_copies(dated_messages(stream).select("message_id", "listing_id", "modified_date"))
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(_periods_within_stretches(batch)) as periods:
-            if self.rows.exists():
-                stored = self.rows.read().join(periods.select("listing_id"), "listing_id", "left_semi")
-                periods = stored.unionByName(periods)
-            self.rows.merge(_join_close_periods(periods), batch_id)
+        quiet_time, fields = QUIET_DAYS * 24 * 3600 * 1_000_000, ("first", "last", "messages")
+
+        def fold(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for chunk in chunks:
+                # Messages in one stretch of that length can never be too far apart.
+                moments = chunk.groupby(["listing_id", (chunk["moment"] // quiet_time).rename("stretch")])["moment"]
+                yield moments.agg(first="min", last="max", messages="size").reset_index("listing_id")
+
+        def extend(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            known = np.frombuffer(state.get[0], "<i8").reshape(-1, 3).tolist() if state.exists else []
+            for chunk in chunks:
+                known += map(list, zip(*(chunk[name].tolist() for name in fields)))
+            periods = []
+            for first, last, messages in sorted(known):
+                if periods and first <= periods[-1][1] + quiet_time:
+                    periods[-1] = (periods[-1][0], max(periods[-1][1], last), periods[-1][2] + messages)
+                else:
+                    periods.append((first, last, messages))
+            state.update((np.array(periods, "<i8").tobytes(),))
+            yield pd.DataFrame([(*key, *period) for period in periods], columns=["listing_id", *fields])
+
+        moment = to_microseconds("modified_date").alias("moment")
+        schema = "listing_id string, first bigint, last bigint, messages bigint"
+        return (
+            without_copies(dated_messages(stream).select("message_id", "listing_id", moment))
+            .mapInPandas(fold, schema)
+            .groupBy("listing_id")
+            .applyInPandasWithState(extend, schema, "periods binary", "update", "NoTimeout")
+            .select(
+                "listing_id",
+                from_microseconds("first").alias("first_modified"),
+                from_microseconds("last").alias("last_modified"),
+                F.col("messages").alias("message_count"),
+            )
+        )
 
     def read(self) -> DataFrame:
         """The periods, with ``is_quiet`` judged against the newest edit of any listing.
@@ -113,38 +144,4 @@ class ActivityPeriods(LiveTable):
         """
         periods = self.rows.read()
         newest = periods.agg(F.max("last_modified")).scalar()
-        return periods.withColumn("is_quiet", F.col("last_modified") + _quiet_time() < newest)
-
-
-def _periods_within_stretches(messages: DataFrame) -> DataFrame:
-    """One period per listing and stretch of ``QUIET_DAYS``, within which messages can never be too far apart.
-
-    That leaves a listing a dozen rows per year, however often it is edited.
-    """
-    stretch = F.floor(day_number("modified_date") / QUIET_DAYS).alias("stretch")
-    periods = messages.groupBy("listing_id", stretch).agg(
-        F.min("modified_date").alias("first_modified"),
-        F.max("modified_date").alias("last_modified"),
-        F.count("*").alias("message_count"),
-    )
-    return periods.drop("stretch")
-
-
-def _join_close_periods(periods: DataFrame) -> DataFrame:
-    in_time = Window.partitionBy("listing_id").orderBy("first_modified")
-    active_until = F.max("last_modified").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        periods.withColumn("follows_silence", F.col("first_modified") > active_until + _quiet_time())
-        .withColumn("period_no", F.count_if("follows_silence").over(in_time))
-        .groupBy("listing_id", "period_no")
-        .agg(
-            F.min("first_modified").alias("first_modified"),
-            F.max("last_modified").alias("last_modified"),
-            F.sum("message_count").alias("message_count"),
-        )
-        .drop("period_no")
-    )
-
-
-def _quiet_time() -> Column:
-    return F.expr(f"INTERVAL {QUIET_DAYS} DAYS")
+        return periods.withColumn("is_quiet", F.expr(f"last_modified + INTERVAL {QUIET_DAYS} DAYS") < newest)

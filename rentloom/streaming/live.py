@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -65,11 +63,14 @@ class LiveTable(ABC):
         return writer.outputMode("update").foreachBatch(self.apply).start()
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch that feeds several writes, so that its state is loaded and updated only once."""
-    batch.persist()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()
+class AppendedTable(LiveTable):
+    """A live table whose rows never change, so that Spark's exactly-once file sink can append them."""
+
+    def read(self) -> DataFrame:
+        self.store.spark.catalog.refreshTable(self.store.name_of(self.table))
+        return self.store.read(self.table)
+
+    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
+        self.store.create_layers(self.table.layer)
+        appending = writer.format("parquet").outputMode("append").option("path", self.store.folder_of(self.table))
+        return appending.toTable(self.store.name_of(self.table))

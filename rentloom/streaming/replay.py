@@ -7,7 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentloom.folders import make_folder, move_folder, subfolders
 from rentloom.functions.dates import hour_number
+from rentloom.operators.scratch import unique_suffix
 from rentloom.schemas import INPUT_TABLES, as_ddl
 from rentloom.sources.inputs import read_input
 from rentloom.streaming.live import LiveTable
@@ -19,8 +21,8 @@ ROWS_PER_STATE_PARTITION = 50_000_000
 
 
 def read_inbox(spark: SparkSession, folder: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with an input table's declared schema."""
-    reader = spark.readStream.schema(as_ddl(INPUT_TABLES[table]))
+    """The Parquet files that land in or below a folder, as a stream with an input table's declared schema."""
+    reader = spark.readStream.schema(as_ddl(INPUT_TABLES[table])).option("recursiveFileLookup", True)
     # By default Spark would skip a file whose timestamp lies a week before that of the newest one.
     return reader.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d").parquet(folder)
 
@@ -37,13 +39,16 @@ def deliver(live: LiveTable, deliveries: Iterable[DataFrame], state_partitions:
     """
     for rows in deliveries:
         rows.write.mode("append").parquet(inbox_of(live))
-        stream = read_inbox(live.store.spark, inbox_of(live), live.source)
-        live.start(stream, state_partitions=state_partitions).awaitTermination()
+        live.start(_inbox_stream(live), state_partitions=state_partitions).awaitTermination()
     return live.read()
 
 
 def backfill(live: LiveTable, data_dir: str, deliveries: int = 3) -> DataFrame:
-    """Fill a new live table from the whole stored history of its source, replayed in order of arrival."""
+    """Fill a new live table from the whole stored history of its source, replayed in order of arrival.
+
+    One write splits the history into deliveries, whose folders then move into the inbox one by one. Before the
+    last of them the stream stops, and restarts from its checkpoint.
+    """
     spark = live.store.spark
     if live.store.exists(live.table):
         raise ValueError(f"{live.store.name_of(live.table)} exists already; a second backfill would count rows twice.")
@@ -51,9 +56,31 @@ def backfill(live: LiveTable, data_dir: str, deliveries: int = 3) -> DataFrame:
     hour = hour_number(ARRIVAL_TIMES[live.source])
     shares = [part / deliveries for part in range(1, deliveries + 1)]
     row_count, last_hours = history.select(F.count("*"), F.percentile_approx(hour, shares)).first()
+    partitions = max(spark.sparkContext.defaultParallelism, row_count // ROWS_PER_STATE_PARTITION)
+    if not row_count:
+        return deliver(live, [history], partitions)
 
-    cuts = (last_hours or [])[:-1]
     # Rows without an arrival time come with the first delivery.
-    delivery = sum((F.when(hour > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-    partitions = max(spark.sparkContext.defaultParallelism, row_count // ROWS_PER_STATE_PARTITION)
-    return deliver(live, (history.where(delivery == part) for part in range(len(cuts) + 1)), partitions)
+    delivery = sum((F.when(hour > cut, 1).otherwise(0) for cut in (last_hours or [])[:-1]), F.lit(0))
+    inbox = make_folder(spark, inbox_of(live))
+    waiting = f"{inbox}-{unique_suffix()}"
+    history.withColumn("delivery", delivery).write.parquet(waiting, partitionBy="delivery")
+    *earlier, last = sorted(int(name.partition("=")[2]) for name in subfolders(spark, waiting))
+
+    def land(number: int) -> None:
+        move_folder(spark, f"{waiting}/delivery={number}", f"{inbox}/history-{number}")
+
+    query = live.start(_inbox_stream(live), every="0 seconds", state_partitions=partitions)
+    try:
+        for number in earlier:
+            land(number)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    land(last)
+    live.start(_inbox_stream(live), state_partitions=partitions).awaitTermination()
+    return live.read()
+
+
+def _inbox_stream(live: LiveTable) -> DataFrame:
+    return read_inbox(live.store.spark, inbox_of(live), live.source)

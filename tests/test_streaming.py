@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rentloom.market.data import MarketData
+from rentloom.models.stored import store_rent_model
+from rentloom.streaming import jobs
 from rentloom.streaming.alerts import BargainAlerts, RentDropAlerts
 from rentloom.streaming.listings import ActivityPeriods, CurrentListings, WeeklyRents
 from rentloom.streaming.loads import CrawledListings, RentSummary
 from rentloom.streaming.replay import backfill, deliver
+from rentloom.streaming.scores import FairRentScores
 from tests.builders import body, input_frame, listing, message, node, page, rows_frame
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, defined_frame, frame
 
 START = datetime(2024, 3, 1)
 
@@ -139,3 +144,41 @@ def test_a_late_message_joins_two_periods(store, monkeypatch):
     crash_after_storing(live, [message(5, "a", day(30)), message(6, "a", day(30))], monkeypatch)
     expected = [("a", day(0), day(60), 4, False), ("b", day(0), day(0), 1, True), ("b", just_over, just_over, 1, False)]
     assert_same_rows(run(live, first), expected)
+
+
+def test_alerts_within_and_across_the_days_of_a_busy_listing_in_any_order_of_arrival(store):
+    chance = random.Random(6)
+    edits = sorted((day(chance.randrange(12) / 3), 2**60 + key, chance.randrange(900, 1100)) for key in range(90))
+    pairs = zip(edits, edits[1:])
+    expected = [(key, moment, old, new) for (_, _, old), (moment, key, new) in pairs if 20 * new <= 19 * old]
+    messages = [message(key, "busy", moment, rent) for moment, key, rent in chance.sample(edits, len(edits))]
+    found = run(RentDropAlerts(store), messages[:10], messages[5:40], messages[30:])
+    assert_same_rows(found.select("message_id", "modified_date", "old_rent", "new_rent"), expected)
+
+
+def test_an_empty_history_gives_an_empty_table(spark, store, tmp_path):
+    input_frame(spark, "listing_feed", []).write.parquet(f"{tmp_path}/listing_feed.parquet")
+    assert backfill(ActivityPeriods(store), str(tmp_path)).isEmpty()
+
+
+def test_every_message_is_priced_and_unseen_listings_beat_the_median(spark, sample_dir):
+    found = frame(jobs.stream_fair_rent_scores(spark, sample_dir)).set_index("message_id").sort_index()
+    feed = defined_frame("flatten_listing_feed", sample_dir).dropna(subset="listing_id").set_index("message_id")
+    assert found[["listing_id", "rent"]].equals(feed[["listing_id", "rent"]].sort_index())
+    assert found.fair_rent.between(0.01, 1e9).all() and found.value_ratio.equals(found.rent / found.fair_rent)
+
+    latest = defined_frame("latest_listings", sample_dir)
+    training = latest[latest.first_seen < date(2025, 1, 1)]
+    unseen = found[~found.listing_id.isin(training.listing_id)]
+    error, guessing = ((guess / unseen.rent - 1).abs().median() for guess in (unseen.fair_rent, training.rent.median()))
+    assert error < 0.6 * guessing
+
+
+def test_scoring_needs_only_the_stored_model_and_is_null_without_training_rows(spark, store, tiny_dir):
+    data = MarketData(spark, tiny_dir)
+    store_rent_model(data.latest.limit(0), data.areas, store)
+    bare = message(2, "a", None, rent=None, address=None, beds_range=None, property_type="igloo")
+    assert_same_rows(run(FairRentScores(store), [message(1, "a", day(0))]), [(1, "a", 1000.0, None, None)])
+    store_rent_model(data.latest, data.areas, store)
+    found = run(FairRentScores(store), [bare, bare, message(1, "a", day(0)), message(3, None, day(0))])
+    assert_same_rows(found.selectExpr("message_id", "fair_rent > 0", "value_ratio"), [(1, None, None), (2, True, None)])
