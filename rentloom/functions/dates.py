@@ -58,7 +58,7 @@ def hour_number(timestamp: Column | str) -> Column:
 
 def to_microseconds(timestamp: str) -> Column:
     """A timestamp as a plain number, which no time zone shifts on its way through Python."""
-    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {timestamp})")
+    return F.expr(f"({timestamp} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL 1 MICROSECOND")
 
 
 def from_microseconds(number: str) -> Column:

@@ -26,5 +26,5 @@ class StoredRentModel:
             raise RuntimeError("The stored model's tables are not from one training run; train it again.")
 
     def with_fair_rent(self, units: DataFrame) -> DataFrame:
-        """Add ``fair_rent`` to rows, or a stream of rows, with the unit, postal and date columns of a latest listing."""
+        """Add ``fair_rent`` to rows or a stream with the unit, postal and date columns of a latest listing."""
         return RENT_MODEL.apply(self._terms, units.join(self._areas, "postal_fsa", "left"), "fair_rent")

@@ -10,7 +10,7 @@ from rentloom.functions.properties import property_group
 from rentloom.functions.text import postal_fsa
 from rentloom.market.feed import with_details
 from rentloom.models import features
-from rentloom.models.valuation import UNIT_COLUMNS, regional_rent_model
+from rentloom.models.valuation import regional_rent_model
 from rentloom.operators.joins import lookup
 from rentloom.operators.numbering import number_rows
 from rentloom.operators.scratch import materialize

@@ -43,7 +43,9 @@ def with_nearest_neighbours(
     )
     sites = with_row_id(members.withColumns(geo.space_coordinates(Point.of())), "site")
 
-    candidates = _sites_in_reach(sites, keys, wanted, radius_m).select("site", "distance_m", F.inline("members"))
+    in_reach = _sites_in_reach(sites, keys, wanted, radius_m)
+    reached = in_reach.join(sites.selectExpr("site AS other_site", "members"), "other_site")
+    candidates = reached.select("site", "distance_m", F.inline("members"))
     nearest = (
         top_per_key(candidates, ["site"], ["distance_m", identity], wanted, "_rank")
         .groupBy("site")
@@ -55,7 +57,7 @@ def with_nearest_neighbours(
 
 
 def _sites_in_reach(sites: DataFrame, keys: Sequence[str], wanted: int, radius_m: int) -> DataFrame:
-    """Each site with the ``distance_m`` and ``members`` of every site that may hold one of its nearest rows."""
+    """Each site with the ``distance_m`` to every ``other_site`` that may hold one of its nearest rows."""
     cell = [*keys, "level", "cell"]
     levels = list(range(geo.grid_level(radius_m), _FINEST_LEVEL + 1))
     placed = sites.withColumn("level", F.explode(F.lit(levels)))
@@ -76,12 +78,16 @@ def _sites_in_reach(sites: DataFrame, keys: Sequence[str], wanted: int, radius_m
         {"level": F.coalesce("level", F.lit(levels[0])), "reach_m": F.least("reach_m", F.lit(radius_m))}
     )
 
-    packed = full_cells.where(f"level = {_FINEST_LEVEL} AND sites > {max(wanted, SITES_PER_CELL)}").select(*cell)
-    if packed.isEmpty():
-        return _pairs(_in_cells_around(probes, F.col("reach_m")), placed, cell)
+    # No probe searches on a level finer than that of the finest full cell.
+    is_packed = F.expr(f"level = {_FINEST_LEVEL} AND sites > {max(wanted, SITES_PER_CELL)}")
+    finest_used, any_packed = full_cells.agg(F.greatest(F.max("level"), F.lit(levels[0])), F.bool_or(is_packed)).first()
+    targets = placed.where(F.col("level") <= finest_used)
+    if not any_packed:
+        return _pairs(_in_cells_around(probes, F.col("reach_m")), targets, cell)
+    packed = full_cells.where(is_packed).select(*cell)
     probes = materialize(probes.withColumn("cell", geo.grid_cell(Point.of(), F.col("level"))), "probes")
     loose, tied = (lookup(probes, packed, cell, how) for how in ("left_anti", "left_semi"))
-    loose_pairs = _pairs(_in_cells_around(loose, F.col("reach_m")), placed, cell)
+    loose_pairs = _pairs(_in_cells_around(loose, F.col("reach_m")), targets, cell)
     return loose_pairs.union(_pairs(tied, _tie_winners(sites, tied, cell, wanted), cell))
 
 
@@ -99,12 +105,12 @@ def _in_cells_around(sites: DataFrame, whole_metres: Column) -> DataFrame:
 
 
 def _pairs(probes: DataFrame, targets: DataFrame, cell: Sequence[str]) -> DataFrame:
-    others = targets.selectExpr(*cell, *(f"{axis} AS other_{axis}" for axis in "xyz"), "members")
+    others = targets.selectExpr(*cell, *(f"{axis} AS other_{axis}" for axis in "xyz"), "site AS other_site")
     return (
         probes.select("site", *cell, "x", "y", "z", "reach_m")
         # Spark's size estimates ignore the explosions on both sides, so it must not broadcast by them.
         .join(others.hint("merge"), cell)
         .withColumn("distance_m", geo.whole_metres(geo.short_distance_m("other_")))
         .where("distance_m <= reach_m")
-        .select("site", "distance_m", "members")
+        .select("site", "distance_m", "other_site")
     )

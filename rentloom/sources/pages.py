@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,14 +109,14 @@ def _search_results(edge_type: str) -> Column:
     """An array that holds the search result in ``body``, if that is one JSON value whose edges fit the type.
 
     Spark ignores whatever follows the first JSON value. So the body is read as the first of two items of an array.
-    The second is the body's own digest, which no body can contain and so none can put there itself.
+    The second is a random seal, which no body knows and so none can put there itself.
     """
     schema = f"""array<struct<seal: string, data: struct<rentalListings: struct<
         meta: struct<totalCount: bigint>,
         pageInfo: struct<hasNextPage: boolean, endCursor: string>,
         edges: array<{edge_type}>>>>>"""
-    seal = F.md5("body")
-    items = F.from_json(F.concat(F.lit("["), "body", F.lit(',{"seal":"'), seal, F.lit('"}]')), schema, _STRICT_JSON)
+    seal = uuid4().hex
+    items = F.from_json(F.concat(F.lit("["), "body", F.lit(f',{{"seal":"{seal}"}}]')), schema, _STRICT_JSON)
 
     def result_in(parsed: Column) -> Column:
         result = F.get(parsed, 0)["data"]["rentalListings"]

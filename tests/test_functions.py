@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rentloom.functions import dates, geo, properties, ranges, rules, text
 from tests.builders import rows_frame
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 
 
 def assert_maps(spark, data_type, expression, expected):
@@ -81,6 +81,12 @@ def test_zones_are_dropped_and_other_text_is_refused(spark):
     assert_maps(spark, "string", dates.parse_wall_clock, accepted | dict.fromkeys([*refused, None]))
 
 
+def test_times_survive_as_microseconds_even_in_the_gap_of_daylight_saving(spark):
+    moments = [(datetime(2024, 3, 10, 2, 30, 0, 1),), (datetime(1, 1, 1),), (datetime(9999, 12, 31, 23, 59, 59),)]
+    numbers = rows_frame(spark, "at timestamp_ntz", moments).select(dates.to_microseconds("at").alias("number"))
+    assert_same_rows(numbers.select(dates.from_microseconds("number")), moments)
+
+
 def test_date_key_uses_the_calendar_year(spark):
     assert_maps(spark, "date", dates.date_key, {date(2024, 12, 30): 20241230, date(2027, 1, 1): 20270101})
 

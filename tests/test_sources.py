@@ -57,7 +57,8 @@ def test_an_edge_that_is_no_object_has_no_node_and_spoils_no_other(spark):
     # The stray edges are made up for the test.
     text = body([node("a"), node("b")], total=5).replace('}, {"node"', '}, 7, "text", [1], {"node"')
     parsed = parse_pages(input_frame(spark, "listing_pages", [page(1, 1, text)]))
-    assert rows_of(parsed.select("is_bad", "total_count", "edges.node.id")) == [(False, 5, ["a", None, None, None, "b"])]
+    found = rows_of(parsed.select("is_bad", "total_count", "edges.node.id"))
+    assert found == [(False, 5, ["a", None, None, None, "b"])]
 
 
 def test_page_files_are_numbered_by_their_paths(spark, tmp_path):

@@ -120,8 +120,8 @@ def test_fact_and_wide_mart_match_their_definitions(spark, sample_dir, store):
 
 def test_a_fact_whose_dimension_entry_is_absent_is_left_out(spark, built):
     known = FACTS[0]
-    strangers = [{"listing_id": "new"}, {"street": "new"}, {"property_type": "new"}, {"loaded_at": datetime(2030, 1, 1)}]
-    rows = fact_rows(staged(spark, [known, *(known | change for change in strangers)]))
+    unknown = {"listing_id": "new", "street": "new", "property_type": "new", "loaded_at": datetime(2030, 1, 1)}
+    rows = fact_rows(staged(spark, [known, *(known | {name: value} for name, value in unknown.items())]))
     assert (rows.count(), warehouse.keyed_facts(rows, warehouse.read_star(built)).count()) == (5, 1)
 
 
