@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 
@@ -55,9 +56,10 @@ def train_language_model(trusted: DataFrame, order: int = ORDER, wave_bytes: int
     texts = trusted.select("text")
     waves = wave_count(text_bytes(texts), wave_bytes)
     names = [f"word_{back}" for back in reversed(range(order))]
-    with Workspace(trusted.sparkSession) as workspace:
+    with ExitStack() as scratch:
+        workspace, *wave_spaces = (scratch.enter_context(Workspace(trusted.sparkSession)) for _ in range(waves + 1))
         # A level is the counts of one order, in parts that share no context.
-        levels = [[workspace.store(_count(texts, names, wave, waves), "counts") for wave in range(waves)]]
+        levels = [[space.store(_count(texts, names, wave, waves), "counts") for wave, space in enumerate(wave_spaces)]]
         for size in range(order - 1, 0, -1):
             levels.insert(0, [workspace.store(_continuations(union_all(levels[0]), names[-size:]), "counts")])
 
@@ -76,14 +78,16 @@ def train_language_model(trusted: DataFrame, order: int = ORDER, wave_bytes: int
             contexts = workspace.store(union_all(parts).groupBy(*context).agg(*sums), "contexts")
 
             backoffs = contexts.select(*context, F.expr("ln(reserved / total)")).toDF(*suffix, "backoff")
-            tables.append(_weights(lower.join(backoffs, suffix, "full"), suffix, F.coalesce("backoff", F.lit(0.0))))
+            weights = _weights(lower.join(backoffs, suffix, "full"), suffix, F.coalesce("backoff", F.lit(0.0)))
+            tables.append(store(weights, "n-grams"))
             below = lower.select(*suffix, F.col("probability").alias("below"))
             estimates = [
                 _interpolate(lookup(lookup(part, below, suffix), contexts, context), F.col("below")) for part in parts
             ]
-        tables += [_weights(part, names, F.lit(0.0)) for part in estimates]
-        grams = union_all([store(table, "n-grams") for table in tables])
-    return LanguageModel(grams, order, math.log(reserved / total * uniform))
+        for part, space in zip(estimates, wave_spaces if order > 1 else [workspace], strict=True):
+            tables.append(store(_weights(part, names, F.lit(0.0)), "n-grams"))
+            space.discard()
+    return LanguageModel(union_all(tables), order, math.log(reserved / total * uniform))
 
 
 def wave_count(size: int, wave_bytes: int) -> int:
@@ -152,7 +156,7 @@ def _discount(counts: DataFrame) -> Column:
 
 
 def _interpolate(counts: DataFrame, below: Column) -> DataFrame:
-    """Add each n-gram's ``probability``, given that in the order below, and the log of its ``gain`` over backing off."""
+    """Add each n-gram's ``probability``, given that in the order below, and its log ``gain`` over backing off."""
     own, backed_off = F.col("count") - F.col("discount"), F.col("reserved") * below
     return counts.withColumns({"probability": (own + backed_off) / F.col("total"), "gain": F.log1p(own / backed_off)})
 

@@ -16,11 +16,21 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentloom.llm.arrays import HashLookup, owners, run_bounds
+from rentloom.llm.arrays import HashLookup, offsets, owners, run_bounds
 from rentloom.llm.documents import document_texts, one_row_per_id
 from rentloom.llm.kneser_ney import WAVE_BYTES, LanguageModel, gram_keys, start_keys, token_histories, wave_count
 from rentloom.llm.storage import store
-from rentloom.llm.tasks import Batches, block_of, by_block, flat, list_column, map_batches, text_chunks
+from rentloom.llm.tasks import (
+    Batches,
+    block_of,
+    by_block,
+    by_document,
+    flat,
+    list_column,
+    map_batches,
+    sum_by_document,
+    text_chunks,
+)
 from rentloom.llm.words import combine
 from rentloom.operators.joins import lookup, union_all
 from rentloom.operators.quantiles import exact_percentiles
@@ -33,6 +43,7 @@ _MAX_FREQUENT = 1 << 22
 _MIN_FREQUENT_COUNT = 8
 # The second broadcast takes the commonest of the n-grams that some chunk of the corpus has so often.
 _MAX_CROWDED, _CROWDED_COUNT = 1 << 16, 16
+_KEYS_AT_ONCE = 1 << 20
 
 
 def perplexities(
@@ -49,9 +60,9 @@ def perplexities(
     is_frequent = F.col("count") >= max(_MIN_FREQUENT_COUNT, (all_counts or 0) / _MAX_FREQUENT)
     frequent, rare = _broadcast_weights(model.grams.where(is_frequent)), model.grams.where(~is_frequent)
 
-    surveyed = store(_survey(texts, model.order, frequent), "surveyed")
+    tallied = store(_tally(texts, model.order, frequent), "tallied")
     crowded_keys = (
-        surveyed.select(F.explode("crowded").alias("key"))
+        tallied.select(F.explode("crowded").alias("key"))
         .groupBy("key")
         .count()
         .orderBy(F.desc("count"), "key")
@@ -61,15 +72,14 @@ def perplexities(
     known = rare.join(F.broadcast(crowded_keys), "key", "left_semi")
     crowded = _broadcast_weights(crowded_keys.join(known, "key", "left").fillna(0))
 
-    size, unscored = surveyed.agg(F.sum("size"), F.sum("unscored")).first()
+    size, unscored = tallied.agg(F.sum("size"), F.sum("unscored")).first()
     waves = wave_count(size or 0, wave_bytes)
     shards_per_wave = (model_size + (unscored or 0)) // (shard_grams * waves) + 1
-    sums = [surveyed.select("doc_id", "n_tokens", "weight")]
+    sums = [tallied.select("doc_id", "n_tokens", "weight")]
     for wave in range(waves):
         shards = range(wave * shards_per_wave, (wave + 1) * shards_per_wave)
         joined = _join_shards(texts, rare, model.order, frequent, crowded, shards, waves * shards_per_wave)
-        per_document = joined.groupBy("doc_id").agg(F.sum("weight").alias("weight"))
-        sums.append(store(per_document, "weights").withColumn("n_tokens", F.lit(0)))
+        sums.append(store(joined, "weights").withColumn("n_tokens", F.lit(0)))
 
     totals = union_all(sums).groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("weight").alias("weight"))
     per_token = model.unknown_log_probability + (F.col("weight") + (start_weight or 0.0)) / F.col("n_tokens")
@@ -101,13 +111,13 @@ def _occurring_grams(texts: list[bytes], order: int) -> tuple[np.ndarray, np.nda
     return keys, owners(token_counts * order), token_counts
 
 
-def _survey(texts: DataFrame, order: int, frequent: Broadcast) -> DataFrame:
+def _tally(texts: DataFrame, order: int, frequent: Broadcast) -> DataFrame:
     """Each document's size, the ``weight`` of its frequent n-grams and the number left ``unscored``.
 
     The first row of a chunk also lists the chunk's ``crowded`` n-grams, once for every so many occurrences.
     """
 
-    def survey(batches: Batches) -> Batches:
+    def tally(batches: Batches) -> Batches:
         frequent_weights = HashLookup(*frequent.value, missing=np.nan)
         for chunk, chunk_texts in text_chunks(batches):
             keys, rows, token_counts = _occurring_grams(chunk_texts, order)
@@ -129,13 +139,13 @@ def _survey(texts: DataFrame, order: int, frequent: Broadcast) -> DataFrame:
             )
 
     schema = "doc_id bigint, size bigint, n_tokens bigint, weight double, unscored bigint, crowded array<bigint>"
-    return map_batches(texts, survey, schema)
+    return map_batches(texts, tally, schema)
 
 
 def _join_shards(
     texts: DataFrame, grams: DataFrame, order: int, frequent: Broadcast, crowded: Broadcast, shards: range, of: int
 ) -> DataFrame:
-    """Partial sums of ``weight`` by document, for the n-grams in some ``shards`` out ``of`` all.
+    """Each document's sum of ``weight``, for the n-grams in some ``shards`` out ``of`` all.
 
     A task holds one shard of the model at a time, and the corpus's n-grams for it stream past.
     """
@@ -171,13 +181,15 @@ def _join_shards(
                 weights = weights or HashLookup(*map(np.concatenate, zip(*model_parts)))
                 doc_ids, found = flat(part["doc_ids"]), weights[flat(part["keys"])]
                 starts = run_bounds(doc_ids)[:-1]
-                yield pa.record_batch({"doc_id": doc_ids[starts], "weight": np.add.reduceat(found, starts, dtype=float)})
+                sums = np.add.reduceat(found, starts)
+                yield by_document(doc_ids[starts][sums != 0], len(shards), weight=sums[sums != 0])
 
     model_side = map_batches(grams.select("key", "weight"), scatter_model, _packed("weights array<float>"))
     corpus_side = map_batches(texts, scatter_corpus, _packed("doc_ids array<bigint>"))
     both = model_side.unionByName(corpus_side, allowMissingColumns=True).withColumn("is_corpus", F.isnull("weights"))
     sharded = both.repartition("block").sortWithinPartitions("block", "is_corpus")
-    return map_batches(sharded, add_up, "doc_id bigint, weight double")
+    partial_sums = map_batches(sharded, add_up, "block bigint, doc_ids array<bigint>, weight array<float>")
+    return sum_by_document(partial_sums, "weight")
 
 
 def _packed(values: str) -> str:
@@ -185,7 +197,8 @@ def _packed(values: str) -> str:
 
 
 def _runs(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """The batches cut wherever the shard or the side changes."""
+    """The batches cut wherever the shard or the side changes, and into parts of bounded size."""
     for batch in batches:
-        bounds = run_bounds(batch["block"].to_numpy(), batch["is_corpus"].to_numpy(zero_copy_only=False))
+        parts = offsets(batch["keys"].value_lengths().to_numpy())[:-1] // _KEYS_AT_ONCE
+        bounds = run_bounds(batch["block"].to_numpy(), batch["is_corpus"].to_numpy(zero_copy_only=False), parts)
         yield from (batch[start:end] for start, end in pairwise(bounds.tolist()))

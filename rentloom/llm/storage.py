@@ -42,6 +42,10 @@ class Workspace:
         return self
 
     def __exit__(self, *failure: object) -> None:
+        self.discard()
+
+    def discard(self) -> None:
+        """Remove this folder, with the tables that were written into it."""
         file_system, folder = _hadoop_path(self._spark, self._folder)
         file_system.delete(folder, True)
 
