@@ -64,7 +64,7 @@ WITH items AS (
     FROM worded JOIN (SELECT DISTINCT width FROM phrases) ON width <= len(words)
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id)) AS item_ids
-    FROM (SELECT doc_id, item_id, unnest(range(start, start + width)) AS word FROM stretches JOIN phrases USING (phrase))
+    FROM (SELECT *, unnest(range(start, start + width)) AS word FROM stretches JOIN phrases USING (phrase))
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,

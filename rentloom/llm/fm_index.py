@@ -65,7 +65,7 @@ class FmIndex:
         self._size = len(text)
 
     def search(self, symbols: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """For each phrase ``symbols[end - length : end]``, the first row that starts with it and the row after the last.
+        """For each phrase ``symbols[end - length : end]``, the bounds of the rows whose suffixes start with it.
 
         Backward search narrows these rows one symbol at a time. Symbol 0 stands for one that the shard lacks.
         """

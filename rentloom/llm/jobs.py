@@ -47,6 +47,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_quality(docs, train_language_model(trusted))
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every assistant reply into a training example, with all turns before it as context."""
+    return expand_conversations(read_table(spark, data_dir, "conversations"), keep_unanswered=False)
+
+
 def describe_conversations(turns: DataFrame) -> DataFrame:
     """Expand conversations into training examples, and describe each conversation as its examples hold it."""
     examples = expand_conversations(turns).select(
@@ -161,10 +166,9 @@ def describe_pieces(sequences: DataFrame, id_type: np.dtype) -> DataFrame:
         for batch in batches:
             pieces = pa.RecordBatch.from_struct_array(pc.list_flatten(batch["boundaries"]))
             rows = pc.list_parent_indices(batch["boundaries"])
-            checksums = [
-                zlib.crc32(np.frombuffer(batch["ids"][row].as_buffer(), id_type)[offset:][:length].astype("<u4"))
-                for row, offset, length in zip(*(part.to_pylist() for part in (rows, pieces["offset"], pieces["length"])))
-            ]
+            ids = [np.frombuffer(sequence.as_buffer(), id_type) for sequence in batch["ids"]]
+            places = zip(rows.to_pylist(), pieces["offset"].to_pylist(), pieces["length"].to_pylist())
+            checksums = [zlib.crc32(ids[row][offset : offset + length].astype("<u4")) for row, offset, length in places]
             pieces = pieces.append_column("ids_crc32", pa.array(checksums, pa.int64()))
             yield pieces.append_column("sequence_id", batch["sequence_id"].take(rows)).select(names)
 

@@ -23,7 +23,7 @@ class SuffixAutomaton:
                 state = self._extend(state, vocabulary.setdefault(word, word), owner)
 
     def matching_statistics(self, words: Iterable[Hashable], limit: int) -> Iterator[tuple[int, int | None]]:
-        """For each word, the longest known stretch of at most ``limit`` words that ends with it: length, first owner."""
+        """For each word, the length, up to ``limit``, and first owner of the longest known stretch ending there."""
         edges, longest, links = self._edges, self._longest, self._links
         state = length = 0
         for word in words:

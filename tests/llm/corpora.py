@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 Document = tuple[int | None, str | None]
 
 # Names that the operators use for their own columns.
-CLASHING_COLUMNS = ["row", "findings", "block", "count", "digest", "content", "spans", "start", "grade", "weight", "a.b"]
+CLASHING_COLUMNS = "row findings block count digest content spans start grade weight a.b".split()
 
 ODD_ROWS: list[Document] = [
     (9000, None),

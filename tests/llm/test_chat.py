@@ -39,7 +39,8 @@ def turns(spark, rows):
 
 
 def conversations(rows) -> dict[int, list[tuple[str, str]]]:
-    ordered = sorted((turn is None, turn or 0, role or "", text or "", key) for key, turn, role, text in rows if key is not None)
+    named = [row for row in rows if row[0] is not None]
+    ordered = sorted((turn is None, turn or 0, role or "", text or "", key) for key, turn, role, text in named)
     found = defaultdict(list)
     for _, _, role, text, key in ordered:
         found[key].append((role, text))

@@ -35,7 +35,8 @@ def brute_force(rows: list[tuple], width: int, threshold: str) -> tuple[dict[int
     sets = {}
     for doc_id, text in texts_by_id(rows).items():
         words = text.encode().lower().split()
-        sets[doc_id] = {b" ".join(words[start : start + width]) for start in range(max(len(words) - width + 1, 1))} - {b""}
+        starts = range(max(len(words) - width + 1, 1))
+        sets[doc_id] = {b" ".join(words[start : start + width]) for start in starts} - {b""}
     partners = {doc_id: set() for doc_id in sets}
     for one, other in combinations(sets, 2):
         overlap = len(sets[one] & sets[other])
@@ -52,11 +53,14 @@ def smallest_reachable(doc_id: int, partners: dict[int, set[int]]) -> int:
     return min(reached)
 
 
-@pytest.mark.parametrize("width, threshold, block_entries", [(4, "0.85", 1 << 20), (4, "0.85", 8000), (2, "0.5", 40_000)])
+@pytest.mark.parametrize(
+    "width, threshold, block_entries", [(4, "0.85", 1 << 20), (4, "0.85", 8000), (2, "0.5", 40_000)]
+)
 def test_components_and_link_counts(spark, width, threshold, block_entries):
     sets, partners = brute_force(ROWS, width, threshold)
     expected = [(key, len(sets[key]), smallest_reachable(key, partners), len(partners[key])) for key in sets]
-    assert_same_rows(near_duplicate_components(documents(spark, ROWS), width, float(threshold), block_entries), expected)
+    found = near_duplicate_components(documents(spark, ROWS), width, float(threshold), block_entries)
+    assert_same_rows(found, expected)
 
 
 def test_pairs_hold_every_link_between_different_sets_once(spark):

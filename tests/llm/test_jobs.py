@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from rentloom.llm import definitions, jobs
+from rentloom.llm.__main__ import main
 from tests.comparing import assert_same_table
 
 DEFINED = {
@@ -23,3 +24,9 @@ def test_job_matches_its_definition(spark, sample_dir, job):
     for table in ("documents", "pages", "benchmark"):
         connection.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
     assert_same_table(job(spark, sample_dir), connection.sql(DEFINED[job]).to_arrow_table())
+
+
+def test_the_command_line_keeps_the_result_and_the_files(spark, tiny_dir, tmp_path):
+    main(["page_archive_round_trip", "--data", tiny_dir, "--output", f"{tmp_path}/out", "--folder", f"{tmp_path}/warc"])
+    assert spark.read.parquet(f"{tmp_path}/out").count() == spark.read.parquet(f"{tiny_dir}/pages.parquet").count()
+    assert list((tmp_path / "warc").glob("*.warc.gz"))

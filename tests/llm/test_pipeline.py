@@ -12,7 +12,11 @@ from tests.llm.corpora import ODD_ROWS, documents, prose, texts_by_id
 TOXIC = {seed: prose(seed, 60) + ["snargle"] * 3 for seed in range(100, 130)}
 CLEAN = {seed: prose(seed, 200) for seed in range(60)}
 EXACT_COPY, NEAR_COPY, LEAK = -1, 201, 202
-PLANTED = {EXACT_COPY: [word.upper() for word in CLEAN[5]], NEAR_COPY: CLEAN[6][:-3], LEAK: prose(300, 40) + prose(999, 12)}
+PLANTED = {
+    EXACT_COPY: [word.upper() for word in CLEAN[5]],
+    NEAR_COPY: CLEAN[6][:-3],
+    LEAK: prose(300, 40) + prose(999, 12),
+}
 
 
 def write_tables(spark, folder: str, rows: list[tuple]) -> str:

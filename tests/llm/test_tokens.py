@@ -71,7 +71,8 @@ def test_files_read_back_whole_and_in_part(spark, tmp_path, name, end_id):
     assert write_token_files(stream, folder, block_tokens=1000).count() > 3
     expected = stream_rows(ids_by_document(ROWS, end_id, name))
     assert_same_rows(read_token_files(spark, folder).documents, expected)
-    assert_same_rows(read_token_files(spark, folder, (20, 41)).documents, [row for row in expected if 20 <= row[0] <= 41])
+    part = read_token_files(spark, folder, doc_ids=(20, 41)).documents
+    assert_same_rows(part, [row for row in expected if 20 <= row[0] <= 41])
 
 
 def test_damage_is_noticed_and_nothing_is_overwritten(spark, tmp_path):
