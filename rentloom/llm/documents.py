@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rentloom.llm.storage import store
 
-# So many ids take about 100 MB as a broadcast hash table.
-MAX_BROADCAST_IDS = 2_000_000
+# So many ids, each with a few numbers, take 100 to 200 MB as a broadcast hash table.
+MAX_BROADCAST_ENTRIES = 2_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -49,8 +49,11 @@ def without_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return _filter_by_ids(docs, ids, "left_anti")
 
 
+def broadcast_if_few(side: DataFrame, entry_count: int) -> DataFrame:
+    """Few enough entries are broadcast, which leaves the texts that they join where they are. More are shuffled."""
+    return F.broadcast(side) if entry_count <= MAX_BROADCAST_ENTRIES else side
+
+
 def _filter_by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """The ids are counted. Few enough are broadcast, which leaves the texts where they are; more are shuffled."""
     listed = store(ids.select("doc_id"), "ids")
-    side = F.broadcast(listed) if listed.count() <= MAX_BROADCAST_IDS else listed
-    return docs.join(side, docs["doc_id"] == listed["doc_id"], how)
+    return docs.join(broadcast_if_few(listed, listed.count()), docs["doc_id"] == listed["doc_id"], how)

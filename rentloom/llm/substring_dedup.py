@@ -1,23 +1,30 @@
 """Removal of long passages that an earlier document has too, with suffix automata of reference shards.
 
-Documents are handled in overlapping pieces of a few hundred words. Streaming every piece through the automata
-of the whole corpus would take quadratic time, so a routing pass first notes which piece shares the fingerprint
-of a window with which earlier piece. It keeps no positions. The earlier pieces make up the reference, which is
-dealt into shards of bounded size, with an automaton each. Pieces then stream through the automata on their
-routes, and the matching statistics, which compare the words themselves, give the spans to remove.
+Documents are handled in overlapping pieces of under two hundred words. Streaming every piece through the
+automata of the whole corpus would take quadratic time, so fingerprints first settle which text has to meet:
+
+1. Winnowing (Schleimer, Wilkerson and Aiken, 2003) finds the documents that can share a window with another.
+2. Among those, each piece gets routes to earlier pieces with a fingerprint of its windows. No positions are kept.
+
+The earlier pieces make up the reference, which is dealt into shards of bounded size with an automaton each.
+Pieces stream through the automata on their routes, and the matching statistics, which compare the words
+themselves, give the spans to remove.
 """
 
 from __future__ import annotations
 
 import pickle
+from collections.abc import Callable
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.llm.arrays import owners, ranges, run_bounds, sort_order
-from rentloom.llm.documents import document_texts, only_documents, text_bytes, without_documents
+from rentloom.llm.documents import broadcast_if_few, document_texts, only_documents, text_bytes
 from rentloom.llm.storage import Workspace, store
 from rentloom.llm.suffix_automaton import SuffixAutomaton
 from rentloom.llm.tasks import Batches, block_of, by_block, by_document, flat, map_batches, map_groups, text_chunks
@@ -27,13 +34,21 @@ from rentloom.operators.joins import lookup
 MIN_WORDS = 50
 PIECE_WINDOWS = 128
 SHARD_WORDS = 1 << 16
-MAX_BROADCAST_BYTES = 32 << 20
+BROADCAST_SHARDS = 4
 
-# Text behind one block of fingerprints: about a million windows of prose, and four million at most.
+# Only a shard with at most this much text is broadcast. An automaton's size is linear in that of its text.
+_MAX_BROADCAST_TEXT = 1 << 20
+# Text behind one block of window fingerprints: about a million of them in prose, and four million at most.
 _BYTES_PER_BLOCK = 8 << 20
 # So many neighbouring pieces share a shard, which keeps the routes of a long copy few.
 _PIECES_TOGETHER = 8
+# A queue of pieces for an automaton is at most about so many times as long as its shard.
+_QUEUE_FACTOR = 16
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+_MATCHES = "doc_id bigint, start bigint, end bigint"
+
+# For a chunk's words: 64-bit keys, each with the number of its text and of its piece there.
+Keys = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def remove_repeated_passages(
@@ -41,7 +56,7 @@ def remove_repeated_passages(
     min_words: int = MIN_WORDS,
     piece_windows: int = PIECE_WINDOWS,
     shard_words: int = SHARD_WORDS,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    broadcast_shards: int = BROADCAST_SHARDS,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words``, ``n_removed``, ``spans`` and the ``text`` that is left.
 
@@ -49,55 +64,66 @@ def remove_repeated_passages(
     consecutive words that a document with a smaller id has too, whether or not they stay there. ``spans`` are
     the maximal word ranges removed; the white space around them stays. Repeats inside one document stay.
 
-    The automata are broadcast if together they measure at most ``max_broadcast_bytes``. Beyond that, each is
-    sent only to the tasks that need it. The result is the same.
+    The reference grows with the corpus, so only the automata of the ``broadcast_shards`` busiest shards are
+    broadcast. Every other shard is sent just to the tasks that stream pieces through it.
 
     A null text is empty. Rows without an id are left out, and rows that repeat an id count once, with their
     greatest text. Other columns are ignored, and an empty table gives no rows.
     """
     texts = document_texts(docs)
-    pieces_per_shard = max(1, shard_words // (piece_windows + min_words))
     with Workspace(docs.sparkSession) as workspace:
-        routes = workspace.store(_routes(texts, min_words, piece_windows), "routes")
-        references = routes.selectExpr("source_id AS doc_id", "source_piece AS piece").distinct()
-        wanted = routes.select("doc_id", "piece").union(references)
-        pieces = workspace.store(_cut_pieces(texts, wanted, min_words, piece_windows), "pieces")
-
-        shard_count = references.count() // pieces_per_shard + 1
-        shard_of = f"pmod(xxhash64({{}}, {{}} DIV {_PIECES_TOGETHER}), {shard_count}) AS shard".format
-        shards = pieces.join(references, ["doc_id", "piece"], "left_semi").selectExpr("*", shard_of("doc_id", "piece"))
-        schema = "shard bigint, size bigint, automaton binary"
-        automata = workspace.store(map_groups(shards, ["shard"], _build_automaton, schema), "automata")
-
-        visits = routes.selectExpr("doc_id", "piece", shard_of("source_id", "source_piece")).distinct()
-        queues = _queues(visits, pieces, automata, 16 * pieces_per_shard, max_broadcast_bytes)
-        matches = _stream_pieces(queues, min_words, piece_windows)
-        spans = store(matches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
-
-    touched = only_documents(texts, spans).join(spans, "doc_id")
-    schema = "doc_id bigint, n_words bigint, n_removed bigint, spans array<struct<start:bigint,end:bigint>>, text binary"
-    cut = map_batches(touched.unionByName(without_documents(texts, spans), allowMissingColumns=True), _cut_out, schema)
+        related = _routes(texts, partial(_anchors, width=min_words), _BYTES_PER_BLOCK * max(1, min_words // 4))
+        both_ends = related.selectExpr("explode(array(doc_id, source_id)) AS doc_id").distinct()
+        suspects = workspace.store(only_documents(texts, both_ends), "suspects")
+
+        windows = partial(_windows, width=min_words, piece_windows=piece_windows)
+        routes = workspace.store(_routes(suspects, windows, _BYTES_PER_BLOCK), "routes")
+        uses = workspace.store(_piece_uses(routes, max(1, shard_words // (piece_windows + min_words))), "uses")
+        pieces = workspace.store(_cut_pieces(suspects, uses, min_words, piece_windows), "pieces")
+        stream = partial(_stream, min_words=min_words, piece_windows=piece_windows)
+        matches = store(_match_pieces(pieces, stream, broadcast_shards), "matches")
+
+    spans = _listed_by_document(matches, "spans")
+    schema = f"doc_id bigint, n_words bigint, n_removed bigint, spans {dict(spans.dtypes)['spans']}, text binary"
+    cut = map_batches(texts.join(spans, "doc_id", "left"), _cut_out, schema)
     return cut.withColumn("text", F.col("text").cast("string"))
 
 
-def _routes(texts: DataFrame, min_words: int, piece_windows: int) -> DataFrame:
-    """Pairs of a piece and a source piece in an earlier document, with a source for each of its repeated windows.
+def _window_starts(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    counts = np.maximum(words.counts - width + 1, 0)
+    return ranges(words.bounds[:-1], counts), owners(counts)
+
+
+def _windows(words: Words, width: int, piece_windows: int) -> Keys:
+    starts, rows = _window_starts(words, width)
+    pieces = (starts - words.bounds[rows]) // piece_windows
+    return window_fingerprints(words.fingerprints(), width)[starts], rows, pieces
+
+
+def _anchors(words: Words, width: int) -> Keys:
+    """The lowest hash among the stretches of half a window in each window. Neighbours mostly have the same."""
+    starts, rows = _window_starts(words, width)
+    half = (width + 1) // 2
+    lowest = window_fingerprints(window_fingerprints(words.fingerprints(), half), width - half + 1, np.minimum)[starts]
+    firsts = run_bounds(rows, lowest)[:-1]
+    return combine(lowest[firsts], lowest[firsts]), rows[firsts], np.zeros_like(firsts)
+
 
-    Any earlier holder of a window will do. So a chunk settles the repeats between its own documents, and sends
-    each fingerprint on for one of them only; a passage that is everywhere overloads no block.
+def _routes(texts: DataFrame, keys_of: Callable[[Words], Keys], bytes_per_block: int) -> DataFrame:
+    """Pairs of a piece and a source piece in an earlier document, with a source for each of its repeated keys.
+
+    Any earlier holder of a key will do. So a chunk settles the repeats between its own documents, and sends
+    each key on for one of them only; a passage that is everywhere overloads no block.
     """
-    block_count = text_bytes(texts) // _BYTES_PER_BLOCK + 1
+    block_count = text_bytes(texts) // bytes_per_block + 1
 
     def scatter(batches: Batches) -> Batches:
         for chunk, chunk_texts in text_chunks(batches):
-            words = Words(chunk_texts)
-            counts = np.maximum(words.counts - min_words + 1, 0)
-            rows, starts = owners(counts), ranges(words.bounds[:-1], counts)
-            keys = window_fingerprints(words.fingerprints(), min_words)[starts]
-            doc_ids, pieces = chunk["doc_id"].to_numpy()[rows], (starts - words.bounds[rows]) // piece_windows
+            keys, rows, pieces = keys_of(Words(chunk_texts))
+            doc_ids = chunk["doc_id"].to_numpy()[rows]
             places = combine(doc_ids.view(np.uint64), pieces.view(np.uint64))
 
-            # The first document with a window still needs a source for each of its pieces that have it.
+            # The first document with a key still needs a source for each of its pieces that have it.
             later, first = _repeats(keys, doc_ids)
             is_settled = doc_ids[later] > doc_ids[first]
             own = later[~is_settled]
@@ -115,26 +141,29 @@ def _routes(texts: DataFrame, min_words: int, piece_windows: int) -> DataFrame:
     def route(block: pa.Table) -> pa.Table:
         doc_ids, pieces = flat(block["doc_ids"]), flat(block["pieces"])
         later, first = _repeats(flat(block["keys"]), doc_ids)
-        is_route = doc_ids[later] > doc_ids[first]
-        later, first = later[is_route], first[is_route]
-        columns = {"pieces": pieces[later], "source_ids": doc_ids[first], "source_pieces": pieces[first]}
-        return pa.table(by_document(doc_ids[later], block_count, **columns))
+        found = {"doc_ids": doc_ids[later], "pieces": pieces[later]}
+        found |= {"source_ids": doc_ids[first], "source_pieces": pieces[first]}
+        routes = _distinct(pa.table(found).filter(doc_ids[later] > doc_ids[first]))
+        return pa.table(by_document(block_count=block_count, **{name: routes[name].to_numpy() for name in found}))
 
     def each_once(block: pa.Table) -> pa.Table:
         names = ["doc_id", "piece", "source_id", "source_piece"]
-        routes = pa.table({name: flat(block[f"{name}s"]) for name in names})
-        return routes.group_by(names, use_threads=False).aggregate([])
+        return _distinct(pa.table({name: flat(block[f"{name}s"]) for name in names}))
 
     places = "doc_ids array<bigint>, pieces array<int>"
     sources = "source_ids array<bigint>, source_pieces array<int>"
-    windows = map_batches(texts, scatter, f"block bigint, keys array<bigint>, {places}")
-    found = map_groups(windows, ["block"], route, f"block bigint, {places}, {sources}")
+    scattered = map_batches(texts, scatter, f"block bigint, keys array<bigint>, {places}")
+    found = map_groups(scattered, ["block"], route, f"block bigint, {places}, {sources}")
     return map_groups(found, ["block"], each_once, "doc_id bigint, piece int, source_id bigint, source_piece int")
 
 
+def _distinct(rows: pa.Table) -> pa.Table:
+    return rows.group_by(rows.column_names, use_threads=False).aggregate([])
+
+
 def _repeats(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The entries that are not the first with their key in the order of documents, and for each one that first."""
-    # Most keys occur once. A quick sort by their lower bits sets those aside.
+    # Many keys occur once. A quick sort by their lower bits sets those aside.
     short_keys = keys.view(np.int64) & (2**40 - 1)
     order = sort_order(short_keys)
     sizes = np.diff(run_bounds(short_keys[order]))
@@ -145,64 +174,94 @@ def _repeats(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndar
     return suspects[suspects != firsts], firsts[suspects != firsts]
 
 
-def _cut_pieces(texts: DataFrame, wanted: DataFrame, min_words: int, piece_windows: int) -> DataFrame:
-    """The text of each wanted piece. Piece ``n`` holds all words of the ``n``-th ``piece_windows`` windows."""
+def _piece_uses(routes: DataFrame, pieces_per_shard: int) -> DataFrame:
+    """The ``shard`` and ``queue`` to which each piece goes, either to be streamed or because it ``is_reference``.
+
+    A busy shard has many queues, and its reference goes to each of them.
+    """
+    shard_count = routes.select("source_id", "source_piece").distinct().count() // pieces_per_shard + 1
+    shard = F.expr(f"pmod(xxhash64(source_id, source_piece DIV {_PIECES_TOGETHER}), {shard_count}) AS shard")
+    visits = routes.select("doc_id", "piece", shard).distinct()
+    references = routes.select("source_id", "source_piece", shard).distinct().toDF(*visits.columns)
+    queue_count = F.ceil(F.count("*") / (_QUEUE_FACTOR * pieces_per_shard))
+    loads = visits.groupBy("shard").agg(queue_count.alias("queue_count"))
+
+    def in_queues(rows: DataFrame, queue: str, is_reference: bool) -> DataFrame:
+        placed = lookup(rows, loads, ["shard"])
+        return placed.selectExpr(*visits.columns, f"{queue} AS queue", f"{is_reference} AS is_reference")
+
+    streamed = in_queues(visits, "pmod(xxhash64(piece, doc_id), queue_count)", False)
+    return streamed.union(in_queues(references, "explode(sequence(0, queue_count - 1))", True))
+
+
+def _listed_by_document(stored: DataFrame, name: str) -> DataFrame:
+    """Narrow rows gathered into an array for each ``doc_id``, ready to be joined to the texts."""
+    entry = F.struct(*stored.drop("doc_id").columns)
+    return broadcast_if_few(stored.groupBy("doc_id").agg(F.collect_list(entry).alias(name)), stored.count())
+
+
+def _cut_pieces(texts: DataFrame, uses: DataFrame, min_words: int, piece_windows: int) -> DataFrame:
+    """The uses with their ``text``. Piece ``n`` holds all words of the ``n``-th ``piece_windows`` windows."""
 
     def cut(batches: Batches) -> Batches:
         for chunk, chunk_texts in text_chunks(batches):
-            words, pieces = Words(chunk_texts), flat(chunk["pieces"])
-            rows = owners(chunk["pieces"].value_lengths().to_numpy())
-            firsts = words.bounds[rows] + pieces.astype(np.int64) * piece_windows
+            words, used = Words(chunk_texts), pa.RecordBatch.from_struct_array(pc.list_flatten(chunk["uses"]))
+            rows = owners(chunk["uses"].value_lengths().to_numpy())
+            firsts = words.bounds[rows] + used["piece"].to_numpy().astype(np.int64) * piece_windows
             lasts = np.minimum(firsts + piece_windows + min_words - 1, words.bounds[rows + 1]) - 1
             cuts = [words.data[start:end] for start, end in zip(words.starts[firsts], words.ends[lasts])]
-            yield pa.record_batch({"doc_id": chunk["doc_id"].take(rows), "piece": pieces, "text": cuts})
+            yield used.add_column(0, "doc_id", chunk["doc_id"].take(rows)).append_column("text", pa.array(cuts))
 
-    by_document = wanted.groupBy("doc_id").agg(F.collect_set("piece").alias("pieces"))
-    involved = only_documents(texts, by_document).join(by_document, "doc_id")
-    return map_batches(involved, cut, "doc_id bigint, piece int, text binary")
+    listed = texts.join(_listed_by_document(uses, "uses"), "doc_id")
+    return map_batches(listed, cut, f"{uses.schema.toDDL()}, text binary")
 
 
-def _build_automaton(shard: pa.Table) -> pa.Table:
-    ordered = shard.sort_by("doc_id")
-    passages = zip(ordered["doc_id"].to_pylist(), map(bytes.split, ordered["text"].to_pylist()))
-    automaton = pickle.dumps(SuffixAutomaton(passages))
-    return pa.table({"shard": shard["shard"][:1], "size": [len(automaton)], "automaton": [automaton]})
-
-
-def _queues(visits: DataFrame, pieces: DataFrame, automata: DataFrame, length: int, max_broadcast_bytes: int) -> DataFrame:
-    """Rows of an ``automaton`` and a queue of about ``length`` ``pieces`` at most. A busy shard gets many queues."""
-    loads = visits.groupBy("shard").agg(F.ceil(F.count("*") / length).alias("queue_count"))
-    queues = (
-        lookup(visits, loads, ["shard"])
-        .join(pieces, ["doc_id", "piece"])
-        .groupBy("shard", F.pmod(F.xxhash64("piece", "doc_id"), F.col("queue_count")).alias("queue"))
-        .agg(F.collect_list(F.struct("doc_id", "piece", "text")).alias("pieces"))
+def _match_pieces(
+    pieces: DataFrame, stream: Callable[[SuffixAutomaton, pa.Table], pa.Table], broadcast_shards: int
+) -> DataFrame:
+    """Stream every piece through the automaton of its shard: where it lies if that is broadcast, else in its queue."""
+    is_own_reference = F.col("is_reference") & (F.col("queue") == 0)
+    shards = pieces.groupBy("shard").agg(
+        F.count_if(~F.col("is_reference")).alias("visits"),
+        F.sum(F.when(is_own_reference, F.length("text"))).alias("size"),
     )
-    if (automata.agg(F.sum("size")).first()[0] or 0) <= max_broadcast_bytes:
-        return queues.join(F.broadcast(automata), "shard")
-    copies = automata.join(loads, "shard").selectExpr("*", "explode(sequence(0, queue_count - 1)) AS queue")
-    return queues.join(copies.hint("merge"), ["shard", "queue"])
+    busiest = shards.where(F.col("size") <= _MAX_BROADCAST_TEXT).orderBy(F.desc("visits"), "shard")
+    is_broadcast = F.col("shard").isin([row.shard for row in busiest.take(broadcast_shards)])
 
+    def build(shard: pa.Table) -> pa.Table:
+        return pa.table({"shard": shard["shard"][:1], "automaton": [pickle.dumps(_automaton(shard))]})
 
-def _stream_pieces(queues: DataFrame, min_words: int, piece_windows: int) -> DataFrame:
-    """The maximal spans of each piece that are covered by long enough matches with earlier documents."""
-    schema = pa.schema(dict.fromkeys(["doc_id", "start", "end"], pa.int64()))
+    references = pieces.where(is_broadcast & is_own_reference)
+    built = map_groups(references, ["shard"], build, "shard bigint, automaton binary")
+    shared = pieces.sparkSession.sparkContext.broadcast(dict(built.collect()))
 
-    def stream(batches: Batches) -> Batches:
+    def stream_in_place(batches: Batches) -> Batches:
+        automaton_of = cache(lambda shard: pickle.loads(shared.value[shard]))
         for batch in batches:
-            for stored, queue in zip(batch["automaton"], batch["pieces"]):
-                automaton, found = pickle.loads(stored.as_buffer()), []
-                for piece in queue.as_py():
-                    statistics = automaton.matching_statistics(piece["text"].split(), min_words)
-                    matches = (
-                        (end - length, end)
-                        for end, (length, owner) in enumerate(statistics, piece["piece"] * piece_windows + 1)
-                        if length == min_words and owner < piece["doc_id"]
-                    )
-                    found += [dict(zip(schema.names, (piece["doc_id"], *span))) for span in merge_spans(matches)]
-                yield pa.RecordBatch.from_pylist(found, schema)
-
-    return map_batches(queues.select("automaton", "pieces"), stream, "doc_id bigint, start bigint, end bigint")
+            for shard in pc.unique(batch["shard"]):
+                visitors = pa.table(batch.filter(pc.equal(batch["shard"], shard)))
+                yield from stream(automaton_of(shard.as_py()), visitors).to_batches()
+
+    def stream_queue(queue: pa.Table) -> pa.Table:
+        return stream(_automaton(queue.filter(queue["is_reference"])), queue.filter(pc.invert(queue["is_reference"])))
+
+    in_place = map_batches(pieces.where(is_broadcast & ~F.col("is_reference")), stream_in_place, _MATCHES)
+    return in_place.union(map_groups(pieces.where(~is_broadcast), ["shard", "queue"], stream_queue, _MATCHES))
+
+
+def _automaton(reference: pa.Table) -> SuffixAutomaton:
+    ordered = reference.sort_by("doc_id")
+    return SuffixAutomaton(zip(ordered["doc_id"].to_pylist(), map(bytes.split, ordered["text"].to_pylist())))
+
+
+def _stream(automaton: SuffixAutomaton, pieces: pa.Table, min_words: int, piece_windows: int) -> pa.Table:
+    """The maximal spans of each piece that are covered by long enough matches with earlier documents."""
+    found = []
+    for doc_id, piece, text in zip(*(pieces[name].to_pylist() for name in ("doc_id", "piece", "text"))):
+        statistics = enumerate(automaton.matching_statistics(text.split(), min_words), piece * piece_windows + 1)
+        matches = ((end - length, end) for end, (length, owner) in statistics if length == min_words and owner < doc_id)
+        found += [(doc_id, *span) for span in merge_spans(matches)]
+    return pa.table(list(np.array(found, np.int64).reshape(-1, 3).T), ["doc_id", "start", "end"])
 
 
 def _cut_out(batches: Batches) -> Batches:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -80,12 +80,12 @@ def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def window_fingerprints(words: np.ndarray, width: int) -> np.ndarray:
-    """A hash of the ``width`` words from each position that has so many, made by repeated doubling."""
+def window_fingerprints(words: np.ndarray, width: int, merge: Callable = combine) -> np.ndarray:
+    """A hash of the ``width`` words from each position that has so many. Halves, which may overlap, are merged."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
-        words = combine(words[:-step], words[step:])
+        words = merge(words[:-step], words[step:])
         covered += step
     return words
 

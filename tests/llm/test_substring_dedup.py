@@ -27,11 +27,12 @@ def described(result) -> list[tuple]:
     return [(row.doc_id, row.n_words, row.n_removed, b" ".join(row.text.encode().split())) for row in result.collect()]
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [1 << 25, 0], ids=["broadcast", "sent to tasks"])
-def test_texts_of_three_words_with_repeats_everywhere(spark, max_broadcast_bytes):
+@pytest.mark.parametrize("broadcast_shards, broadcast_entries", [(1000, 10**6), (20, 10**6), (0, 0)])
+def test_texts_of_three_words_with_repeats_everywhere(spark, monkeypatch, broadcast_shards, broadcast_entries):
+    monkeypatch.setattr("rentloom.llm.documents.MAX_BROADCAST_ENTRIES", broadcast_entries)
     ids = random.Random(3).sample(range(500), 120)
     rows = [*ODD_ROWS, *((doc_id, " ".join(prose(doc_id, doc_id % 70, vocabulary=3))) for doc_id in ids)]
-    result = remove_repeated_passages(documents(spark, rows, partitions=5), 8, 5, 60, max_broadcast_bytes)
+    result = remove_repeated_passages(documents(spark, rows, partitions=5), 8, 5, 60, broadcast_shards)
     assert_same_rows(described(result), brute_force(rows, 8))
 
 
