@@ -29,7 +29,17 @@ from pyspark.sql import functions as F
 from rentloom.llm.arrays import bounded_slices, offsets, owners, ranges, run_bounds, sort_order
 from rentloom.llm.documents import document_texts, one_row_per_id, only_documents, without_documents
 from rentloom.llm.storage import Workspace, store
-from rentloom.llm.tasks import Batches, block_of, by_block, flat, list_column, map_batches, map_groups, text_chunks
+from rentloom.llm.tasks import (
+    Batches,
+    block_of,
+    by_block,
+    by_document,
+    flat,
+    map_batches,
+    map_groups,
+    sum_by_document,
+    text_chunks,
+)
 from rentloom.llm.words import shingle_sets
 from rentloom.operators.components import with_component
 from rentloom.operators.joins import lookup
@@ -121,10 +131,8 @@ def _tiles(
     entries = workspace.store(_incidence(only_documents(texts, candidates), width), "incidence")
     rows = _matrix_rows(entries, members, ratio)
     rows = workspace.store(_in_blocks(workspace.store(rows, "rows"), block_entries), "blocks")
-    tiles = rows.join(_blocks_to_meet(rows, ratio), "doc_id").selectExpr(
-        "least(block, other) AS low", "greatest(block, other) AS high", "block", "doc_id", "n_shingles", "copies", "shingles"
-    )
-    return members, tiles
+    tiles = rows.drop("needed").join(_blocks_to_meet(rows, ratio), "doc_id")
+    return members, tiles.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high").drop("other")
 
 
 def _equal_sets(texts: DataFrame, width: int, workspace: Workspace) -> DataFrame:
@@ -137,7 +145,8 @@ def _equal_sets(texts: DataFrame, width: int, workspace: Workspace) -> DataFrame
             yield pa.record_batch({"doc_id": chunk["doc_id"], "n_shingles": np.diff(bounds), "digest": digests})
 
     sets = workspace.store(map_batches(texts, describe, "doc_id bigint, n_shingles bigint, digest binary"), "sets")
-    classes = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    worded = sets.where("n_shingles > 0")
+    classes = worded.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     return lookup(sets, classes.where("n > 1"), ["digest"], "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(first, doc_id) AS class_id", "coalesce(n, 1) AS copies"
     )
@@ -166,11 +175,12 @@ def _unshared_counts(texts: DataFrame, width: int, block_count: int) -> DataFram
         alone[order[bounds[:-1][np.diff(bounds) == 1]]] = True
         holders = flat(block["holders"])[alone]
         bounds = run_bounds(holders)
-        return pa.table({"doc_id": holders[bounds[:-1]], "unshared": np.diff(bounds)})
+        return pa.table(by_document(holders[bounds[:-1]], block_count, unshared=np.diff(bounds).astype(np.int32)))
 
     transposed = map_batches(texts, transpose, "block bigint, columns array<int>, holders array<bigint>")
-    counts = map_groups(transposed, ["block"], count_unshared, "doc_id bigint, unshared bigint")
-    return counts.groupBy("doc_id").agg(F.sum("unshared").alias("unshared"))
+    schema = "block bigint, doc_ids array<bigint>, unshared array<int>"
+    counts = map_groups(transposed, ["block"], count_unshared, schema)
+    return sum_by_document(counts, "unshared")
 
 
 def _incidence(texts: DataFrame, width: int) -> DataFrame:
