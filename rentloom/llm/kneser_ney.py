@@ -27,10 +27,11 @@ from rentloom.llm.words import Words
 from rentloom.operators.joins import lookup, union_all
 
 ORDER = 2
-# Large corpora go through in up to so many waves, each of which frees its shuffle files for the next.
-MAX_WAVES = 5
+# Much text is shuffled in several waves, each of which frees its shuffle files for the next.
 WAVE_BYTES = 96 << 20
 
+# Each wave of counting reads the text again. Joining the counts shuffles more, but reads only them.
+_MAX_COUNTING_WAVES, _JOINS_PER_WAVE = 2, 3
 # Discounts for counts of 1, 2 and more, where the text is too small or too regular to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Arbitrary 64-bit values that stand for the start and the end of a document among word fingerprints.
@@ -54,7 +55,7 @@ def train_language_model(trusted: DataFrame, order: int = ORDER, wave_bytes: int
     have probability 1.
     """
     texts = trusted.select("text")
-    waves = wave_count(text_bytes(texts), wave_bytes)
+    waves = min(_MAX_COUNTING_WAVES, text_bytes(texts) // wave_bytes + 1)
     names = [f"word_{back}" for back in reversed(range(order))]
     with ExitStack() as scratch:
         workspace, *wave_spaces = (scratch.enter_context(Workspace(trusted.sparkSession)) for _ in range(waves + 1))
@@ -84,17 +85,16 @@ def train_language_model(trusted: DataFrame, order: int = ORDER, wave_bytes: int
             estimates = [
                 _interpolate(lookup(lookup(part, below, suffix), contexts, context), F.col("below")) for part in parts
             ]
+
+        joins = _JOINS_PER_WAVE if waves > 1 else 1
         for part, space in zip(estimates, wave_spaces if order > 1 else [workspace], strict=True):
-            tables.append(store(_weights(part, names, F.lit(0.0)), "n-grams"))
+            for join in range(joins):
+                share = part.where(F.pmod(names[-1], F.lit(joins)) == join)
+                tables.append(store(_weights(share, names, F.lit(0.0)), "n-grams"))
             space.discard()
     return LanguageModel(union_all(tables), order, math.log(reserved / total * uniform))
 
 
-def wave_count(size: int, wave_bytes: int) -> int:
-    """In how many waves so many bytes of text are shuffled."""
-    return min(MAX_WAVES, size // wave_bytes + 1)
-
-
 def token_histories(texts: Sequence[bytes], order: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The n-gram that ends with each token, as one array per position, and each text's number of tokens."""
     words = Words(texts, fold_case=True)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rentloom.llm.arrays import HashLookup, offsets, owners, run_bounds
 from rentloom.llm.documents import document_texts, one_row_per_id
-from rentloom.llm.kneser_ney import WAVE_BYTES, LanguageModel, gram_keys, start_keys, token_histories, wave_count
+from rentloom.llm.kneser_ney import WAVE_BYTES, LanguageModel, gram_keys, start_keys, token_histories
 from rentloom.llm.storage import store
 from rentloom.llm.tasks import (
     Batches,
@@ -44,6 +44,8 @@ _MIN_FREQUENT_COUNT = 8
 # The second broadcast takes the commonest of the n-grams that some chunk of the corpus has so often.
 _MAX_CROWDED, _CROWDED_COUNT = 1 << 16, 16
 _KEYS_AT_ONCE = 1 << 20
+# Each wave reads the corpus again, and shuffles only its own share of the n-grams.
+_MAX_WAVES = 3
 
 
 def perplexities(
@@ -73,12 +75,13 @@ def perplexities(
     crowded = _broadcast_weights(crowded_keys.join(known, "key", "left").fillna(0))
 
     size, unscored = tallied.agg(F.sum("size"), F.sum("unscored")).first()
-    waves = wave_count(size or 0, wave_bytes)
+    waves = min(_MAX_WAVES, (size or 0) // wave_bytes + 1)
     shards_per_wave = (model_size + (unscored or 0)) // (shard_grams * waves) + 1
     sums = [tallied.select("doc_id", "n_tokens", "weight")]
     for wave in range(waves):
         shards = range(wave * shards_per_wave, (wave + 1) * shards_per_wave)
-        joined = _join_shards(texts, rare, model.order, frequent, crowded, shards, waves * shards_per_wave)
+        own = rare.where(f"shiftright(shiftrightunsigned(key, 32) * {waves}, 32) = {wave}")
+        joined = _join_shards(texts, own, model.order, frequent, crowded, shards, waves * shards_per_wave)
         sums.append(store(joined, "weights").withColumn("n_tokens", F.lit(0)))
 
     totals = union_all(sums).groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("weight").alias("weight"))
@@ -145,41 +148,41 @@ def _tally(texts: DataFrame, order: int, frequent: Broadcast) -> DataFrame:
 def _join_shards(
     texts: DataFrame, grams: DataFrame, order: int, frequent: Broadcast, crowded: Broadcast, shards: range, of: int
 ) -> DataFrame:
-    """Each document's sum of ``weight``, for the n-grams in some ``shards`` out ``of`` all.
+    """Each document's sum of ``weight``, for the ``grams`` of some ``shards`` out ``of`` all.
 
-    A task holds one shard of the model at a time, and the corpus's n-grams for it stream past.
+    A task holds one shard of the model at a time, and the corpus's n-grams for it stream past. A shard follows
+    from a key's upper bits, so only the lower 48 are shuffled.
     """
 
-    def in_these_shards(blocks: np.ndarray) -> np.ndarray:
-        return np.flatnonzero((blocks >= shards.start) & (blocks < shards.stop))
-
     def scatter_model(batches: Batches) -> Batches:
         for batch in batches:
-            keys, weights = batch["key"].to_numpy(), batch["weight"].to_numpy()
-            chosen = in_these_shards(blocks := block_of(keys, of))
-            yield by_block(blocks[chosen], keys=keys[chosen], weights=weights[chosen])
+            keys = batch["key"].to_numpy()
+            yield by_block(block_of(keys, of), **_shortened(keys), weights=batch["weight"].to_numpy())
 
     def scatter_corpus(batches: Batches) -> Batches:
         frequent_weights, crowded_weights = (HashLookup(*sent.value, missing=np.nan) for sent in (frequent, crowded))
         for chunk, chunk_texts in text_chunks(batches):
             keys, rows, _ = _occurring_grams(chunk_texts, order)
-            chosen = in_these_shards(blocks := block_of(keys, of))
+            blocks = block_of(keys, of)
+            chosen = np.flatnonzero((blocks >= shards.start) & (blocks < shards.stop))
             chosen = chosen.compress(np.isnan(frequent_weights[keys[chosen]]))
             blocks, keys, doc_ids = blocks[chosen], keys[chosen], chunk["doc_id"].to_numpy()[rows[chosen]]
             salted = np.flatnonzero(~np.isnan(crowded_weights[keys]))
             salts = combine(doc_ids[salted].view(np.uint64), keys[salted].view(np.uint64))
             blocks[salted] = shards.start + block_of(salts, len(shards))
-            yield by_block(blocks, keys=keys, doc_ids=doc_ids)
+            yield by_block(blocks, **_shortened(keys), doc_ids=doc_ids)
 
     def add_up(batches: Batches) -> Batches:
+        crowded_keys, crowded_weights = crowded.value
         for _, parts in groupby(_runs(batches), key=lambda part: part["block"][0]):
-            model_parts, weights = [crowded.value], None
+            model_parts, weights = [(_rejoined(**_shortened(crowded_keys)), crowded_weights)], None
             for part in parts:
+                keys = _rejoined(flat(part["low"]), flat(part["high"]))
                 if not part["is_corpus"][0].as_py():
-                    model_parts.append((flat(part["keys"]), flat(part["weights"])))
+                    model_parts.append((keys, flat(part["weights"])))
                     continue
                 weights = weights or HashLookup(*map(np.concatenate, zip(*model_parts)))
-                doc_ids, found = flat(part["doc_ids"]), weights[flat(part["keys"])]
+                doc_ids, found = flat(part["doc_ids"]), weights[keys]
                 starts = run_bounds(doc_ids)[:-1]
                 sums = np.add.reduceat(found, starts)
                 yield by_document(doc_ids[starts][sums != 0], len(shards), weight=sums[sums != 0])
@@ -193,12 +196,20 @@ def _join_shards(
 
 
 def _packed(values: str) -> str:
-    return f"block bigint, keys array<bigint>, {values}"
+    return f"block bigint, low array<int>, high array<smallint>, {values}"
+
+
+def _shortened(keys: np.ndarray) -> dict[str, np.ndarray]:
+    return {"low": keys.astype(np.int32), "high": (keys >> 32).astype(np.int16)}
+
+
+def _rejoined(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    return high.astype(np.int64) << 32 | low.view(np.uint32)
 
 
 def _runs(batches: Batches) -> Iterator[pa.RecordBatch]:
     """The batches cut wherever the shard or the side changes, and into parts of bounded size."""
     for batch in batches:
-        parts = offsets(batch["keys"].value_lengths().to_numpy())[:-1] // _KEYS_AT_ONCE
+        parts = offsets(batch["low"].value_lengths().to_numpy())[:-1] // _KEYS_AT_ONCE
         bounds = run_bounds(batch["block"].to_numpy(), batch["is_corpus"].to_numpy(zero_copy_only=False), parts)
         yield from (batch[start:end] for start, end in pairwise(bounds.tolist()))
