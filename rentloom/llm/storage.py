@@ -16,6 +16,8 @@ from rentloom.operators.scratch import scratch_path, unique_suffix
 from rentloom.session import session_settings
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A batch on its way to Python is held several times, all of them outside the executor's heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
 _COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.block.size": str(32 << 20)}
 
 
@@ -27,7 +29,7 @@ def store(rows: DataFrame, label: str) -> DataFrame:
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and read it back. The shuffle files behind it are freed at once."""
     spark = rows.sparkSession
-    with session_settings(spark, _FREE_SHUFFLE_FILES):
+    with session_settings(spark, _FREE_SHUFFLE_FILES | _SMALL_BATCHES):
         rows.write.options(**_COMPACT).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
