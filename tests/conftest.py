@@ -40,10 +40,17 @@ def store(spark: SparkSession) -> TableStore:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def data_root() -> str:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return folder
 
 
 @pytest.fixture(scope="session")
-def tiny_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def sample_dir(data_root: str) -> str:
+    return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def tiny_dir(data_root: str) -> str:
+    return os.path.join(data_root, "sf0.001")
