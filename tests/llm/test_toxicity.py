@@ -52,8 +52,8 @@ def test_three_grades_on_unseen_documents_and_word_forms(spark, model):
     assert (scores["expected_severity"] - scores["truth"]).abs().mean() < 0.2
 
 
-def test_held_out_accuracy_on_the_sample_labels(spark):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def test_held_out_accuracy_on_the_sample_labels(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.1")
     docs, grades = read_table(spark, data_dir, "documents"), jobs.severity_grades(spark, data_dir)
     scores = score_toxicity(docs.where("doc_id % 4 = 0"), train_severity_model(docs, grades.where("doc_id % 4 != 0")))
     held_out = frame(scores.drop("grade").join(grades, "doc_id"))
