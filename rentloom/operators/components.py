@@ -37,7 +37,8 @@ def with_component(nodes: DataFrame, edges: DataFrame, edges_per_task: int = EDG
             task_count = max(task_count, edges.sparkSession.sparkContext.defaultParallelism, 2)
         roots = _roots_within_tasks(edges, task_count, seed)
         if task_count == 1:
-            merges.append(materialize(roots, "merges"))
+            # The last merges are read once, when they are composed with those of the pass before.
+            merges.append(roots)
             break
         roots = materialize(roots, "roots")
         best_roots = roots.groupBy("node").agg(F.min_by("root", F.xxhash64("root", F.lit(seed))).alias("root"))
