@@ -43,27 +43,44 @@ def duplicate_groups(
     text equals the empty one. Rows without an id are left out, and rows that repeat an id count once,
     with their greatest text. Other columns are ignored, and an empty table gives no rows.
     """
-    contents = document_texts(docs).select("doc_id", normalize(F.col("text")).alias("content"))
-    keyed = contents.withColumn("digest", digest(F.col("content")))
-    salt_winners = (
-        keyed.withColumn("salt", F.spark_partition_id() % salts)
-        .groupBy("digest", "content", "salt")
-        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    )
-    winners = salt_winners.groupBy("digest", "content").agg(
-        F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")
-    )
-    groups = store(winners.drop("content"), "duplicate-groups")
+    keyed = _keyed(document_texts(docs), normalize, digest)
+    groups = store(_winners(keyed, salts), "duplicate-groups")
 
     # The full comparison has now shown whether each digest stands for one text. If so, no text moves again.
     if groups.groupBy("digest").count().where("count > 1").isEmpty():
         members = keyed.join(groups, "digest")
     else:
-        kept_contents = groups.join(contents.withColumnRenamed("doc_id", "keep_id"), "keep_id")
+        kept_contents = groups.join(keyed.selectExpr("doc_id AS keep_id", "content"), "keep_id")
         members = keyed.join(kept_contents, ["digest", "content"])
     return members.selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "digest")
 
 
-def drop_exact_duplicates(docs: DataFrame, normalize: TextRule = fold_ascii_case) -> DataFrame:
-    """The one row that ``duplicate_groups`` keeps of each group, with all its columns."""
-    return without_documents(one_row_per_id(docs), duplicate_groups(docs, normalize).where("NOT kept"))
+def drop_exact_duplicates(
+    docs: DataFrame, normalize: TextRule = fold_ascii_case, digest: TextRule = F.xxhash64, salts: int = SALTS
+) -> DataFrame:
+    """The one row that ``duplicate_groups`` keeps of each group, with all its columns.
+
+    Every id that wins no group goes, so no copy is joined back to its group and each text is hashed once.
+    The digest is not reported and never decides alone, which lets a cheap one serve.
+    """
+    docs = one_row_per_id(docs)
+    kept = _winners(_keyed(docs, normalize, digest), salts).selectExpr("keep_id AS doc_id")
+    return without_documents(docs, docs.select("doc_id").join(kept, "doc_id", "left_anti"))
+
+
+def _keyed(docs: DataFrame, normalize: TextRule, digest: TextRule) -> DataFrame:
+    contents = docs.select("doc_id", normalize(F.coalesce("text", F.lit(""))).alias("content"))
+    return contents.withColumn("digest", digest(F.col("content")))
+
+
+def _winners(keyed: DataFrame, salts: int) -> DataFrame:
+    """One row per distinct content: its ``digest``, ``keep_id`` and ``group_size``."""
+    salt_winners = (
+        keyed.withColumn("salt", F.spark_partition_id() % salts)
+        .groupBy("digest", "content", "salt")
+        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    )
+    winners = salt_winners.groupBy("digest", "content").agg(
+        F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")
+    )
+    return winners.drop("content")

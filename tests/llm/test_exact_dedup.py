@@ -50,5 +50,11 @@ def test_dropping_keeps_one_whole_row_per_group(spark):
     assert_same_rows(kept.select("doc_id", "digest"), [(row[0], "extra") for row in expected_groups() if row[3]])
 
 
+def test_dropping_keeps_different_texts_whose_digests_collide(spark):
+    kept = drop_exact_duplicates(documents(spark, ROWS, partitions=7), digest=lambda text: F.length(text) % 2, salts=3)
+    assert_same_rows(kept.select("doc_id"), [row[:1] for row in expected_groups() if row[3]])
+
+
 def test_empty_table(spark):
     assert duplicate_groups(documents(spark, [])).count() == 0
+    assert drop_exact_duplicates(documents(spark, [])).count() == 0
