@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 _ZONE = r"(?:Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)"
 _TIME = rf"[T ](\d\d)(?:(:?)(\d\d)(?:\3(\d\d)(?:[.,](\d+))?)?)?{_ZONE}?"
 _ISO_TIMESTAMP = rf"\A((?!0000)\d{{4}}-\d\d-\d\d)(?:{_TIME})?\z"
+# Its usual form, with colons and seconds, can be cast as it stands once the zone is cut off.
+_FULL_TIMESTAMP = rf"\A((?!0000)\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?){_ZONE}?\z"
 
 
 def parse_wall_clock(text: Column | str) -> Column:
     """ISO-8601 text as a timestamp, with its zone dropped rather than applied. Other text gives null."""
     parts = F.regexp_replace(text, rf"{_ISO_TIMESTAMP}|(?s:.+)", "$1 $2:$4:$5.$6")
     # Parts that are left out are zero.
-    return F.regexp_replace(parts, r"[ :.](?!\d)", r"$0\0").try_cast("timestamp_ntz")
+    completed = F.regexp_replace(parts, r"[ :.](?!\d)", r"$0\0")
+    as_it_stands = F.regexp_extract(text, _FULL_TIMESTAMP, 1)
+    return F.coalesce(as_it_stands.try_cast("timestamp_ntz"), completed.try_cast("timestamp_ntz"))
 
 
 def date_key(date: Column | str) -> Column:

@@ -51,6 +51,8 @@ def test_zones_are_dropped_and_other_text_is_refused(spark):
         "2024-02-29T12:30:05Z": noon,
         "2024-02-29T12:30:05-05:00": noon,
         "2024-02-29T12:30:05+0530": noon,
+        "2024-02-29T12:30:05+23:59": noon,
+        "2024-02-29T12:30:05.250731999": noon.replace(microsecond=250731),
         "2024-02-29T12:30:05.250731+00:00": noon.replace(microsecond=250731),
         "2024-02-29T12:30": noon.replace(second=0),
         "2024-02-29T12": datetime(2024, 2, 29, 12),
@@ -70,6 +72,10 @@ def test_zones_are_dropped_and_other_text_is_refused(spark):
         "2024",
         "2024-02-29Z",
         "2024-02-29T25:00:00",
+        "2023-02-29T12:30:05",
+        "0000-01-01T12:30:05",
+        "2024-02-29T12:30:05+24:00",
+        "2024-02-29T12:30:05\n",
         "2024-02-29T",
         "2024-02-29T12:",
         "2024-02-29T12:3005",
