@@ -22,7 +22,7 @@ from rentloom.llm.arrays import HashLookup, owners, ranges
 from rentloom.llm.documents import text_bytes
 from rentloom.llm.fm_index import FmIndex
 from rentloom.llm.storage import store
-from rentloom.llm.tasks import ship_library, text_chunks
+from rentloom.llm.tasks import prepare_session, text_chunks
 from rentloom.llm.words import NOT_ALPHANUMERIC, Words, merge_spans
 
 WINDOW_WORDS = 10
@@ -104,7 +104,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int, shard_bytes: int
 
 def _block_search(items: DataFrame, window: int, shard_bytes: int) -> Callable[[str, str], Column]:
     """A function that adds what one bounded block of items hits in a text to the earlier findings."""
-    ship_library(items.sparkSession)
+    prepare_session(items.sparkSession)
     block = items.sparkSession.sparkContext.broadcast(items.toArrow().to_pydict())
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))

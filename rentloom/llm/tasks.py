@@ -21,14 +21,22 @@ from rentloom.llm.words import combine
 
 # Word arrays of this much text stay in the processor's cache.
 CHUNK_BYTES = 1 << 20
+# A batch on its way to Python is held several times, all of them outside the executor's heap.
+BATCH_BYTES = 8 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, once per application."""
+def prepare_session(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches unless it has a bound of its own, and send this library to the executors.
+
+    The bound stays in force, because an operator's result is computed only when its caller writes it.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     if spark.sparkContext in _supplied:
         return
     package, archive = Path(__file__).resolve().parents[1], io.BytesIO()
@@ -43,13 +51,13 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for functions of this library."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
 def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """``applyInArrow`` for functions of this library. The caller keeps the groups bounded."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 

@@ -20,7 +20,7 @@ from rentloom.llm.arrays import HashLookup, offsets, owners, ranges, run_bounds
 from rentloom.llm.documents import one_row_per_id
 from rentloom.llm.ordinal import SparseRows, chances_above, fit_ordinal
 from rentloom.llm.storage import Workspace
-from rentloom.llm.tasks import Batches, map_batches, ship_library, text_chunks
+from rentloom.llm.tasks import Batches, map_batches, prepare_session, text_chunks
 from rentloom.llm.words import NOT_ALPHANUMERIC, Words, fingerprints, shingle_sets
 
 MAX_TRAINING_ROWS = 20_000
@@ -96,7 +96,7 @@ def drop_toxic(docs: DataFrame, model: SeverityModel, reject_from: float = REJEC
 
 
 def _severity(spark: SparkSession, model: SeverityModel) -> Column:
-    ship_library(spark)
+    prepare_session(spark)
 
     @F.arrow_udf("expected_severity double, grade int")
     def severity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
