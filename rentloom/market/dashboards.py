@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentloom.functions.dates import month_start
@@ -23,7 +23,8 @@ def rent_cube(daily: DataFrame) -> DataFrame:
     """Observations, exact listing counts and mean rents for every subset of ``CUBE_AXES``.
 
     ``cube`` with a distinct count would shuffle every row sixteen times. Here the rows are shuffled
-    once, by listing, so each listing is counted within its task and only subtotals move on.
+    once, by listing, so each listing is counted within its task and only subtotals move on. In each
+    subtotal a listing counts by the first of its cells there, so no task keeps an entry per listing and subtotal.
     """
     observations = daily.withColumn("month_start", month_start("full_date")).select(
         "listing_id", *CUBE_AXES, "rent", per_unit("rent", "size_avg").alias("rent_per_sqft")
@@ -34,19 +35,22 @@ def rent_cube(daily: DataFrame) -> DataFrame:
         "sized": F.count("rent_per_sqft"),
         "per_sqft_sum": F.sum("rent_per_sqft"),
     }
-    sums = [F.sum(name).alias(name) for name in parts]
-    per_listing = (
+    before = Window.partitionBy("listing_id").orderBy(*CUBE_AXES).rowsBetween(Window.unboundedPreceding, -1)
+    # Two cells fall into the same subtotal if its mask covers all the axes on which they differ.
+    difference = " + ".join(f"if(cell.{axis} <=> {axis}, 0, {bit})" for axis, bit in CUBE_AXES.items())
+    is_first = F.expr("NOT exists(differences, axes -> axes & total_mask = axes)")
+    cells = (
         observations.repartition("listing_id")
         .groupBy("listing_id", *CUBE_AXES)
         .agg(*(total.alias(name) for name, total in parts.items()))
-        .withColumn("total_mask", F.explode(F.lit(list(range(2 ** len(CUBE_AXES))))))
-        .withColumns({axis: F.expr(f"if(total_mask & {bit} = 0, {axis}, NULL)") for axis, bit in CUBE_AXES.items()})
-        .groupBy("listing_id", "total_mask", *CUBE_AXES)
-        .agg(*sums)
+        .withColumn("earlier_cells", F.collect_list(F.struct(*CUBE_AXES)).over(before))
+        .withColumn("differences", F.expr(f"array_distinct(transform(earlier_cells, cell -> {difference}))"))
     )
     return (
-        per_listing.groupBy("total_mask", *CUBE_AXES)
-        .agg(*sums, F.count("*").alias("listing_count"))
+        cells.withColumn("total_mask", F.explode(F.lit(list(range(2 ** len(CUBE_AXES))))))
+        .withColumns({axis: F.expr(f"if(total_mask & {bit} = 0, {axis}, NULL)") for axis, bit in CUBE_AXES.items()})
+        .groupBy("total_mask", *CUBE_AXES)
+        .agg(*(F.sum(name).alias(name) for name in parts), F.count_if(is_first).alias("listing_count"))
         .selectExpr(
             "total_mask",
             *CUBE_AXES,

@@ -23,6 +23,16 @@ def in_one_city(rows):
     return rows.withColumn("city_id", F.lit(1))
 
 
+def test_a_listing_that_moves_between_cells_counts_once_in_each_subtotal(spark):
+    states = [(0, 1, "condo"), (1, None, "condo"), (2, 1, "house"), (40, None, "house"), (41, 1, "condo")]
+    loads = [listing("a", beds=beds, property_type=kind, loaded_at=on(days)) for days, beds, kind in states]
+    rows = in_one_city(daily(spark, [*loads, listing("b", beds=None, loaded_at=on(40))]))
+    subtotals = rows.withColumn("month_start", F.trunc("full_date", "month")).cube(*dashboards.CUBE_AXES)
+    expected = subtotals.agg(F.grouping_id(), F.count("*"), F.count_distinct("listing_id"))
+    found = dashboards.rent_cube(rows).select(*dashboards.CUBE_AXES, "total_mask", "observation_count", "listing_count")
+    assert_same_rows(found, [tuple(row) for row in expected.collect()])
+
+
 def test_a_reload_without_a_rent_removes_the_day_and_not_the_month(spark):
     loads = {0: 1000, 1: 1100, 1.5: 0}
     rows = daily(spark, [listing("a", rent=rent, loaded_at=on(days)) for days, rent in loads.items()] * 2)

@@ -82,6 +82,12 @@ def test_the_cube_shuffles_only_subtotals_after_multiplying_rows(data, plan_of):
     assert not re.search(r"Exchange .*listing_id", after_explosion)
 
 
+def test_the_cube_keeps_no_entry_per_listing_after_multiplying_rows(data, plan_of):
+    after_explosion = plan_of(dashboards.rent_cube(data.with_city(data.daily))).partition("Generate")[0]
+    assert "HashAggregate" in after_explosion
+    assert "listing_id" not in after_explosion
+
+
 def test_points_are_located_without_being_shuffled(data, plan_of):
     located = with_containing_polygon(data.table("short_stay_listings"), data.areas, "postal_fsa")
     assert shuffles(plan_of(located).partition("BroadcastExchange")[0]) == 0
