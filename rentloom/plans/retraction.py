@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rentloom.operators.concurrency import run_together
 from rentloom.operators.joins import lookup
+from rentloom.operators.scratch import materialize
 from rentloom.plans import marts, warehouse
 from rentloom.plans.load import RAW_LISTINGS
 from rentloom.plans.staging import STAGED_LISTINGS
@@ -22,7 +23,8 @@ def withdraw_loads(store: TableStore, start: datetime, end: datetime) -> None:
 
     Rows without a load time stay, and so do all surviving keys. Everything is written and checked before anything
     is published. Tables then switch from the marts back to the raw table, so no fact is ever an orphan, and a
-    run that broke off can be repeated. If the raw table has no such load, nothing is written.
+    run that broke off can be repeated. If the raw table has no such load, nothing is written. The star is
+    joined anew only if the wide mart is missing or out of step with it.
     """
     withdrawn = in_period(start, end)
     if store.read(RAW_LISTINGS).where(withdrawn).isEmpty():
@@ -44,7 +46,12 @@ def withdraw_loads(store: TableStore, start: datetime, end: datetime) -> None:
 
     new_star = warehouse.without_load_times({draft.table: draft.rows for draft in (fact, *dimensions)})
     warehouse.check_star(new_star)
-    enriched = store.write_draft(marts.ENRICHED, marts.enrich_facts(new_star))
+    sources = [draft.version for draft in (fact, *dimensions)]
+    if store.follows(marts.ENRICHED, *warehouse.STAR_TABLES):
+        wide = _corrected_mart(store, new_star[LISTING.table], withdrawn)
+        enriched = store.write_draft(marts.ENRICHED, wide, clustered=True, sources=sources)
+    else:
+        enriched = marts.draft_enriched(new_star, store, sources)
     summary = store.write_draft(marts.SUMMARY, marts.summarize_rents(enriched.rows))
     store.publish(summary, enriched)
     # The keys are those of the same build, so the star keeps its run id and stays readable throughout.
@@ -77,5 +84,16 @@ def in_period(start: datetime, end: datetime) -> Column:
 def _restored_listings(listings: DataFrame, staged: DataFrame, withdrawn: Column) -> DataFrame:
     """A listing whose latest row is withdrawn goes back to its latest remaining one, or goes if it has none."""
     affected = listings.where(withdrawn).select(LISTING.key, "listing_id")
-    latest = LISTING.entries(staged.join(affected, "listing_id", "left_semi"))
-    return listings.where(~withdrawn).unionByName(affected.join(latest, "listing_id"))
+    # Choosing the latest rows first drops the older ones before any shuffle.
+    return listings.where(~withdrawn).unionByName(affected.join(LISTING.entries(staged), "listing_id"))
+
+
+def _corrected_mart(store: TableStore, restored: DataFrame, withdrawn: Column) -> DataFrame:
+    """The remaining rows of the wide mart. Of all their columns, a withdrawal can change only the listing's name."""
+    affected = store.read(LISTING.table).where(withdrawn).selectExpr("listing_id", "listing_name AS withdrawn_name")
+    renamed = restored.join(affected, "listing_id").where("NOT listing_name <=> withdrawn_name")
+    # Once stored, the names have a known size, so Spark can broadcast them and leave the wide rows where they are.
+    names = materialize(renamed.selectExpr("listing_id", "listing_name AS restored_name"), "names")
+    wide = store.read(marts.ENRICHED).where(~withdrawn)
+    named = wide.join(names, "listing_id", "left")
+    return named.withColumn("listing_name", F.coalesce("restored_name", "listing_name")).select(*wide.columns)
