@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import gc
 import random
+import zlib
 from datetime import date, datetime, timedelta
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import GroupedData
 
 from rentloom.market.data import MarketData
 from rentloom.models.stored import store_rent_model
+from rentloom.session import session_settings
 from rentloom.streaming import jobs
 from rentloom.streaming.alerts import BargainAlerts, RentDropAlerts
 from rentloom.streaming.listings import ActivityPeriods, CurrentListings, WeeklyRents
@@ -109,6 +114,35 @@ def test_an_alert_is_withdrawn_when_its_copy_comes_with_the_late_message(store):
     assert run(RentDropAlerts(store), [before, cut], [cut, message(3, "a", day(1), 970)]).isEmpty()
 
 
+def test_states_without_alerts_do_not_pile_up_in_the_python_worker(spark, store, monkeypatch):
+    apply_with_state = GroupedData.applyInPandasWithState
+
+    def apply_watched(grouped, judge, *settings):
+        def watched(key, chunks, state):
+            if zlib.crc32(repr(key).encode()) % 50 == 0:
+                gc.collect()
+                held = sum(type(item) is pd.DataFrame for item in gc.get_objects())
+                if held > 200:
+                    raise MemoryError(f"the worker holds {held} frames")
+            yield from judge(key, chunks, state)
+
+        return apply_with_state(grouped, watched, *settings)
+
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", apply_watched)
+    messages = [*(message(key, f"l{key}", day(0)) for key in range(300)), message(300, "l7", day(1), 900)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        found = deliver(RentDropAlerts(store), [input_frame(spark, "listing_feed", messages)], state_partitions=1)
+    assert_same_rows(found.select("message_id", "old_rent", "new_rent"), [(300, 1000.0, 900.0)])
+
+
+def test_listings_in_one_shard_stay_apart_and_the_number_of_shards_is_fixed(store):
+    first = [message(1, "a", day(0), 1000), message(2, "b", day(0.5), 500), message(3, "a", day(2), 940)]
+    found = run(RentDropAlerts(store, shards=1), first, [message(4, "a", day(1), 970), message(5, "b", day(0.6), 400)])
+    assert_same_rows(found.select("message_id", "old_rent", "new_rent"), [(5, 500.0, 400.0)])
+    with pytest.raises(StreamingQueryException, match="started with 1 shards"):
+        run(RentDropAlerts(store, shards=2), [message(key, f"l{key}", day(3)) for key in range(10, 30)])
+
+
 def test_a_bargain_is_judged_by_the_month_before_and_alerts_once(spark, store):
     percentiles = rows_frame(
         spark,
